@@ -1,0 +1,32 @@
+"""Keeps most of a large table out of a shuffle when only some of its keys matter."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most rows, of two longs each, that a filter ever broadcasts. With ten million wanted keys it
+# lets about one in a hundred of the other keys through.
+FILTER_WORDS = 1 << 21
+
+# Each of these picks six bits of a key's hash, which name one bit of the key's word.
+_HASH_OFFSETS = (40, 46, 52, 58)
+
+
+def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """The `rows` whose `keys` occur in `wanted`, and those of a few other keys.
+
+    All rows of a key pass or none does, so any work per key on the result is exact. This is a
+    blocked Bloom filter held as a table of at most `words` rows. It never shuffles `rows`, and its
+    size does not depend on the data: with too many keys it just lets more rows through.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(key_hash, F.lit(words))
+    mask = F.lit(0).cast("long")
+    for offset in _HASH_OFFSETS:
+        bit = F.shiftrightunsigned(key_hash, offset).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bloom), may_match, "left_semi")
