@@ -22,11 +22,17 @@ def parse_time(text: Column | str) -> Column:
     A bare cast is too lenient: it takes '2025' for a time and reads zoneless text as session time.
     """
     text = F.col(text) if isinstance(text, str) else text
-    pattern = rf"\A({_UP_TO_MINUTE})({_SECONDS})?({_ZONE})?\z"
-    start, seconds, zone = (F.nullif(F.regexp_extract(text, pattern, part), F.lit("")) for part in (1, 2, 3))
-    completed = F.concat(start, F.coalesce(seconds, F.lit(":00")), F.coalesce(zone, F.lit("Z")))
-    is_complete = text.rlike(rf"\A{_UP_TO_MINUTE}{_SECONDS}{_ZONE}\z")
-    return F.when(is_complete, text).otherwise(completed).try_cast("timestamp")
+
+    def consists_of(*parts: str) -> Column:
+        return text.rlike(rf"\A{''.join(parts)}\z")
+
+    return (
+        F.when(consists_of(_UP_TO_MINUTE, _SECONDS, _ZONE), text)
+        .when(consists_of(_UP_TO_MINUTE, _SECONDS), F.concat(text, F.lit("Z")))
+        .when(consists_of(_UP_TO_MINUTE, _ZONE), F.overlay(text, F.lit(":00"), len("yyyy-mm-ddThh:mm") + 1, 0))
+        .when(consists_of(_UP_TO_MINUTE), F.concat(text, F.lit(":00Z")))
+        .try_cast("timestamp")
+    )
 
 
 def micros(span: timedelta) -> int:

@@ -1,72 +1,120 @@
-"""Iterative computations on a directed graph, as joins and aggregations.
+"""Values that spread along the links of a graph, computed with joins and aggregations.
 
-One step sends each node's state along its links and aggregates what arrives. Every node also has a
-link to itself that hands its own state on, so a step reads the previous one once and a dozen steps
-fit in one plan. The state is staged after each such sweep, which cuts the lineage.
+A problem is one table of links with `source`, `target` and `weight`. A link without a source gives
+its target a starting value. Results have a `node` and its `value`, for the nodes that get one.
+
+Each step moves values across one link, which suits the short routes of people. A crawler leaves
+chains of thousands of pages. Where steps make too little headway, nodes with few links are first
+bypassed, which shortens every chain by a third per pass and changes no other node's value.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlayers.functions.aggregates import total
-from eventlayers.scratch import stage
+from eventlayers.scratch import checkpoint, stage
+from eventlayers.session import shuffle_partitions, temporary_settings
 
-# A node with more links than this, such as the home page, has them spread over several shards.
-LINKS_PER_SHARD = 20_000
+# A node with more links than this, such as the home page, has them spread over several tasks.
+LINKS_PER_SHARD = 5_000
 
 _STEPS_PER_SWEEP = 12
-_HOPS_PER_SWEEP = 8
 
-# An extrapolation is used only if it cuts the least residual so far by this factor. Otherwise the
-# plain iterate is used, which always converges.
-_REQUIRED_GAIN = 4
+# Headway is too little if a sweep keeps more of the residual than this, or a search needs more steps.
+_SLOW_SWEEP = 0.2
+_SLOW_SEARCH = 20
 
+# Only a node with at most this many links each way is bypassed, so it leaves few new links behind.
+_MAX_BYPASSED_DEGREE = 4
+_BYPASSES_PER_ATTEMPT = 4
 
-def _shard(nodes: DataFrame, links: DataFrame, links_per_shard: int) -> tuple[DataFrame, DataFrame]:
-    """Give nodes their number of `shards` and links their `shard`, and add the links marked `is_own`."""
-    degrees = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
-    shards = F.coalesce(F.ceil(F.col("degree") / links_per_shard), F.lit(1)).cast("int")
-    nodes = stage(nodes.join(degrees, "node", "left").withColumn("shards", shards).drop("degree"))
-    sources = nodes.select(F.col("node").alias("source"), "shards")
-    shard = F.pmod(F.hash("target"), "shards")
-    outward = links.join(sources, "source").withColumns({"shard": shard, "is_own": F.lit(False)})
-    own = sources.withColumns({"target": F.col("source"), "shard": F.lit(0), "is_own": F.lit(True)})
-    return nodes, stage(outward.unionByName(own, allowMissingColumns=True).drop("shards"))
 
+@dataclass(frozen=True)
+class _Rule:
+    """How a value changes along a link, and how the values that reach one node combine."""
 
-def _step(state: DataFrame, links: DataFrame, kept: Sequence[str], arrived: Column) -> DataFrame:
-    """The next state: each node's `kept` columns, and the aggregate `arrived` over its incoming links."""
-    senders = state.withColumnRenamed("node", "source").withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    )
-    handed_on = [F.max(F.when(F.col("is_own"), F.col(name))).alias(name) for name in ("shards", *kept)]
-    return senders.join(links, ["source", "shard"]).groupBy(F.col("target").alias("node")).agg(*handed_on, arrived)
+    along: Callable[[Column, Column], Column]
+    combine: Callable[[Column | str], Column]
+    without_loops: Callable[[DataFrame], DataFrame]
+
+
+def _is_loop() -> Column:
+    return F.col("source").eqNullSafe(F.col("target"))
+
+
+def _fold_loops(links: DataFrame) -> DataFrame:
+    """Flow from a node to itself multiplies all that enters the node, so it needs no iterating."""
+    loops = links.where(_is_loop()).select("target", F.col("weight").alias("loop"))
+    weight = F.col("weight") / (1 - F.coalesce("loop", F.lit(0.0)))
+    return stage(links.where(~_is_loop()).join(loops, "target", "left").select("source", "target", weight.alias("weight")))
+
+
+_FLOW = _Rule(operator.mul, F.sum, _fold_loops)
+_DISTANCE = _Rule(operator.add, F.min, lambda links: links.where(~_is_loop()))
+
+
+def _starting_values(links: DataFrame) -> DataFrame:
+    return links.where(F.col("source").isNull()).withColumnsRenamed({"target": "node", "weight": "value"})
 
 
-def shortest_distances(nodes: DataFrame, links: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> DataFrame:
-    """The fewest links from any start to each node, however many that is.
+@contextmanager
+def _stepping(links: DataFrame, rule: _Rule) -> Iterator[tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
+    """Yield the starting values, and a function that moves values across one link.
 
-    `nodes` has `node` and `is_start`; `links` has `source` and `target`. The result has `node`,
-    `distance` (null if unreachable) and `previous`, the least node before it on a shortest route.
+    The links are shuffled once and kept, so a step shuffles only values. Those carry their node's
+    number of `shards`, and go to each shard of its links.
     """
-    state, links = _shard(nodes, links, links_per_shard)
-    no_node = F.lit(None).cast(nodes.schema["node"].dataType)
-    at_start = F.struct(F.lit(0).alias("distance"), no_node.alias("previous"))
-    state = state.withColumn("route", F.when(F.col("is_start"), at_start))
-
-    route = F.col("route")
-    extended = F.struct((route.distance + 1).alias("distance"), F.col("source").alias("previous"))
-    best_route = F.min(F.when(F.col("is_own"), route).when(route.isNotNull(), extended)).alias("route")
-    hops = farthest = 0
-    while farthest == hops:
-        for _ in range(_HOPS_PER_SWEEP):
-            state = _step(state, links, [], best_route)
-        state, hops = stage(state), hops + _HOPS_PER_SWEEP
-        farthest = state.agg(F.max(route.distance)).first()[0]
-    return state.select("node", "route.*")
+    spark = links.sparkSession
+    hubs = links.dropna(subset="source").groupBy("source").count().where(F.col("count") > LINKS_PER_SHARD)
+    hubs = stage(hubs.select("source", F.ceil(F.col("count") / LINKS_PER_SHARD).cast("int").alias("source_shards")))
+    sharded = (
+        links.join(hubs.toDF("target", "shards"), "target", "left")
+        .join(hubs, "source", "left")
+        .fillna(1, ["shards", "source_shards"])
+        .select("source", F.pmod(F.hash("target"), "source_shards").alias("shard"), "target", "shards", "weight")
+    )
+    partitions = min(shuffle_partitions(spark), links.count() // LINKS_PER_SHARD + 2)
+    kept = sharded.dropna(subset="source").repartition(partitions, "source", "shard").persist()
+
+    sent = [F.col("node").alias("source"), F.expr("explode(sequence(0, shards - 1))").alias("shard"), F.col("value")]
+    receiver = [F.col("target").alias("node"), F.col("shards")]
+    arrived = rule.combine(rule.along(F.col("value"), F.col("weight"))).alias("value")
+
+    def step(values: DataFrame) -> DataFrame:
+        return kept.join(values.select(sent).hint("shuffle_hash"), ["source", "shard"]).groupBy(receiver).agg(arrived)
+
+    start = stage(_starting_values(sharded).select("node", "shards", "value"))
+    # Every step has the same plan and size, so re-planning each would only add a third to its time.
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+    try:
+        with temporary_settings(spark, fixed_plan):
+            yield start, step
+    finally:
+        kept.unpersist()
+
+
+def _search(links: DataFrame, persevere: bool) -> DataFrame | None:
+    """Shortest distances, passing on only those that have just improved; None if it gives up."""
+    with _stepping(links, _DISTANCE) as (best, step):
+        improved = best
+        for _ in count() if persevere else range(_SLOW_SEARCH):
+            offers = step(improved).withColumnRenamed("value", "offer")
+            best = checkpoint(
+                best.unionByName(offers, allowMissingColumns=True)
+                .groupBy("node", "shards")
+                .agg(F.least(F.min("value"), F.min("offer")).alias("value"), F.min("value").alias("before"))
+            )
+            improved = best.where(~F.col("value").eqNullSafe(F.col("before")))
+            if improved.isEmpty():
+                return best.select("node", "value")
+    return None
 
 
 def _least_residual_mix(products: np.ndarray) -> np.ndarray:
@@ -78,56 +126,103 @@ def _least_residual_mix(products: np.ndarray) -> np.ndarray:
 
 
 def _mix(weights: np.ndarray, columns: Sequence[str]) -> Column:
-    """The weighted sum of `columns`. As one array, the weights do not alter the generated code."""
-    products = F.zip_with(F.lit(weights.tolist()), F.array(*columns), lambda weight, value: weight * value)
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+    return F.expr(" + ".join(f"{weight!r}D * {column}" for weight, column in zip(weights.tolist(), columns)))
 
 
-def solve_flow(
-    nodes: DataFrame, links: DataFrame, tolerance: float, links_per_shard: int = LINKS_PER_SHARD
-) -> DataFrame:
-    """The `value` of each `node` such that value = `constant` + the weighted values of its sources.
+def _settle(links: DataFrame, persevere: bool, tolerance: float) -> DataFrame | None:
+    """Pass on the flow that is still under way, the residual, until it is gone; None if it gives up.
 
-    `links` has `source`, `target` and a non-negative `weight`, and flow along them must die out, as
-    that of a walker who sooner or later leaves. Iteration ends when no equation is off by more than
-    `tolerance`. After each sweep the iterates are mixed so that the residual is least (reduced rank
-    extrapolation), which saves most of the steps. Only their dot products are collected.
+    After each sweep its iterates are mixed so that the residual is least (reduced rank
+    extrapolation), which saves most of the steps. Only their dot products are collected. A mix that
+    does not halve the least residual so far yields to the last iterate, which always converges.
     """
-    is_loop = F.col("source") == F.col("target")
-    # A link from a node to itself just multiplies the node's value, so it needs no iterating.
-    loops = links.where(is_loop).groupBy(F.col("source").alias("node")).agg(total("weight").alias("loop"))
-    start = nodes.join(loops, "node", "left").select(
-        "node",
-        (1 / (1 - F.coalesce("loop", F.lit(0.0)))).alias("gain"),
-        F.lit(0.0).alias("inflow"),
-        F.col("constant").cast("double").alias("residual_0"),
+    names = [f"residual_{index}" for index in range(_STEPS_PER_SWEEP + 1)]
+    side_by_side = [F.expr(f"sum(if(part = '{name}', value, 0D))").alias(name) for name in ("settled", *names)]
+    pairs = np.triu_indices(len(names))
+    dot_products = [f"coalesce(sum({names[left]} * {names[right]}), 0D)" for left, right in zip(*pairs)]
+    products, least_length = np.empty((len(names), len(names))), np.inf
+
+    with _stepping(links, _FLOW) as (residual, step):
+        settled = residual.limit(0)
+        while True:
+            parts = {"settled": settled, names[0]: residual}
+            for name in names[1:]:
+                residual = parts[name] = checkpoint(step(residual))
+            labelled = (part.selectExpr("node", "shards", "value", f"'{name}' AS part") for name, part in parts.items())
+            sweep = stage(reduce(DataFrame.union, labelled).groupBy("node", "shards").agg(*side_by_side))
+
+            products[pairs] = products.T[pairs] = sweep.selectExpr(*dot_products).first()
+            lengths = np.sqrt(np.diag(products))
+            weights, length = np.eye(len(names))[-1], lengths[-1]
+            least_length = min(least_length, lengths.min())
+            if lengths.all():
+                mixed = _least_residual_mix(products)
+                if (mixed_length := np.sqrt(abs(mixed @ products @ mixed))) < least_length / 2:
+                    weights, length, least_length = mixed, mixed_length, mixed_length
+
+            # Iterate k has settled the residuals before the k-th, and is left with that one.
+            settled = sweep.withColumn("value", F.col("settled") + _mix(1 - weights.cumsum(), names))
+            residual = sweep.withColumn("value", _mix(weights, names))
+            if residual.where(F.abs("value") > tolerance).isEmpty():
+                return settled.select("node", "value")
+            if not persevere and length > _SLOW_SWEEP * lengths.max():
+                return None
+
+
+def _bypass(links: DataFrame, rule: _Rule, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Route links past some nodes, no two of them neighbours. Also returns the links into those."""
+    ends = links.dropna(subset="source").selectExpr("stack(2, source, true, target, false) AS (node, is_source)")
+    degree = F.greatest(F.count_if("is_source"), F.count_if(~F.col("is_source")))
+    minor = stage(ends.groupBy("node").agg(degree.alias("degree")).where(F.col("degree") <= _MAX_BYPASSED_DEGREE))
+
+    def at(end: str, nodes: DataFrame) -> DataFrame:
+        return nodes.select(F.col("node").alias(end))
+
+    between_minor = links.join(at("target", minor), "target").join(at("source", minor), "source")
+    lots = [F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node")) for end in ("source", "target")]
+    chosen = stage(minor.join(between_minor.select(F.greatest(*lots)["node"].alias("node")), "node", "left_anti"))
+
+    inward = links.join(at("target", chosen), "target", "left_semi")
+    outward = links.join(at("source", chosen), "source", "left_semi")
+    detours = (
+        inward.selectExpr("source", "target AS node", "weight AS first_leg")
+        .join(outward.selectExpr("source AS node", "target", "weight"), "node")
+        .select("source", "target", rule.along(F.col("first_leg"), F.col("weight")).alias("weight"))
     )
-    state, links = _shard(start, links.where(~is_loop), links_per_shard)
-
-    residuals = [f"residual_{step}" for step in range(_STEPS_PER_SWEEP + 1)]
-    pairs = np.triu_indices(len(residuals))
-    dot_products = [f"sum({residuals[left]} * {residuals[right]})" for left, right in zip(*pairs)]
-    least_length = np.inf
-    while (state.agg(F.max(F.abs("residual_0"))).first()[0] or 0) > tolerance:
-        for step in range(1, len(residuals)):
-            arrived = total(F.col("weight") * F.col("gain") * F.col(residuals[step - 1]))
-            state = _step(state, links, ["gain", "inflow", *residuals[:step]], arrived.alias(residuals[step]))
-        state = stage(state)
-
-        products = np.empty((len(residuals), len(residuals)))
-        products[pairs] = products.T[pairs] = state.selectExpr(*dot_products).first()
-        least_length = min(least_length, np.sqrt(np.diag(products).min()))
-        weights = np.eye(len(residuals))[-1]
-        if np.diag(products).all():
-            mixed = _least_residual_mix(products)
-            length = np.sqrt(abs(mixed @ products @ mixed))
-            if length * _REQUIRED_GAIN < least_length:
-                weights, least_length = mixed, length
-        # Iterate k has taken in the residuals before k, and is left with residual k.
-        state = state.withColumns(
-            {
-                "inflow": F.col("inflow") + _mix(1 - weights.cumsum(), residuals),
-                "residual_0": _mix(weights, residuals),
-            }
-        ).drop(*residuals[1:])
-    return state.select("node", (F.col("gain") * (F.col("inflow") + F.col("residual_0"))).alias("value"))
+    others = links.join(at("target", chosen), "target", "left_anti").join(at("source", chosen), "source", "left_anti")
+    merged = others.unionByName(detours).groupBy("source", "target").agg(rule.combine("weight").alias("weight"))
+    return rule.without_loops(stage(merged)), inward
+
+
+def _solve(links: DataFrame, rule: _Rule, attempt: Callable[[DataFrame, bool], DataFrame | None]) -> DataFrame:
+    links = rule.without_loops(stage(links.select("source", "target", "weight")))
+    bypassed: list[DataFrame] = []
+    persevere = False
+    while (values := attempt(links, persevere)) is None:
+        for _ in range(_BYPASSES_PER_ATTEMPT):
+            links, inward = _bypass(links, rule, seed=len(bypassed))
+            bypassed.append(inward)
+            if persevere := inward.count() < _STEPS_PER_SWEEP:
+                break
+
+    for inward in reversed(bypassed):
+        passed_on = inward.join(values.withColumnRenamed("node", "source"), "source").select(
+            F.col("target").alias("node"), rule.along(F.col("value"), F.col("weight")).alias("value")
+        )
+        arrivals = passed_on.union(_starting_values(inward).select("node", "value"))
+        values = stage(values.union(arrivals.groupBy("node").agg(rule.combine("value"))))
+    return values
+
+
+def shortest_distances(links: DataFrame) -> DataFrame:
+    """For each reachable node, the least sum of positive weights on a route to it, however long."""
+    return _solve(links, _DISTANCE, _search)
+
+
+def solve_flow(links: DataFrame, tolerance: float) -> DataFrame:
+    """Values such that each is its node's starting value plus the weighted values of its sources.
+
+    No two links may have the same ends, and flow along them must die out, like that of a walker who
+    sooner or later leaves. No equation is left off by more than `tolerance`.
+    """
+    return _solve(links, _FLOW, partial(_settle, tolerance=tolerance))

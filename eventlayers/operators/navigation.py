@@ -2,22 +2,22 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlayers.functions.aggregates import total
 from eventlayers.functions.events import is_click, is_purchase, page_path
+from eventlayers.functions.times import micros, micros_between
 from eventlayers.operators import graph, ordered
 from eventlayers.operators.cdc import live_events
 from eventlayers.operators.sessions import SESSION_GAP
-from eventlayers.functions.times import micros, micros_between
 from eventlayers.scratch import stage
 
 # The chance that a visitor follows a link instead of jumping to any page.
 DAMPING = 0.85
 
 _RELATIVE_IMPORTANCE_ERROR = 5e-9
-_PROBABILITY_TOLERANCE = 1e-12
+_PROBABILITY_TOLERANCE = 1e-11
 
 
 def click_outcomes(log: DataFrame, with_purchases: bool, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -67,40 +67,43 @@ def _page_graph(log: DataFrame, with_purchases: bool) -> tuple[DataFrame, DataFr
     return stage(pages), outcomes.where(goes_on).drop("buys")
 
 
+def _links(moves: DataFrame, source: str, target: str, weight: Column, pages: DataFrame, start: Column) -> DataFrame:
+    """A graph problem: a link for each of `moves`, and a starting value for each of `pages`."""
+    between = moves.select(F.col(source).alias("source"), F.col(target).alias("target"), weight.alias("weight"))
+    starts = pages.select(F.col("path").alias("target"), start.alias("weight"))
+    return between.unionByName(starts, allowMissingColumns=True)
+
+
 def page_importance(log: DataFrame, damping: float = DAMPING) -> DataFrame:
     """PageRank over the observed transitions: each path's long-run share of a visitor's attention."""
     pages, moves = _page_graph(log, with_purchases=False)
-    links = moves.join(pages, "path").select(
-        F.col("path").alias("source"),
-        F.col("next_path").alias("target"),
-        (damping * F.col("moves") / (F.col("clicks") - F.col("exits"))).alias("weight"),
-    )
+    follows = damping * F.col("moves") / (F.col("clicks") - F.col("exits"))
     # Jumps, from dead ends too, favour no page. So shares follow the visits between two jumps.
-    nodes = pages.select(F.col("path").alias("node"), F.lit(1.0).alias("constant"))
-    visits = graph.solve_flow(nodes, links, _RELATIVE_IMPORTANCE_ERROR).withColumnRenamed("node", "path")
-    all_visits = visits.agg(F.sum("value")).first()[0]
-    return pages.join(visits, "path").select("path", "clicks", (F.col("value") / all_visits).alias("importance"))
+    links = _links(moves.join(pages, "path"), "path", "next_path", follows, pages, F.lit(1.0))
+    visits = graph.solve_flow(links, _RELATIVE_IMPORTANCE_ERROR).toDF("path", "visits")
+    all_visits = visits.agg(F.sum("visits")).first()[0]
+    return pages.join(visits, "path").select("path", "clicks", (F.col("visits") / all_visits).alias("importance"))
 
 
 def purchase_probability(log: DataFrame) -> DataFrame:
     """The chance that a visitor at each path, moving as users did, buys before leaving."""
     pages, moves = _page_graph(log, with_purchases=True)
-    links = moves.join(pages, "path").select(
-        F.col("next_path").alias("source"),
-        F.col("path").alias("target"),
-        (F.col("moves") / F.col("clicks")).alias("weight"),
-    )
-    nodes = pages.select(F.col("path").alias("node"), (F.col("direct_purchases") / F.col("clicks")).alias("constant"))
-    chances = graph.solve_flow(nodes, links, _PROBABILITY_TOLERANCE).withColumnRenamed("node", "path")
-    probability = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0))
-    return pages.join(chances, "path").select(*pages.columns, probability.alias("purchase_probability"))
+    follows, buys = F.col("moves") / F.col("clicks"), F.col("direct_purchases") / F.col("clicks")
+    links = _links(moves.join(pages, "path"), "next_path", "path", follows, pages.where(buys > 0), buys)
+    chances = graph.solve_flow(links, _PROBABILITY_TOLERANCE).toDF("path", "chance")
+    probability = F.least(F.greatest("chance", F.lit(0.0)), F.lit(1.0))
+    return pages.join(chances, "path", "left").select(*pages.columns, probability.alias("purchase_probability"))
 
 
 def routes_to_purchase(log: DataFrame) -> DataFrame:
     """The fewest observed moves from each path to a purchase, and the first path on that route."""
     pages, moves = _page_graph(log, with_purchases=True)
-    nodes = pages.select(F.col("path").alias("node"), (F.col("direct_purchases") > 0).alias("is_start"))
-    backwards = moves.select(F.col("next_path").alias("source"), F.col("path").alias("target"))
-    return graph.shortest_distances(nodes, backwards).select(
-        F.col("node").alias("path"), (F.col("distance") + 1).alias("distance"), F.col("previous").alias("next_path")
+    links = _links(moves, "next_path", "path", F.lit(1), pages.where(F.col("direct_purchases") > 0), F.lit(1))
+    distances = stage(graph.shortest_distances(links).toDF("path", "distance"))
+    nearest = (
+        moves.join(distances.toDF("next_path", "remaining"), "next_path")
+        .groupBy("path")
+        .agg(F.min(F.struct("remaining", "next_path"))["next_path"].alias("nearest"))
     )
+    routes = pages.join(distances, "path", "left").join(nearest, "path", "left")
+    return routes.select("path", "distance", F.when(F.col("distance") > 1, F.col("nearest")).alias("next_path"))

@@ -66,3 +66,11 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     folder = scratch_folder(spark, "stage")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of a loop's result with a reliable checkpoint, which costs less than `stage`."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint(eager=False)

@@ -5,6 +5,7 @@ text and parsed afterwards, because Spark's JSON reader keeps the first records
 and ignores whatever follows the first value of a line.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -16,22 +17,32 @@ JSON_LINES_SUFFIX = ".jsonl"
 # The columns that say where a document came from. Bronze keeps those that its schema lists.
 ORIGIN = ("file_path", "landed_at")
 
-_JSON_LINES_NAME = r"\.jsonl(\.(gz|bz2))?\z"
+_PACKED = r"\.(gz|bz2)"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _documents(new_reader: Callable[[], DataFrameReader | DataStreamReader], folder: str) -> DataFrame:
-    is_json_lines = F.col("_metadata.file_name").rlike(_JSON_LINES_NAME)
-    columns = [
+    name = F.col("_metadata.file_name")
+    is_json_lines = name.rlike(rf"{re.escape(JSON_LINES_SUFFIX)}({_PACKED})?\z")
+    origin = [
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.when(is_json_lines, F.col("_metadata.file_block_start")).alias("block_start"),
-        F.col("value").alias("text"),
     ]
-    files = new_reader().text(folder, wholetext=True, recursiveFileLookup=True)
-    lines = new_reader().text(
-        folder, lineSep="\n", pathGlobFilter=f"*{JSON_LINES_SUFFIX}*", recursiveFileLookup=True
+
+    def reader(file_format: str, schema: str, names: str = "*", **options: str) -> DataFrame:
+        configured = new_reader().format(file_format).schema(schema).options(**options)
+        return configured.load(folder, pathGlobFilter=names, recursiveFileLookup=True)
+
+    lines = reader("text", "value string", f"*{JSON_LINES_SUFFIX}*", lineSep="\n").where(is_json_lines)
+    packed_files = reader("text", "value string", "*.{gz,bz2}", wholetext="true").where(~is_json_lines)
+    # The binary reader cannot decompress, but opens a file several times faster than the text reader.
+    plain_files = reader("binaryFile", _BINARY_FILE).where(~is_json_lines & ~name.rlike(rf"{_PACKED}\z"))
+    return (
+        plain_files.select(*origin, F.col("content").cast("string").alias("text"))
+        .union(packed_files.select(*origin, "value"))
+        .union(lines.select(*origin, "value"))
     )
-    return files.where(~is_json_lines).select(*columns).union(lines.where(is_json_lines).select(*columns))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
