@@ -13,7 +13,7 @@ from eventlayers.operators.ingest import DEFAULT_LOOKBACK
 from eventlayers.plans import bronze, gold, medallion, quality, silver
 from eventlayers.queries.registry import named_queries
 from eventlayers.run import Run, utc
-from eventlayers.session import tune
+from eventlayers.session import START_UP_SETTINGS, tune
 from eventlayers.streaming import ingest as streaming_ingest
 from eventlayers.streaming.batches import Schedule
 
@@ -143,5 +143,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("eventlayers").setLevel(logging.INFO)
-    spark = tune(SparkSession.builder.appName("eventlayers").getOrCreate())
+    spark = tune(SparkSession.builder.appName("eventlayers").config(map=START_UP_SETTINGS).getOrCreate())
     return options.command(spark, options) or 0

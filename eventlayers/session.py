@@ -5,6 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# These can only be given when the application starts.
+START_UP_SETTINGS = {
+    # One run compiles more than the default of 100 classes, and would compile many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression takes several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _TUNING = {
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -55,6 +55,12 @@ def require_location(spark: SparkSession, name: str, folder: str) -> None:
         raise ValueError(f"Table {name} is registered at {location!r}, not at {folder!r}.")
 
 
+def add_new_columns(spark: SparkSession, name: str, schema: T.StructType) -> None:
+    known = spark.table(name).columns
+    if new_fields := [field for field in schema if field.name not in known]:
+        spark.sql(f"ALTER TABLE {_quoted(name)} ADD COLUMNS ({T.StructType(new_fields).toDDL()})")
+
+
 def add_partitions(spark: SparkSession, name: str, specs: Sequence[PartitionSpec]) -> None:
     if specs:
         clauses, values = _partition_clauses(specs)

@@ -78,7 +78,9 @@ class ParquetTable:
 
     def register(self) -> None:
         """Make the table and every partition in its folder queryable by name. Safe to repeat."""
-        if not self._is_registered():
+        if self._is_registered():
+            catalog.add_new_columns(self.spark, self.name, self.schema)
+        else:
             catalog.create_table(self.spark, self.name, self.folder, self.schema, self.partition_by)
         if self.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
@@ -175,6 +177,7 @@ class ParquetTable:
         written = {tuple(row) for row in seen.get["partitions"]} if self.partition_by else set()
 
         if registered:
+            catalog.add_new_columns(self.spark, self.name, self.schema)
             catalog.add_partitions(self.spark, self.name, self._specs(written))
             self.spark.catalog.refreshTable(self.name)
         elif self.name:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from eventlayers import Lake
 from eventlayers.queries.workspace import new_database
 from eventlayers.scratch import scratch_scope
-from eventlayers.session import tune
+from eventlayers.session import START_UP_SETTINGS, tune
 from tests import awkward_dataset
 
 
@@ -20,14 +20,12 @@ def session(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and off the full hour, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         }
     )
-    return tune(builder.getOrCreate())
+    return tune(builder.config(map=START_UP_SETTINGS).getOrCreate())
 
 
 @pytest.fixture
