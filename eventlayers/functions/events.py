@@ -28,16 +28,19 @@ def is_live(op: str = "op") -> Column:
     return F.col(op).isNotNull() & (F.col(op) != DELETE)
 
 
-def op_rank() -> Column:
+def op_rank(column: str = "op") -> Column:
     """Settles changes of one instant: delete over update over insert over any other op over none."""
-    op = F.col("op")
+    op = F.col(column)
     rank = F.when(op == DELETE, 4).when(op == UPDATE, 3).when(op == INSERT, 2)
     return rank.otherwise(op.isNotNull().cast("int")).alias("op_rank")
 
 
-def version_order() -> list[Column | str]:
-    """Orders the versions of one event from oldest to newest. Only copies tie."""
-    return ["updated_at", op_rank(), "feature_hash", "ingestion_ts"]
+def version_order(prefix: str = "") -> list[Column | str]:
+    """Orders the versions of one event from oldest to newest. Only copies tie.
+
+    A `prefix` such as 'stored.' takes the fields from a struct column.
+    """
+    return [f"{prefix}updated_at", op_rank(f"{prefix}op"), f"{prefix}feature_hash", f"{prefix}ingestion_ts"]
 
 
 def event_order() -> list[Column | str]:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from eventlayers import schemas
-from eventlayers.sources.records import JsonRecords
+from eventlayers.sources.records import JsonLog, JsonReport
 from eventlayers.sources.tables import ParquetTable
 
 
@@ -36,14 +36,14 @@ def current_features_table(spark: SparkSession, folder: str, name: str | None =
     return ParquetTable(spark, folder, schemas.CURRENT_FEATURES, ("user_bucket",), name)
 
 
-def audit_log(spark: SparkSession, folder: str) -> JsonRecords:
+def audit_log(spark: SparkSession, folder: str) -> JsonLog:
     """One record per attempt to publish Gold."""
-    return JsonRecords(spark, folder, schemas.AUDIT)
+    return JsonLog(spark, folder, schemas.AUDIT)
 
 
-def quality_report(spark: SparkSession, folder: str) -> JsonRecords:
+def quality_report(spark: SparkSession, folder: str) -> JsonReport:
     """The latest verdict on Silver."""
-    return JsonRecords(spark, folder, schemas.QUALITY_REPORT)
+    return JsonReport(spark, folder, schemas.QUALITY_REPORT)
 
 
 @dataclass(frozen=True)
@@ -53,10 +53,10 @@ class Lake:
     bronze: ParquetTable
     corrupt_documents: ParquetTable
     silver: ParquetTable
-    merged_runs: JsonRecords
-    quality_report: JsonRecords
+    merged_runs: JsonLog
+    quality_report: JsonReport
     gold: ParquetTable
-    audit_log: JsonRecords
+    audit_log: JsonLog
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, database: str | None = None) -> Lake:
@@ -69,7 +69,7 @@ class Lake:
             bronze=bronze_table(spark, f"{root}/bronze", name("bronze_events")),
             corrupt_documents=corrupt_documents_table(spark, f"{root}/corrupt_documents"),
             silver=silver_table(spark, f"{root}/silver", name("silver_events")),
-            merged_runs=JsonRecords(spark, f"{root}/merged_runs", schemas.MERGED_RUNS),
+            merged_runs=JsonLog(spark, f"{root}/merged_runs", schemas.MERGED_RUNS),
             quality_report=quality_report(spark, f"{root}/quality_report"),
             gold=gold_table(spark, f"{root}/gold", name("gold_user_features")),
             audit_log=audit_log(spark, f"{root}/audit_log"),

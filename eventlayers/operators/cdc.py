@@ -56,35 +56,31 @@ def timed_events(silver: DataFrame) -> DataFrame:
     return drop_tombstones(silver).where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
 
 
-def upsert_decisions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def upsert_decisions(stored: DataFrame, changes: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """What merging `changes` into the `stored` Silver rows does to each changed key.
 
     The newest of a key's changes and stored rows wins, a change on a full tie. Columns: `pk`; the
     `action` ('inserted', 'updated', 'deleted', or 'kept' if every change is outdated); the `row` to
-    store, null if deleted; the partitions it is `stored_in`; and whether it `needs_write` at all.
+    store, null if deleted; the partitions it is `stored_in`, if any; and whether it `needs_write`.
     """
-    changes = valid_changes(changes)
-    payload = [name for name in stored.columns if name != "pk"]
-    is_change = F.col("is_change")
-    pooled = changes.select(*stored.columns, F.lit(True).alias("is_change")).unionByName(
-        versions_of(stored, changes).withColumn("is_change", F.lit(False))
-    )
-    keys = pooled.groupBy("pk").agg(
-        greatest_row([F.struct(*payload).alias("row"), is_change], [*version_order(), is_change]).alias("winner"),
-        F.bool_or(is_change).alias("is_changed"),
-        F.count_if(~is_change).alias("stored_rows"),
-        F.max(F.when(~is_change, F.struct(*payload))).alias("stored_row"),
+    newest = newest_version(stored.columns)
+    incoming = valid_changes(changes).groupBy("pk").agg(newest.alias("change"))
+    present = stored.groupBy("pk").agg(
+        newest.alias("stored"),
+        F.count("*").alias("stored_rows"),
         # No larger than the table's list of partitions, however many rows the key has.
-        F.collect_set(F.when(~is_change, F.struct(*schemas.SILVER_PARTITIONING))).alias("stored_in"),
+        F.collect_set(F.struct(*partition_by)).alias("stored_in"),
     )
+    is_stored = F.col("stored").isNotNull()
+    is_outdated = is_stored & (F.struct(*version_order("stored.")) > F.struct(*version_order("change.")))
     action = (
-        F.when(~F.col("winner.is_change"), "kept")
-        .when(~is_live("winner.row.op"), "deleted")
-        .when(F.col("stored_rows") > 0, "updated")
+        F.when(is_outdated, "kept")
+        .when(~is_live("change.op"), "deleted")
+        .when(is_stored, "updated")
         .otherwise("inserted")
     )
-    row = F.when(action != "deleted", F.col("winner.row"))
-    needs_write = (F.col("stored_rows") > 1) | ~row.eqNullSafe(F.col("stored_row"))
-    return keys.where("is_changed").select(
+    row = F.when(is_outdated, F.col("stored")).when(is_live("change.op"), F.col("change"))
+    needs_write = (is_stored & (F.col("stored_rows") > 1)) | ~row.eqNullSafe(F.col("stored"))
+    return incoming.join(present, "pk", "left").select(
         "pk", action.alias("action"), row.alias("row"), "stored_in", needs_write.alias("needs_write")
     )

@@ -10,7 +10,6 @@ from eventlayers import schemas
 from eventlayers.functions.events import DELETE, INSERT, UPDATE
 from eventlayers.functions.hashing import digest
 from eventlayers.functions.times import from_micros, parse_time, utc_date
-from eventlayers.operators.prefilter import narrow
 from eventlayers.run import Run
 
 # What the versions of one event have in common.
@@ -101,17 +100,18 @@ def after_watermark(rows: DataFrame, clock: str, watermark: datetime | None) ->
     return rows if watermark is None else rows.where(F.col(clock) > watermark)
 
 
-def unseen_changes(rows: DataFrame, log: DataFrame, lookback: timedelta | None = DEFAULT_LOOKBACK) -> DataFrame:
-    """One row for each change among `rows` that `log` lacks.
-
-    With a `lookback`, only changes made at most that long before the log's newest one are taken.
-    """
+def within_lookback(rows: DataFrame, log: DataFrame, lookback: timedelta | None = DEFAULT_LOOKBACK) -> DataFrame:
+    """The changes made at most `lookback` before the log's newest one; all if either is missing."""
     if lookback is not None and (watermark := watermark_of(log, "updated_at")):
-        rows = rows.where(F.col("updated_at") >= watermark - lookback)
+        return rows.where(F.col("updated_at") >= watermark - lookback)
+    return rows
+
+
+def unseen_changes(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """One row for each change among `rows` that `log` lacks. Copies collapse before the shuffle."""
     payload = F.struct(*(name for name in rows.columns if name not in CHANGE_IDENTITY))
     distinct = rows.groupBy(*CHANGE_IDENTITY).agg(F.max(payload).alias("payload"))
-    known = narrow(log, rows, ["feature_hash"]).select(*CHANGE_IDENTITY).distinct()
-    unseen = distinct.join(known, list(CHANGE_IDENTITY), "left_anti")
+    unseen = distinct.join(log.select(*CHANGE_IDENTITY).distinct(), list(CHANGE_IDENTITY), "left_anti")
     return unseen.select(*CHANGE_IDENTITY, "payload.*").select(*rows.columns)
 
 

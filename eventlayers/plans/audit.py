@@ -7,7 +7,7 @@ from datetime import datetime
 
 from eventlayers.operators.monitoring import FAILED, SUCCESS
 from eventlayers.run import Run
-from eventlayers.sources.records import JsonRecords
+from eventlayers.sources.records import JsonLog
 
 logger = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ def audit_record(run: Run, metrics: SnapshotMetrics | None) -> dict[str, object]
     return record
 
 
-def audited(audit_log: JsonRecords, run: Run, work: Callable[[], SnapshotMetrics]) -> SnapshotMetrics:
+def audited(audit_log: JsonLog, run: Run, work: Callable[[], SnapshotMetrics]) -> SnapshotMetrics:
     """Do `work`, then record its success. If it raises, record the failure and let the error go on."""
     try:
         metrics = work()

@@ -26,7 +26,8 @@ def ingest_records(
     rows = ingest.to_bronze_rows(records, run).select(*bronze.schema.names)
     with scratch_scope(bronze.spark):
         if bronze.exists():
-            rows = ingest.unseen_changes(stage(rows), bronze.read(), lookback)
+            rows = stage(ingest.within_lookback(rows, bronze.read(), lookback))
+            rows = ingest.unseen_changes(rows, bronze.read(bronze.partitions_holding(rows, "feature_hash")))
         bronze.append(rows, cluster=False)
 
 

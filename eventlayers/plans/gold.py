@@ -12,7 +12,7 @@ from eventlayers.operators.prefilter import narrow
 from eventlayers.plans.audit import SnapshotMetrics, audited
 from eventlayers.run import Run
 from eventlayers.scratch import stage
-from eventlayers.sources.records import JsonRecords
+from eventlayers.sources.records import JsonLog
 from eventlayers.sources.tables import ParquetTable
 
 # The partitions of a current-features table. A table keeps the number that it was written with.
@@ -44,7 +44,7 @@ def write_snapshot(silver_rows: DataFrame, gold: ParquetTable, training_date: da
 
 
 def publish_snapshot(
-    silver: ParquetTable, gold: ParquetTable, audit_log: JsonRecords, run: Run, *, as_known_then: bool = False
+    silver: ParquetTable, gold: ParquetTable, audit_log: JsonLog, run: Run, *, as_known_then: bool = False
 ) -> SnapshotMetrics:
     """Write the snapshot of the run's date, then its audit record.
 

@@ -12,7 +12,7 @@ from eventlayers.plans.audit import SnapshotMetrics
 from eventlayers.plans.gold import write_snapshot
 from eventlayers.run import Run
 from eventlayers.scratch import scratch_scope
-from eventlayers.sources.records import JsonRecords, Record
+from eventlayers.sources.records import JsonReport, Record
 from eventlayers.sources.tables import ParquetTable
 
 
@@ -29,14 +29,14 @@ def _inspect(silver: ParquetTable) -> tuple[DataFrame, list[Record]]:
     return replace(silver, schema=readable).read(), findings
 
 
-def _report_on(rows: DataFrame, findings: list[Record], report: JsonRecords, run: Run) -> bool:
+def _report_on(rows: DataFrame, findings: list[Record], report: JsonReport, run: Run) -> bool:
     verdict = quality.quality_verdict(rows).first().asDict(recursive=True)
     passed = verdict["passed"] and all(finding["status"] == "extra" for finding in findings)
     report.replace(verdict | {"checked_at": run.time, "schema_findings": findings, "passed": passed})
     return passed
 
 
-def check_silver(silver: ParquetTable, report: JsonRecords, run: Run) -> bool:
+def check_silver(silver: ParquetTable, report: JsonReport, run: Run) -> bool:
     """Check Silver's schema, nulls and duplicates, replace the report and return the verdict.
 
     A failure is reported and not raised. Missing and mistyped columns fail; extra ones do not.
@@ -51,7 +51,7 @@ def set_aside_table(silver: ParquetTable, folder: str) -> ParquetTable:
 
 
 def publish_checked_snapshot(
-    silver: ParquetTable, gold: ParquetTable, report: JsonRecords, run: Run, set_aside: ParquetTable | None = None
+    silver: ParquetTable, gold: ParquetTable, report: JsonReport, run: Run, set_aside: ParquetTable | None = None
 ) -> SnapshotMetrics:
     """Write the day's snapshot from rows that pass the checks, or raise `QualityGateError`.
 
@@ -66,7 +66,8 @@ def publish_checked_snapshot(
             if not passed:
                 rows, offending = quality.split_offending_rows(rows)
                 passed = _report_on(rows, findings, report, run)
-            set_aside.replace_partitions(offending.withColumn("training_date", F.lit(run.day)), [(run.day,)])
+            offending = offending.withColumn("training_date", F.lit(run.day))
+            set_aside.replace_partitions(offending, [(run.day,)], cluster=False)
         if not passed:
             raise QualityGateError(f"Silver failed its checks; see {report.folder}.")
         return write_snapshot(rows, gold, run.day)

@@ -1,7 +1,6 @@
 """Jobs that build the Silver table of live events and keep it current."""
 
 import logging
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from eventlayers.functions.events import is_valid
 from eventlayers.operators import cdc, ingest
 from eventlayers.scratch import scratch_scope, stage
-from eventlayers.sources.records import JsonRecords
-from eventlayers.sources.tables import ParquetTable, Partition
+from eventlayers.sources.records import JsonLog
+from eventlayers.sources.tables import ParquetTable
 
 logger = logging.getLogger(__name__)
 
@@ -41,20 +40,21 @@ def build_silver(bronze: ParquetTable, silver: ParquetTable) -> int:
     return write_live_events(_read_log(bronze), silver)
 
 
-def upsert(changes: DataFrame, silver: ParquetTable, within: Collection[Partition] | None = None) -> DataFrame:
+def upsert(changes: DataFrame, silver: ParquetTable) -> DataFrame:
     """Merge changes into Silver and return the staged `cdc.upsert_decisions`.
 
-    Only partitions in which a row changes are rewritten, so merging again writes nothing. `within`
-    names the partitions that can hold the changed keys, where that is known, to save looking.
+    Only partitions that hold a changed key are read in full, and only those in which a row changes
+    are rewritten. So merging again writes nothing.
 
     Silver keeps no tombstones. So that an outdated update cannot revive an event that an earlier
     merge deleted, pass the deletes along with it, as `merge_late_changes` does.
     """
-    decisions = stage(cdc.upsert_decisions(silver.read_or_empty(within), changes))
+    stored = silver.read_or_empty(silver.partitions_holding(changes, "pk"))
+    decisions = stage(cdc.upsert_decisions(stored, changes, silver.partition_by))
     writes = decisions.where("needs_write")
     new_rows = writes.where(F.col("row").isNotNull()).select("pk", "row.*")
-    places = writes.select(F.inline("stored_in")).unionByName(new_rows, allowMissingColumns=True)
-    silver.replace_keys(writes.where(F.size("stored_in") > 0).select("pk"), new_rows, silver.partitions_of(places))
+    places = writes.select(F.inline("stored_in")).union(new_rows.select(*silver.partition_by))
+    silver.replace_keys(writes.dropna(subset="stored_in").select("pk"), new_rows, silver.partitions_of(places))
     return decisions
 
 
@@ -64,7 +64,7 @@ def merge_late_changes(batch: DataFrame, log: DataFrame, silver: ParquetTable) -
         upsert(cdc.versions_of(log, batch), silver)
 
 
-def merge_pending_runs(bronze: ParquetTable, silver: ParquetTable, merged_runs: JsonRecords) -> list[str]:
+def merge_pending_runs(bronze: ParquetTable, silver: ParquetTable, merged_runs: JsonLog) -> list[str]:
     """Bring Silver up to date with Bronze and return the ids of the runs that were outstanding.
 
     A run is noted in `merged_runs`, with its size, only after its changes are in Silver. So what a
@@ -82,7 +82,8 @@ def merge_pending_runs(bronze: ParquetTable, silver: ParquetTable, merged_runs:
         with scratch_scope(silver.spark):
             upsert(log, silver)
     elif pending:
-        merge_late_changes(bronze.read({(run.run_id,) for run in pending}), log, silver)
+        batch = bronze.read({(run.run_id,) for run in pending})
+        merge_late_changes(batch, bronze.read(bronze.partitions_holding(batch, "pk")), silver)
     if pending:
         merged_runs.append(*(run.asDict() for run in pending))
     return sorted(run.run_id for run in pending)

@@ -121,7 +121,7 @@ def incremental_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze rows that the next incremental load would append. Nothing is written."""
     rows = ingest.to_bronze_rows(load(spark, data_dir, "raw_changes"), INGEST_RUN)
     log = load(spark, data_dir, "bronze_events")
-    return ingest.unseen_changes(rows.select(*log.columns), log)
+    return ingest.unseen_changes(ingest.within_lookback(rows.select(*log.columns), log), log)
 
 
 def enrich_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,12 +25,18 @@ _TUNING = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Registering a table would otherwise list every file for statistics that no job reads.
     "spark.sql.hive.gatherFastStats": "false",
 }
 
-# On one machine, a job that lists folders takes far longer than the listing itself.
-_LOCAL_TUNING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000000"}
+_LOCAL_TUNING = {
+    # On one machine, a job that lists folders takes far longer than the listing itself.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000000",
+    # With few cores, a hot partition holds up its stage well before it reaches the default sizes.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -40,7 +46,11 @@ def is_local(spark: SparkSession) -> bool:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the recommended settings, leaving alone every one that the session already sets."""
-    for key, value in (_TUNING | _LOCAL_TUNING if is_local(spark) else _TUNING).items():
+    settings = _TUNING
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        settings = settings | _LOCAL_TUNING | {"spark.sql.shuffle.partitions": str(cores)}
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -1,5 +1,7 @@
 """Paths on whatever file system the session can read."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -19,3 +21,10 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 def qualified(spark: SparkSession, location: str) -> str:
     return locate(spark, location)[1].toString()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make `text` the content of one small file."""
+    filesystem, path = locate(spark, location)
+    with closing(filesystem.create(path, True)) as stream:
+        stream.write(text.encode())

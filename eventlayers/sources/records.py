@@ -13,6 +13,8 @@ from eventlayers.sources import filesystem
 
 Record = Mapping[str, Any]
 
+REPORT_FILE = "report.json"
+
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -26,24 +28,31 @@ def records_frame(spark: SparkSession, records: Sequence[Record], schema: T.Stru
 
 
 @dataclass(frozen=True)
-class JsonRecords:
-    """A folder of JSON-lines files with a declared schema. Each write makes one file."""
-
+class _JsonFolder:
     spark: SparkSession
     folder: str
     schema: T.StructType
 
     def read(self) -> DataFrame:
-        """All records; none if nothing was written yet."""
+        """All records under the declared schema; none if nothing was written yet."""
         if not filesystem.exists(self.spark, self.folder):
             return records_frame(self.spark, [], self.schema)
         return self.spark.read.json(self.folder, self.schema, mode="FAILFAST")
 
+
+class JsonLog(_JsonFolder):
+    """An append-only folder of JSON-lines files."""
+
     def append(self, *records: Record) -> None:
-        self._write(records, "append")
+        """Add one file. It appears whole or not at all."""
+        records_frame(self.spark, records, self.schema).write.options(**_WRITE_OPTIONS).json(self.folder, "append")
+
 
-    def replace(self, *records: Record) -> None:
-        self._write(records, "overwrite")
+class JsonReport(_JsonFolder):
+    """A folder with one JSON record in one file of a fixed name."""
 
-    def _write(self, records: Sequence[Record], mode: str) -> None:
-        records_frame(self.spark, records, self.schema).write.options(**_WRITE_OPTIONS).json(self.folder, mode)
+    def replace(self, record: Record) -> None:
+        """Write over the previous report. Nothing else in the folder is touched."""
+        report = records_frame(self.spark, [record], self.schema)
+        (text,) = report.select(F.to_json(F.struct("*"), _WRITE_OPTIONS)).first()
+        filesystem.write_text(self.spark, f"{self.folder}/{REPORT_FILE}", f"{text}\n")

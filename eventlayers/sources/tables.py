@@ -76,6 +76,18 @@ class ParquetTable:
         """The partitions of this table that `rows` belong to."""
         return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
 
+    def partitions_holding(self, wanted: DataFrame, key: str) -> set[Partition] | None:
+        """The partitions with a row whose `key` occurs in `wanted`; None if the table has no layout.
+
+        This reads one column and compares hashes of eight bytes, so it stays cheap however many keys
+        are wanted. A collision of hashes only adds a partition.
+        """
+        if not self.partition_by:
+            return None
+        key_hash = F.xxhash64(key).alias("_key_hash")
+        places = self.read_or_empty().select(key_hash, *self.partition_by).distinct()
+        return self.partitions_of(places.join(wanted.select(key_hash).distinct(), "_key_hash", "left_semi"))
+
     def register(self) -> None:
         """Make the table and every partition in its folder queryable by name. Safe to repeat."""
         if self._is_registered():

@@ -81,7 +81,7 @@ def monitor_quality(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        counts.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
+        counts.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), cluster=False)
         hours, days = batch.select("window_start").distinct(), verdicts.partitions_of(batch)
         judged = _hourly_verdicts(narrow(counts.read(days), hours, ["window_start"]))
         verdicts.replace_keys(hours, judged.join(hours, "window_start", "left_semi"), days)

@@ -17,7 +17,7 @@ RUN = Run.at("2025-07-02T06:00")
 
 
 def _stored_report(lake):
-    (file,) = Path(lake.quality_report.folder).glob("part-*")
+    (file,) = Path(lake.quality_report.folder).glob("*.json")
     return json.loads(file.read_text())
 
 
