@@ -74,3 +74,9 @@ class Lake:
             gold=gold_table(spark, f"{root}/gold", name("gold_user_features")),
             audit_log=audit_log(spark, f"{root}/audit_log"),
         )
+
+    def register(self) -> None:
+        """Enter the named layers into the catalog, with any partition that a crash left out of it."""
+        for layer in (self.bronze, self.silver, self.gold):
+            if layer.name:
+                layer.register()

@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlayers.functions.events import is_purchase
 from eventlayers.functions.times import DAY, HOUR, period_number
 from eventlayers.operators.cdc import timed_events
+from eventlayers.operators.features import join_features
 from eventlayers.scratch import stage
 
-# The ways in which a user can stand out. Only unusually high values count.
-SIGNALS = ("events", "active_days", "peak_hourly_events", "longest_day_hours", "hours_per_day", "purchases")
+# The ways in which a user can stand out. Only high values count. Buying a lot is not among them,
+# because the best customers would then look like bots.
+SIGNALS = ("events", "active_days", "peak_hourly_events", "longest_day_hours", "hours_per_day", "rare_events")
 
-# The score above which a user counts as unusual. People seldom pass two thirds of it.
-DEFAULT_THRESHOLD = 7.5
+# The score above which a user counts as unusual.
+DEFAULT_THRESHOLD = 6.5
+
+# An event type is rare, like test traffic, if less than this share of all users ever send it.
+_RARE_TYPE_SHARE = 0.005
 
 # How far the 95th percentile of a normal distribution lies above its median, in standard deviations.
 _DEVIATIONS_AT_95 = 1.645
@@ -21,15 +25,14 @@ _DEVIATIONS_AT_95 = 1.645
 _MIN_SPREAD = 0.3
 
 
-def _behaviour(silver: DataFrame) -> DataFrame:
-    time = "event_timestamp"
-    hours = timed_events(silver).groupBy(
-        "user_id", period_number(time, DAY).alias("day"), period_number(time, HOUR).alias("hour")
-    ).agg(F.count("*").alias("events"), F.count_if(is_purchase()).alias("purchases"))
-    sums = [F.sum("events").alias("events"), F.sum("purchases").alias("purchases")]
-    days = hours.groupBy("user_id", "day").agg(*sums, F.max("events").alias("peak"), F.count("*").alias("hours"))
+def _rhythm(events: DataFrame) -> DataFrame:
+    day, hour = (period_number("event_timestamp", length) for length in (DAY, HOUR))
+    hours = events.groupBy("user_id", day.alias("day"), hour).agg(F.count("*").alias("events"))
+    days = hours.groupBy("user_id", "day").agg(
+        F.sum("events").alias("events"), F.max("events").alias("peak"), F.count("*").alias("hours")
+    )
     return days.groupBy("user_id").agg(
-        *sums,
+        F.sum("events").alias("events"),
         F.count("*").alias("active_days"),
         F.max("peak").alias("peak_hourly_events"),
         F.max("hours").alias("longest_day_hours"),
@@ -37,6 +40,12 @@ def _behaviour(silver: DataFrame) -> DataFrame:
     )
 
 
+def _rare_events(events: DataFrame, users: int) -> DataFrame:
+    sent = stage(events.groupBy("user_id", "event_type").agg(F.count("*").alias("events")))
+    rare_types = stage(sent.groupBy("event_type").count().where(F.col("count") < users * _RARE_TYPE_SHARE))
+    return sent.join(rare_types, "event_type", "left_semi").groupBy("user_id").agg(F.sum("events").alias("rare_events"))
+
+
 def score_users(silver: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Each user's `SIGNALS`, an `anomaly_score`, its `main_signal` and whether they are `unusual`.
 
@@ -44,7 +53,9 @@ def score_users(silver: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Data
     few extreme users cannot move. The score is the length of a user's vector of excesses over the
     medians, measured in spreads.
     """
-    users = stage(_behaviour(silver))
+    events = timed_events(silver)
+    rhythm = stage(_rhythm(events))
+    users = join_features(rhythm, _rare_events(events, rhythm.count())).fillna({"rare_events": 0})
     norms = users.agg(*(F.percentile_approx(F.log1p(name), [0.5, 0.95]).alias(name) for name in SIGNALS)).first()
     excess = {}
     for name in SIGNALS:
@@ -53,7 +64,7 @@ def score_users(silver: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Data
         excess[name] = F.greatest((F.log1p(name) - median) / spread, F.lit(0.0))
 
     score = F.sqrt(sum(value * value for value in excess.values()))
-    strongest = F.greatest(*(F.struct(value.alias("excess"), F.lit(name).alias("name")) for name, value in excess.items()))
+    strongest = F.greatest(*(F.struct(excess[name].alias("excess"), F.lit(name).alias("name")) for name in SIGNALS))
     return users.select(
         "user_id",
         *SIGNALS,

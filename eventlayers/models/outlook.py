@@ -74,7 +74,8 @@ def _predict(silver: DataFrame, cutoff: date, population: Column, outcome: Colum
     signals = _signals()
     examples = _examples(user_days(silver), cutoffs).where(population).withColumns(signals | {"outcome": outcome})
     examples = VectorAssembler(inputCols=list(signals), outputCol="features").transform(stage(examples))
-    training = examples.where(F.col("cutoff") < cutoff).select("features", F.col("outcome").cast("double").alias("label"))
+    label = F.col("outcome").cast("double").alias("label")
+    training = examples.where(F.col("cutoff") < cutoff).select("features", label)
     scored = examples.where(F.col("cutoff") == cutoff)
 
     training.persist()

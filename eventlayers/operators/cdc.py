@@ -51,6 +51,18 @@ def versions_of(log: DataFrame, changes: DataFrame) -> DataFrame:
     return narrow(log, changes, ["pk"])
 
 
+def versions_of_keys_that_ever(log: DataFrame, condition: Column) -> DataFrame:
+    """The whole history of every key with a version that meets `condition`, and of a few other keys.
+
+    A plain filter would miss a later version that no longer meets it. Keys with both kinds of
+    version are rare, and are found by shuffling only a short hash and a flag for each row.
+    """
+    meets = F.coalesce(condition, F.lit(False))
+    hashed = log.withColumn("_key_hash", F.xxhash64("pk"))
+    mixed = hashed.groupBy("_key_hash").agg((F.bool_or(meets) & ~F.bool_and(meets)).alias("is_mixed")).where("is_mixed")
+    return narrow(hashed, mixed, ["_key_hash"], also=meets).drop("_key_hash")
+
+
 def timed_events(silver: DataFrame) -> DataFrame:
     """The Silver rows that behaviour can be read from: live, with a user and a time."""
     return drop_tombstones(silver).where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())

@@ -13,7 +13,7 @@ from eventlayers.functions.aggregates import total
 from eventlayers.functions.events import campaign, cents, is_click, is_live, is_purchase, version_order
 from eventlayers.functions.times import micros, micros_between, shifted, utc_date
 from eventlayers.operators import ordered
-from eventlayers.operators.cdc import live_events, timed_events, valid_changes, versions_of
+from eventlayers.operators.cdc import live_events, timed_events, valid_changes, versions_of_keys_that_ever
 
 WEEK = timedelta(hours=168)
 
@@ -55,13 +55,9 @@ def attribute_purchases(log: DataFrame, reach: timedelta = WEEK) -> DataFrame:
     time = F.col("event_timestamp")
     tagged = log.withColumn("campaign", F.when(is_click(), campaign()))
     is_touch = F.col("campaign").isNotNull() & time.isNotNull()
-    matters = is_purchase() | is_touch
-    events = live_events(
-        versions_of(tagged, tagged.where(matters)),
-        ["pk", "user_id", "event_type", "event_timestamp", "amount", "campaign"],
-    )
+    events = live_events(tagged, ["pk", "user_id", "event_type", "event_timestamp", "amount", "campaign"])
     timeline = ordered.scan_groups(
-        events.where(matters),
+        events.where(is_purchase() | is_touch),
         ["user_id"],
         [time, is_purchase(), "pk"],
         last_touch=ordered.running(F.max, F.when(is_touch, F.struct(time, "pk", "campaign"))),
@@ -110,7 +106,7 @@ def revenue_restatement(log: DataFrame, report_time: timedelta) -> DataFrame:
 
     A key is first reduced to its best version per report, so its window has at most a row a day.
     """
-    changes = valid_changes(versions_of(log, log.where(is_purchase())))
+    changes = versions_of_keys_that_ever(valid_changes(log), is_purchase())
     # The earliest date whose report, made the morning after, already sees the change.
     first_report = utc_date(shifted("ingestion_ts", -report_time))
     sale = F.when(is_live() & is_purchase(), F.struct("event_date", cents().alias("cents")))

@@ -29,6 +29,7 @@ def parse_documents(documents: DataFrame, schema: T.StructType = schemas.RAW_REC
 
 def records_of(parsed: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
     """One row per record of the parsed documents, after the `origin` columns of its document."""
+    # Given the bare column, Spark would add a filter for empty arrays that parses every text again.
     return parsed.select(*origin, F.inline(F.coalesce("records", F.array())))
 
 

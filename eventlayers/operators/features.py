@@ -10,7 +10,7 @@ from eventlayers.functions.aggregates import total
 from eventlayers.functions.events import ADD_TO_CART, cents, event_order, is_click, is_live, is_purchase
 from eventlayers.functions.times import DAY, age_in_days, shifted, utc_date
 from eventlayers.operators import ordered
-from eventlayers.operators.cdc import drop_tombstones, live_events, timed_events, versions_of
+from eventlayers.operators.cdc import drop_tombstones, live_events, timed_events, versions_of_keys_that_ever
 from eventlayers.operators.prefilter import narrow
 from eventlayers.scratch import stage
 
@@ -127,7 +127,7 @@ def window_features(silver: DataFrame, as_of: date) -> DataFrame:
 
 def spend_features(log: DataFrame, as_of: date) -> DataFrame:
     """Recency, frequency and spend of each buyer, after corrections and deletes."""
-    candidates = versions_of(log, log.where(is_purchase()))
+    candidates = versions_of_keys_that_ever(log, is_purchase())
     purchases = live_events(candidates, ["user_id", "event_type", "event_timestamp", "amount"]).where(is_purchase())
     buyers = stage(
         purchases.groupBy("user_id").agg(

@@ -25,7 +25,9 @@ from eventlayers.session import shuffle_partitions, temporary_settings
 # A node with more links than this, such as the home page, has them spread over several tasks.
 LINKS_PER_SHARD = 5_000
 
+# How many steps a flow and a search take before their state is written and looked at.
 _STEPS_PER_SWEEP = 12
+_STEPS_PER_LOOK = 4
 
 # Headway is too little if a sweep keeps more of the residual than this, or a search needs more steps.
 _SLOW_SWEEP = 0.2
@@ -53,7 +55,8 @@ def _fold_loops(links: DataFrame) -> DataFrame:
     """Flow from a node to itself multiplies all that enters the node, so it needs no iterating."""
     loops = links.where(_is_loop()).select("target", F.col("weight").alias("loop"))
     weight = F.col("weight") / (1 - F.coalesce("loop", F.lit(0.0)))
-    return stage(links.where(~_is_loop()).join(loops, "target", "left").select("source", "target", weight.alias("weight")))
+    others = links.where(~_is_loop()).join(loops, "target", "left")
+    return stage(others.select("source", "target", weight.alias("weight")))
 
 
 _FLOW = _Rule(operator.mul, F.sum, _fold_loops)
@@ -102,16 +105,16 @@ def _stepping(links: DataFrame, rule: _Rule) -> Iterator[tuple[DataFrame, Callab
 
 def _search(links: DataFrame, persevere: bool) -> DataFrame | None:
     """Shortest distances, passing on only those that have just improved; None if it gives up."""
+    distances = [F.least(F.min("value"), F.min("offer")).alias("value"), F.min("value").alias("before")]
+    has_improved = ~F.col("value").eqNullSafe(F.col("before"))
     with _stepping(links, _DISTANCE) as (best, step):
         improved = best
-        for _ in count() if persevere else range(_SLOW_SEARCH):
-            offers = step(improved).withColumnRenamed("value", "offer")
-            best = checkpoint(
-                best.unionByName(offers, allowMissingColumns=True)
-                .groupBy("node", "shards")
-                .agg(F.least(F.min("value"), F.min("offer")).alias("value"), F.min("value").alias("before"))
-            )
-            improved = best.where(~F.col("value").eqNullSafe(F.col("before")))
+        for _ in count() if persevere else range(_SLOW_SEARCH // _STEPS_PER_LOOK):
+            for steps_left in reversed(range(_STEPS_PER_LOOK)):
+                offers = step(improved).withColumnRenamed("value", "offer")
+                pooled = best.unionByName(offers, allowMissingColumns=True).groupBy("node", "shards").agg(*distances)
+                best = checkpoint(pooled, eager=steps_left == 0)
+                improved = best.where(has_improved)
             if improved.isEmpty():
                 return best.select("node", "value")
     return None
@@ -147,9 +150,10 @@ def _settle(links: DataFrame, persevere: bool, tolerance: float) -> DataFrame |
         while True:
             parts = {"settled": settled, names[0]: residual}
             for name in names[1:]:
-                residual = parts[name] = checkpoint(step(residual))
+                residual = parts[name] = checkpoint(step(residual), eager=False)
             labelled = (part.selectExpr("node", "shards", "value", f"'{name}' AS part") for name, part in parts.items())
-            sweep = stage(reduce(DataFrame.union, labelled).groupBy("node", "shards").agg(*side_by_side))
+            by_node = reduce(DataFrame.union, labelled).groupBy("node", "shards")
+            sweep = checkpoint(by_node.agg(*side_by_side), eager=True)
 
             products[pairs] = products.T[pairs] = sweep.selectExpr(*dot_products).first()
             lengths = np.sqrt(np.diag(products))
@@ -179,8 +183,10 @@ def _bypass(links: DataFrame, rule: _Rule, seed: int) -> tuple[DataFrame, DataFr
         return nodes.select(F.col("node").alias(end))
 
     between_minor = links.join(at("target", minor), "target").join(at("source", minor), "source")
-    lots = [F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node")) for end in ("source", "target")]
-    chosen = stage(minor.join(between_minor.select(F.greatest(*lots)["node"].alias("node")), "node", "left_anti"))
+    # Neighbours draw lots, and the loser waits for a later pass.
+    source_loses = F.xxhash64("source", F.lit(seed)) > F.xxhash64("target", F.lit(seed))
+    losers = between_minor.select(F.when(source_loses, F.col("source")).otherwise(F.col("target")).alias("node"))
+    chosen = stage(minor.join(losers, "node", "left_anti"))
 
     inward = links.join(at("target", chosen), "target", "left_semi")
     outward = links.join(at("source", chosen), "source", "left_semi")

@@ -112,9 +112,9 @@ def _cut_into_pieces(rows: DataFrame, group: Column) -> DataFrame:
     pieces = pieces.withColumn(_PIECE, F.lit(0))
     # A binary search, spelled out step by step so that it stays inside generated code.
     for bit in reversed(range(max_cuts.bit_length())):
-        further = F.col(_PIECE) + (1 << bit)
-        is_passed = F.try_element_at(_CUTS, further) <= F.col(_POSITION)
-        pieces = pieces.withColumn(_PIECE, F.when(is_passed, further).otherwise(F.col(_PIECE)))
+        further = f"{_PIECE} + {1 << bit}"
+        is_passed = f"try_element_at({_CUTS}, {further}) <= {_POSITION}"
+        pieces = pieces.withColumn(_PIECE, F.expr(f"if({is_passed}, {further}, {_PIECE})"))
     return pieces
 
 
@@ -126,7 +126,10 @@ def scan_groups(
     Nulls form a group and sort first. Rows that tie on `order` cannot be cut apart, so collapse
     copies beforehand. The input is computed once and staged, since it is read several times.
     """
-    group = F.struct(*keys) if keys else F.lit(True)
+    if not keys:
+        return scan_groups(rows.withColumn("_all", F.lit(True)), ["_all"], order, **measures).drop("_all")
+
+    group = F.struct(*keys)
     pieces = _cut_into_pieces(stage(rows).withColumn(_POSITION, F.struct(*order)), group)
     carried = (
         pieces.where(F.col(_CUTS).isNotNull())

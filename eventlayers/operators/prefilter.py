@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most rows, of two longs each, that a filter ever broadcasts. With ten million wanted keys it
@@ -13,20 +13,19 @@ FILTER_WORDS = 1 << 21
 _HASH_OFFSETS = (40, 46, 52, 58)
 
 
-def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
-    """The `rows` whose `keys` occur in `wanted`, and those of a few other keys.
+def narrow(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, also: Column | bool = False, words: int = FILTER_WORDS
+) -> DataFrame:
+    """The `rows` whose `keys` occur in `wanted`, those of a few other keys, and those that meet `also`.
 
-    All rows of a key pass or none does, so any work per key on the result is exact. This is a
+    The filter passes all rows of a key or none, so work per key on the result is exact. It is a
     blocked Bloom filter held as a table of at most `words` rows. It never shuffles `rows`, and its
     size does not depend on the data: with too many keys it just lets more rows through.
     """
-    key_hash = F.xxhash64(*keys)
-    word = F.pmod(key_hash, F.lit(words))
-    mask = F.lit(0).cast("long")
-    for offset in _HASH_OFFSETS:
-        bit = F.shiftrightunsigned(key_hash, offset).bitwiseAND(63).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = F.expr(f"pmod({key_hash}, {words})")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {offset}) & 63))" for offset in _HASH_OFFSETS))
 
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    may_match = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bloom), may_match, "left_semi")
+    probed = rows.join(F.broadcast(bloom), F.col("_word") == word, "left")
+    return probed.where((F.col("_bits").bitwiseAND(mask) == mask) | also).drop("_word", "_bits")

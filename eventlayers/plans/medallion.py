@@ -24,7 +24,9 @@ def _run_layers(lake: Lake, run: Run, ingest: Callable[[], None], require_qualit
         silver.merge_pending_runs(lake.bronze, lake.silver, lake.merged_runs)
         if not quality.check_silver(lake.silver, lake.quality_report, run) and require_quality:
             raise quality.QualityGateError(f"Silver failed its checks; see {lake.quality_report.folder}.")
-        return gold.write_snapshot(lake.silver.read(), lake.gold, run.day)
+        metrics = gold.write_snapshot(lake.silver.read(), lake.gold, run.day)
+        lake.register()
+        return metrics
 
     return audited(lake.audit_log, run, work)
 

@@ -62,7 +62,7 @@ def publish_checked_snapshot(
         rows, findings = _inspect(silver)
         passed = _report_on(rows, findings, report, run)
         if set_aside:
-            offending = set_aside.read_or_empty(partitions=())
+            offending = set_aside.read(partitions=())
             if not passed:
                 rows, offending = quality.split_offending_rows(rows)
                 passed = _report_on(rows, findings, report, run)

@@ -49,7 +49,7 @@ def upsert(changes: DataFrame, silver: ParquetTable) -> DataFrame:
     Silver keeps no tombstones. So that an outdated update cannot revive an event that an earlier
     merge deleted, pass the deletes along with it, as `merge_late_changes` does.
     """
-    stored = silver.read_or_empty(silver.partitions_holding(changes, "pk"))
+    stored = silver.read(silver.partitions_holding(changes, "pk"))
     decisions = stage(cdc.upsert_decisions(stored, changes, silver.partition_by))
     writes = decisions.where("needs_write")
     new_rows = writes.where(F.col("row").isNotNull()).select("pk", "row.*")

@@ -42,7 +42,8 @@ SELECT cohort_week, ((week - cohort_week) // 7)::INT AS week_offset, cohort_user
 FROM weeks JOIN cohorts USING (cohort_week) GROUP BY cohort_week, week, cohort_users"""
 
 TOP_PAGES_DAILY = f"""
-SELECT event_date, (row_number() OVER (PARTITION BY event_date ORDER BY clicks DESC, users DESC, path))::INT AS page_rank,
+SELECT event_date,
+    (row_number() OVER (PARTITION BY event_date ORDER BY clicks DESC, users DESC, path))::INT AS page_rank,
     path, clicks, users
 FROM (SELECT event_date, {PATH} AS path, count(*) AS clicks, count(DISTINCT user_id) AS users FROM {live_events()}
       WHERE event_type = 'click' AND page IS NOT NULL AND event_date IS NOT NULL GROUP BY ALL)
@@ -57,7 +58,8 @@ FROM {sessions_of(TIMED_EVENTS, "event_timestamp, pk, feature_hash, ingestion_ts
 CLICK_PURCHASE_FUNNEL = f"""
 WITH purchases AS (
     SELECT user_id AS buyer, epoch_us(event_timestamp) AS bought FROM {TIMED_EVENTS} WHERE event_type = 'purchase'),
-entries AS (SELECT user_id, min(event_timestamp) AS entered FROM {TIMED_EVENTS} WHERE event_type = 'click' GROUP BY ALL),
+entries AS (
+    SELECT user_id, min(event_timestamp) AS entered FROM {TIMED_EVENTS} WHERE event_type = 'click' GROUP BY ALL),
 conversions AS (
     SELECT *, (SELECT min(bought) FROM purchases
                WHERE buyer = user_id AND bought - epoch_us(entered) BETWEEN 1 AND {_WEEK_MICROS}) AS converted
@@ -82,11 +84,13 @@ reported AS (
     SELECT * FROM reports JOIN bronze_events USING (pk)
     WHERE {IS_VALID} AND epoch_us(ingestion_ts) < epoch_us(report_date + INTERVAL 30 HOUR)
     QUALIFY row_number() OVER (PARTITION BY report_date, pk ORDER BY {NEWEST_VERSION_FIRST}) = 1)
-SELECT event_date, count(*) FILTER (NOT is_current) AS reported_purchases, count(*) FILTER (is_current) AS current_purchases,
+SELECT event_date, count(*) FILTER (NOT is_current) AS reported_purchases,
+    count(*) FILTER (is_current) AS current_purchases,
     coalesce(sum({CENTS}) FILTER (NOT is_current), 0)::BIGINT AS reported_cents,
     coalesce(sum({CENTS}) FILTER (is_current), 0)::BIGINT AS current_cents,
     current_cents - reported_cents AS restated_cents
-FROM (SELECT event_type, event_date, amount, false AS is_current FROM reported WHERE op <> 'D' AND event_date = report_date
+FROM (SELECT event_type, event_date, amount, false AS is_current FROM reported
+      WHERE op <> 'D' AND event_date = report_date
       UNION ALL SELECT event_type, event_date, amount, true FROM {live_events()})
 WHERE event_type = 'purchase' AND event_date IS NOT NULL GROUP BY event_date"""
 

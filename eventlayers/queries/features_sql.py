@@ -44,7 +44,8 @@ GOLD_INCREMENTAL_REFRESH = f"""
 WITH o AS (
     SELECT {_FEATURES} FROM {live_events(condition="ingestion_ts < " + instant("2025-07-25 00:00"))} GROUP BY user_id),
 n AS (SELECT {_FEATURES} FROM {live_events()} GROUP BY user_id)
-SELECT user_id, CASE WHEN o.clicks IS NULL THEN 'insert' WHEN n.clicks IS NULL THEN 'delete' ELSE 'update' END AS action,
+SELECT user_id,
+    CASE WHEN o.clicks IS NULL THEN 'insert' WHEN n.clicks IS NULL THEN 'delete' ELSE 'update' END AS action,
     n.clicks AS click_count, n.purchases AS purchase_count, n.newest AS last_event_timestamp,
     coalesce(n.clicks, 0) - coalesce(o.clicks, 0) AS click_delta,
     coalesce(n.purchases, 0) - coalesce(o.purchases, 0) AS purchase_delta

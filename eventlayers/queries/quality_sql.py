@@ -1,6 +1,15 @@
 """The results of the quality queries, in DuckDB SQL."""
 
-from eventlayers.queries.common_sql import CLICKS, IS_VALID, OP_RANK, PURCHASES, TIMED_EVENTS, day_of, gold_rows, quality_counts
+from eventlayers.queries.common_sql import (
+    CLICKS,
+    IS_VALID,
+    OP_RANK,
+    PURCHASES,
+    TIMED_EVENTS,
+    day_of,
+    gold_rows,
+    quality_counts,
+)
 
 QUALITY_REPORT = " UNION ALL ".join(
     f"""

@@ -56,6 +56,7 @@ def catalog_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = F.coalesce(F.col("event_date") < REGISTRATION_DAY, F.lit(False))
     table.append(rows.where(is_early))
     table.append(rows.where(~is_early))
+    table.register()
     return table.read_by_name().groupBy(*table.partition_by).agg(
         F.count("*").alias("row_count"), F.max("ingestion_ts").alias("newest_ingestion")
     )

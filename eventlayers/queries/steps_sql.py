@@ -97,7 +97,8 @@ LATE_CHANGE_MERGE = f"SELECT {SILVER_COLUMNS} FROM {live_events()}"
 CONDITIONAL_COUNTS = f"SELECT user_id, click_count, purchase_count FROM {SNAPSHOT}"
 
 LAST_EVENT = f"""
-SELECT user_id, event_timestamp AS last_event_timestamp, event_type AS last_event_type, feature_hash AS last_feature_hash
+SELECT user_id, event_timestamp AS last_event_timestamp, event_type AS last_event_type,
+    feature_hash AS last_feature_hash
 FROM silver_events WHERE op <> 'D'
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY {NEWEST_EVENT_FIRST}) = 1"""
 

@@ -68,9 +68,12 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of a loop's result with a reliable checkpoint, which costs less than `stage`."""
+def checkpoint(rows: DataFrame, *, eager: bool) -> DataFrame:
+    """A reliable checkpoint of a loop's result, which costs less than `stage`.
+
+    A lazy one keeps the next plan small, and is never written if an eager one follows from it.
+    """
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint(eager=False)
+    return rows.checkpoint(eager)

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path fits a glob pattern."""
+    filesystem, path = locate(spark, pattern)
+    return len(filesystem.globStatus(path) or ()) > 0
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     return locate(spark, location)[1].toString()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlayers.sources import catalog, filesystem
+from eventlayers.sources.records import records_frame
 
 # The values of a table's partition columns, in order.
 Partition = tuple[Any, ...]
 
-# Spark files empty text under the folder for null, so it gets a folder name of its own.
+# Spark's folder name for null. It would file empty text there too, so that gets a name of its own.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _EMPTY_TEXT = "__EMPTY_TEXT__"
 
 
@@ -47,15 +50,16 @@ class ParquetTable:
         return filesystem.exists(self.spark, self.folder)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows, or those of `partitions`, which may leave out trailing partition columns."""
-        return self._present(self._scan(), partitions)
-
-    def read_or_empty(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """All rows, or those of `partitions`, which need not exist and may leave out trailing columns."""
+        if partitions is None:
+            return self._present(self._scan(), None)
+        if partitions and filesystem.has_match(self.spark, pattern := self._folder_pattern(partitions)):
+            return self._present(self._scan(pattern), partitions)
+        return self._no_rows()
+
+    def read_or_empty(self) -> DataFrame:
         """Like `read`, but a table that was never written has no rows. An unreadable one still fails."""
-        if self.exists():
-            return self.read(partitions)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*nulls).where(F.lit(False))
+        return self.read() if self.exists() else self._no_rows()
 
     def read_by_name(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Like `read`, but through the catalog, which lists only the folders of `partitions`."""
@@ -128,13 +132,28 @@ class ParquetTable:
         """Take out the stored rows that match a row of `keys` and put in `rows`.
 
         Only the partitions in `scope` are rewritten. It must cover both the old and the new rows.
+        The table exists afterwards, even if there was nothing to write.
         """
         if scope or not self.exists():
-            others = self.read_or_empty(scope).join(keys, keys.columns, "left_anti")
+            others = self.read(scope).join(keys, keys.columns, "left_anti")
             self.replace_partitions(others.unionByName(rows.select(*self.schema.names)), scope)
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.folder)
+    def _no_rows(self) -> DataFrame:
+        return records_frame(self.spark, [], self.schema).limit(0)
+
+    def _scan(self, pattern: str | None = None) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        return reader.option("basePath", self.folder).parquet(pattern) if pattern else reader.parquet(self.folder)
+
+    def _folder_pattern(self, partitions: Collection[Partition]) -> str:
+        """A glob that covers the folders of `partitions`, so that the other files are not even listed."""
+        levels = [self.folder]
+        for column, values in zip(self.partition_by, zip(*partitions)):
+            names = {_NULL_FOLDER if value is None else str(_stored_value(value)) for value in values}
+            # Spark escapes some characters in folder names. A wildcard stands in for any that it might.
+            patterns = sorted(re.sub(r"[^A-Za-z0-9_-]+", "*", name) for name in names)
+            levels.append(f"{column}={{{','.join(patterns)}}}")
+        return "/".join(levels)
 
     def _present(self, stored: DataFrame, partitions: Collection[Partition] | None) -> DataFrame:
         if partitions is not None:

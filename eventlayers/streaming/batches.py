@@ -16,7 +16,8 @@ DEFAULT_DELIVERIES = 3
 class Schedule:
     """Where a stream keeps its progress, and how often it looks for input.
 
-    Without an `interval`, such as '5 minutes', it takes in what has arrived and then stops.
+    Without an `interval`, such as '5 minutes', it takes in what has arrived and then stops. A
+    checkpoint belongs with the tables that its stream writes: start both afresh or neither.
     """
 
     checkpoint_folder: str
@@ -65,7 +66,8 @@ def replay(
     The job stops after each delivery and resumes from its checkpoint for the next.
     """
     spark = rows.sparkSession
-    inbox, schedule = scratch_folder(spark, "inbox"), Schedule(scratch_folder(spark, "progress"))
-    for delivery in deliveries(rows, arrival, count):
-        delivery.write.mode("append").parquet(inbox)
-        start(spark.readStream.schema(rows.schema).parquet(inbox), schedule).awaitTermination()
+    with scratch_scope(spark):
+        inbox, schedule = scratch_folder(spark, "inbox"), Schedule(scratch_folder(spark, "progress"))
+        for delivery in deliveries(rows, arrival, count):
+            delivery.write.mode("append").parquet(inbox)
+            start(spark.readStream.schema(rows.schema).parquet(inbox), schedule).awaitTermination()

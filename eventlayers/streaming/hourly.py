@@ -32,7 +32,7 @@ def maintain_hourly_activity(records: DataFrame, activity: ParquetTable, schedul
         increments = increments.withColumns(
             {"last_batch_id": F.lit(batch_id).cast("long"), "week": week_start(utc_date("window_start"))}
         )
-        stored = activity.read_or_empty(activity.partitions_of(increments))
+        stored = activity.read(activity.partitions_of(increments))
         sums = [*(total(count).alias(count) for count in _COUNTS), F.max("last_batch_id").alias("last_batch_id")]
         outstanding = increments.groupBy(*_CELL, "week").agg(*sums).join(
             stored.where(F.col("last_batch_id") == batch_id), _CELL, "left_anti"

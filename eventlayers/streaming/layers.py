@@ -19,7 +19,7 @@ def _partitions_touched(versions: DataFrame, events: ParquetTable) -> set[Partit
 
 
 def maintain_silver(changes: DataFrame, silver: ParquetTable, schedule: Schedule) -> StreamingQuery:
-    """Keep Silver equal to the live events of all changes so far, in whatever order they come.
+    """Fill a new Silver table and keep it equal to the live events, in whatever order changes come.
 
     The stream's state remembers deletes. Each batch sets its keys to their newest version, which is
     safe to repeat, and reads and rewrites only the partitions that those keys ever belonged to.
@@ -48,7 +48,7 @@ def maintain_features(
 
     def apply(versions: DataFrame, _: int) -> None:
         keys, live, scope = versions.select("pk"), cdc.drop_tombstones(versions), _partitions_touched(versions, events)
-        former_users = cdc.versions_of(events.read_or_empty(scope), keys).select("user_id")
+        former_users = cdc.versions_of(events.read(scope), keys).select("user_id")
         users = stage(former_users.union(live.select("user_id")).distinct())
         unchanged = narrow(events.read_or_empty(), users, ["user_id"]).join(keys, "pk", "left_anti")
         refresh_users(users, unchanged.unionByName(live.select(*events.schema.names)), features)

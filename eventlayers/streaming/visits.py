@@ -46,7 +46,7 @@ def session_changes_table(spark: SparkSession, folder: str) -> ParquetTable:
 
 def _session_changes(new_events: DataFrame, sessions: ParquetTable, gap: timedelta) -> DataFrame:
     nearby = sessions.partitions_of(_user_days_near(new_events, DAY + gap, gap, "start_date")) | {(None,)}
-    before = narrow(sessions.read_or_empty(nearby), new_events, ["user_id"])
+    before = narrow(sessions.read(nearby), new_events, ["user_id"])
     is_short = micros_between("session_start", "session_end") <= micros(DAY)
     after = (
         join_fragments(before.drop("start_date").unionByName(session_fragments(new_events, gap)), gap)
@@ -68,7 +68,7 @@ def maintain_sessions(
     """
 
     def apply(new_events: DataFrame, batch_id: int) -> None:
-        if changes.read_or_empty({(batch_id,)}).isEmpty():
+        if changes.read({(batch_id,)}).isEmpty():
             found = _session_changes(new_events, sessions, gap)
             changes.replace_partitions(found.withColumn("batch_id", F.lit(batch_id)), cluster=False)
         due = changes.read({(batch_id,)})

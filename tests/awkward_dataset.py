@@ -87,7 +87,8 @@ class _Maker(Random):
     def document(self) -> str:
         extras = [{}, {"app_version": "4.1"}, {"user_id": 42}, {"amount": "12,50 EUR"}, {"tags": [{"page": 1}]}]
         records = [self.record(_RAW_DAYS[:2]) | self.choice(extras) for _ in range(self.randrange(1, 5))]
-        return self.choice([json.dumps(records), json.dumps(records[0], ensure_ascii=False), self.choice(ODD_DOCUMENTS)])
+        single = json.dumps(records[0], ensure_ascii=False)
+        return self.choice([json.dumps(records), single, self.choice(ODD_DOCUMENTS)])
 
     def file(self, file_id: int) -> dict:
         suffix, lines = self.choice([("json", 1), ("jsonl", 4)])

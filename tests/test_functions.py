@@ -34,7 +34,8 @@ def test_iso_times_are_read_as_instants(spark):
 
 
 def test_other_text_is_no_time(spark):
-    texts = [None, "", "2025", "2025-03-09", "now", "2025-02-30T00:00:00Z", "2025-03-09T24:61:00", "2025-03-09T02:30Z\n"]
+    impossible = ["2025-02-30T00:00:00Z", "2025-03-09T24:61:00"]
+    texts = [None, "", "2025", "2025-03-09", "now", "2025-03-09T02:30Z\n", *impossible]
     assert set(_evaluate(spark, texts, parse_time("text")).values()) == {None}
 
 

@@ -76,4 +76,5 @@ def test_a_refresh_takes_back_a_deleted_last_event_and_follows_a_moved_one(spark
     changes = gold.refresh_from_batch(log_of(spark, *batch), log_of(spark, *old, *batch), table)
 
     assert values(changes, "user_id", "action") == [("ann", "update"), ("bo", "delete"), ("cy", "insert")]
-    assert values(table.read(), "user_id", "last_event_timestamp") == [(user, minute(0)) for user in ("ann", "cy", "zoe")]
+    last_events = values(table.read(), "user_id", "last_event_timestamp")
+    assert last_events == [(user, minute(0)) for user in ("ann", "cy", "zoe")]

@@ -15,6 +15,11 @@ FIRST, SECOND, THIRD = (Run.at(f"2025-07-0{day}T06:00") for day in (2, 3, 4))
 INSERTS = [record("ann", page="/home"), record("bo", 4, event_type="purchase", amount=19.5)]
 CORRECTIONS = [record("ann", op="U", changed=2, page="/home?ref=mail"), INSERTS[1] | {"op": "D"}, record("ann", 9)]
 FINAL_COUNTS = [("ann", 2, 0)]
+FINAL_ROWS = {"bronze": 5, "silver": 2, "gold": 3}
+
+
+def _rows_by_name(lake):
+    return {layer: getattr(lake, layer).read_by_name().count() for layer in FINAL_ROWS}
 
 
 def _counts(lake, run):
@@ -30,19 +35,21 @@ def test_a_rerun_leaves_all_layers_as_they_are(spark, registered_lake):
     medallion.run_from_records(delivery_of(spark, *CORRECTIONS), lake, SECOND)
 
     assert (data_files(lake.bronze.folder), data_files(lake.silver.folder)) == files
-    assert _counts(lake, SECOND) == FINAL_COUNTS
-    assert [spark.table(layer.name).count() for layer in (lake.bronze, lake.silver, lake.gold)] == [5, 2, 3]
+    assert _counts(lake, SECOND) == FINAL_COUNTS and _rows_by_name(lake) == FINAL_ROWS
 
 
 @pytest.mark.parametrize(
     "failing_step",
     [
         "eventlayers.plans.silver.merge_pending_runs",
+        "eventlayers.sources.catalog.add_partitions",
         "eventlayers.sources.catalog.overwrite_with_nothing",
+        "eventlayers.sources.catalog.drop_partitions",
         "eventlayers.plans.gold.write_snapshot",
     ],
 )
-def test_a_restart_loses_and_doubles_nothing(spark, lake, failing_step):
+def test_a_restart_loses_and_doubles_nothing(spark, registered_lake, failing_step):
+    lake = registered_lake
     medallion.run_from_records(delivery_of(spark, *INSERTS), lake, FIRST)
     with patch(failing_step, side_effect=OSError("storage is away")), pytest.raises(OSError):
         medallion.run_from_records(delivery_of(spark, *CORRECTIONS), lake, SECOND)
@@ -51,7 +58,7 @@ def test_a_restart_loses_and_doubles_nothing(spark, lake, failing_step):
 
     medallion.run_from_records(delivery_of(spark, *CORRECTIONS), lake, SECOND)
 
-    assert _counts(lake, SECOND) == FINAL_COUNTS and lake.bronze.read().count() == 5
+    assert _counts(lake, SECOND) == FINAL_COUNTS and _rows_by_name(lake) == FINAL_ROWS
     assert values(lake.audit_log.read(), "status") == ["FAILED", "SUCCESS", "SUCCESS"]
     assert medallion.unfinished_run(lake) is None
 

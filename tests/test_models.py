@@ -44,7 +44,9 @@ def _facts(data_dir, cutoff, columns, condition="true"):
         (predictions.user_segments, "segment", 4, "2025-06-30", "true"),
     ],
 )
-def test_facts_are_exact_and_learned_values_in_range(spark, request, dataset, query, learned, highest, cutoff, condition):
+def test_facts_are_exact_and_learned_values_in_range(
+    spark, request, dataset, query, learned, highest, cutoff, condition
+):
     data_dir = request.getfixturevalue(dataset)
     result = query(spark, data_dir).toArrow()
     facts = result.drop_columns(learned)
@@ -70,13 +72,20 @@ def test_the_forecast_beats_repeating_the_last_two_weeks(spark, large_data):
 
 @pytest.mark.parametrize(
     ("model", "learned"),
-    [(outlook.purchase_propensity, "score"), (outlook.churn_risk, "risk"), (outlook.click_forecast, "predicted_clicks")],
+    [
+        (outlook.purchase_propensity, "score"),
+        (outlook.churn_risk, "risk"),
+        (outlook.click_forecast, "predicted_clicks"),
+    ],
 )
 def test_events_from_the_cutoff_on_do_not_move_a_prediction(spark, medium_data, model, learned):
     rows = load(spark, medium_data, "silver_events")
     past = rows.where(F.col("event_timestamp") < utc("2025-06-16"))
-    with_future, without = (model(given, predictions.FORECAST_CUTOFF).select("user_id", learned) for given in (rows, past))
-    assert dict(with_future.collect()) == pytest.approx(dict(without.collect()), rel=1e-8)
+
+    def predicted_from(events):
+        return dict(model(events, predictions.FORECAST_CUTOFF).select("user_id", learned).collect())
+
+    assert predicted_from(rows) == pytest.approx(predicted_from(past), rel=1e-8)
 
 
 def test_segments_are_tight_and_users_lie_nearest_to_their_own(spark, large_data):

@@ -24,12 +24,13 @@ def skewed(spark):
 def test_a_scan_equals_the_plain_window(skewed, keys):
     group = Window.partitionBy(*keys)
     ahead, back = group.orderBy("time", "id"), group.orderBy(F.desc("time"), F.desc("id"))
+    passed = Window.unboundedPreceding, -1
     pairs = {
         "number": (ordered.row_number(), F.row_number().over(ahead).cast("long")),
         "sum": (ordered.running(F.sum, "value"), F.sum("value").over(ahead)),
         "min": (ordered.running(F.min, "value"), F.min("value").over(ahead)),
-        "before": (ordered.earlier(F.max, "value"), F.max("value").over(ahead.rowsBetween(Window.unboundedPreceding, -1))),
-        "after": (ordered.later(F.sum, "value"), F.sum("value").over(back.rowsBetween(Window.unboundedPreceding, -1))),
+        "before": (ordered.earlier(F.max, "value"), F.max("value").over(ahead.rowsBetween(*passed))),
+        "after": (ordered.later(F.sum, "value"), F.sum("value").over(back.rowsBetween(*passed))),
         "all": (ordered.overall(F.sum, "value"), F.sum("value").over(group)),
         "next": (ordered.next_row("value"), F.lead(F.struct("value")).over(ahead)),
     }
@@ -47,6 +48,6 @@ def test_no_window_sees_more_than_a_small_share_of_a_hot_group(skewed):
 def test_narrowing_keeps_wanted_keys_and_keeps_keys_whole_however_small_the_filter(spark, words, most_keys):
     rows = spark.range(15_000).selectExpr("nullif(id % 5000, 0) AS key")
     wanted = spark.range(500).selectExpr("nullif(id, 0) AS key")
-    kept = dict(narrow(rows, wanted, ["key"], words).groupBy("key").count().collect())
+    kept = dict(narrow(rows, wanted, ["key"], words=words).groupBy("key").count().collect())
     assert set(kept) >= {None, *range(1, 500)} and set(kept.values()) == {3}
     assert len(kept) <= most_keys

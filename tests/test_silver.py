@@ -42,7 +42,8 @@ def test_a_delete_without_a_user_is_rejected_and_counted(spark, lake):
 
 def test_a_rebuild_leaves_no_deleted_row_behind_and_spares_other_history(spark, lake):
     lake.silver.append(silver_of(spark, change("older history", happened=-NEXT_DAY)))
-    for changes in ([change("stays"), change("alone", event_type="probe")], [change("alone", "D", 5, event_type="probe")]):
+    inserts = [change("stays"), change("alone", event_type="probe")]
+    for changes in (inserts, [change("alone", "D", 5, event_type="probe")]):
         lake.bronze.append(log_of(spark, *changes))
         silver.build_silver(lake.bronze, lake.silver)
     assert values(lake.silver.read(), "pk") == ["older history", "stays"]

@@ -79,7 +79,8 @@ def test_compressed_and_nested_files_are_read(lake, tmp_path):
     folder = tmp_path / "in" / "day=1"
     folder.mkdir(parents=True)
     (folder / "a.json.gz").write_bytes(gzip.compress(json.dumps([record("a")], indent=2).encode()))
-    (folder / "b.jsonl.gz").write_bytes(gzip.compress(f"{json.dumps(record('b'))}\r\n{json.dumps(record('c'))}".encode()))
+    lines = "\r\n".join(json.dumps(record(user)) for user in "bc")
+    (folder / "b.jsonl.gz").write_bytes(gzip.compress(lines.encode()))
     (folder / "d.jsonl.json").write_text(json.dumps(record("d"), indent=2))
     bronze.ingest_landing_folder(str(tmp_path / "in"), lake.bronze, lake.corrupt_documents, Run.at(START))
     assert values(lake.bronze.read(), "user_id") == ["a", "b", "c", "d"]

@@ -104,4 +104,5 @@ def test_late_events_join_sessions_of_several_days_despite_a_crash_between_parti
 
     replay(events, F.col("landed_at"), start)
     assert crashes == [True]
-    assert values(sessions.read(), "session_start", "session_end", "event_count") == [(minute(0), minute(four_days), 193)]
+    found = values(sessions.read(), "session_start", "session_end", "event_count")
+    assert found == [(minute(0), minute(four_days), 193)]
