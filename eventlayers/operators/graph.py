@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from eventlayers.scratch import checkpoint, stage
 from eventlayers.session import shuffle_partitions, temporary_settings
 
-# A node with more links than this, such as the home page, has them spread over several tasks.
-LINKS_PER_SHARD = 5_000
+# A node with more links than this, such as the home page, is a hub. Its links go to several tasks.
+LINKS_PER_RELAY = 5_000
 
 # How many steps a flow and a search take before their state is written and looked at.
 _STEPS_PER_SWEEP = 12
@@ -40,9 +40,10 @@ _BYPASSES_PER_ATTEMPT = 4
 
 @dataclass(frozen=True)
 class _Rule:
-    """How a value changes along a link, and how the values that reach one node combine."""
+    """How a weight changes a value, which weight leaves it alone, and how values that meet combine."""
 
     along: Callable[[Column, Column], Column]
+    neutral: int
     combine: Callable[[Column | str], Column]
     without_loops: Callable[[DataFrame], DataFrame]
 
@@ -59,46 +60,51 @@ def _fold_loops(links: DataFrame) -> DataFrame:
     return stage(others.select("source", "target", weight.alias("weight")))
 
 
-_FLOW = _Rule(operator.mul, F.sum, _fold_loops)
-_DISTANCE = _Rule(operator.add, F.min, lambda links: links.where(~_is_loop()))
+_FLOW = _Rule(operator.mul, 1, F.sum, _fold_loops)
+_DISTANCE = _Rule(operator.add, 0, F.min, lambda links: links.where(~_is_loop()))
 
 
 def _starting_values(links: DataFrame) -> DataFrame:
-    return links.where(F.col("source").isNull()).withColumnsRenamed({"target": "node", "weight": "value"})
+    return links.where(F.col("source").isNull()).select(F.col("target").alias("node"), F.col("weight").alias("value"))
+
+
+def _with_relays(links: DataFrame, rule: _Rule) -> DataFrame:
+    """The links between nodes, where each hub hands its value to relays that share its links.
+
+    A `source_relay` or `target_relay` of 0 is the node itself.
+    """
+    links = links.dropna(subset="source")
+    relays = F.ceil(F.count("*") / LINKS_PER_RELAY).cast("int")
+    hubs = stage(links.groupBy("source").agg(relays.alias("relays")).where(F.col("relays") > 1))
+    onward = links.join(hubs, "source", "left").selectExpr(
+        "source", "coalesce(pmod(hash(target), relays) + 1, 0) AS source_relay", "target", "0 AS target_relay", "weight"
+    )
+    handovers = hubs.select("source", F.lit(0), "source", F.expr("explode(sequence(1, relays))"), F.lit(rule.neutral))
+    return onward.union(handovers)
 
 
 @contextmanager
 def _stepping(links: DataFrame, rule: _Rule) -> Iterator[tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
-    """Yield the starting values, and a function that moves values across one link.
+    """Yield the starting values by `node` and `relay`, and a function that moves such values across one link.
 
-    The links are shuffled once and kept, so a step shuffles only values. Those carry their node's
-    number of `shards`, and go to each shard of its links.
+    The links are partitioned by source once and kept. Each step's result is partitioned alike, so a
+    step costs a single shuffle, of values that are already partly combined.
     """
     spark = links.sparkSession
-    hubs = links.dropna(subset="source").groupBy("source").count().where(F.col("count") > LINKS_PER_SHARD)
-    hubs = stage(hubs.select("source", F.ceil(F.col("count") / LINKS_PER_SHARD).cast("int").alias("source_shards")))
-    sharded = (
-        links.join(hubs.toDF("target", "shards"), "target", "left")
-        .join(hubs, "source", "left")
-        .fillna(1, ["shards", "source_shards"])
-        .select("source", F.pmod(F.hash("target"), "source_shards").alias("shard"), "target", "shards", "weight")
-    )
-    partitions = min(shuffle_partitions(spark), links.count() // LINKS_PER_SHARD + 2)
-    kept = sharded.dropna(subset="source").repartition(partitions, "source", "shard").persist()
-
-    sent = [F.col("node").alias("source"), F.expr("explode(sequence(0, shards - 1))").alias("shard"), F.col("value")]
-    receiver = [F.col("target").alias("node"), F.col("shards")]
+    partitions = min(shuffle_partitions(spark), links.count() // LINKS_PER_RELAY + 2)
+    kept = _with_relays(links, rule).repartition(partitions, "source", "source_relay").persist()
+    is_sender = (F.col("source") == F.col("node")) & (F.col("source_relay") == F.col("relay"))
+    receiver = [F.col("target").alias("node"), F.col("target_relay").alias("relay")]
     arrived = rule.combine(rule.along(F.col("value"), F.col("weight"))).alias("value")
 
     def step(values: DataFrame) -> DataFrame:
-        return kept.join(values.select(sent).hint("shuffle_hash"), ["source", "shard"]).groupBy(receiver).agg(arrived)
+        return kept.join(values.hint("shuffle_hash"), is_sender).groupBy(receiver).agg(arrived)
 
-    start = stage(_starting_values(sharded).select("node", "shards", "value"))
-    # Every step has the same plan and size, so re-planning each would only add a third to its time.
+    # Adaptive execution would plan every step anew and lose track of the partitioning.
     fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
     try:
         with temporary_settings(spark, fixed_plan):
-            yield start, step
+            yield _starting_values(links).withColumn("relay", F.lit(0)), step
     finally:
         kept.unpersist()
 
@@ -112,11 +118,11 @@ def _search(links: DataFrame, persevere: bool) -> DataFrame | None:
         for _ in count() if persevere else range(_SLOW_SEARCH // _STEPS_PER_LOOK):
             for steps_left in reversed(range(_STEPS_PER_LOOK)):
                 offers = step(improved).withColumnRenamed("value", "offer")
-                pooled = best.unionByName(offers, allowMissingColumns=True).groupBy("node", "shards").agg(*distances)
+                pooled = best.unionByName(offers, allowMissingColumns=True).groupBy("node", "relay").agg(*distances)
                 best = checkpoint(pooled, eager=steps_left == 0)
                 improved = best.where(has_improved)
             if improved.isEmpty():
-                return best.select("node", "value")
+                return best
     return None
 
 
@@ -151,8 +157,8 @@ def _settle(links: DataFrame, persevere: bool, tolerance: float) -> DataFrame |
             parts = {"settled": settled, names[0]: residual}
             for name in names[1:]:
                 residual = parts[name] = checkpoint(step(residual), eager=False)
-            labelled = (part.selectExpr("node", "shards", "value", f"'{name}' AS part") for name, part in parts.items())
-            by_node = reduce(DataFrame.union, labelled).groupBy("node", "shards")
+            labelled = (part.selectExpr("node", "relay", "value", f"'{name}' AS part") for name, part in parts.items())
+            by_node = reduce(DataFrame.union, labelled).groupBy("node", "relay")
             sweep = checkpoint(by_node.agg(*side_by_side), eager=True)
 
             products[pairs] = products.T[pairs] = sweep.selectExpr(*dot_products).first()
@@ -167,8 +173,8 @@ def _settle(links: DataFrame, persevere: bool, tolerance: float) -> DataFrame |
             # Iterate k has settled the residuals before the k-th, and is left with that one.
             settled = sweep.withColumn("value", F.col("settled") + _mix(1 - weights.cumsum(), names))
             residual = sweep.withColumn("value", _mix(weights, names))
-            if residual.where(F.abs("value") > tolerance).isEmpty():
-                return settled.select("node", "value")
+            if residual.where(F.abs("value") > tolerance * F.greatest("settled", F.lit(1.0))).isEmpty():
+                return settled
             if not persevere and length > _SLOW_SWEEP * lengths.max():
                 return None
 
@@ -201,7 +207,7 @@ def _bypass(links: DataFrame, rule: _Rule, seed: int) -> tuple[DataFrame, DataFr
 
 
 def _solve(links: DataFrame, rule: _Rule, attempt: Callable[[DataFrame, bool], DataFrame | None]) -> DataFrame:
-    links = rule.without_loops(stage(links.select("source", "target", "weight")))
+    links = rule.without_loops(links.select("source", "target", "weight"))
     bypassed: list[DataFrame] = []
     persevere = False
     while (values := attempt(links, persevere)) is None:
@@ -211,11 +217,12 @@ def _solve(links: DataFrame, rule: _Rule, attempt: Callable[[DataFrame, bool], D
             if persevere := inward.count() < _STEPS_PER_SWEEP:
                 break
 
+    values = values.where(F.col("relay") == 0).select("node", "value")
     for inward in reversed(bypassed):
         passed_on = inward.join(values.withColumnRenamed("node", "source"), "source").select(
             F.col("target").alias("node"), rule.along(F.col("value"), F.col("weight")).alias("value")
         )
-        arrivals = passed_on.union(_starting_values(inward).select("node", "value"))
+        arrivals = passed_on.union(_starting_values(inward))
         values = stage(values.union(arrivals.groupBy("node").agg(rule.combine("value"))))
     return values
 
@@ -229,6 +236,7 @@ def solve_flow(links: DataFrame, tolerance: float) -> DataFrame:
     """Values such that each is its node's starting value plus the weighted values of its sources.
 
     No two links may have the same ends, and flow along them must die out, like that of a walker who
-    sooner or later leaves. No equation is left off by more than `tolerance`.
+    sooner or later leaves. No equation is left off by more than `tolerance`, which for values above 1
+    is relative.
     """
     return _solve(links, _FLOW, partial(_settle, tolerance=tolerance))

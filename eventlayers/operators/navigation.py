@@ -16,7 +16,7 @@ from eventlayers.scratch import stage
 # The chance that a visitor follows a link instead of jumping to any page.
 DAMPING = 0.85
 
-_RELATIVE_IMPORTANCE_ERROR = 5e-9
+_IMPORTANCE_TOLERANCE = 2e-9
 _PROBABILITY_TOLERANCE = 1e-11
 
 
@@ -80,7 +80,7 @@ def page_importance(log: DataFrame, damping: float = DAMPING) -> DataFrame:
     follows = damping * F.col("moves") / (F.col("clicks") - F.col("exits"))
     # Jumps, from dead ends too, favour no page. So shares follow the visits between two jumps.
     links = _links(moves.join(pages, "path"), "path", "next_path", follows, pages, F.lit(1.0))
-    visits = graph.solve_flow(links, _RELATIVE_IMPORTANCE_ERROR).toDF("path", "visits")
+    visits = graph.solve_flow(links, _IMPORTANCE_TOLERANCE).toDF("path", "visits")
     all_visits = visits.agg(F.sum("visits")).first()[0]
     return pages.join(visits, "path").select("path", "clicks", (F.col("visits") / all_visits).alias("importance"))
 

@@ -34,7 +34,7 @@ def crawled_data(tmp_path_factory):
 @pytest.fixture(params=["medium_data", "awkward_data", "crawled_data", "empty_data"])
 def data_dir(request, monkeypatch):
     if request.param == "crawled_data":
-        monkeypatch.setattr(graph, "LINKS_PER_SHARD", 5)
+        monkeypatch.setattr(graph, "LINKS_PER_RELAY", 5)
     return request.getfixturevalue(request.param)
 
 
