@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlayers import schemas
 from eventlayers.functions.aggregates import greatest_row
 from eventlayers.functions.events import is_live, is_valid, version_order
-from eventlayers.operators.prefilter import narrow
+from eventlayers.operators.prefilter import FILTER_CAPACITY, narrow
 
 SILVER_COLUMNS = tuple(schemas.SILVER.names)
 
@@ -51,12 +51,15 @@ def versions_of(log: DataFrame, changes: DataFrame) -> DataFrame:
     return narrow(log, changes, ["pk"])
 
 
-def versions_of_keys_that_ever(log: DataFrame, condition: Column) -> DataFrame:
+def versions_of_keys_that_ever(log: DataFrame, condition: Column, capacity: int = FILTER_CAPACITY) -> DataFrame:
     """The whole history of every key with a version that meets `condition`, and of a few other keys.
 
-    A plain filter would miss a later version that no longer meets it. Keys with both kinds of
-    version are rare, and are found by shuffling only a short hash and a flag for each row.
+    A plain filter would miss a later version that no longer meets it. If there are more such keys
+    than the `capacity` of a Bloom filter, only the rare ones with both kinds of version go into it.
+    Finding those shuffles a short hash and a flag for each row.
     """
+    if (matching := log.where(condition)).count() <= capacity:
+        return versions_of(log, matching)
     meets = F.coalesce(condition, F.lit(False))
     hashed = log.withColumn("_key_hash", F.xxhash64("pk"))
     mixed = hashed.groupBy("_key_hash").agg((F.bool_or(meets) & ~F.bool_and(meets)).alias("is_mixed")).where("is_mixed")

@@ -9,7 +9,7 @@ bypassed, which shortens every chain by a third per pass and changes no other no
 """
 
 import operator
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -29,6 +29,8 @@ LINKS_PER_RELAY = 5_000
 _STEPS_PER_SWEEP = 12
 _STEPS_PER_LOOK = 4
 
+_RESIDUALS = tuple(f"residual_{steps}" for steps in range(_STEPS_PER_SWEEP + 1))
+
 # Headway is too little if a sweep keeps more of the residual than this, or a search needs more steps.
 _SLOW_SWEEP = 0.2
 _SLOW_SEARCH = 20
@@ -126,56 +128,60 @@ def _search(links: DataFrame, persevere: bool) -> DataFrame | None:
     return None
 
 
-def _least_residual_mix(products: np.ndarray) -> np.ndarray:
-    """Weights that sum to 1 and make the mix of some vectors shortest, given their dot products."""
-    scale = 1 / np.sqrt(np.diag(products))
-    damped = products * np.outer(scale, scale) + 1e-14 * np.eye(len(scale))
-    weights = scale * np.linalg.lstsq(damped, scale, rcond=0)[0]
-    return weights / weights.sum()
+def _sweep(settled: DataFrame, residual: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each node's `settled` flow beside `_RESIDUALS`: the flow under way now and after each step."""
+    parts = {"settled": settled, _RESIDUALS[0]: residual}
+    for name in _RESIDUALS[1:]:
+        residual = parts[name] = checkpoint(step(residual), eager=False)
+    labelled = (part.selectExpr("node", "relay", "value", f"'{name}' AS part") for name, part in parts.items())
+    side_by_side = [F.expr(f"sum(if(part = '{name}', value, 0D)) AS {name}") for name in parts]
+    return checkpoint(reduce(DataFrame.union, labelled).groupBy("node", "relay").agg(*side_by_side), eager=True)
 
 
-def _mix(weights: np.ndarray, columns: Sequence[str]) -> Column:
-    return F.expr(" + ".join(f"{weight!r}D * {column}" for weight, column in zip(weights.tolist(), columns)))
+def _dot_products(sweep: DataFrame) -> np.ndarray:
+    """The small matrix of dot products between a sweep's residuals. Nothing else is collected."""
+    pairs, products = np.triu_indices(len(_RESIDUALS)), np.empty((len(_RESIDUALS), len(_RESIDUALS)))
+    sums = [f"coalesce(sum({_RESIDUALS[left]} * {_RESIDUALS[right]}), 0D)" for left, right in zip(*pairs)]
+    products[pairs] = products.T[pairs] = sweep.selectExpr(*sums).first()
+    return products
 
 
-def _settle(links: DataFrame, persevere: bool, tolerance: float) -> DataFrame | None:
-    """Pass on the flow that is still under way, the residual, until it is gone; None if it gives up.
+def _choose_mix(products: np.ndarray, length_to_beat: float) -> tuple[np.ndarray, float]:
+    """Weights for a sweep's iterates that sum to 1, and the length of the residual that they leave.
 
-    After each sweep its iterates are mixed so that the residual is least (reduced rank
-    extrapolation), which saves most of the steps. Only their dot products are collected. A mix that
-    does not halve the least residual so far yields to the last iterate, which always converges.
+    They make that length least (reduced rank extrapolation), which saves most of the steps. If this
+    does not halve `length_to_beat`, they pick the last iterate, which always converges.
     """
-    names = [f"residual_{index}" for index in range(_STEPS_PER_SWEEP + 1)]
-    side_by_side = [F.expr(f"sum(if(part = '{name}', value, 0D))").alias(name) for name in ("settled", *names)]
-    pairs = np.triu_indices(len(names))
-    dot_products = [f"coalesce(sum({names[left]} * {names[right]}), 0D)" for left, right in zip(*pairs)]
-    products, least_length = np.empty((len(names), len(names))), np.inf
+    lengths, identity = np.sqrt(np.diag(products)), np.eye(len(products))
+    if lengths.all():
+        damped = products / np.outer(lengths, lengths) + 1e-14 * identity
+        weights = np.linalg.lstsq(damped, 1 / lengths, rcond=0)[0] / lengths
+        weights /= weights.sum()
+        if (length := np.sqrt(abs(weights @ products @ weights))) < min(length_to_beat, lengths.min()) / 2:
+            return weights, length
+    return identity[-1], lengths[-1]
+
+
+def _weighted_residuals(weights: np.ndarray) -> Column:
+    return F.expr(" + ".join(f"{weight!r}D * {name}" for weight, name in zip(weights.tolist(), _RESIDUALS)))
 
+
+def _settle(links: DataFrame, persevere: bool, tolerance: float) -> DataFrame | None:
+    """Pass on the flow that is still under way, the residual, until it is gone; None if it gives up."""
+    least_length = np.inf
     with _stepping(links, _FLOW) as (residual, step):
         settled = residual.limit(0)
         while True:
-            parts = {"settled": settled, names[0]: residual}
-            for name in names[1:]:
-                residual = parts[name] = checkpoint(step(residual), eager=False)
-            labelled = (part.selectExpr("node", "relay", "value", f"'{name}' AS part") for name, part in parts.items())
-            by_node = reduce(DataFrame.union, labelled).groupBy("node", "relay")
-            sweep = checkpoint(by_node.agg(*side_by_side), eager=True)
-
-            products[pairs] = products.T[pairs] = sweep.selectExpr(*dot_products).first()
-            lengths = np.sqrt(np.diag(products))
-            weights, length = np.eye(len(names))[-1], lengths[-1]
-            least_length = min(least_length, lengths.min())
-            if lengths.all():
-                mixed = _least_residual_mix(products)
-                if (mixed_length := np.sqrt(abs(mixed @ products @ mixed))) < least_length / 2:
-                    weights, length, least_length = mixed, mixed_length, mixed_length
-
+            sweep = _sweep(settled, residual, step)
+            products = _dot_products(sweep)
+            weights, length = _choose_mix(products, least_length)
+            least_length = min(least_length, length)
             # Iterate k has settled the residuals before the k-th, and is left with that one.
-            settled = sweep.withColumn("value", F.col("settled") + _mix(1 - weights.cumsum(), names))
-            residual = sweep.withColumn("value", _mix(weights, names))
+            settled = sweep.withColumn("value", F.col("settled") + _weighted_residuals(1 - weights.cumsum()))
+            residual = sweep.withColumn("value", _weighted_residuals(weights))
             if residual.where(F.abs("value") > tolerance * F.greatest("settled", F.lit(1.0))).isEmpty():
                 return settled
-            if not persevere and length > _SLOW_SWEEP * lengths.max():
+            if not persevere and length > _SLOW_SWEEP * np.sqrt(products.max()):
                 return None
 
 

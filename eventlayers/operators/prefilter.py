@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most rows, of two longs each, that a filter ever broadcasts. With ten million wanted keys it
-# lets about one in a hundred of the other keys through.
+# The most rows, of two longs each, that a filter ever broadcasts.
 FILTER_WORDS = 1 << 21
 
+# With this many wanted keys, the filter lets about one in a hundred of the other keys through.
+FILTER_CAPACITY = 5 * FILTER_WORDS
+
 # Each of these picks six bits of a key's hash, which name one bit of the key's word.
 _HASH_OFFSETS = (40, 46, 52, 58)
 

@@ -2,34 +2,26 @@
 
 from __future__ import annotations
 
-import operator
-import re
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from typing import Any
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlayers.sources import catalog, filesystem
+from eventlayers.sources.partitions import (
+    Partition,
+    catalog_specs,
+    folder_pattern,
+    from_stored,
+    stored_row_filter,
+    to_stored,
+)
 from eventlayers.sources.records import records_frame
 
-# The values of a table's partition columns, in order.
-Partition = tuple[Any, ...]
-
-# Spark's folder name for null. It would file empty text there too, so that gets a name of its own.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_EMPTY_TEXT = "__EMPTY_TEXT__"
-
-
-def _stored_value(value: Any) -> Any:
-    return _EMPTY_TEXT if value == "" else value
-
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -50,10 +42,14 @@ class ParquetTable:
         return filesystem.exists(self.spark, self.folder)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows, or those of `partitions`, which need not exist and may leave out trailing columns."""
+        """All rows, or those of `partitions`, which need not exist and may leave out trailing columns.
+
+        The files of other partitions are not even listed.
+        """
         if partitions is None:
             return self._present(self._scan(), None)
-        if partitions and filesystem.has_match(self.spark, pattern := self._folder_pattern(partitions)):
+        pattern = f"{self.folder}/{folder_pattern(partitions, self.partition_by)}"
+        if partitions and filesystem.has_match(self.spark, pattern):
             return self._present(self._scan(pattern), partitions)
         return self._no_rows()
 
@@ -145,49 +141,10 @@ class ParquetTable:
         reader = self.spark.read.schema(self.schema)
         return reader.option("basePath", self.folder).parquet(pattern) if pattern else reader.parquet(self.folder)
 
-    def _folder_pattern(self, partitions: Collection[Partition]) -> str:
-        """A glob that covers the folders of `partitions`, so that the other files are not even listed."""
-        levels = [self.folder]
-        for column, values in zip(self.partition_by, zip(*partitions)):
-            names = {_NULL_FOLDER if value is None else str(_stored_value(value)) for value in values}
-            # Spark escapes some characters in folder names. A wildcard stands in for any that it might.
-            patterns = sorted(re.sub(r"[^A-Za-z0-9_-]+", "*", name) for name in names)
-            levels.append(f"{column}={{{','.join(patterns)}}}")
-        return "/".join(levels)
-
     def _present(self, stored: DataFrame, partitions: Collection[Partition] | None) -> DataFrame:
         if partitions is not None:
-            stored = stored.where(self._is_in(partitions))
-        return stored.select(*self._columns(replacing=_EMPTY_TEXT, by=""))
-
-    def _columns(self, replacing: str, by: str) -> list[Column | str]:
-        """The declared columns, with one value exchanged in the partition columns that hold text."""
-        return [
-            F.when(F.col(field.name) == replacing, by).otherwise(F.col(field.name)).alias(field.name)
-            if field.name in self.partition_by and isinstance(field.dataType, T.StringType)
-            else field.name
-            for field in self.schema
-        ]
-
-    def _is_in(self, partitions: Collection[Partition]) -> Column:
-        """A filter that Spark prunes by: one IN list for each combination of the leading values."""
-        last_values = defaultdict(list)
-        for partition in partitions:
-            *leading, last = map(_stored_value, partition)
-            last_values[tuple(leading)].append(last)
-        tests = []
-        for leading, values in last_values.items():
-            column = F.col(self.partition_by[len(leading)])
-            test = column.isin([value for value in values if value is not None])
-            if None in values:
-                test |= column.isNull()
-            for name, value in zip(self.partition_by, leading):
-                test &= F.col(name).isNull() if value is None else F.col(name) == value
-            tests.append(test)
-        return reduce(operator.or_, tests, F.lit(False))
-
-    def _specs(self, partitions: Collection[Partition]) -> list[catalog.PartitionSpec]:
-        return [dict(zip(self.partition_by, map(_stored_value, partition))) for partition in partitions]
+            stored = stored.where(stored_row_filter(partitions, self.partition_by))
+        return from_stored(stored.select(*self.schema.names), self.partition_by)
 
     def _is_registered(self) -> bool:
         if not self.name or not self.spark.catalog.tableExists(self.name):
@@ -203,13 +160,13 @@ class ParquetTable:
         seen = Observation()
         if self.partition_by:
             rows = rows.observe(seen, F.collect_set(F.struct(*self.partition_by)).alias("partitions"))
-        writer = rows.select(*self._columns(replacing="", by=_EMPTY_TEXT)).write.partitionBy(*self.partition_by)
+        writer = to_stored(rows.select(*self.schema.names), self.partition_by).write.partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode)
         written = {tuple(row) for row in seen.get["partitions"]} if self.partition_by else set()
 
         if registered:
             catalog.add_new_columns(self.spark, self.name, self.schema)
-            catalog.add_partitions(self.spark, self.name, self._specs(written))
+            catalog.add_partitions(self.spark, self.name, catalog_specs(written, self.partition_by))
             self.spark.catalog.refreshTable(self.name)
         elif self.name:
             self.register()
@@ -217,7 +174,7 @@ class ParquetTable:
 
     def _empty(self, partitions: Collection[Partition]) -> None:
         """Overwrite `partitions` with no rows, after which neither storage nor catalog lists them."""
-        specs = self._specs(partitions)
+        specs = catalog_specs(partitions, self.partition_by)
         if self.name:
             for spec in specs:
                 catalog.overwrite_with_nothing(self.spark, self.name, self.schema, spec)

@@ -14,7 +14,8 @@ from tests import awkward_dataset
 
 @pytest.fixture(scope="session")
 def session(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    builder = SparkSession.builder.master("local[*]").config(
+    # A failed task gets a second attempt, as on a cluster.
+    builder = SparkSession.builder.master("local[*,2]").config(
         map={
             "spark.driver.memory": "6g",
             "spark.ui.enabled": "false",

@@ -1,14 +1,17 @@
 """The physical plans have the shape that large tables need."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventlayers.operators import cdc
 from eventlayers.queries import behaviour, ingestion, monitoring, state, steps
+from eventlayers.scratch import stage
 from eventlayers.session import temporary_settings
 from eventlayers.sources.dataset import load
+from eventlayers.sources.tables import ParquetTable
 from tests.rows import physical_plan
 
 
@@ -62,3 +65,19 @@ def test_finding_the_history_of_a_batch_does_not_shuffle_the_log(spark, small_da
     log = load(spark, small_data, "bronze_events")
     plan = physical_plan(cdc.versions_of(log, log.where(F.col("ingestion_ts") >= state.LATE_BATCH_START)))
     assert _shuffles(plan.partition("BroadcastExchange")[0]) == 0
+
+
+def test_a_merge_splits_the_copies_of_a_hot_key_over_several_tasks(spark, lake):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS pk", "uuid() AS run_id")
+    lake.silver.append(lake.silver.read_or_empty().unionByName(rows, allowMissingColumns=True), cluster=False)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    with temporary_settings(spark, as_if_large), patch.object(ParquetTable, "replace_partitions") as write:
+        lake.silver.replace_keys(stage(rows.select("pk").distinct()), lake.silver.read(()), {(None, None)})
+        merged = write.call_args.args[0]
+        assert merged.collect() == []
+    assert "skew=true" in physical_plan(merged)

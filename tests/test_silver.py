@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from eventlayers import schemas
+from eventlayers.functions.events import is_purchase
 from eventlayers.operators import cdc
 from eventlayers.plans import silver
 from eventlayers.sources.dataset import load
@@ -97,3 +99,25 @@ def test_merging_a_log_in_arbitrary_parts_equals_resolving_it_at_once(spark, lak
         lake.bronze.append(log.where(F.pmod(F.hash("feature_hash", "ingestion_ts"), F.lit(3)) == part))
         silver.merge_pending_runs(lake.bronze, lake.silver, lake.merged_runs)
     assert_same_rows(lake.silver.read().toArrow(), cdc.live_events(log).toArrow())
+
+
+@pytest.mark.parametrize("capacity", [0, 1_000_000])
+def test_resolving_only_keys_that_were_ever_purchases_finds_the_same_purchases(spark, awkward_data, capacity):
+    log = load(spark, awkward_data, "bronze_events")
+    candidates = cdc.versions_of_keys_that_ever(log, is_purchase(), capacity)
+    assert candidates.count() < log.count()
+    assert_same_rows(*(cdc.live_events(rows).where(is_purchase()).toArrow() for rows in (candidates, log)))
+
+
+def test_tasks_that_die_while_rewriting_their_own_input_lose_and_double_nothing(spark, lake):
+    @F.udf("boolean")
+    def dies_halfway_at_first(pk):
+        if pk == "k250" and TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost")
+        return True
+
+    keys = [f"k{number}" for number in range(500)]
+    lake.silver.append(silver_of(spark, *map(change, keys)))
+    rewritten = lake.silver.read().withColumn("model_input_flag", dies_halfway_at_first("pk"))
+    lake.silver.replace_partitions(rewritten, cluster=False)
+    assert values(lake.silver.read().where("model_input_flag"), "pk") == sorted(keys)
