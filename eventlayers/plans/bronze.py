@@ -43,8 +43,10 @@ def ingest_by_event_time(records: DataFrame, bronze: ParquetTable, run: Run) ->
 
 def quarantine_corrupt_documents(parsed: DataFrame, quarantine: ParquetTable) -> None:
     """Keep the corrupt ones among a landing folder's staged, parsed documents, each only once."""
-    corrupt = landing.with_line_numbers(documents.corrupt_documents_of(parsed), parsed)
-    quarantine.append_missing(corrupt, [*landing.ORIGIN, "line_no"])
+    corrupt = documents.corrupt_documents_of(parsed)
+    if quarantine.exists() and corrupt.isEmpty():
+        return
+    quarantine.append_missing(landing.with_line_numbers(corrupt, parsed), [*landing.ORIGIN, "line_no"])
 
 
 def ingest_landing_folder(

@@ -19,10 +19,9 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path fits a glob pattern."""
+def glob(spark: SparkSession, pattern: str) -> list[str]:
     filesystem, path = locate(spark, pattern)
-    return len(filesystem.globStatus(path) or ()) > 0
+    return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
 
 
 def qualified(spark: SparkSession, location: str) -> str:

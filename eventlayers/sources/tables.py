@@ -49,8 +49,8 @@ class ParquetTable:
         if partitions is None:
             return self._present(self._scan(), None)
         pattern = f"{self.folder}/{folder_pattern(partitions, self.partition_by)}"
-        if partitions and filesystem.has_match(self.spark, pattern):
-            return self._present(self._scan(pattern), partitions)
+        if partitions and (folders := filesystem.glob(self.spark, pattern)):
+            return self._present(self._scan(folders), partitions)
         return self._no_rows()
 
     def read_or_empty(self) -> DataFrame:
@@ -137,9 +137,9 @@ class ParquetTable:
     def _no_rows(self) -> DataFrame:
         return records_frame(self.spark, [], self.schema).limit(0)
 
-    def _scan(self, pattern: str | None = None) -> DataFrame:
+    def _scan(self, folders: Sequence[str] = ()) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
-        return reader.option("basePath", self.folder).parquet(pattern) if pattern else reader.parquet(self.folder)
+        return reader.option("basePath", self.folder).parquet(*folders) if folders else reader.parquet(self.folder)
 
     def _present(self, stored: DataFrame, partitions: Collection[Partition] | None) -> DataFrame:
         if partitions is not None:

@@ -15,7 +15,7 @@ from eventlayers.session import temporary_settings, tune
 from eventlayers.sources import filesystem
 from tests.rows import START, change, data_files, record, silver_of, values
 
-ODD_TYPES = ["click", "Click", " click", "ui/click", "007", "", "it's 100%", "${env:HOME}", "a=b", "..", None]
+ODD_TYPES = ["click", "Click", " click", "ui/click", "007", "", "it's 100%", "${env:HOME}", "a=b,[*]", "..", None]
 
 
 def _catalog_partitions(table):
