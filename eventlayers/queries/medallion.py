@@ -12,7 +12,7 @@ from eventlayers.operators.features import COUNTS
 from eventlayers.plans import medallion
 from eventlayers.queries.workspace import INGEST_RUN, landing_folder, new_lake
 from eventlayers.run import Run
-from eventlayers.sources.dataset import load
+from eventlayers.sources.dataset import load, load_for_parsing
 
 DRILL_RUNS = tuple(Run.at(day) for day in ("2025-07-30", "2025-08-02", "2025-08-05"))
 
@@ -32,13 +32,13 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     lake.bronze.append(load(spark, data_dir, "bronze_events"))
     lake.silver.append(load(spark, data_dir, "silver_events"))
-    medallion.run_from_records(load(spark, data_dir, "raw_changes"), lake, INGEST_RUN)
+    medallion.run_from_records(load_for_parsing(spark, data_dir, "raw_changes"), lake, INGEST_RUN)
     return lake.gold.read()
 
 
 def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots of three runs, of which the second loses Silver's storage and is restarted."""
-    records, lake = load(spark, data_dir, "raw_changes"), new_lake(spark)
+    records, lake = load_for_parsing(spark, data_dir, "raw_changes"), new_lake(spark)
     during_outage = replace(lake, silver=replace(lake.silver, folder=_UNREACHABLE_FOLDER))
 
     def attempt(run: Run, target: Lake) -> None:

@@ -12,7 +12,7 @@ from eventlayers.queries.state import LATE_BATCH_START
 from eventlayers.queries.workspace import INGEST_RUN, SILVER_RUN, landing_folder, new_lake, registered_as
 from eventlayers.run import Run
 from eventlayers.sources import archive, landing
-from eventlayers.sources.dataset import input_table, load
+from eventlayers.sources.dataset import input_table, load, load_for_parsing
 
 DAY_BEFORE_RUN = Run.at("2025-06-29T06:00:00")
 
@@ -40,7 +40,7 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after its very first load, which takes every delivered change."""
     log = new_lake(spark).bronze
-    bronze.ingest_records(load(spark, data_dir, "raw_changes"), log, INGEST_RUN)
+    bronze.ingest_records(load_for_parsing(spark, data_dir, "raw_changes"), log, INGEST_RUN)
     return log.read()
 
 

@@ -9,7 +9,7 @@ from eventlayers.lake import Lake
 from eventlayers.run import Run
 from eventlayers.scratch import scratch_folder
 from eventlayers.sources import archive, catalog
-from eventlayers.sources.dataset import load
+from eventlayers.sources.dataset import load_for_parsing
 from eventlayers.sources.tables import ParquetTable
 
 # Each table of a dataset stands at its own moment. These are the runs that come next for them.
@@ -50,5 +50,5 @@ def registered_as(table: ParquetTable, name: str) -> ParquetTable:
 def landing_folder(spark: SparkSession, data_dir: str) -> str:
     """The dataset's archived files, restored as a folder of real files."""
     folder = scratch_folder(spark, "landing")
-    archive.restore_files(load(spark, data_dir, "raw_files"), folder)
+    archive.restore_files(load_for_parsing(spark, data_dir, "raw_files"), folder)
     return folder
