@@ -1,33 +1,35 @@
 """Every query that has equivalent SQL returns the same rows and types as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from eventlayers.queries.registry import named_queries
+from eventlayers.scratch import scratch_scope
 from tests.equivalence import assert_same_rows, run_sql, sql_for
 
 QUERIES = {name: query for name, query in named_queries().items() if sql_for(query)}
 
-# These have something to say even about no rows, or must get through several stages without any.
-MEANINGFUL_WHEN_EMPTY = [
-    "bronze_column_profile",
-    "feature_drift",
-    "medallion_full_run",
-    "quality_report",
-    "user_spend_features",
-    "watermark_loss_audit",
-]
-
 
-def _check(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), run_sql(sql_for(QUERIES[name]), data_dir))
+@pytest.fixture(scope="module")
+def results(session, request):
+    """Starts the selected cases, four at a time, because small queries leave most cores idle."""
 
+    def compute(name, data_dir):
+        with scratch_scope(session):
+            return QUERIES[name](session, data_dir).toArrow()
 
-@pytest.mark.parametrize("dataset", ["small_data", "awkward_data"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, request, name, dataset):
-    _check(spark, name, request.getfixturevalue(dataset))
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["dataset"]): pool.submit(compute, case["name"], request.getfixturevalue(case["dataset"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", MEANINGFUL_WHEN_EMPTY)
-def test_query_matches_its_sql_on_empty_tables(spark, empty_data, name):
-    _check(spark, name, empty_data)
+@pytest.mark.parametrize("dataset", ["small_data", "awkward_data", "empty_data"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(results, request, name, dataset):
+    expected = run_sql(sql_for(QUERIES[name]), request.getfixturevalue(dataset))
+    assert_same_rows(results[name, dataset].result(), expected)
