@@ -80,7 +80,7 @@ def upsert_decisions(stored: DataFrame, changes: DataFrame, partition_by: Sequen
     """
     newest = newest_version(stored.columns)
     incoming = valid_changes(changes).groupBy("pk").agg(newest.alias("change"))
-    present = stored.groupBy("pk").agg(
+    present = versions_of(stored, changes).groupBy("pk").agg(
         newest.alias("stored"),
         F.count("*").alias("stored_rows"),
         # No larger than the table's list of partitions, however many rows the key has.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlayers.scratch import scratch_scope, stage
 from eventlayers.sources import catalog, filesystem
 from eventlayers.sources.partitions import (
     Partition,
@@ -85,8 +86,10 @@ class ParquetTable:
         if not self.partition_by:
             return None
         key_hash = F.xxhash64(key).alias("_key_hash")
-        places = self.read_or_empty().select(key_hash, *self.partition_by).distinct()
-        return self.partitions_of(places.join(wanted.select(key_hash).distinct(), "_key_hash", "left_semi"))
+        places = self.read_or_empty().select(key_hash, *self.partition_by)
+        with scratch_scope(self.spark):
+            hashes = stage(wanted.select(key_hash).distinct())
+            return self.partitions_of(places.join(hashes, "_key_hash", "left_semi"))
 
     def register(self) -> None:
         """Make the table and every partition in its folder queryable by name. Safe to repeat."""
