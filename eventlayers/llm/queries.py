@@ -6,7 +6,17 @@ Where an operator yields texts or token ids, the query reports a checksum of the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlayers.llm import exact_duplicates, mixing, packing, substrings, token_store
+from eventlayers.llm import (
+    exact_duplicates,
+    licenses,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    substrings,
+    token_store,
+    vector_search,
+)
 from eventlayers.llm.tokenizing import Vocabulary
 from eventlayers.scratch import scratch_folder
 
@@ -33,6 +43,29 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its class of near copies, at a similarity of 0.8 over shingles of five words."""
+    return near_duplicates.find_near_duplicates(load(spark, data_dir, "documents")).drop("text_key")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, by a classifier co-trained from the labelled ones."""
+    docs = load(spark, data_dir, "documents")
+    return quality.co_train(docs, load(spark, data_dir, "labels")).score(docs)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return licenses.scan_licenses(load(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product in steps of 1/64."""
+    vector = vector_search.quantised("embedding", 64).alias("vector")
+    vectors = load(spark, data_dir, "embeddings").select("vec_id", vector)
+    return vector_search.PivotIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, beside its source's target."""
     return mixing.plan_mix(load(spark, data_dir, "documents"), **MIX).drop("text_key")

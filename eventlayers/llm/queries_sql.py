@@ -29,3 +29,37 @@ SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_s
 FROM (SELECT doc_id, {_ASCII_LOWER} AS normalised FROM documents)
 WINDOW equal AS (PARTITION BY normalised)
 """
+
+LICENSE_BASE_PLACES = rf"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all({_ASCII_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS position FROM split
+), places AS (
+    SELECT doc_id, position, CASE
+        WHEN word IN ('mit', 'apache') AND lead(word) OVER onward = 'license' THEN word
+        WHEN word = 'general' AND lead(word) OVER onward = 'public' AND lead(word, 2) OVER onward = 'license' THEN 'gpl'
+    END AS label
+    FROM placed
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY position)
+    QUALIFY label IS NOT NULL
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(label) AS n_base, min(position) AS first_word,
+       max(position) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN places USING (doc_id)
+GROUP BY doc_id
+"""
+
+NEAREST_VECTORS = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 20 = 0 AND q.vec_id <> c.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 20
+"""
