@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlayers.llm.tasks import stage, workspace
+from eventlayers.operators.keys import per_key
 
 
 def roots(links: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def _downward(pairs: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("least"))
+    return per_key(edges, ["node"], F.min("root")).toDF("centre", "least")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from eventlayers.llm import arrays, components, dart_minhash
 from eventlayers.llm.arrays import RunHasher, Words
 from eventlayers.llm.corpus import KEY, keyed_texts, take_documents
 from eventlayers.llm.tasks import Columns, map_partitions, map_texts, stage, workspace
+from eventlayers.operators.keys import per_key
 
 
 @dataclass(frozen=True)
@@ -131,7 +132,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
         to_leaders = stage(to_leaders.where("a < b").distinct())
         roots = components.roots(_confirmed(to_leaders, node_texts, similarity))
 
-        tiles = _tiles(_with_root(members, roots), nodes, block_size)
+        tiles = _tiles(members, roots, nodes, block_size)
         others = map_partitions(tiles, similarity.suspects, "a long, b long").distinct()
         further = _confirmed(others.join(to_leaders, ["a", "b"], "anti"), node_texts, similarity)
         roots = components.roots(further.union(roots))
@@ -156,7 +157,7 @@ def _distinct_contents(signed: DataFrame) -> DataFrame:
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The nodes of each bucket that has several, with the bucket's `size` and `leader`."""
     entries = nodes.select("node", "priority", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.max_by("node", "priority").alias("leader"))
+    buckets = per_key(entries, ["bucket"], F.count("*").alias("size"), F.max_by("node", "priority").alias("leader"))
     return stage(entries.drop("priority").join(buckets.where(F.col("size") > 1), "bucket"))
 
 
@@ -175,16 +176,17 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _tiles(members: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
+def _tiles(members: DataFrame, roots: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
     """The pairs of blocks that can hold a link between two classes.
 
     The leader's class gets blocks of its own, which need not meet each other. So a huge group of near
     copies with a few strays costs time in proportion to its size.
     """
-    members = stage(members.where(F.col("size") > 2))
-    leading = members.where(F.col("node") == F.col("leader")).select("bucket", F.col("root").alias("leading_root"))
-    members = members.join(leading, "bucket").withColumn("stray", F.col("root") != F.col("leading_root"))
-    counts = members.groupBy("bucket").agg(
+    members = _with_root(members.where(F.col("size") > 2), roots).join(roots.toDF("leader", "leading"), "leader", "left")
+    members = stage(members.withColumn("stray", F.col("root") != F.coalesce("leading", "leader")))
+    counts = per_key(
+        members,
+        ["bucket"],
         F.ceil(F.count_if("stray") / block_size).alias("stray_blocks"),
         F.ceil(F.count_if(~F.col("stray")) / block_size).alias("leading_blocks"),
     )
@@ -204,7 +206,7 @@ def _tiles(members: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
 def _classes(rows: DataFrame) -> DataFrame:
     rows = stage(rows.select(*KEY, "row", "root"))
     first = F.min(F.struct(F.isnull("doc_id"), *KEY, "row")).alias("first")
-    return rows.join(rows.groupBy("root").agg(first, F.count("*").alias("class_size")), "root").select(
+    return rows.join(per_key(rows, ["root"], first, F.count("*").alias("class_size")), "root").select(
         "doc_id",
         F.col("first.doc_id").alias("class_id"),
         "class_size",

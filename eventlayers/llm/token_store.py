@@ -42,6 +42,7 @@ from eventlayers.llm.perfect_hash import PerfectHash
 from eventlayers.llm.tasks import Columns, map_partitions, slices, stage, workspace
 from eventlayers.llm.tokenizing import Vocabulary
 from eventlayers.operators import ordered
+from eventlayers.operators.keys import per_key
 from eventlayers.session import shuffle_partitions
 from eventlayers.sources.filesystem import exists, qualified
 
@@ -164,7 +165,7 @@ def keys_of(docs: DataFrame) -> DataFrame:
 def _with_copy_numbers(entries: DataFrame, shards: DataFrame) -> DataFrame:
     """Rows of one id lie side by side, so each is numbered by its distance from the first of them."""
     ranked = entries.join(shards.select("shard", "first_row"), "shard").withColumn("rank", F.expr("first_row + row"))
-    firsts = ranked.groupBy(F.col("doc_id").alias("shared_id")).agg(F.min("rank").alias("first_rank"))
+    firsts = per_key(ranked, ["doc_id"], F.min("rank")).toDF("shared_id", "first_rank")
     return ranked.join(firsts, F.col("doc_id").eqNullSafe(F.col("shared_id"))).select(
         "doc_id", (F.col("rank") - F.col("first_rank")).alias("copy"), "shard", "offset", "n_tokens"
     )
