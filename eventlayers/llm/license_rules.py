@@ -43,6 +43,7 @@ _V = "(?:version |ver |v ?)?"
 _UNDER = "(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the terms of )?(?:the |an? )?"
 _BY_FSF = "(?:as published by the free software foundation )?(?:either )?"
 _OR_LATER = "(?:of the license )?or (?:at your option )?(?:any )?(?:later|newer)"
+_GIVEN_AWAY = "(?:released|placed|dedicated|put) (?:in|into|to) the public domain"
 _SPDX = "spdx license identifier"
 _CC = "creative commons attribution"
 _NC, _SA, _ND = "non ?commercial", "share ?alike", "no ?deriv(?:s|atives|ative works)"
@@ -142,7 +143,7 @@ _SIGNATURES = {
     ],
     "gpl-3.0": [
         (WORDING, "spdx", f"{_SPDX} gpl 3 0"),
-        (WORDING, "copyleft", "general public license is a free copyleft license for software and other kinds of works"),
+        (WORDING, "copyleft", "general public license is a free copyleft license for software"),
         (VERSION, "general", f"general public {_LICENSE} (?:gpl )?{_BY_FSF}{_V}3"),
         (VERSION, "gpl", f"gpl {_V}3"),
         (VERSION, "gplv3", "gplv3"),
@@ -183,7 +184,7 @@ _SIGNATURES = {
     "agpl-1.0": [(VERSION, "affero", f"affero general public {_LICENSE} {_V}1")],
     "agpl-3.0": [
         (WORDING, "spdx", f"{_SPDX} agpl 3 0"),
-        (WORDING, "affero", "affero general public license is a free copyleft license for software and other kinds of works"),
+        (WORDING, "affero", "affero general public license is a free copyleft license for software"),
         (VERSION, "affero", f"affero (?:general public {_LICENSE}|gpl) {_BY_FSF}{_V}3(?: 0)?(?: {_OR_LATER})?"),
         (VERSION, "agpl", f"agpl {_V}3"),
         (VERSION, "agplv3", "agplv3"),
@@ -252,7 +253,7 @@ _SIGNATURES = {
     "osl": [(NAME, "software", f"open software {_LICENSE}")],
     "ecl": [(NAME, "educational", f"educational community {_LICENSE}")],
     "bsl-1.0": [
-        (WORDING, "organization", "permission is hereby granted free of charge to any person or organization obtaining"),
+        (WORDING, "organization", "permission is hereby granted free of charge to any person or organization"),
         (NAME, "boost", f"boost software {_LICENSE}"),
         (VERSION, "boost", "boost org license 1 0"),
     ],
@@ -306,7 +307,7 @@ _SIGNATURES = {
         (NAME, "unlicense", f"(?:the|{_SPDX}) unlicense|unlicense org"),
     ],
     "public-domain": [
-        (NAME, "domain", "(?:released|placed|dedicated|put) (?:in|into|to) the public domain"),
+        (NAME, "domain", _GIVEN_AWAY),
         (NAME, "domain", "this (?:work|file|code|text|image|book|software) is in the public domain"),
         (VERSION, "domain", "public domain mark"),
         (NAME, "gemeinfrei", "(?:ist|sind) gemeinfrei"),
@@ -412,7 +413,7 @@ _SIGNATURES = {
     ],
     None: [
         (DENIAL, "under", rf"(?:not|never|no longer) {_UNDER}(?:gnu )?\S+"),
-        (DENIAL, "domain", "(?:not|never) (?:been )?(?:released|placed|dedicated|put) (?:in|into|to) the public domain"),
+        (DENIAL, "domain", f"(?:not|never) (?:been )?{_GIVEN_AWAY}"),
     ],
 }
 

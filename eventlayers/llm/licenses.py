@@ -21,7 +21,7 @@ from eventlayers.llm.tasks import stage
 # Once A to Z are lower-cased, a word is a run of digits, small letters and characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_RULES_BY_KEYWORD = "map<string, array<struct<number: int, label: string, priority: int, is_base: boolean, regex: string>>>"
+_RULE = "struct<number: int, label: string, priority: int, is_base: boolean, regex: string>"
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -76,7 +76,7 @@ def _scanned(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for number, rule in enumerate(rules):
         by_keyword[rule.keyword].append(rule._asdict() | {"number": number, "regex": f" (?:{rule.pattern})(?= )"})
     # Spark folds this into one constant, where a literal for each field would make a huge plan.
-    gated_rules = F.from_json(F.lit(json.dumps(by_keyword)), _RULES_BY_KEYWORD)
+    gated_rules = F.from_json(F.lit(json.dumps(by_keyword)), f"map<string, array<{_RULE}>>")
 
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     split = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
@@ -112,8 +112,8 @@ def _resolved(matches: DataFrame) -> DataFrame:
     def suppresses(rival: Column) -> Column:
         contains = (rival["start"] <= F.col("start")) & (rival["stop"] >= F.col("stop"))
         is_longer = rival["stop"] - rival["start"] > F.col("stop") - F.col("start")
-        outranks = (rival["priority"] == F.col("priority")) & contains & (is_longer | (rival["number"] < F.col("number")))
-        return (rival["priority"] > F.col("priority")) | outranks
+        wins_a_tie = contains & (is_longer | (rival["number"] < F.col("number")))
+        return (rival["priority"] > F.col("priority")) | ((rival["priority"] == F.col("priority")) & wins_a_tie)
 
     rivals = F.collect_list(F.struct("number", "priority", "start", "stop")).over(Window.partitionBy("row", "word"))
     return (

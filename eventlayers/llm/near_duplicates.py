@@ -59,7 +59,8 @@ class Similarity:
         words = Words.of(pc.ascii_lower(texts))
         counts = np.maximum(words.counts - self.shingle_words + 1, 1)
         lengths = np.repeat(np.minimum(words.counts, self.shingle_words), counts)
-        hashes, bounds = RunHasher(words.hashes())(arrays.ranges(words.bounds[:-1], counts), lengths), arrays.bounds_of(counts)
+        hashes = RunHasher(words.hashes())(arrays.ranges(words.bounds[:-1], counts), lengths)
+        bounds = arrays.bounds_of(counts)
         for start, stop in pairwise(bounds.tolist()):
             hashes[start:stop].sort()
         is_new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
@@ -182,7 +183,8 @@ def _tiles(members: DataFrame, roots: DataFrame, nodes: DataFrame, block_size: i
     The leader's class gets blocks of its own, which need not meet each other. So a huge group of near
     copies with a few strays costs time in proportion to its size.
     """
-    members = _with_root(members.where(F.col("size") > 2), roots).join(roots.toDF("leader", "leading"), "leader", "left")
+    members = _with_root(members.where(F.col("size") > 2), roots)
+    members = members.join(roots.toDF("leader", "leading"), "leader", "left")
     members = stage(members.withColumn("stray", F.col("root") != F.coalesce("leading", "leader")))
     counts = per_key(
         members,

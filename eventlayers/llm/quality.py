@@ -19,11 +19,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
+from eventlayers.functions.json_text import literal
 from eventlayers.llm import arrays
 from eventlayers.llm.corpus import keyed_texts, whole_text
 from eventlayers.llm.quality_views import content_view, metadata_view
-from eventlayers.llm.tasks import Columns, map_texts, ship_library, slices, stage
+from eventlayers.llm.tasks import Columns, lowest_draws, map_texts, ship_library, slices, stage
+from eventlayers.operators.keys import per_key
 from eventlayers.scratch import scratch_scope
 
 VIEWS = ("content", "metadata")
@@ -50,7 +53,8 @@ class Logistic:
         penalty = np.append(np.full(x.shape[1] - 1, 0.5), 0.05)
 
         def loss(theta: np.ndarray) -> float:
-            return np.sum(importance * (np.logaddexp(0, x @ theta) - y * (x @ theta))) + penalty @ (theta - centre) ** 2 / 2
+            surprise = np.logaddexp(0, x @ theta) - y * (x @ theta)
+            return np.sum(importance * surprise) + penalty @ (theta - centre) ** 2 / 2
 
         theta = centre
         while True:
@@ -68,7 +72,8 @@ class Logistic:
         return x @ self.weights + self.bias
 
     def log_odds_of(self, features: str) -> Column:
-        products = F.zip_with(features, F.lit(self.weights.tolist()), lambda value, weight: value * weight)
+        weights = literal(self.weights.tolist(), ArrayType(DoubleType()))
+        products = F.zip_with(features, weights, lambda value, weight: value * weight)
         return F.aggregate(products, F.lit(self.bias), lambda total, product: total + product)
 
     def calibrated(self, x: np.ndarray, y: np.ndarray) -> Self:
@@ -105,8 +110,9 @@ class QualityModel:
         @F.arrow_udf(", ".join(f"{name} double" for name in names))
         def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for rows in batches:
-                parts = [self._log_odds(_features(part)) for part in slices(pa.RecordBatch.from_struct_array(rows), ["text"])]
-                yield pa.StructArray.from_arrays(list(_sigmoid(np.concatenate(parts).T)), names)
+                parts = slices(pa.RecordBatch.from_struct_array(rows), ["text"])
+                log_odds = np.concatenate([self._log_odds(_features(part)) for part in parts])
+                yield pa.StructArray.from_arrays(list(_sigmoid(log_odds.T)), names)
 
         ship_library(docs.sparkSession)
         return probabilities(F.struct(whole_text().alias("text"), *_metadata()))
@@ -127,17 +133,18 @@ def co_train(
 ) -> QualityModel:
     """Learn from `labels` (`doc_id`, `quality` 0 or 1) and from all other rows of `docs`.
 
-    The fits use a seeded sample of at most `max_labelled` labelled rows, a quarter of which is held out.
+    The fits use a seeded sample of at most `max_labelled` labelled texts, a quarter of which is held out.
     In each of the `exchanges`, a view passes on up to `quota` new documents, and never more than there
     are labelled ones. They are drawn from all that it rates with `confidence`, in the labels' own ratio
     of good to bad.
 
-    Null labels and labels of unknown ids are ignored, and the labels of one id are averaged. Without any
+    Null labels and labels of unknown ids are ignored, and the labels of one text are averaged. Without any
     labels every score is one half, so everything is kept. With one class only, scores lean to it.
     """
     with scratch_scope(docs.sparkSession):
         table = _feature_table(docs, labels, seed)
-        labelled = table.where(F.col("label").isNotNull()).orderBy("draw").limit(max_labelled).toArrow()
+        labelled = table.where(F.col("label").isNotNull())
+        labelled = lowest_draws(labelled, labelled.count(), max_labelled).toArrow()
         is_held_out = labelled["draw"].to_numpy() % _HELD_OUT_ONE_IN == 0
         held_out, taught = labelled.filter(is_held_out), labelled.filter(~is_held_out)
         truth, lessons = held_out["label"].to_numpy(), {view: taught for view in VIEWS}
@@ -178,24 +185,32 @@ def _feature_columns(docs: pa.RecordBatch) -> Columns:
 
 
 def _feature_table(docs: DataFrame, labels: DataFrame, seed: int) -> DataFrame:
-    """Each row's views and label. Copies of a text share their `draw`, so none is both fitted and held out."""
+    """The views and the label of each distinct text, so that no group of copies can fill a sample."""
     schema = "doc_id long, text_key long, content array<float>, metadata array<float>"
     features = map_texts(keyed_texts(docs, *_metadata()), _feature_columns, schema)
-    known = labels.groupBy("doc_id").agg(F.avg((F.col("quality").cast("int") > 0).cast("double")).alias("label"))
-    draw = F.xxhash64(F.lit(seed), "text_key").alias("draw")
-    return stage(features.join(known, "doc_id", "left").select(draw, *VIEWS, "label"))
+    known = per_key(labels, ["doc_id"], F.avg((F.col("quality").cast("int") > 0).cast("double")).alias("label"))
+    texts = (
+        features.join(known, "doc_id", "left")
+        .groupBy(F.xxhash64(F.lit(seed), "text_key").alias("draw"))
+        .agg(*(F.min(view).alias(view) for view in VIEWS), F.avg("label").alias("label"))
+    )
+    return stage(texts)
 
 
-def _confident(unlabelled: DataFrame, views: dict[str, Logistic], quotas: dict[float, int], confidence: float) -> pa.Table:
+def _confident(pool: DataFrame, views: dict[str, Logistic], quotas: dict[float, int], confidence: float) -> pa.Table:
     """Each view's pseudo-labelled rows, marked with the `pupil` that is to learn from them."""
     margin = math.log(confidence / (1 - confidence))
-    offers = [
-        unlabelled.where(model.log_odds_of(view) * (2 * label - 1) >= margin)
-        .orderBy("draw")
-        .limit(quota)
-        .select("draw", *VIEWS, F.lit(label).alias("label"), F.lit(_PUPIL[view]).alias("pupil"))
+    tests = {
+        (view, label): model.log_odds_of(view) * (2 * label - 1) >= margin
         for view, model in views.items()
-        for label, quota in quotas.items()
+        for label in quotas
+    }
+    counts = pool.agg(*map(F.count_if, tests.values())).first()
+    offers = [
+        lowest_draws(pool.where(is_sure), count, quotas[label]).select(
+            "draw", *VIEWS, F.lit(label).alias("label"), F.lit(_PUPIL[view]).alias("pupil")
+        )
+        for ((view, label), is_sure), count in zip(tests.items(), counts)
     ]
     return reduce(DataFrame.union, offers).toArrow()
 

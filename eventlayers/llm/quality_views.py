@@ -43,11 +43,13 @@ def content_view(texts: pa.Array) -> np.ndarray:
     triple_counts = np.maximum(words.counts - 2, 0)
     triples = RunHasher(hashes)(arrays.ranges(words.bounds[:-1], triple_counts), 3)
     echoes = np.concatenate([[False], hashes[1:] == hashes[:-1]])[: len(hashes)] & (arrays.ranges(0, words.counts) > 0)
-    repeats = [_repeats(hashes, words.counts), _repeats(triples, triple_counts), _histograms(echoes, words.counts, 2)[:, 1]]
+    echo_counts = _histograms(echoes, words.counts, 2)[:, 1]
+    repeats = [_repeats(hashes, words.counts), _repeats(triples, triple_counts), echo_counts]
+    byte_classes = _histograms(_CLASS_OF_BYTE[data], sizes, len(_BYTE_CLASSES) + 1)
     length_classes = np.searchsorted([4, 8, 16, 32], np.diff(words.letter_bounds), side="right")
     return np.hstack(
         [
-            4 * _histograms(_CLASS_OF_BYTE[data], sizes, len(_BYTE_CLASSES) + 1)[:, 1:] / (sizes[:, None] + _PRIOR_BYTES),
+            4 * byte_classes[:, 1:] / (sizes[:, None] + _PRIOR_BYTES),
             2 * np.column_stack(repeats) / damped_words,
             _histograms(length_classes, words.counts, 5) / damped_words,
             _histograms((hashes % _WORD_BUCKETS).view(np.int64), words.counts, _WORD_BUCKETS) / damped_words,
@@ -65,10 +67,8 @@ def metadata_view(docs: pa.RecordBatch) -> np.ndarray:
     lines = pc.count_substring(docs["text"], "\n").to_numpy() + 1
     scale, ratio = np.log1p(declared) / 8, (packed + _PRIOR_BYTES) / (sizes + _PRIOR_BYTES)
     measures = [scale, np.minimum(scale, 2) ** 2, np.log(lines) / 4, np.log1p(sizes / lines) / 4, ratio, np.log(ratio)]
-    return np.hstack(
-        [np.column_stack(measures), _one_hot(docs["source"], _SOURCE_BUCKETS), _one_hot(docs["lang"], _LANGUAGE_BUCKETS)],
-        dtype=np.float32,
-    )
+    origin = [_one_hot(docs["source"], _SOURCE_BUCKETS), _one_hot(docs["lang"], _LANGUAGE_BUCKETS)]
+    return np.hstack([np.column_stack(measures), *origin], dtype=np.float32)
 
 
 def _histograms(classes: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:

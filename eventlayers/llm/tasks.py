@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -116,3 +117,12 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
     folder = scratch_folder(spark, "result")
     with scratch_scope(spark):
         yield lambda result: _written(result, folder)
+
+
+def lowest_draws(rows: DataFrame, count: int, size: int) -> DataFrame:
+    """Up to `size` of `count` rows: those with the lowest `draw`, which must be distinct 64-bit hashes.
+
+    A filter first thins the rows to about twice that many, so the final sort does not grow with them.
+    """
+    highest = min(2**64 * (2 * size + 50) // max(count, 1), 2**64 - 1) - 2**63
+    return rows.where(F.col("draw") <= highest).orderBy("draw").limit(size)

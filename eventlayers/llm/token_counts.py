@@ -85,7 +85,8 @@ class TokenLedger:
         version = f"{self.folder}/{len(self._committed('*')):012d}-{batch}-{uuid4().hex}"
         totals = self.totals().unionByName(deltas).groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in MEASURES))
         totals.where("n_documents != 0 OR n_tokens != 0").write.parquet(version)
-        if overdrawn := self.spark.read.schema(_TOTALS).parquet(version).where("n_documents <= 0 OR n_tokens < 0").first():
+        written = self.spark.read.schema(_TOTALS).parquet(version)
+        if overdrawn := written.where("n_documents <= 0 OR n_tokens < 0").first():
             raise ValueError(f"Batch {batch_id} does not match what was added before. It would leave {overdrawn}.")
         filesystem.write_text(self.spark, f"{version}/{_MARKER}", "")
         return True

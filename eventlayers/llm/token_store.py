@@ -136,12 +136,12 @@ class TokenReader:
     """Fetches single documents from a store without Spark, as a training loader would."""
 
     def __init__(self, folder: str) -> None:
-        filesystem, path = _locate(folder)
         self._folder = folder
-        self._shard_files, self._index_files = (
-            dict(zip(*pq.read_table(f"{path}/manifest/{name}", columns=pair, filesystem=filesystem).to_pydict().values()))
-            for name, pair in (("shards", ["shard", "file"]), ("index", ["part", "file"]))
-        )
+        self._shard_files, self._index_files = self._files("shards", "shard"), self._files("index", "part")
+
+    def _files(self, table: str, number: str) -> dict[int, str]:
+        filesystem, path = _locate(f"{self._folder}/manifest/{table}")
+        return {row[number]: row["file"] for row in pq.read_table(path, filesystem=filesystem).to_pylist()}
 
     def __getitem__(self, key: int | None | tuple[int | None, int]) -> np.ndarray:
         """The ids of a `doc_id`, or of a pair of `doc_id` and `copy`."""
@@ -153,7 +153,8 @@ class TokenReader:
             raise KeyError(key)
         _, shard, offset, n_tokens = records[0].tolist()
         with _open(f"{self._folder}/shards/{self._shard_files[shard]}") as file:
-            return np.frombuffer(file.read_at(n_tokens * index.id_bytes, offset * index.id_bytes), f"<u{index.id_bytes}")
+            payload = file.read_at(n_tokens * index.id_bytes, offset * index.id_bytes)
+        return np.frombuffer(payload, f"<u{index.id_bytes}")
 
 
 def keys_of(docs: DataFrame) -> DataFrame:

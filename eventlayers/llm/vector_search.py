@@ -22,8 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlayers.llm import arrays
-from eventlayers.llm.tasks import Columns, map_partitions, stage, workspace
+from eventlayers.llm.tasks import Columns, lowest_draws, map_partitions, stage, workspace
 from eventlayers.operators import ordered
 
 _ANNULUS_SIZE = 256
@@ -57,14 +56,13 @@ class PivotIndex:
         """Index every row. Only the pivots are fitted on a sample, of at most `sample_size` rows."""
         with workspace(vectors.sparkSession) as keep:
             usable = stage(_usable(vectors))
-            sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()["vector"].combine_chunks()
-            centres = _choose_pivots(_matrix(sample).astype(float), pivots)
+            sample = lowest_draws(usable.withColumn("draw", F.xxhash64("vec_id")), usable.count(), sample_size)
+            centres = _choose_pivots(_matrix(sample.toArrow()["vector"].combine_chunks()).astype(float), pivots)
             shells = keep(
                 _in_runs(_keyed(usable, centres), ["pivot"], shell_size)
                 .groupBy("pivot", F.col("run").alias("shell"))
                 .agg(
                     F.min("distance").alias("inner"),
-                    F.max("distance").alias("outer"),
                     F.max("squared").alias("longest_squared"),
                     F.sort_array(F.collect_list(F.struct("distance", "vec_id", "squared", "vector"))).alias("members"),
                 )
@@ -196,7 +194,9 @@ class _Queries(_Points):
         return (to_pivot - self.distance) / 2
 
 
-def _reaches(batches: Iterable[pa.RecordBatch], pivots: np.ndarray, longest_squared: float, home: bool) -> Iterator[Columns]:
+def _reaches(
+    batches: Iterable[pa.RecordBatch], pivots: np.ndarray, longest_squared: float, home: bool
+) -> Iterator[Columns]:
     """For each block and pivot, the range of distances in which some query can still find a result."""
     for batch in batches:
         for run, rows in zip(batch["run"].to_pylist(), batch["queries"]):
@@ -219,8 +219,8 @@ def _reaches(batches: Iterable[pa.RecordBatch], pivots: np.ndarray, longest_squa
 def _scan_shells(batches: Iterable[pa.RecordBatch], pivots: np.ndarray, k: int, home: bool) -> Iterator[Columns]:
     for batch in batches:
         for pivot, lower, upper, asking, members in zip(*batch.columns):
-            queries, pivot = _Queries(asking.values), pivot.as_py()
-            is_home = (queries.pivot == pivot) & (lower.as_py() <= queries.distance) & (queries.distance < upper.as_py())
+            queries, pivot, lower, upper = _Queries(asking.values), pivot.as_py(), lower.as_py(), upper.as_py()
+            is_home = (queries.pivot == pivot) & (lower <= queries.distance) & (queries.distance < upper)
             if (is_home == home).any():
                 queries = _Queries(asking.values.filter(pa.array(is_home == home)))
                 yield _scan_shell(queries, _Points(members.values), pivots[pivot : pivot + 1], k)
@@ -230,7 +230,8 @@ def _scan_shell(queries: _Queries, shell: _Points, pivot: np.ndarray, k: int) ->
     """Each query's best `k` in one shell. Annuli are read nearest first, and each raises the scores to beat."""
     to_pivot = _distances(queries.vectors, pivot)[:, 0]
     annuli = [slice(start, start + _ANNULUS_SIZE) for start in range(0, len(shell.ids), _ANNULUS_SIZE)]
-    gaps = np.array([np.maximum(shell.distance[ring][0] - to_pivot, to_pivot - shell.distance[ring][-1]) for ring in annuli])
+    extents = (shell.distance[ring][[0, -1]] for ring in annuli)
+    gaps = np.array([np.maximum(inner - to_pivot, to_pivot - outer) for inner, outer in extents])
     # Doubles multiply fast, and are exact for as long as no partial sum can reach 2**53.
     number = float if queries.squared.max() * shell.squared.max() < 2.0**104 else np.int64
     best, found = np.repeat(queries.to_beat[:, None], k, axis=1), [np.empty((3, 0), np.int64)]

@@ -16,7 +16,8 @@ def brute_force(rows: list[tuple]) -> Counter:
     result = Counter()
     for text, ids in groups.items():
         ids.sort(key=lambda doc_id: (doc_id is not None, doc_id or 0), reverse=True)
-        result.update((doc_id, ids[0], len(ids), i == 0, hashlib.sha256(text).hexdigest()) for i, doc_id in enumerate(ids))
+        digest = hashlib.sha256(text).hexdigest()
+        result.update((doc_id, ids[0], len(ids), i == 0, digest) for i, doc_id in enumerate(ids))
     return result
 
 

@@ -29,7 +29,12 @@ def brute_force(rows: list[tuple]) -> Counter:
     result = Counter()
     for doc_id, text, *_ in rows:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-        places = {i: name for name, phrase in PHRASES.items() for i in range(len(words)) if words[i : i + len(phrase)] == phrase}
+        places = {
+            i: label
+            for label, phrase in PHRASES.items()
+            for i in range(len(words))
+            if words[i : i + len(phrase)] == phrase
+        }
         first, last = min(places, default=None), max(places, default=None)
         result[doc_id, len(words), len(places), first, last, ",".join(sorted(set(places.values())))] += 1
     return result

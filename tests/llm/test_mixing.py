@@ -12,7 +12,7 @@ def reshared(sizes: dict, weights: dict, budget: float, repeats: float) -> dict:
     full = {}
     while rest := [source for source in sizes if source not in full]:
         level = (budget - sum(full.values())) / sum(weights[source] for source in rest)
-        above = {source: repeats * sizes[source] for source in rest if level * weights[source] > repeats * sizes[source]}
+        above = {name: repeats * sizes[name] for name in rest if level * weights[name] > repeats * sizes[name]}
         if not above:
             return full | {source: level * weights[source] for source in rest}
         full |= above
@@ -33,11 +33,12 @@ def test_targets_are_reshared_and_met_whatever_the_partitioning(spark):
         sizes[source] += len(words_of(text))
     in_order = sorted(sizes, key=lambda source: (source is None, source))
     targets = reshared(sizes, {s: (5, 2, 1)[i % 3] for i, s in enumerate(in_order)}, 1.5 * sizes.total(), 2.0)
-    assert Counter((row.doc_id, row.size) for row in decided) == Counter((row[0], len(words_of(row[1]))) for row in rows)
+    assert bag(plan, "doc_id", "size") == Counter((row[0], len(words_of(row[1]))) for row in rows)
     for source, target in targets.items():
         own = [row for row in decided if row.source == source]
         assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
-        assert all(row.taken == row.copies * row.size and abs(row.copies - target / max(1, sizes[source])) < 1 for row in own)
+        assert all(row.taken == row.copies * row.size for row in own)
+        assert all(abs(row.copies - target / max(1, sizes[source])) < 1 for row in own)
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
 
     again = plan_mix(documents(spark, rows[::-1], partitions=1), *settings)

@@ -42,7 +42,8 @@ def hard_corpus() -> list[tuple]:
         texts.append(edited(texts[-1], 4))
     texts += [edited(prose(11, 200), draw.randrange(8)) for _ in range(40)]
     texts += [f"{prose(12, 100)} {prose(100 + i, draw.randrange(5, 50))}" for i in range(50)]
-    texts += ["la " * count for count in (20, 100, 110, 400)] + [prose(13, 50), prose(13, 50).upper(), "a b", "a  B", "a"]
+    texts += ["la " * count for count in (20, 100, 110, 400)]
+    texts += [prose(13, 50), prose(13, 50).upper(), "a b", "a  B", "a"]
     return list(zip(draw.sample(range(900), len(texts)), texts))
 
 

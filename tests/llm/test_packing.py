@@ -31,7 +31,8 @@ def test_best_fit_takes_the_tightest_bin():
 
 
 def test_odd_rows_survive_cutting_packing_and_assembling(spark, vocabulary, plain_ids):
-    rows = odd_rows() + [(1, " a" * 2047), (2, " a" * 2048), (3, " a" * 4095)] + [(i, prose(i, 9 * i)) for i in range(4, 60)]
+    rows = odd_rows() + [(1, " a" * 2047), (2, " a" * 2048), (3, " a" * 4095)]
+    rows += [(i, prose(i, 9 * i)) for i in range(4, 60)]
     packed = pack(cut_pieces(with_clashing_columns(documents(spark, rows)), vocabulary, end_id=0), group_items=64)
     pieces = packed.collect()
 
@@ -47,7 +48,8 @@ def test_odd_rows_survive_cutting_packing_and_assembling(spark, vocabulary, plai
 
 def test_merging_up_a_deep_tree_comes_close_to_the_fewest_sequences(spark):
     lengths = np.random.default_rng(1).integers(1, 30, 3000).tolist()
-    pieces = spark.createDataFrame(list(enumerate(lengths)), "item long, length long").selectExpr("*", "'old' AS offset")
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "item long, length long")
+    pieces = pieces.selectExpr("*", "'old' AS offset")
     packed = pack(pieces, capacity=1000, group_items=16, fan_in=4).collect()
     assert sorted((piece.item, piece.length) for piece in packed) == list(enumerate(lengths))
     # Without merging, each of the 188 groups would close a bin that is a quarter full.

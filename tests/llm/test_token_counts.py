@@ -24,7 +24,8 @@ def test_signed_batches_update_the_totals_once_each(spark, tmp_path, vocabulary)
         return spark.createDataFrame(list(rows), COUNTS)
 
     ledger = TokenLedger(spark, str(tmp_path / "ledger"))
-    assert ledger.commit(inserted(count_tokens(documents(spark, []), vocabulary)), "nothing") and totals(ledger) == set()
+    assert ledger.commit(inserted(count_tokens(documents(spark, []), vocabulary)), "nothing")
+    assert totals(ledger) == set()
     first = inserted(counts(("a", "en", "v1", 5), ("a", "en", "v1", 5), (None, None, "v1", None), ("b", "de", "v1", 7)))
     assert ledger.commit(first, 0)
     assert ledger.commit(revised(counts(("a", "en", "v1", 5)), counts(("a", "en", "v2", 4))), "re/count *")

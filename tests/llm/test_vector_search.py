@@ -33,9 +33,15 @@ def test_ties_a_hot_vector_and_queries_from_outside_match_brute_force(spark):
 
 def test_clustered_vectors_leave_most_shells_unvisited(spark, monkeypatch):
     rng = np.random.default_rng(1)
-    vectors = dict(enumerate((1000 * np.eye(8, dtype=int)[rng.integers(0, 8, 1600)] + rng.integers(-9, 9, (1600, 8))).tolist()))
+    points = 1000 * np.eye(8, dtype=int)[rng.integers(0, 8, 1600)] + rng.integers(-9, 9, (1600, 8))
+    vectors = dict(enumerate(points.tolist()))
     table, visits, find_visits = spark.createDataFrame(list(vectors.items()), VECTORS), [], PivotIndex._visits
-    monkeypatch.setattr(PivotIndex, "_visits", lambda *args: visits.append(find_visits(*args).count()) or find_visits(*args))
+
+    def count_visits(*arguments):
+        visits.append(find_visits(*arguments).count())
+        return find_visits(*arguments)
+
+    monkeypatch.setattr(PivotIndex, "_visits", count_visits)
     index = PivotIndex.build(table, pivots=32, shell_size=25)
     found = index.search(table.where("vec_id < 40"), k=3, block_size=1)
     assert bag(found, *RESULT) == brute_force(vectors, {i: vectors[i] for i in range(40)}, 3)
