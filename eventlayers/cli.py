@@ -6,11 +6,12 @@ from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from eventlayers import schemas
 from eventlayers.functions.times import HOUR
 from eventlayers.lake import Lake
-from eventlayers.operators.ingest import DEFAULT_LOOKBACK
-from eventlayers.plans import bronze, gold, medallion, quality, silver
+from eventlayers.plans import bronze, gold, medallion, quality, silver, upkeep
 from eventlayers.queries.registry import named_queries
 from eventlayers.run import Run, utc
 from eventlayers.session import START_UP_SETTINGS, tune
@@ -24,7 +25,9 @@ Command = Callable[[SparkSession, Namespace], int | None]
 
 
 def _lake(spark: SparkSession, options: Namespace) -> Lake:
-    return Lake.at(spark, options.lake, options.database)
+    declared = StructType.fromDDL(options.extra_fields).fields if options.extra_fields else []
+    undeclared = [schemas.FURTHER_FIELDS] if options.keep_further_fields else []
+    return Lake.at(spark, options.lake, options.database, declared + undeclared)
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
@@ -34,7 +37,7 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 
 def _bronze(spark: SparkSession, options: Namespace) -> None:
-    """Append the new changes in a landing folder to Bronze."""
+    """Append the records of the new files in a landing folder to Bronze."""
     lake = _lake(spark, options)
     bronze.ingest_landing_folder(options.landing, lake.bronze, lake.corrupt_documents, options.run, options.lookback)
 
@@ -50,10 +53,11 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 def _silver(spark: SparkSession, options: Namespace) -> None:
     """Merge the outstanding Bronze runs into Silver."""
     lake = _lake(spark, options)
+    undone = silver.undone_run_ids(lake.undone_runs)
     if options.rebuild:
-        silver.build_silver(lake.bronze, lake.silver)
+        silver.build_silver(lake.bronze, lake.silver, undone, drop_unlogged=options.drop_unlogged)
     else:
-        silver.merge_pending_runs(lake.bronze, lake.silver, lake.merged_runs)
+        silver.merge_pending_runs(lake.bronze, lake.silver, lake.merged_runs, undone)
 
 
 def _quality(spark: SparkSession, options: Namespace) -> int:
@@ -80,6 +84,21 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     bronze.write_compacted_copy(_lake(spark, options).bronze, options.output, options.horizon)
 
 
+def _rollback(spark: SparkSession, options: Namespace) -> None:
+    """Take the changes of some ingest runs back out of Silver and the newest Gold snapshot."""
+    upkeep.roll_back_runs(_lake(spark, options), options.run_ids)
+
+
+def _tidy(spark: SparkSession, options: Namespace) -> None:
+    """Clear old versions, tombstones and invalid rows out of Silver, and merge its small files."""
+    upkeep.tidy_silver(_lake(spark, options).silver).groupBy().sum().show()
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Remove all rows of some users from Bronze, Silver and Gold."""
+    upkeep.erase_users(_lake(spark, options), spark.read.parquet(options.users), options.run)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query over a dataset folder."""
     result = named_queries()[options.name](spark, options.data)
@@ -97,11 +116,11 @@ def build_parser() -> ArgumentParser:
     lake, clock, landing, lookback, gate = (ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="the folder that holds all layers")
     lake.add_argument("--database", help="also register the layers as tables of this database")
+    lake.add_argument("--extra-fields", help="more raw fields for Bronze to keep, such as 'app_version string'")
+    lake.add_argument("--keep-further-fields", action="store_true", help="let Bronze keep undeclared fields too")
     clock.add_argument("--at", dest="run", type=Run.at, default=Run.now(), help="the run's time; now by default")
     landing.add_argument("--landing", required=True, help="the folder of raw JSON files")
-    lookback.add_argument(
-        "--lookback", type=_lookback, default=DEFAULT_LOOKBACK, help="hours by which a change may be late, or 'all'"
-    )
+    lookback.add_argument("--lookback", type=_lookback, help="skip changes more hours late than this; 'all' by default")
     gate.add_argument("--require-quality", action="store_true", help="fail if Silver fails its checks")
 
     parser = ArgumentParser(prog="eventlayers", description="Build and maintain a layered clickstream lake.")
@@ -114,9 +133,15 @@ def build_parser() -> ArgumentParser:
 
     add("run", _run, lake, clock, landing, lookback, gate)
     add("bronze", _bronze, lake, clock, landing, lookback)
-    add("silver", _silver, lake).add_argument("--rebuild", action="store_true", help="resolve all of Bronze anew")
     add("quality", _quality, lake, clock, gate)
     add("gold", _gold, lake, clock)
+    add("tidy", _tidy, lake)
+    add("rollback", _rollback, lake).add_argument("run_ids", nargs="+", help="the runs to undo")
+    add("erase", _erase, lake, clock).add_argument("--users", required=True, help="a Parquet table of user_id")
+
+    merge = add("silver", _silver, lake)
+    merge.add_argument("--rebuild", action="store_true", help="resolve all of Bronze anew")
+    merge.add_argument("--drop-unlogged", action="store_true", help="let a rebuild drop events that Bronze lacks")
 
     stream = add("stream", _stream, lake, landing)
     stream.add_argument("--checkpoint", required=True, help="a lasting, shared folder for the stream's progress")

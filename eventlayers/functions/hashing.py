@@ -11,11 +11,15 @@ SEPARATOR = "||"
 
 
 def _plain_number(number: Column) -> Column:
-    """A double written like 7.0 or 12.35, also where a cast would switch to '1.0E7'."""
+    """A double written like 7.0 or 12.35 with all its digits, also where a cast would switch to '1.0E7'."""
     text = number.cast("string")
-    padded = number.try_cast("decimal(38,18)").cast("string")
-    expanded = F.regexp_replace(padded, r"(\.\d+?)0+$", "$1")
-    return F.coalesce(F.when(text.contains("E"), expanded), text)
+    digits = F.rtrim(F.translate(F.substring_index(text, "E", 1), "-.", ""), F.lit("0"))
+    whole_digits = F.substring_index(text, "E", -1).try_cast("int") + 1
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits)
+    padded = F.concat(digits, F.repeat(F.lit("0"), whole_digits + 1 - F.length(digits)))
+    large = F.overlay(padded, F.lit("."), whole_digits + 1, 0)
+    expanded = F.concat(F.when(number < 0, "-").otherwise(""), F.when(whole_digits > 0, large).otherwise(small))
+    return F.when(text.contains("E"), expanded).otherwise(text)
 
 
 def _as_text(field: T.StructField) -> Column:

@@ -4,6 +4,7 @@ A valid document is exactly one JSON object or one array of objects. Each such o
 """
 
 import json
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column
@@ -32,61 +33,106 @@ def _as_array(text: Column) -> Column:
     return F.when(_is_array(text), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
 
 
-def record_count(text: Column) -> Column:
-    """The number of records in a valid document; null for any other text.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value through a lambda computes it once, however often it is used."""
+    return F.transform(F.array(value), lambda known: use(known))[0]
+
+
+def _sealed_records(text: Column, schema: T.StructType) -> Column:
+    """The records of a document that is valid and has no mistyped field; null for any other text.
 
     `from_json` stops at the end of the first value and would accept whatever trails it. So the
     document is parsed between two seals made from its own hash, which it cannot imitate: both come
-    out beside it only if it is a single, complete value.
+    out beside it only if it is a single, complete value. The first text field of `schema` holds them.
     """
+    holder = next(field.name for field in schema if field.dataType == T.StringType())
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(
-        F.lit('{"parts":[[{"seal":"'), seal, F.lit('"}],'),
-        _as_array(text),
-        F.lit(',[{"seal":"'), seal, F.lit('"}]]}'),
-    )
-    parsed = F.from_json(
-        sealed,
-        "parts array<array<struct<seal: string>>>, failure string",
-        _STRICT | {"columnNameOfCorruptRecord": "failure"},
-    )
+    seal_part = [F.lit(f'[{{{json.dumps(holder)}:"'), seal, F.lit('"}]')]
+    sealed = F.concat(F.lit('{"parts":['), *seal_part, F.lit(","), _as_array(text), F.lit(","), *seal_part, F.lit("]}"))
+    wrapper = T.StructType().add("parts", T.ArrayType(T.ArrayType(schema))).add("failure", T.StringType())
 
-    def count_if_whole(result: Column) -> Column:
+    def records_if_whole(result: Column) -> Column:
         opening, records, closing = (F.get(result["parts"], index) for index in range(3))
         is_whole = (
             result["failure"].isNull()
             & (F.size(result["parts"]) == 3)
-            & (F.get(opening, 0)["seal"] == seal)
-            & (opening == closing)
+            & (F.size(opening) + F.size(closing) == 2)
+            & (F.get(opening, 0)[holder] == seal)
+            & (F.get(closing, 0)[holder] == seal)
             & F.forall(records, lambda record: record.isNotNull())
             & ((F.size(records) == 1) | _is_array(text))
         )
-        return F.when(is_whole, F.size(records))
+        return F.when(is_whole, records)
 
-    # Passing the result through a lambda parses the text once, however often the result is used.
-    return F.transform(F.array(parsed), count_if_whole)[0]
+    return _once(F.from_json(sealed, wrapper, _STRICT | {"columnNameOfCorruptRecord": "failure"}), records_if_whole)
 
 
-def parse_records(valid_text: Column, schema: T.StructType) -> Column:
-    """The records of a valid document. A field of the wrong type is null; the others are kept."""
-    return F.from_json(valid_text, T.ArrayType(schema), _STRICT)
+def record_count(text: Column) -> Column:
+    """The number of records in a valid document; null for any other text."""
+    return F.array_size(_sealed_records(text, T.StructType().add("seal", T.StringType())))
 
 
-def parse_untyped_records(valid_text: Column) -> Column:
-    """The records of a valid document without a schema, to be read with `field_types`.
+def parse_records(text: Column, schema: T.StructType) -> Column:
+    """The records of a valid document; null for any other text. A field of the wrong type is null.
 
-    Every JSON string gets a leading quote mark, which is how "1" is later told from 1.
+    Spark reports a wrong type like wrong syntax, so only documents with one of the two are parsed again.
     """
-    marked = F.regexp_replace(_as_array(valid_text), _STRING_LITERAL, "\"'$1\"")
-    return F.from_json(marked, "array<map<string, string>>", _STRICT)
+    lenient = F.when(record_count(text).isNotNull(), F.from_json(text, T.ArrayType(schema), _STRICT))
+    return F.coalesce(_sealed_records(text, schema), lenient)
 
 
-def field_types(untyped_record: Column) -> Column:
-    """A record's top-level `field_name` and `json_type` pairs. Of a repeated name, the last counts."""
+def _marked(valid_text: Column) -> Column:
+    """Give every JSON string a leading quote mark, which is how "1" is later told from 1."""
+    return F.regexp_replace(valid_text, _STRING_LITERAL, "\"'$1\"")
+
+
+def _as_json(marked_value: Column) -> Column:
+    """The JSON text of a value that was parsed out of marked text as a string."""
+    quoted = F.regexp_replace(F.to_json(F.array(F.substr(marked_value, F.lit(2)))), r"\A\[|\]\z", "")
+    unmarked = F.regexp_replace(marked_value, f"\"'{_STRING_LITERAL[1:]}", '"$1"')
+    return F.when(marked_value.startswith("'"), quoted).otherwise(unmarked)
+
+
+def _last_entries(untyped_record: Column) -> Column:
+    """A record's marked names and values. Of a repeated name, the last counts."""
     names, entries = F.map_keys(untyped_record), F.map_entries(untyped_record)
     last_entries = F.filter(
         entries, lambda entry, index: F.array_position(F.reverse(names), entry["key"]) == F.size(names) - index
     )
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), last_entries).otherwise(entries)
+
+
+def fields_as_json(untyped_record: Column) -> Column:
+    """A record's top-level fields as a list of `name` and `json` text, which is null for a JSON null."""
+    return F.transform(
+        _last_entries(untyped_record),
+        lambda entry: F.struct(F.substr(entry["key"], F.lit(2)).alias("name"), _as_json(entry["value"]).alias("json")),
+    )
+
+
+def members(valid_text: Column) -> Column:
+    """Like `fields_as_json` for the text of an object, or of an array by position. Null for other values."""
+    fields = _once(F.from_json(_marked(valid_text), "map<string, string>", _STRICT), fields_as_json)
+    elements = F.transform(
+        F.from_json(_marked(valid_text), "array<string>", _STRICT),
+        lambda element, index: F.struct(index.cast("string").alias("name"), _as_json(element).alias("json")),
+    )
+    return F.when(valid_text.startswith("{"), fields).when(valid_text.startswith("["), elements)
+
+
+def scalar_text(valid_text: Column) -> Column:
+    """A JSON string decoded, and a number or boolean as it is written."""
+    decoded = F.from_json(_as_array(valid_text), "array<string>", _STRICT)[0]
+    return F.when(valid_text.startswith('"'), decoded).otherwise(valid_text)
+
+
+def parse_untyped_records(valid_text: Column) -> Column:
+    """The records of a valid document without a schema, for `field_types` and `fields_as_json`."""
+    return F.from_json(_marked(_as_array(valid_text)), "array<map<string, string>>", _STRICT)
+
+
+def field_types(untyped_record: Column) -> Column:
+    """A record's top-level `field_name` and `json_type` pairs."""
 
     def describe(entry: Column) -> Column:
         initial = F.substring(entry["value"], 1, 1)
@@ -100,5 +146,4 @@ def field_types(untyped_record: Column) -> Column:
         )
         return F.struct(F.substr(entry["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
 
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.transform(F.when(has_repeats, last_entries).otherwise(entries), describe)
+    return F.transform(_last_entries(untyped_record), describe)

@@ -15,6 +15,15 @@ _UP_TO_MINUTE = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}"
 _SECONDS = r":\d{2}(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
 
+# Other spellings and their rewriting: basic format with and without seconds, a decimal comma, no seconds, no zone.
+_RESPELLINGS = (
+    (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)", "$1-$2-$3T$4:$5:$6"),
+    (r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)", "$1-$2-$3T$4:$5"),
+    (",", "."),
+    (rf"\A{_UP_TO_MINUTE}(?!:)", "$0:00"),
+    (rf"\A{_UP_TO_MINUTE}{_SECONDS}\z", "$0Z"),
+)
+
 
 def parse_time(text: Column | str) -> Column:
     """An ISO 8601 date-time, UTC unless it has an offset. Any other text gives null.
@@ -22,17 +31,12 @@ def parse_time(text: Column | str) -> Column:
     A bare cast is too lenient: it takes '2025' for a time and reads zoneless text as session time.
     """
     text = F.col(text) if isinstance(text, str) else text
-
-    def consists_of(*parts: str) -> Column:
-        return text.rlike(rf"\A{''.join(parts)}\z")
-
-    return (
-        F.when(consists_of(_UP_TO_MINUTE, _SECONDS, _ZONE), text)
-        .when(consists_of(_UP_TO_MINUTE, _SECONDS), F.concat(text, F.lit("Z")))
-        .when(consists_of(_UP_TO_MINUTE, _ZONE), F.overlay(text, F.lit(":00"), len("yyyy-mm-ddThh:mm") + 1, 0))
-        .when(consists_of(_UP_TO_MINUTE), F.concat(text, F.lit(":00Z")))
-        .try_cast("timestamp")
-    )
+    is_complete = rf"\A{_UP_TO_MINUTE}{_SECONDS}{_ZONE}\z"
+    respelled = text
+    for pattern, replacement in _RESPELLINGS:
+        respelled = F.regexp_replace(respelled, pattern, replacement)
+    complete = F.when(text.rlike(is_complete), text).otherwise(F.regexp_extract(respelled, is_complete, 0))
+    return complete.try_cast("timestamp")
 
 
 def micros(span: timedelta) -> int:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 from eventlayers import schemas
 from eventlayers.sources.records import JsonLog, JsonReport
 from eventlayers.sources.tables import ParquetTable
 
 
-def bronze_table(spark: SparkSession, folder: str, name: str | None = None) -> ParquetTable:
+def bronze_table(
+    spark: SparkSession, folder: str, name: str | None = None, extra_fields: Iterable[T.StructField] = ()
+) -> ParquetTable:
     """The append-only change log. Each run fills one partition, so its rows are cheap to find."""
-    return ParquetTable(spark, folder, schemas.BRONZE, ("run_id",), name)
+    return ParquetTable(spark, folder, T.StructType([*schemas.BRONZE, *extra_fields]), ("run_id",), name)
 
 
 def corrupt_documents_table(spark: SparkSession, folder: str) -> ParquetTable:
@@ -31,11 +35,6 @@ def gold_table(spark: SparkSession, folder: str, name: str | None = None) -> Par
     return ParquetTable(spark, folder, schemas.GOLD, ("training_date",), name)
 
 
-def current_features_table(spark: SparkSession, folder: str, name: str | None = None) -> ParquetTable:
-    """One row per user, updated in place. It holds nothing that goes stale as days pass."""
-    return ParquetTable(spark, folder, schemas.CURRENT_FEATURES, ("user_bucket",), name)
-
-
 def audit_log(spark: SparkSession, folder: str) -> JsonLog:
     """One record per attempt to publish Gold."""
     return JsonLog(spark, folder, schemas.AUDIT)
@@ -54,25 +53,34 @@ class Lake:
     corrupt_documents: ParquetTable
     silver: ParquetTable
     merged_runs: JsonLog
+    undone_runs: JsonLog
     quality_report: JsonReport
     gold: ParquetTable
     audit_log: JsonLog
+    erasures: JsonLog
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, database: str | None = None) -> Lake:
-        """The standard layout under `root`. With a `database`, the layers are also catalog tables."""
+    def at(
+        cls, spark: SparkSession, root: str, database: str | None = None, extra_fields: Iterable[T.StructField] = ()
+    ) -> Lake:
+        """The standard layout under `root`. With a `database`, the layers are also catalog tables.
+
+        Bronze also keeps the raw `extra_fields`. Among them, `schemas.FURTHER_FIELDS` keeps all others.
+        """
 
         def name(table: str) -> str | None:
             return f"{database}.{table}" if database else None
 
         return cls(
-            bronze=bronze_table(spark, f"{root}/bronze", name("bronze_events")),
+            bronze=bronze_table(spark, f"{root}/bronze", name("bronze_events"), extra_fields),
             corrupt_documents=corrupt_documents_table(spark, f"{root}/corrupt_documents"),
             silver=silver_table(spark, f"{root}/silver", name("silver_events")),
             merged_runs=JsonLog(spark, f"{root}/merged_runs", schemas.MERGED_RUNS),
+            undone_runs=JsonLog(spark, f"{root}/undone_runs", schemas.UNDONE_RUNS),
             quality_report=quality_report(spark, f"{root}/quality_report"),
             gold=gold_table(spark, f"{root}/gold", name("gold_user_features")),
             audit_log=audit_log(spark, f"{root}/audit_log"),
+            erasures=JsonLog(spark, f"{root}/erasures", schemas.ERASURES),
         )
 
     def register(self) -> None:

@@ -22,10 +22,10 @@ RECENT_DAYS = 28
 # How many days before the real cutoff the training cutoffs lie. None may be less than the horizon.
 _TRAINING_LAGS = (HORIZON_DAYS, HORIZON_DAYS + 7)
 
-# With fewer examples than this, their mean outcome predicts better than a fitted model.
-_MIN_EXAMPLES = 50
-
+# The penalty on the weights has a lasting part, and one that is worth this many examples and so fades.
 _REGULARISATION = 1e-3
+_PRIOR_EXAMPLES = 1.0
+
 _HALF_LIFE_DAYS = 7
 
 
@@ -81,9 +81,10 @@ def _predict(silver: DataFrame, cutoff: date, population: Column, outcome: Colum
     training.persist()
     try:
         size, mean, varies = training.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
-        if size < _MIN_EXAMPLES or not varies:
+        if not varies:
             return scored.withColumn("prediction", F.lit(mean or 0.0))
-        return GeneralizedLinearRegression(family=family, regParam=_REGULARISATION).fit(training).transform(scored)
+        model = GeneralizedLinearRegression(family=family, regParam=_REGULARISATION + _PRIOR_EXAMPLES / size)
+        return model.fit(training).transform(scored)
     finally:
         training.unpersist()
 

@@ -3,17 +3,21 @@
 Users are sorted into taste groups by a mixture model: each group clicks pages with its own
 frequencies, and a user belongs to the group that explains their clicks best. A user is then offered
 the best pages of their group's ranking that they have not seen. No step compares pages or users in
-pairs, so the work grows with the number of distinct visits.
+pairs, so the work grows with the number of distinct visits. The busiest users and pages are joined
+without a shuffle, so their rows never meet in one task.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlayers.operators import ordered
 from eventlayers.operators.engagement import live_clicks
 from eventlayers.scratch import stage
+from eventlayers.session import shuffle_partitions
 
 TASTE_GROUPS = 24
 
@@ -24,6 +28,32 @@ _REFINEMENTS = 2
 _PRIOR_VISITS = 300
 
 
+@dataclass(frozen=True)
+class _HotKeys:
+    """Tests for the users, pages and ranks that many rows share. Each holds for one key per task at most."""
+
+    user: Column
+    path: Column
+    rank: Column
+
+    @classmethod
+    def of(cls, visits: DataFrame) -> Self:
+        """Any other user or page has less than one task's share of the visits."""
+        most = shuffle_partitions(visits.sparkSession)
+
+        def is_busiest(key: str) -> Column:
+            busiest = visits.groupBy(key).count().orderBy(F.desc("count"), key).limit(most).collect()
+            return F.col(key).isin([row[key] for row in busiest if row[key] is not None])
+
+        return cls(is_busiest("user_id"), is_busiest("path"), F.col("rank") <= most)
+
+
+def _split_join(rows: DataFrame, lookup: DataFrame, keys: list[str], is_hot: Column) -> DataFrame:
+    """Join to a table with one row per key. Its few rows that are `is_hot` are broadcast."""
+    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys)
+    return hot.union(rows.where(~is_hot).join(lookup, keys))
+
+
 def _first_groups(visits: DataFrame, pages: DataFrame, groups: int) -> DataFrame:
     """Group users by the popular page that is most telling of them. Group 0 has seen none of those."""
     popular = [page.path for page in pages.orderBy(F.desc("prior"), "path").limit(groups - 1).collect()]
@@ -33,9 +63,9 @@ def _first_groups(visits: DataFrame, pages: DataFrame, groups: int) -> DataFrame
     return visits.groupBy("user_id").agg(F.max_by(group, F.struct(evidence, group)).alias("group"))
 
 
-def _refine(visits: DataFrame, pages: DataFrame, members: DataFrame, groups: int) -> DataFrame:
+def _refine(visits: DataFrame, pages: DataFrame, members: DataFrame, groups: int, hot: _HotKeys) -> DataFrame:
     """Move each user to the group whose other members make the user's clicks most likely."""
-    placed = visits.join(members, "user_id")
+    placed = _split_join(visits, members, ["user_id"], hot.user)
     per_group = [F.count_if(F.col("group") == group) for group in range(groups)]
     audiences = stage(placed.groupBy("path").agg(F.array(*per_group).alias("visitors")).join(pages, "path"))
     sizes = audiences.agg(*(F.sum(F.col("visitors")[group]) for group in range(groups))).first()
@@ -45,7 +75,8 @@ def _refine(visits: DataFrame, pages: DataFrame, members: DataFrame, groups: int
         own = (F.col("group") == group).cast("int")
         fit = F.sum(F.col("clicks") * F.log(F.col("visitors")[group] - own + F.col("prior")))
         likelihoods.append(fit - F.sum("clicks") * F.log((size or 0) + _PRIOR_VISITS - own * F.count("*")))
-    users = placed.join(audiences, "path").groupBy("user_id", "group").agg(F.array(*likelihoods).alias("fits"))
+    compared = _split_join(placed, audiences, ["path"], hot.path)
+    users = compared.groupBy("user_id", "group").agg(F.array(*likelihoods).alias("fits"))
     # Noise in the last digits of a sum must not decide between groups that fit equally well.
     is_best = F.transform("fits", lambda fit: fit >= F.array_max("fits") - 1e-6)
     return users.select("user_id", (F.array_position(is_best, True) - 1).cast("int").alias("group"))
@@ -78,14 +109,15 @@ def recommend(clicks: DataFrame, picks: int, groups: int = TASTE_GROUPS) -> Data
     """For each `user_id` among `clicks`, `picks` values of `path` that they never clicked, best first."""
     visits = stage(clicks.groupBy("user_id", "path").agg(F.count("*").alias("clicks")))
     pages = stage(visits.groupBy("path").agg((F.count("*") * _PRIOR_VISITS / visits.count()).alias("prior")))
-    members = stage(_first_groups(visits, pages, groups))
+    members, hot = stage(_first_groups(visits, pages, groups)), _HotKeys.of(visits)
     for _ in range(_REFINEMENTS):
-        members = stage(_refine(visits, pages, members, groups))
+        members = stage(_refine(visits, pages, members, groups, hot))
 
-    placed = visits.join(members, "user_id")
+    placed = _split_join(visits, members, ["user_id"], hot.user)
     rankings = stage(_rankings(placed, pages, groups))
-    seen = placed.join(rankings, ["group", "path"]).select("user_id", "group", "rank")
-    return _first_unseen_ranks(seen, picks).join(rankings, ["group", "rank"]).select("user_id", "pick_no", "path")
+    seen = _split_join(placed, rankings, ["group", "path"], hot.path).select("user_id", "group", "rank")
+    wanted = stage(_first_unseen_ranks(seen, picks))
+    return _split_join(wanted, rankings, ["group", "rank"], hot.rank).select("user_id", "pick_no", "path")
 
 
 def backtest(log: DataFrame, cutoff: datetime, picks: int) -> DataFrame:

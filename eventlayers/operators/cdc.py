@@ -1,6 +1,6 @@
 """Change data capture: from a log of inserts, updates and deletes to the current state."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlayers import schemas
 from eventlayers.functions.aggregates import greatest_row
 from eventlayers.functions.events import is_live, is_valid, version_order
-from eventlayers.operators.prefilter import FILTER_CAPACITY, narrow
+from eventlayers.operators.keys import having_keys
 
 SILVER_COLUMNS = tuple(schemas.SILVER.names)
 
@@ -46,24 +46,38 @@ def live_events(log: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> Data
     return drop_tombstones(latest_versions(valid_changes(log), [*columns, "op"])).select(*columns)
 
 
+def newest_versions(changes: DataFrame, columns: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+    """For each key, `columns` of its newest valid change, which may be a tombstone. Streams may use this.
+
+    `partitions` lists where any version of the key belonged, so its stored row need not be sought. It
+    is no longer than a table's list of partitions, however many changes the key has.
+    """
+    keys = valid_changes(changes).groupBy("pk").agg(
+        newest_version(columns).alias("newest"), F.collect_set(F.struct(*partition_by)).alias("partitions")
+    )
+    return keys.select("pk", "newest.*", "partitions")
+
+
+def places_of(newest: DataFrame) -> DataFrame:
+    """The partition columns of every version behind some `newest_versions`."""
+    return newest.select(F.inline("partitions"))
+
+
+def without_runs(log: DataFrame, run_ids: Collection[str]) -> DataFrame:
+    return log.where(~F.col("run_id").isin(list(run_ids))) if run_ids else log
+
+
 def versions_of(log: DataFrame, changes: DataFrame) -> DataFrame:
-    """The whole history of every key among `changes`, and that of a few other keys."""
-    return narrow(log, changes, ["pk"])
+    """The whole history of every key among `changes`."""
+    return having_keys(log, changes, ["pk"])
 
 
-def versions_of_keys_that_ever(log: DataFrame, condition: Column, capacity: int = FILTER_CAPACITY) -> DataFrame:
-    """The whole history of every key with a version that meets `condition`, and of a few other keys.
+def versions_of_keys_that_ever(log: DataFrame, condition: Column) -> DataFrame:
+    """The whole history of every key with a version that meets `condition`.
 
-    A plain filter would miss a later version that no longer meets it. If there are more such keys
-    than the `capacity` of a Bloom filter, only the rare ones with both kinds of version go into it.
-    Finding those shuffles a short hash and a flag for each row.
+    A plain filter would miss a later version that no longer meets it.
     """
-    if (matching := log.where(condition)).count() <= capacity:
-        return versions_of(log, matching)
-    meets = F.coalesce(condition, F.lit(False))
-    hashed = log.withColumn("_key_hash", F.xxhash64("pk"))
-    mixed = hashed.groupBy("_key_hash").agg((F.bool_or(meets) & ~F.bool_and(meets)).alias("is_mixed")).where("is_mixed")
-    return narrow(hashed, mixed, ["_key_hash"], also=meets).drop("_key_hash")
+    return versions_of(log, log.where(condition))
 
 
 def timed_events(silver: DataFrame) -> DataFrame:
@@ -71,17 +85,16 @@ def timed_events(silver: DataFrame) -> DataFrame:
     return drop_tombstones(silver).where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
 
 
-def upsert_decisions(stored: DataFrame, changes: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """What merging `changes` into the `stored` Silver rows does to each changed key.
+def upsert_decisions(stored: DataFrame, winners: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """What merging each key's newest change, the `winners`, into the `stored` Silver rows does.
 
     The newest of a key's changes and stored rows wins, a change on a full tie. Columns: `pk`; the
     `action` ('inserted', 'updated', 'deleted', or 'kept' if every change is outdated); the `row` to
     store, null if deleted; the partitions it is `stored_in`, if any; and whether it `needs_write`.
     """
-    newest = newest_version(stored.columns)
-    incoming = valid_changes(changes).groupBy("pk").agg(newest.alias("change"))
-    present = versions_of(stored, changes).groupBy("pk").agg(
-        newest.alias("stored"),
+    incoming = winners.select("pk", F.struct(*(name for name in stored.columns if name != "pk")).alias("change"))
+    present = stored.join(winners, "pk", "left_semi").groupBy("pk").agg(
+        newest_version(stored.columns).alias("stored"),
         F.count("*").alias("stored_rows"),
         # No larger than the table's list of partitions, however many rows the key has.
         F.collect_set(F.struct(*partition_by)).alias("stored_in"),

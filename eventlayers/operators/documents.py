@@ -2,29 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlayers import schemas
 from eventlayers.functions import json_text
 from eventlayers.operators import ordered
+from eventlayers.scratch import stage
 from eventlayers.sources.archive import document_texts
 
 
 def parse_documents(documents: DataFrame, schema: T.StructType = schemas.RAW_RECORD) -> DataFrame:
     """Replace each document's `text` by its `records` or, if it is malformed, its `corrupt_record`.
 
-    A blank document has neither. A cut-off array is corrupt as a whole, even if it starts well.
+    A blank document has neither. A cut-off array is corrupt as a whole, even if it starts well. If
+    `schema` has the field `further_fields`, that maps each undeclared name to its value's JSON text.
     """
-    text, is_valid = F.col("text"), F.col("is_valid")
-    checked = documents.withColumn("is_valid", json_text.record_count(text).isNotNull())
-    return checked.withColumns(
-        {
-            "records": F.when(is_valid, json_text.parse_records(text, schema)),
-            "corrupt_record": F.when(~is_valid & ~json_text.is_blank(text), text),
-        }
-    ).drop("text", "is_valid")
+    text, declared = F.col("text"), T.StructType([field for field in schema if field != schemas.FURTHER_FIELDS])
+    parsed = documents.withColumn("records", json_text.parse_records(text, declared))
+    if schemas.FURTHER_FIELDS in schema.fields:
+        known = sorted({*schemas.BRONZE.names, *declared.names})
+
+        def completed(record: Column, untyped: Column) -> Column:
+            further = F.filter(json_text.fields_as_json(untyped), lambda field: ~field["name"].isin(known))
+            return record.withField(schemas.FURTHER_FIELDS.name, F.map_from_entries(further))
+
+        parsed = parsed.withColumn("records", F.zip_with("records", json_text.parse_untyped_records(text), completed))
+    is_corrupt = F.col("records").isNull() & ~json_text.is_blank(text)
+    return parsed.withColumn("corrupt_record", F.when(is_corrupt, text)).drop("text")
+
+
+def further_values(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """One row for each string, number and boolean in `further_fields`, as `field_path` and `field_value`.
+
+    A path joins names and array positions with dots. Each pass unpacks one level, of what is still nested.
+    """
+    level = rows.select(*carried, F.explode(schemas.FURTHER_FIELDS.name).alias("field_path", "json"))
+    is_nested, found = F.substring("json", 1, 1).isin("{", "["), level
+    while not (nested := level.where(is_nested)).isEmpty():
+        inner = nested.select(*carried, "field_path", F.inline(json_text.members(F.col("json"))))
+        level = stage(inner.select(*carried, F.concat_ws(".", "field_path", "name").alias("field_path"), "json"))
+        found = found.union(level)
+    value = json_text.scalar_text(F.col("json")).alias("field_value")
+    return found.where(~is_nested).select(*carried, "field_path", value)
 
 
 def records_of(parsed: DataFrame, origin: Sequence[str] = ()) -> DataFrame:

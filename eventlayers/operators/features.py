@@ -11,7 +11,7 @@ from eventlayers.functions.events import ADD_TO_CART, cents, event_order, is_cli
 from eventlayers.functions.times import DAY, age_in_days, shifted, utc_date
 from eventlayers.operators import ordered
 from eventlayers.operators.cdc import drop_tombstones, live_events, timed_events, versions_of_keys_that_ever
-from eventlayers.operators.prefilter import narrow
+from eventlayers.operators.keys import having_keys
 from eventlayers.scratch import stage
 
 COUNTS = ("click_count", "purchase_count")
@@ -48,6 +48,29 @@ def current_features(silver: DataFrame) -> DataFrame:
     return user_activity(silver).select("user_id", *COUNTS, *last_event_columns(F.col("last_event")))
 
 
+def activity_by_date(silver: DataFrame) -> DataFrame:
+    """`activity_aggregates` for each user and event date."""
+    return drop_tombstones(silver).groupBy("user_id", "event_date").agg(*activity_aggregates())
+
+
+def features_from_dates(dates: DataFrame) -> DataFrame:
+    """`current_features` from users' `activity_by_date`."""
+    counts = (F.sum(count).alias(count) for count in COUNTS)
+    return dates.groupBy("user_id").agg(*counts, *last_event_columns(F.max("last_event")))
+
+
+def measured_activity(silver: DataFrame) -> DataFrame:
+    """`activity_aggregates` for every user, beside the number and newest time of all their rows, live or not."""
+    return silver.groupBy("user_id").agg(
+        *activity_aggregates(), F.count("*").alias("rows"), F.max("event_timestamp").alias("newest")
+    )
+
+
+def row_counts() -> list[Column]:
+    """Aggregates of `measured_activity`: the rows that a snapshot reads and writes."""
+    return [total("rows").alias("rows_in"), F.count("last_event").alias("rows_out")]
+
+
 def join_features(features: DataFrame, more: DataFrame) -> DataFrame:
     """Widen one table with a row per user by another. The row of the null user matches nothing."""
     return features.join(more, "user_id", "left")
@@ -153,7 +176,7 @@ def point_in_time_features(inferences: DataFrame, silver: DataFrame) -> DataFram
     """
     known_from = F.greatest("event_timestamp", "ingestion_ts")
     history = (
-        narrow(timed_events(silver), inferences, ["user_id"])
+        having_keys(timed_events(silver), inferences, ["user_id"])
         .groupBy("user_id", known_from.alias("moment"))
         .agg(*activity_aggregates(), F.lit(True).alias("is_history"))
     )

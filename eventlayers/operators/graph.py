@@ -19,8 +19,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlayers.scratch import checkpoint, stage
-from eventlayers.session import shuffle_partitions, temporary_settings
+from eventlayers.scratch import rolling_checkpoint, stage
+from eventlayers.session import shuffle_partitions, side_session
 
 # A node with more links than this, such as the home page, is a hub. Its links go to several tasks.
 LINKS_PER_RELAY = 5_000
@@ -39,6 +39,11 @@ _SLOW_SEARCH = 20
 _MAX_BYPASSED_DEGREE = 4
 _BYPASSES_PER_ATTEMPT = 4
 
+# A flow whose residual has not shrunk for this many sweeps does not die out.
+_STALLED_SWEEPS = 20
+
+_Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Rule:
@@ -86,27 +91,28 @@ def _with_relays(links: DataFrame, rule: _Rule) -> DataFrame:
 
 
 @contextmanager
-def _stepping(links: DataFrame, rule: _Rule) -> Iterator[tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
-    """Yield the starting values by `node` and `relay`, and a function that moves such values across one link.
+def _stepping(links: DataFrame, rule: _Rule) -> Iterator[tuple[DataFrame, _Transform, _Transform]]:
+    """Yield the starting values by `node` and `relay`, and functions that move them one link and save them.
 
     The links are partitioned by source once and kept. Each step's result is partitioned alike, so a
-    step costs a single shuffle, of values that are already partly combined.
+    step costs a single shuffle, of values that are already partly combined. Adaptive execution would
+    plan every step anew and lose track of that partitioning, so the loop gets a session without it.
+    A lazy checkpoint keeps the next plan small, and is never written if a saved state follows from it.
     """
     spark = links.sparkSession
     partitions = min(shuffle_partitions(spark), links.count() // LINKS_PER_RELAY + 2)
-    kept = _with_relays(links, rule).repartition(partitions, "source", "source_relay").persist()
+    loop = side_session(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)})
     is_sender = (F.col("source") == F.col("node")) & (F.col("source_relay") == F.col("relay"))
     receiver = [F.col("target").alias("node"), F.col("target_relay").alias("relay")]
     arrived = rule.combine(rule.along(F.col("value"), F.col("weight"))).alias("value")
+    kept = stage(_with_relays(links, rule), loop).repartition(partitions, "source", "source_relay").persist()
 
     def step(values: DataFrame) -> DataFrame:
         return kept.join(values.hint("shuffle_hash"), is_sender).groupBy(receiver).agg(arrived)
 
-    # Adaptive execution would plan every step anew and lose track of the partitioning.
-    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
     try:
-        with temporary_settings(spark, fixed_plan):
-            yield _starting_values(links).withColumn("relay", F.lit(0)), step
+        with rolling_checkpoint(spark) as save:
+            yield stage(_starting_values(links), loop).withColumn("relay", F.lit(0)), step, save
     finally:
         kept.unpersist()
 
@@ -115,27 +121,27 @@ def _search(links: DataFrame, persevere: bool) -> DataFrame | None:
     """Shortest distances, passing on only those that have just improved; None if it gives up."""
     distances = [F.least(F.min("value"), F.min("offer")).alias("value"), F.min("value").alias("before")]
     has_improved = ~F.col("value").eqNullSafe(F.col("before"))
-    with _stepping(links, _DISTANCE) as (best, step):
+    with _stepping(links, _DISTANCE) as (best, step, save):
         improved = best
         for _ in count() if persevere else range(_SLOW_SEARCH // _STEPS_PER_LOOK):
             for steps_left in reversed(range(_STEPS_PER_LOOK)):
                 offers = step(improved).withColumnRenamed("value", "offer")
                 pooled = best.unionByName(offers, allowMissingColumns=True).groupBy("node", "relay").agg(*distances)
-                best = checkpoint(pooled, eager=steps_left == 0)
+                best = pooled.checkpoint(eager=False) if steps_left else save(pooled)
                 improved = best.where(has_improved)
             if improved.isEmpty():
-                return best
+                return stage(best, links.sparkSession)
     return None
 
 
-def _sweep(settled: DataFrame, residual: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _sweep(settled: DataFrame, residual: DataFrame, step: _Transform) -> DataFrame:
     """Each node's `settled` flow beside `_RESIDUALS`: the flow under way now and after each step."""
     parts = {"settled": settled, _RESIDUALS[0]: residual}
     for name in _RESIDUALS[1:]:
-        residual = parts[name] = checkpoint(step(residual), eager=False)
+        residual = parts[name] = step(residual).checkpoint(eager=False)
     labelled = (part.selectExpr("node", "relay", "value", f"'{name}' AS part") for name, part in parts.items())
     side_by_side = [F.expr(f"sum(if(part = '{name}', value, 0D)) AS {name}") for name in parts]
-    return checkpoint(reduce(DataFrame.union, labelled).groupBy("node", "relay").agg(*side_by_side), eager=True)
+    return reduce(DataFrame.union, labelled).groupBy("node", "relay").agg(*side_by_side)
 
 
 def _dot_products(sweep: DataFrame) -> np.ndarray:
@@ -168,21 +174,24 @@ def _weighted_residuals(weights: np.ndarray) -> Column:
 
 def _settle(links: DataFrame, persevere: bool, tolerance: float) -> DataFrame | None:
     """Pass on the flow that is still under way, the residual, until it is gone; None if it gives up."""
-    least_length = np.inf
-    with _stepping(links, _FLOW) as (residual, step):
+    least_length, stalled = np.inf, 0
+    with _stepping(links, _FLOW) as (residual, step, save):
         settled = residual.limit(0)
-        while True:
-            sweep = _sweep(settled, residual, step)
-            products = _dot_products(sweep)
+        while stalled < _STALLED_SWEEPS:
+            sweep = save(_sweep(settled, residual, step))
+            if not np.isfinite(products := _dot_products(sweep)).all():
+                break
             weights, length = _choose_mix(products, least_length)
+            stalled = 0 if length < least_length * (1 - 1e-9) else stalled + 1
             least_length = min(least_length, length)
             # Iterate k has settled the residuals before the k-th, and is left with that one.
             settled = sweep.withColumn("value", F.col("settled") + _weighted_residuals(1 - weights.cumsum()))
             residual = sweep.withColumn("value", _weighted_residuals(weights))
             if residual.where(F.abs("value") > tolerance * F.greatest("settled", F.lit(1.0))).isEmpty():
-                return settled
+                return stage(settled.select("node", "relay", "value"), links.sparkSession)
             if not persevere and length > _SLOW_SWEEP * np.sqrt(products.max()):
                 return None
+    raise ArithmeticError("The flow does not die out, so its values cannot settle.")
 
 
 def _bypass(links: DataFrame, rule: _Rule, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -243,6 +252,6 @@ def solve_flow(links: DataFrame, tolerance: float) -> DataFrame:
 
     No two links may have the same ends, and flow along them must die out, like that of a walker who
     sooner or later leaves. No equation is left off by more than `tolerance`, which for values above 1
-    is relative.
+    is relative. A flow that stalls raises `ArithmeticError`.
     """
     return _solve(links, _FLOW, partial(_settle, tolerance=tolerance))

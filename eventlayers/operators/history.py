@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from eventlayers.functions.events import DELETE, INSERT, UPDATE, is_live, is_valid
 from eventlayers.operators import ordered
-from eventlayers.operators.cdc import latest_versions, newest_version, valid_changes, versions_of
+from eventlayers.operators.cdc import (
+    latest_versions,
+    newest_version,
+    valid_changes,
+    versions_of,
+    versions_of_keys_that_ever,
+)
 
 
 def version_history(log: DataFrame) -> DataFrame:
@@ -36,10 +42,10 @@ def version_history(log: DataFrame) -> DataFrame:
 def change_feed(log: DataFrame, last_sync: datetime) -> DataFrame:
     """The net effect on each event of the changes ingested from `last_sync` on.
 
-    Both states come out of one aggregation, so the log is read and shuffled once.
+    Only keys with such a change can differ. Both of their states come out of one aggregation.
     """
     payload = ["user_id", "op", "feature_hash", "page", "amount"]
-    states = valid_changes(log).groupBy("pk").agg(
+    states = versions_of_keys_that_ever(valid_changes(log), F.col("ingestion_ts") >= last_sync).groupBy("pk").agg(
         newest_version(payload, where=F.col("ingestion_ts") < last_sync).alias("old"),
         newest_version(payload).alias("new"),
     )

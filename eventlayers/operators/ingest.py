@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlayers import schemas
@@ -21,8 +21,6 @@ CHANGE_IDENTITY = ("pk", "feature_hash")
 # The `source` that ingested rows are stamped with.
 DEFAULT_SOURCE = "crawler"
 
-DEFAULT_LOOKBACK = timedelta(hours=72)
-
 
 def with_event_timestamp(rows: DataFrame) -> DataFrame:
     """Parse `timestamp` into `event_timestamp`, unless that column is already there."""
@@ -100,19 +98,24 @@ def after_watermark(rows: DataFrame, clock: str, watermark: datetime | None) ->
     return rows if watermark is None else rows.where(F.col(clock) > watermark)
 
 
-def within_lookback(rows: DataFrame, log: DataFrame, lookback: timedelta | None = DEFAULT_LOOKBACK) -> DataFrame:
-    """The changes made at most `lookback` before the log's newest one; all if either is missing."""
-    if lookback is not None and (watermark := watermark_of(log, "updated_at")):
-        return rows.where(F.col("updated_at") >= watermark - lookback)
-    return rows
+def is_within_lookback(watermark: datetime | None, lookback: timedelta) -> Column:
+    """Whether a change was made at most `lookback` before `watermark`. Without one, every change is."""
+    return F.coalesce(F.col("updated_at") >= watermark - lookback, F.lit(False)) if watermark else F.lit(True)
 
 
-def unseen_changes(rows: DataFrame, log: DataFrame) -> DataFrame:
-    """One row for each change among `rows` that `log` lacks. Copies collapse before the shuffle."""
+def distinct_changes(rows: DataFrame) -> DataFrame:
+    """One row for each change. Copies collapse before the shuffle."""
     payload = F.struct(*(name for name in rows.columns if name not in CHANGE_IDENTITY))
-    distinct = rows.groupBy(*CHANGE_IDENTITY).agg(F.max(payload).alias("payload"))
-    unseen = distinct.join(log.select(*CHANGE_IDENTITY).distinct(), list(CHANGE_IDENTITY), "left_anti")
-    return unseen.select(*CHANGE_IDENTITY, "payload.*").select(*rows.columns)
+    order = F.struct(*(name for name in rows.columns if name in schemas.RAW_RECORD.names))
+    distinct = rows.groupBy(*CHANGE_IDENTITY).agg(F.max_by(payload, order).alias("payload"))
+    return distinct.select(*CHANGE_IDENTITY, "payload.*").select(*rows.columns)
+
+
+def unseen_changes(changes: DataFrame, log: DataFrame) -> DataFrame:
+    """Those of some staged `distinct_changes` that `log` lacks. The log is cut down to them first."""
+    identity = list(CHANGE_IDENTITY)
+    seen = log.select(*identity).join(changes, identity, "left_semi").distinct()
+    return changes.join(seen, identity, "left_anti").select(*changes.columns)
 
 
 def with_rejection_reasons(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from eventlayers.functions.aggregates import total
 from eventlayers.functions.events import is_click, is_purchase
 from eventlayers.functions.times import utc_date
 from eventlayers.operators.cdc import timed_events
-from eventlayers.operators.prefilter import narrow
+from eventlayers.operators.keys import per_key
 
 DRIFT_BUCKET_STARTS = (0, 1, 2, 4, 8, 16, 32)
 
@@ -52,8 +52,8 @@ def fingerprint_collisions(log: DataFrame) -> DataFrame:
     Whole records are shuffled only for fingerprints that a first, narrow pass saw more than once.
     """
     hashed = log.withColumn("short_hash", F.xxhash64("feature_hash"))
-    repeated = hashed.groupBy("short_hash").count().where(F.col("count") > 1)
-    records = narrow(hashed, repeated, ["short_hash"]).groupBy("feature_hash", *_RECORD_FIELDS).agg(
+    repeated = per_key(hashed, ["short_hash"], F.count("*").alias("count")).where(F.col("count") > 1)
+    records = hashed.join(repeated, "short_hash", "left_semi").groupBy("feature_hash", *_RECORD_FIELDS).agg(
         F.count("*").alias("deliveries"), F.min("ingestion_ts").alias("first_delivery")
     )
     fingerprints = records.groupBy("feature_hash").agg(

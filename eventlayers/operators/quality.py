@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlayers import schemas
 from eventlayers.functions.aggregates import greatest_row, total
 from eventlayers.functions.events import DELETE, op_rank
-from eventlayers.operators.prefilter import narrow
+from eventlayers.operators.keys import having_keys
 from eventlayers.scratch import stage
 
 # The columns that may not be null, and those that no two rows may share.
@@ -67,20 +67,30 @@ def quality_metrics(
     return metrics.withColumn("passed", faults == 0)
 
 
+def _null_checks(required: Sequence[str]) -> Column:
+    checks = []
+    for name in required:
+        nulls = F.col(f"null_{name}")
+        percent = F.coalesce(F.bround(F.try_divide(nulls * 100, "total_rows"), 2), F.lit(0.0))
+        checks += [F.lit(name), F.struct(nulls.alias("null_count"), percent.alias("null_percent"))]
+    return F.create_map(*checks).alias("null_checks")
+
+
 def quality_verdict(
     rows: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS, duplicate_key: Sequence[str] = DUPLICATE_KEY
 ) -> DataFrame:
     """One row for the whole table, with `null_checks` nested by column. An empty table passes."""
-    null_checks = []
-    for name in required:
-        nulls = F.col(f"null_{name}")
-        percent = F.coalesce(F.bround(F.try_divide(nulls * 100, "total_rows"), 2), F.lit(0.0))
-        null_checks += [F.lit(name), F.struct(nulls.alias("null_count"), percent.alias("null_percent"))]
     return quality_metrics(rows, (), required, duplicate_key).select(
-        "total_rows", "distinct_users", F.create_map(*null_checks).alias("null_checks"), "duplicate_records", "passed"
+        "total_rows", "distinct_users", _null_checks(required), "duplicate_records", "passed"
     )
 
 
+def null_profile(rows: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """The verdict's null checks alone, one row per column. Only one row of counts leaves each task."""
+    nulls = (F.count_if(F.isnull(name)).alias(f"null_{name}") for name in required)
+    return flatten_null_checks(rows.agg(F.count("*").alias("total_rows"), *nulls).select(_null_checks(required)))
+
+
 def flatten_null_checks(report: DataFrame) -> DataFrame:
     """A verdict or report as one row per checked column."""
     others = [name for name in report.columns if name != "null_checks"]
@@ -108,7 +118,7 @@ def duplicate_groups(silver: DataFrame) -> DataFrame:
     A first pass over the two key columns finds the few groups, so only their hashes are shuffled.
     """
     suspects = silver.groupBy(*DUPLICATE_KEY).count().where(F.col("count") > 1)
-    versions = narrow(silver, suspects, DUPLICATE_KEY).groupBy(*DUPLICATE_KEY, "pk", "feature_hash").agg(
+    versions = having_keys(silver, suspects, DUPLICATE_KEY).groupBy(*DUPLICATE_KEY, "pk", "feature_hash").agg(
         F.count("*").alias("copies"), F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run")
     )
     keys, version_count = F.count_distinct("pk"), F.count("*")
@@ -149,6 +159,6 @@ def split_offending_rows(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("row.*", "had_rivals")
     )
     kept, contested = winners.drop("had_rivals"), winners.where("had_rivals")
-    rivals = _without_one_each(narrow(complete, contested, DUPLICATE_KEY), narrow(kept, contested, DUPLICATE_KEY))
+    rivals = _without_one_each(having_keys(complete, contested, DUPLICATE_KEY), contested.drop("had_rivals"))
     incomplete = silver.where(~is_complete).withColumn("reason", F.lit("null_value"))
     return kept, incomplete.unionByName(rivals.withColumn("reason", F.lit("duplicate")))

@@ -1,34 +1,58 @@
 """Jobs that fill and maintain the Bronze change log."""
 
+import logging
+from collections.abc import Collection
 from datetime import datetime, timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlayers import schemas
-from eventlayers.operators import documents, history, ingest
-from eventlayers.run import Run
+from eventlayers.operators import cdc, documents, history, ingest
+from eventlayers.run import Run, utc
 from eventlayers.scratch import scratch_scope, stage
 from eventlayers.sources import landing
+from eventlayers.sources.inventory import partitions_holding, run_records
+from eventlayers.sources.journal import Journal
+from eventlayers.sources.partitions import folder_of
 from eventlayers.sources.tables import ParquetTable
 
+logger = logging.getLogger(__name__)
+
+
+def _admitted(rows: DataFrame, bronze: ParquetTable, run: Run, lookback: timedelta | None) -> tuple[DataFrame, int]:
+    """The rows within `lookback` of the newest change that another run brought, and how many are not."""
+    if lookback is None:
+        return rows, 0
+    newest = (record.newest_update for record in run_records(bronze) if record.run_id != run.run_id)
+    rows, is_admitted = stage(rows), ingest.is_within_lookback(max(filter(None, newest), default=None), lookback)
+    if skipped := rows.where(~is_admitted).count():
+        logger.warning("Run %s skips %d changes that lie outside its lookback of %s.", run.run_id, skipped, lookback)
+    return rows.where(is_admitted), skipped
+
 
 def ingest_records(
-    records: DataFrame, bronze: ParquetTable, run: Run, lookback: timedelta | None = ingest.DEFAULT_LOOKBACK
-) -> None:
-    """Append delivered records to Bronze.
+    records: DataFrame, bronze: ParquetTable, run: Run, lookback: timedelta | None = None, undone: Collection[str] = ()
+) -> int:
+    """Append delivered records to Bronze, and return how many a `lookback` skipped.
 
     A missing Bronze takes all of them as they are; an unreadable one is an error, because loading
     everything again would double the history. An existing one takes each change that it lacks once,
-    so a rerun adds nothing. `lookback` bounds how old those changes may be; None accepts any age.
+    so a rerun adds nothing. Changes of any age are taken unless a `lookback` is given. Mind that one
+    change wrongly dated in the future puts all later deliveries outside it. A change that only `undone`
+    runs hold counts as lacking.
     """
-    rows = ingest.to_bronze_rows(records, run).select(*bronze.schema.names)
+    rows, skipped = ingest.to_bronze_rows(records, run).select(*bronze.schema.names), 0
+    bronze.recover()
     with scratch_scope(bronze.spark):
         if bronze.exists():
-            rows = stage(ingest.within_lookback(rows, bronze.read(), lookback))
-            rows = ingest.unseen_changes(rows, bronze.read(bronze.partitions_holding(rows, "feature_hash")))
+            rows, skipped = _admitted(rows, bronze, run, lookback)
+            rows = stage(ingest.distinct_changes(rows))
+            rows = ingest.unseen_changes(rows, cdc.without_runs(bronze.read(partitions_holding(bronze, rows)), undone))
         bronze.append(rows, cluster=False)
+    return skipped
 
 
 def ingest_by_event_time(records: DataFrame, bronze: ParquetTable, run: Run) -> None:
@@ -36,6 +60,7 @@ def ingest_by_event_time(records: DataFrame, bronze: ParquetTable, run: Run) ->
 
     This needs no shuffle, but suits only feeds that never send late events, updates or deletes.
     """
+    bronze.recover()
     watermark = ingest.watermark_of(bronze.read_or_empty(), "event_timestamp")
     rows = ingest.after_watermark(ingest.to_bronze_rows(records, run), "event_timestamp", watermark)
     bronze.append(rows, cluster=False)
@@ -49,24 +74,53 @@ def quarantine_corrupt_documents(parsed: DataFrame, quarantine: ParquetTable) ->
     quarantine.append_missing(landing.with_line_numbers(corrupt, parsed), [*landing.ORIGIN, "line_no"])
 
 
+def record_schema_for(bronze: ParquetTable) -> T.StructType:
+    """The fields to read from raw records: the standard ones, and each further column that Bronze has."""
+    further = [field for field in bronze.schema if field.name not in (*schemas.BRONZE.names, *landing.ORIGIN)]
+    return T.StructType([*schemas.RAW_RECORD, *further])
+
+
+def file_claims(bronze: ParquetTable) -> Journal:
+    """The landed files that each run took. A claim is open until they are in Bronze."""
+    return Journal(bronze.spark, bronze.beside("files"), schemas.TAKEN_FILES)
+
+
 def ingest_landing_folder(
-    landing_folder: str,
-    bronze: ParquetTable,
-    quarantine: ParquetTable,
-    run: Run,
-    lookback: timedelta | None = ingest.DEFAULT_LOOKBACK,
-    record_schema: T.StructType = schemas.RAW_RECORD,
-) -> None:
-    """Ingest the JSON and JSON-lines files under a folder. Malformed input never fails the job.
-
-    To take up a new optional field, add it to `record_schema` and to Bronze's schema. Files that
-    were written earlier stay as they are and read as null in it.
+    landing_folder: str, bronze: ParquetTable, quarantine: ParquetTable, run: Run, lookback: timedelta | None = None
+) -> int:
+    """Append all records of the files that no run has taken, and return how many a `lookback` skipped.
+
+    A file is known by its path and must not change once it has landed. A run first claims its files and
+    then fills a partition of its own, so the next one can redo it after a crash without doubling a row.
+    Malformed input never fails the job. To take up a new optional field, add it to Bronze's schema.
+    Files that were written earlier stay as they are and read as null in it.
     """
-    landed = landing.with_reading_order(landing.read_documents(bronze.spark, landing_folder))
+    if bronze.partition_by != ("run_id",):
+        raise ValueError("Bronze must be partitioned by run_id for an unfinished run to replace itself.")
+    bronze.recover()
+    claims = file_claims(bronze)
+    skipped = sum(_ingest_claim(claim, bronze, quarantine, lookback) for claim in claims.open_entries())
+
+    filled = bronze.files_by_folder()
+    run_ids = (f"{run.run_id}_{attempt}" if attempt else run.run_id for attempt in count())
+    run_id = next(run_id for run_id in run_ids if folder_of((run_id,)) not in filled)
+    files = landing.list_files(bronze.spark, landing_folder).join(claims.rows(claims.closed_entries()), "path", "anti")
+    claim = claims.add(files.withColumn("run_id", F.lit(run_id)), [run.time.isoformat(), run_id])
+    return skipped + _ingest_claim(claim, bronze, quarantine, lookback)
+
+
+def _ingest_claim(claim: str, bronze: ParquetTable, quarantine: ParquetTable, lookback: timedelta | None) -> int:
+    claims = file_claims(bronze)
+    time, run_id = claims.note(claim)
+    run, landed = Run(utc(time), run_id), landing.with_reading_order(landing.read_files(claims.rows([claim])))
     with scratch_scope(bronze.spark):
-        parsed = stage(documents.parse_documents(landed, record_schema))
+        parsed = stage(documents.parse_documents(landed, record_schema_for(bronze)))
         quarantine_corrupt_documents(parsed, quarantine)
-        ingest_records(documents.records_of(parsed, landing.ORIGIN), bronze, run, lookback)
+        rows = ingest.to_bronze_rows(documents.records_of(parsed, landing.ORIGIN), run)
+        rows, skipped = _admitted(rows, bronze, run, lookback)
+        bronze.replace_partitions(rows, cluster=False)
+    claims.close(claim)
+    return skipped
 
 
 def validate_records(records: DataFrame, accepted: ParquetTable, rejected: ParquetTable) -> None:

@@ -1,25 +1,17 @@
-"""Jobs that publish user features: dated snapshots, and a table that is kept current."""
+"""Jobs that publish dated snapshots of user features."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from eventlayers.functions.aggregates import total
 from eventlayers.functions.times import DAY, from_micros
 from eventlayers.operators import cdc, features
-from eventlayers.operators.prefilter import narrow
 from eventlayers.plans.audit import SnapshotMetrics, audited
 from eventlayers.run import Run
-from eventlayers.scratch import stage
 from eventlayers.sources.records import JsonLog
 from eventlayers.sources.tables import ParquetTable
 
-# The partitions of a current-features table. A table keeps the number that it was written with.
-USER_BUCKETS = 16
-
-_FEATURE_INPUTS = ("pk", "user_id", "event_type", "event_timestamp", "op", "feature_hash", "ingestion_ts")
-
 
 def write_snapshot(silver_rows: DataFrame, gold: ParquetTable, training_date: date) -> SnapshotMetrics:
     """Replace one day's snapshot and leave all other days alone.
@@ -27,17 +19,11 @@ def write_snapshot(silver_rows: DataFrame, gold: ParquetTable, training_date: da
     The metrics are gathered by the tasks that write, so they cost no further scan of Silver and a
     recomputed shuffle cannot count twice.
     """
-    has_live_rows = F.col("last_event").isNotNull()
+    gold.recover()
     measured = Observation()
-    users = silver_rows.groupBy("user_id").agg(
-        *features.activity_aggregates(), F.count("*").alias("rows"), F.max("event_timestamp").alias("newest")
-    ).observe(
-        measured,
-        total("rows").alias("rows_in"),
-        F.count_if(has_live_rows).alias("rows_out"),
-        F.unix_micros(F.max("newest")).alias("newest"),
-    )
-    snapshot = features.to_snapshot(users.where(has_live_rows), training_date)
+    users = features.measured_activity(silver_rows)
+    users = users.observe(measured, *features.row_counts(), F.unix_micros(F.max("newest")).alias("newest"))
+    snapshot = features.to_snapshot(users.dropna(subset="last_event"), training_date)
     gold.replace_partitions(snapshot, [(training_date,)], cluster=False)
     metrics = measured.get
     return SnapshotMetrics(metrics["rows_in"], metrics["rows_out"], from_micros(metrics["newest"]))
@@ -63,39 +49,5 @@ def backfill(silver_rows: DataFrame, gold: ParquetTable, first_day: date, last_d
     if last_day < first_day:
         raise ValueError(f"The range from {first_day} to {last_day} is empty.")
     days = [(first_day + offset * DAY,) for offset in range((last_day - first_day).days + 1)]
+    gold.recover()
     gold.replace_partitions(features.daily_snapshots(silver_rows, first_day, last_day, run_time), days)
-
-
-def _with_bucket(users: DataFrame) -> DataFrame:
-    return users.withColumn("user_bucket", F.pmod(F.hash("user_id"), F.lit(USER_BUCKETS)))
-
-
-def rebuild_current_features(log: DataFrame, table: ParquetTable) -> None:
-    """Replace the whole current-features table from a change log."""
-    users = features.current_features(cdc.live_events(log, _FEATURE_INPUTS))
-    table.replace_partitions(_with_bucket(users), [(bucket,) for bucket in range(USER_BUCKETS)])
-
-
-def refresh_users(users: DataFrame, live_events: DataFrame, table: ParquetTable) -> DataFrame:
-    """Recompute the features of `users` from all their live events, and store those that differ.
-
-    Returns the staged `features.feature_changes`. Recomputing, unlike adding up differences, also
-    takes back a deleted last event and is safe to repeat.
-    """
-    stored = narrow(table.read_or_empty(), users, ["user_id"])
-    fresh = features.current_features(narrow(live_events, users, ["user_id"]))
-    changes = stage(_with_bucket(features.feature_changes(stored, fresh)))
-    new_rows = changes.where(F.col("new").isNotNull()).select("user_id", "new.*", "user_bucket")
-    table.replace_keys(changes.select("user_id"), new_rows, table.partitions_of(changes))
-    return changes
-
-
-def refresh_from_batch(batch: DataFrame, log: DataFrame, table: ParquetTable) -> DataFrame:
-    """Update current features for a batch that `log` already holds, and return what changed.
-
-    A change can move an event to another user, so every user who ever had one of its keys counts.
-    """
-    changes = cdc.valid_changes(log)
-    users = stage(cdc.versions_of(changes, batch).select("user_id").distinct())
-    their_history = cdc.versions_of(changes, narrow(changes, users, ["user_id"]))
-    return refresh_users(users, cdc.live_events(their_history, _FEATURE_INPUTS), table)

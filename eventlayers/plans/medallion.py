@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlayers.lake import Lake
-from eventlayers.operators.ingest import DEFAULT_LOOKBACK
 from eventlayers.operators.monitoring import SUCCESS
 from eventlayers.plans import bronze, gold, quality, silver
 from eventlayers.plans.audit import SnapshotMetrics, audited
@@ -21,7 +20,7 @@ from eventlayers.run import Run
 def _run_layers(lake: Lake, run: Run, ingest: Callable[[], None], require_quality: bool) -> SnapshotMetrics:
     def work() -> SnapshotMetrics:
         ingest()
-        silver.merge_pending_runs(lake.bronze, lake.silver, lake.merged_runs)
+        silver.merge_pending_runs(lake.bronze, lake.silver, lake.merged_runs, silver.undone_run_ids(lake.undone_runs))
         if not quality.check_silver(lake.silver, lake.quality_report, run) and require_quality:
             raise quality.QualityGateError(f"Silver failed its checks; see {lake.quality_report.folder}.")
         metrics = gold.write_snapshot(lake.silver.read(), lake.gold, run.day)
@@ -35,10 +34,10 @@ def run_from_landing_folder(
     landing_folder: str,
     lake: Lake,
     run: Run,
-    lookback: timedelta | None = DEFAULT_LOOKBACK,
+    lookback: timedelta | None = None,
     require_quality: bool = False,
 ) -> SnapshotMetrics:
-    """Take a folder of JSON files through to Gold. `require_quality` stops at a failed verdict."""
+    """Take the new JSON files of a folder through to Gold. `require_quality` stops at a failed verdict."""
 
     def ingest() -> None:
         bronze.ingest_landing_folder(landing_folder, lake.bronze, lake.corrupt_documents, run, lookback)
@@ -50,11 +49,15 @@ def run_from_records(
     records: DataFrame,
     lake: Lake,
     run: Run,
-    lookback: timedelta | None = DEFAULT_LOOKBACK,
+    lookback: timedelta | None = None,
     require_quality: bool = False,
 ) -> SnapshotMetrics:
     """Take a delivery that is already split into fields through to Gold."""
-    return _run_layers(lake, run, lambda: bronze.ingest_records(records, lake.bronze, run, lookback), require_quality)
+
+    def ingest() -> None:
+        bronze.ingest_records(records, lake.bronze, run, lookback, silver.undone_run_ids(lake.undone_runs))
+
+    return _run_layers(lake, run, ingest, require_quality)
 
 
 def unfinished_run(lake: Lake) -> Run | None:

@@ -31,15 +31,16 @@ def _inspect(silver: ParquetTable) -> tuple[DataFrame, list[Record]]:
 
 def _report_on(rows: DataFrame, findings: list[Record], report: JsonReport, run: Run) -> bool:
     verdict = quality.quality_verdict(rows).first().asDict(recursive=True)
-    passed = verdict["passed"] and all(finding["status"] == "extra" for finding in findings)
-    report.replace(verdict | {"checked_at": run.time, "schema_findings": findings, "passed": passed})
-    return passed
+    schema_passed = all(finding["status"] == "extra" for finding in findings)
+    report.replace(verdict | {"checked_at": run.time, "schema_findings": findings, "schema_passed": schema_passed})
+    return verdict["passed"] and schema_passed
 
 
 def check_silver(silver: ParquetTable, report: JsonReport, run: Run) -> bool:
-    """Check Silver's schema, nulls and duplicates, replace the report and return the verdict.
+    """Check Silver, replace the report and return whether both of its verdicts are good.
 
-    A failure is reported and not raised. Missing and mistyped columns fail; extra ones do not.
+    `passed` judges nulls and duplicates. `schema_passed` fails on missing and mistyped columns, and
+    not on extra ones. A failure is reported and not raised.
     """
     return _report_on(*_inspect(silver), report, run)
 

@@ -1,56 +1,84 @@
 """Jobs that build the Silver table of live events and keep it current."""
 
 import logging
+from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlayers.functions.events import is_valid
-from eventlayers.operators import cdc, ingest
+from eventlayers.functions.times import parse_time, utc_date
+from eventlayers.operators import cdc
 from eventlayers.scratch import scratch_scope, stage
+from eventlayers.sources.inventory import partitions_holding, run_records
 from eventlayers.sources.records import JsonLog
 from eventlayers.sources.tables import ParquetTable
 
 logger = logging.getLogger(__name__)
 
+# What a file without the column reads as. No ISO time has a year of five digits.
+_ABSENT = {"event_timestamp": "TIMESTAMP '+20000-01-01T00:00:00Z'", "event_date": "DATE '+20000-01-01'"}
+
 
 def _read_log(bronze: ParquetTable) -> DataFrame:
-    """Bronze, with event time and date derived if its files were written without them."""
-    lacking = {"event_timestamp", "event_date"} - set(bronze.stored_schema().names)
-    return ingest.with_event_date(ingest.with_event_timestamp(bronze.read().drop(*lacking)))
+    """Bronze, with event time and date derived for just the files that were written without them."""
+    defaults = {name: {"CURRENT_DEFAULT": value, "EXISTS_DEFAULT": value} for name, value in _ABSENT.items()}
+    fields = [T.StructField(field.name, field.dataType, metadata=defaults.get(field.name)) for field in bronze.schema]
+    log = replace(bronze, schema=T.StructType(fields)).read()
+    for name, derived in (("event_timestamp", parse_time("timestamp")), ("event_date", utc_date("event_timestamp"))):
+        log = log.withColumn(name, F.when(F.col(name) == F.expr(_ABSENT[name]), derived).otherwise(F.col(name)))
+    return log
+
+
+def undone_run_ids(undone_runs: JsonLog) -> set[str]:
+    """The runs that were rolled back, which merges and rebuilds have to skip."""
+    return {run.run_id for run in undone_runs.records()}
 
 
-def write_live_events(log: DataFrame, silver: ParquetTable) -> int:
-    """Resolve a whole log into Silver and return how many of its rows lacked a user or a type.
+def write_live_events(log: DataFrame, silver: ParquetTable, *, drop_unlogged: bool = False) -> None:
+    """Resolve a whole log into Silver, replacing its keys' stored rows wherever they lie.
 
-    Every partition that the log has a valid change for is replaced, even if nothing in it is left
-    alive. Partitions that the log knows nothing about stay.
+    Stored events that the log does not know are older history and stay. With `drop_unlogged` they go
+    from every partition that the log has a valid change for.
     """
-    census = log.groupBy(F.struct(*silver.partition_by).alias("partition"), is_valid().alias("is_valid")).count()
-    counts = census.collect()
-    scope = {tuple(row.partition) for row in counts if row.is_valid}
-    silver.replace_partitions(cdc.live_events(log, silver.schema.names), scope)
-    rejected = sum(row["count"] for row in counts if not row.is_valid)
+    silver.recover()
+    if not silver.exists():
+        silver.replace_partitions(cdc.live_events(log, silver.schema.names))
+        return
+    with scratch_scope(silver.spark):
+        winners = stage(cdc.newest_versions(log, silver.schema.names, silver.partition_by))
+        logged, holding = silver.partitions_of(cdc.places_of(winners)), partitions_holding(silver, winners)
+        unlogged = silver.read(holding - logged if drop_unlogged else holding | logged).join(winners, "pk", "left_anti")
+        silver.rewrite(unlogged.unionByName(cdc.drop_tombstones(winners).drop("partitions")), holding | logged)
+
+
+def build_silver(
+    bronze: ParquetTable, silver: ParquetTable, undone: Collection[str] = (), *, drop_unlogged: bool = False
+) -> int:
+    """Build or rebuild Silver from all runs but the `undone`. Returns how many rows lacked a user or a type."""
+    log = cdc.without_runs(_read_log(bronze), undone)
+    write_live_events(log, silver, drop_unlogged=drop_unlogged)
+    rejected = log.where(~is_valid()).count()
     logger.info("Rejected %d changes without a user or an event type.", rejected)
     return rejected
 
 
-def build_silver(bronze: ParquetTable, silver: ParquetTable) -> int:
-    """Build or rebuild Silver from all of Bronze. Returns the number of rejected rows."""
-    return write_live_events(_read_log(bronze), silver)
+def upsert(changes: DataFrame, silver: ParquetTable, *, whole_history: bool = False) -> DataFrame:
+    """Merge changes, which are read once, into Silver and return the staged `cdc.upsert_decisions`.
 
-
-def upsert(changes: DataFrame, silver: ParquetTable) -> DataFrame:
-    """Merge changes into Silver and return the staged `cdc.upsert_decisions`.
-
-    Only partitions that hold a changed key are read in full, and only those in which a row changes
-    are rewritten. So merging again writes nothing.
+    Only partitions that hold a changed key are read, and only those in which a row changes are
+    rewritten. So merging again writes nothing. They are found through Silver's key index, or from the
+    changes themselves if those are the `whole_history` of their keys.
 
     Silver keeps no tombstones. So that an outdated update cannot revive an event that an earlier
     merge deleted, pass the deletes along with it, as `merge_late_changes` does.
     """
-    stored = silver.read(silver.partitions_holding(changes, "pk"))
-    decisions = stage(cdc.upsert_decisions(stored, changes, silver.partition_by))
+    silver.recover()
+    winners = stage(cdc.newest_versions(changes, silver.schema.names, silver.partition_by))
+    holding = silver.partitions_of(cdc.places_of(winners)) if whole_history else partitions_holding(silver, winners)
+    decisions = stage(cdc.upsert_decisions(silver.read(holding), winners, silver.partition_by))
     writes = decisions.where("needs_write")
     new_rows = writes.where(F.col("row").isNotNull()).select("pk", "row.*")
     places = writes.select(F.inline("stored_in")).union(new_rows.select(*silver.partition_by))
@@ -59,31 +87,32 @@ def upsert(changes: DataFrame, silver: ParquetTable) -> DataFrame:
 
 
 def merge_late_changes(batch: DataFrame, log: DataFrame, silver: ParquetTable) -> None:
-    """Apply a batch that `log` already holds, judging each of its keys by its whole history."""
+    """Apply a batch to a Silver that was built from `log`, which already holds the batch too."""
     with scratch_scope(silver.spark):
-        upsert(cdc.versions_of(log, batch), silver)
+        upsert(cdc.versions_of(log, batch), silver, whole_history=True)
 
 
-def merge_pending_runs(bronze: ParquetTable, silver: ParquetTable, merged_runs: JsonLog) -> list[str]:
+def merge_pending_runs(
+    bronze: ParquetTable, silver: ParquetTable, merged_runs: JsonLog, undone: Collection[str] = ()
+) -> list[str]:
     """Bring Silver up to date with Bronze and return the ids of the runs that were outstanding.
 
     A run is noted in `merged_runs`, with its size, only after its changes are in Silver. So what a
-    crash left undone is found from stored state alone, as is a run that has since grown.
+    crash left undone is found from stored state alone, as is a run that has since grown. Of the merged
+    runs, only those that share a key with an outstanding one are read.
     """
-    log = bronze.read()
-    sizes = log.groupBy("run_id").agg(F.count("*").alias("row_count"))
-    noted = merged_runs.read().distinct().withColumn("is_merged", F.lit(True))
-    runs = sizes.join(noted, sizes.columns, "left").collect()
-    pending = [run for run in runs if not run.is_merged]
+    silver.recover()
+    sizes = {run.run_id: run.row_count for run in run_records(bronze) if run.run_id not in undone}
+    pending = dict(sizes.items() - {(run.run_id, run.row_count) for run in merged_runs.records()})
+    outstanding, merged = ({(run_id,) for run_id in runs} for runs in (pending, sizes.keys() - pending))
 
     if not silver.exists():
-        write_live_events(log, silver)
-    elif pending and len(pending) == len(runs):
-        with scratch_scope(silver.spark):
-            upsert(log, silver)
+        write_live_events(bronze.read(outstanding | merged), silver)
     elif pending:
-        batch = bronze.read({(run.run_id,) for run in pending})
-        merge_late_changes(batch, bronze.read(bronze.partitions_holding(batch, "pk")), silver)
+        batch = bronze.read(outstanding)
+        earlier = bronze.read(merged and merged & partitions_holding(bronze, batch))
+        with scratch_scope(silver.spark):
+            upsert(batch.unionByName(cdc.versions_of(earlier, batch)), silver)
     if pending:
-        merged_runs.append(*(run.asDict() for run in pending))
-    return sorted(run.run_id for run in pending)
+        merged_runs.append(*({"run_id": run_id, "row_count": size} for run_id, size in pending.items()))
+    return sorted(pending)

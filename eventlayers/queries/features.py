@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlayers.functions.times import HOUR, parse_time
-from eventlayers.lake import Lake, current_features_table
+from eventlayers.lake import Lake
 from eventlayers.operators import features, serving
 from eventlayers.plans import gold
+from eventlayers.plans.feature_store import FeatureStore
 from eventlayers.queries.state import LATE_BATCH_START
 from eventlayers.queries.workspace import BRONZE_RUN, SILVER_RUN, new_folder, new_lake
 from eventlayers.run import Run
@@ -60,10 +61,10 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whose stored features a batch of changes alters, with the new values and the deltas."""
     log = load(spark, data_dir, "bronze_events")
-    table = current_features_table(spark, new_folder(spark, "current_features"))
+    store = FeatureStore(spark, new_folder(spark, "current_features"))
     is_batch = F.col("ingestion_ts") >= LATE_BATCH_START
-    gold.rebuild_current_features(log.where(~is_batch), table)
-    return features.count_changes(gold.refresh_from_batch(log.where(is_batch), log, table))
+    store.load(log.where(~is_batch))
+    return features.count_changes(store.refresh(log.where(is_batch), log))
 
 
 def user_window_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """From raw deliveries to the Bronze change log."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,15 @@ from eventlayers.operators import documents, ingest, serving
 from eventlayers.plans import bronze
 from eventlayers.queries.workspace import INGEST_RUN, landing_folder, new_folder, new_lake, new_table, registered_as
 from eventlayers.run import Run, utc
-from eventlayers.sources.archive import archived_documents
-from eventlayers.sources.dataset import input_table, load, load_for_parsing
+from eventlayers.scratch import scratch_folder
+from eventlayers.sources.archive import archived_documents, restore_files, restored_file_id
+from eventlayers.sources.dataset import input_table, load
 from eventlayers.sources.tables import ParquetTable
 
 APP_VERSION_ADDED = utc("2025-08-01")
 COMPACTION_HORIZON = utc("2025-07-21")
+FURTHER_FIELDS_APPEAR = utc("2025-07-31")
+LOOKBACK = timedelta(hours=72)
 PREVIEW_ROWS = 10
 
 
@@ -37,14 +41,14 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_event_time_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that a strict high-water mark on event time appends to the existing log."""
     log = _working_copy_of_bronze(spark, data_dir)
-    bronze.ingest_by_event_time(load_for_parsing(spark, data_dir, "raw_changes"), log, INGEST_RUN)
+    bronze.ingest_by_event_time(load(spark, data_dir, "raw_changes"), log, INGEST_RUN)
     return log.read({(INGEST_RUN.run_id,)}).drop("pk", "event_date", "run_id")
 
 
 def bronze_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that a load by change time, looking back 72 hours, appends to the existing log."""
     log = _working_copy_of_bronze(spark, data_dir)
-    bronze.ingest_records(load_for_parsing(spark, data_dir, "raw_changes"), log, INGEST_RUN)
+    bronze.ingest_records(load(spark, data_dir, "raw_changes"), log, INGEST_RUN, LOOKBACK)
     payload = ["user_id", "event_type", "page", "amount", "device", "op", "updated_at", "event_timestamp"]
     return log.read({(INGEST_RUN.run_id,)}).select(*ingest.CHANGE_IDENTITY, *payload, "run_id", "ingestion_ts")
 
@@ -52,13 +56,13 @@ def bronze_incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that upstream has already stamped, stored in Bronze as inserts with fresh lineage."""
     log = new_lake(spark).bronze
-    bronze.ingest_records(load_for_parsing(spark, data_dir, "enriched_events"), log, INGEST_RUN)
+    bronze.ingest_records(load(spark, data_dir, "enriched_events"), log, INGEST_RUN)
     return log.read().drop("timestamp", "page", "amount")
 
 
 def corrupt_document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed files and lines of the archive, with their full text, from a quarantine table."""
-    parsed = documents.parse_documents(archived_documents(load_for_parsing(spark, data_dir, "raw_files")))
+    parsed = documents.parse_documents(archived_documents(load(spark, data_dir, "raw_files")))
     corrupt = documents.corrupt_documents_of(parsed).select(
         "file_id", "line_no", "file_path", "landed_at", "corrupt_record"
     )
@@ -69,17 +73,17 @@ def corrupt_document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 
 def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with its size, its records, its corrupt documents and its first copy."""
-    return documents.file_manifest(load_for_parsing(spark, data_dir, "raw_files"))
+    return documents.file_manifest(load(spark, data_dir, "raw_files"))
 
 
 def raw_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types in the landed records, to spot drift before it reaches Bronze."""
-    return documents.discover_fields(archived_documents(load_for_parsing(spark, data_dir, "raw_files")))
+    return documents.discover_fields(archived_documents(load(spark, data_dir, "raw_files")))
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and users per day and app version, from a log that gained that field between loads."""
-    landed = archived_documents(load_for_parsing(spark, data_dir, "raw_files"))
+    landed = archived_documents(load(spark, data_dir, "raw_files"))
     is_early = F.col("landed_at") < APP_VERSION_ADDED
     log = new_lake(spark).bronze
     loads = [(is_early, Run.at(APP_VERSION_ADDED), {}), (~is_early, INGEST_RUN, {"app_version": T.StringType()})]
@@ -92,6 +96,18 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that records brought in fields that nobody declared, from a Bronze of two loads."""
+    files, folder = load(spark, data_dir, "raw_files"), scratch_folder(spark, "landing")
+    kept = [schemas.FURTHER_FIELDS, T.StructField("file_path", T.StringType())]
+    lake, is_early = new_lake(spark, registered=True, extra_fields=kept), F.col("landed_at") < FURTHER_FIELDS_APPEAR
+    for is_due, run in ((is_early, Run.at(FURTHER_FIELDS_APPEAR)), (~is_early, INGEST_RUN)):
+        restore_files(files.where(is_due), folder)
+        bronze.ingest_landing_folder(folder, lake.bronze, lake.corrupt_documents, run)
+    stored = lake.bronze.read_by_name().withColumn("file_id", restored_file_id())
+    return documents.further_values(stored, ["file_id", "pk"])
+
+
 def raw_change_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered changes that break a rule, with all their reasons, from a quarantine table."""
     records = load(spark, data_dir, "raw_changes")

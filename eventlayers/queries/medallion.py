@@ -2,19 +2,26 @@
 
 from contextlib import suppress
 from dataclasses import replace
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlayers.functions.aggregates import total
 from eventlayers.lake import Lake
 from eventlayers.operators.features import COUNTS
 from eventlayers.plans import medallion
+from eventlayers.plans.bronze import file_claims
+from eventlayers.queries.ingestion import LOOKBACK
 from eventlayers.queries.workspace import INGEST_RUN, landing_folder, new_lake
 from eventlayers.run import Run
-from eventlayers.sources.dataset import load, load_for_parsing
+from eventlayers.scratch import scratch_folder, stage
+from eventlayers.sources.archive import restore_files
+from eventlayers.sources.dataset import load
 
 DRILL_RUNS = tuple(Run.at(day) for day in ("2025-07-30", "2025-08-02", "2025-08-05"))
+SCHEDULED_RUNS = tuple(Run.at(f"2025-{day}T06:00") for day in ("07-30", "08-02", "08-04", "08-05"))
 
 # No file system answers to this scheme, which is how the drill takes Silver's storage away.
 _UNREACHABLE_FOLDER = "unreachable://silver"
@@ -32,17 +39,17 @@ def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     lake.bronze.append(load(spark, data_dir, "bronze_events"))
     lake.silver.append(load(spark, data_dir, "silver_events"))
-    medallion.run_from_records(load_for_parsing(spark, data_dir, "raw_changes"), lake, INGEST_RUN)
+    medallion.run_from_records(load(spark, data_dir, "raw_changes"), lake, INGEST_RUN, LOOKBACK)
     return lake.gold.read()
 
 
 def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots of three runs, of which the second loses Silver's storage and is restarted."""
-    records, lake = load_for_parsing(spark, data_dir, "raw_changes"), new_lake(spark)
+    records, lake = load(spark, data_dir, "raw_changes"), new_lake(spark)
     during_outage = replace(lake, silver=replace(lake.silver, folder=_UNREACHABLE_FOLDER))
 
     def attempt(run: Run, target: Lake) -> None:
-        medallion.run_from_records(records.where(F.col("landed_at") < run.time), target, run, lookback=None)
+        medallion.run_from_records(records.where(F.col("landed_at") < run.time), target, run)
 
     first, second, third = DRILL_RUNS
     attempt(first, lake)
@@ -51,3 +58,33 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     attempt(medallion.unfinished_run(lake), lake)
     attempt(third, lake)
     return lake.gold.read().select("training_date", "user_id", *COUNTS, "last_event_timestamp", "days_since_last_event")
+
+
+def _account_of(run: Run, lake: Lake, quarantined_before: int) -> DataFrame:
+    """One row with what a run has just taken in, and the size of each layer after it."""
+    claims, is_own, rows = file_claims(lake.bronze), F.col("run_id") == run.run_id, F.count("*")
+    parts = [
+        claims.rows(claims.closed_entries()).agg(F.count_if(is_own).alias("new_files")),
+        lake.bronze.read_by_name().where(is_own).agg(rows.alias("appended_rows")),
+        lake.corrupt_documents.read().agg((rows - quarantined_before).alias("corrupt_documents")),
+        lake.bronze.read_by_name().agg(rows.alias("bronze_rows")),
+        lake.silver.read_by_name().agg(rows.alias("silver_rows")),
+        lake.gold.read_by_name({(run.day,)}).agg(
+            rows.alias("gold_users"), F.sum("click_count").alias("clicks"), F.sum("purchase_count").alias("purchases")
+        ),
+    ]
+    counts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stage(counts.agg(F.lit(run.run_id).alias("run_id"), *(total(name).alias(name) for name in counts.columns)))
+
+
+def medallion_new_file_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of four scheduled runs takes from a growing landing folder, and the layers after it."""
+    waiting, folder = load(spark, data_dir, "raw_files"), scratch_folder(spark, "landing")
+    lake, accounts = new_lake(spark, registered=True), []
+    for run in SCHEDULED_RUNS:
+        restore_files(waiting.where(F.col("landed_at") < run.time), folder)
+        waiting = waiting.where(F.col("landed_at") >= run.time)
+        quarantined = lake.corrupt_documents.read_or_empty().count()
+        medallion.run_from_landing_folder(folder, lake, run)
+        accounts.append(_account_of(run, lake, quarantined))
+    return reduce(DataFrame.union, accounts)

@@ -1,6 +1,9 @@
 """The results of the runs through all layers, in DuckDB SQL."""
 
 from eventlayers.queries.common_sql import (
+    CLICKS,
+    DOCUMENTS,
+    PURCHASES,
     RECORDS,
     UNSEEN_CHANGES,
     bronze_rows,
@@ -28,3 +31,22 @@ def _undisturbed_run(day: str) -> str:
 
 
 MEDALLION_RESTART = " UNION ALL ".join(map(_undisturbed_run, ("2025-07-30", "2025-08-02", "2025-08-05")))
+
+
+def _scheduled_run(previous_day: str, day: str) -> str:
+    so_far = f"landed_at < {instant(f'{day} 06:00')}"
+    new = f"{so_far} AND landed_at >= {instant(f'{previous_day} 06:00')}"
+    return f"""
+    SELECT '{day.replace("-", "")}_060000' AS run_id, (SELECT count(*) FROM raw_files WHERE {new}) AS new_files,
+        (SELECT count(*) FROM log WHERE {new}) AS appended_rows,
+        (SELECT count(*) FROM {DOCUMENTS} WHERE records IS NULL AND {new}) AS corrupt_documents,
+        (SELECT count(*) FROM log WHERE {so_far}) AS bronze_rows, count(*) AS silver_rows,
+        count(DISTINCT user_id) AS gold_users, {CLICKS} AS clicks, {PURCHASES} AS purchases
+    FROM {live_events("log", so_far)}"""
+
+
+_RUN_DAYS = ("0001-01-01", "2025-07-30", "2025-08-02", "2025-08-04", "2025-08-05")
+
+MEDALLION_NEW_FILE_RUN = f"""
+WITH log AS {bronze_rows(RECORDS, "landed_at,")}
+{" UNION ALL ".join(map(_scheduled_run, _RUN_DAYS, _RUN_DAYS[1:]))}"""

@@ -16,11 +16,12 @@ from eventlayers.queries import (
     state,
     steps,
     streams,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingestion, state, features, quality, medallion, monitoring, behaviour, streams, predictions, steps)
+_MODULES = (ingestion, state, features, quality, medallion, upkeep, monitoring, behaviour, streams, predictions, steps)
 
 
 def named_queries() -> dict[str, Query]:

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlayers.functions.aggregates import total
-from eventlayers.functions.events import is_live
 from eventlayers.operators import cdc, documents, features, ingest, monitoring, quality
 from eventlayers.plans import bronze, gold, silver
 from eventlayers.plans.quality import check_silver
+from eventlayers.queries.ingestion import LOOKBACK
 from eventlayers.queries.state import LATE_BATCH_START
 from eventlayers.queries.workspace import INGEST_RUN, SILVER_RUN, landing_folder, new_lake, registered_as
 from eventlayers.run import Run
+from eventlayers.scratch import stage
 from eventlayers.sources import archive, landing
-from eventlayers.sources.dataset import input_table, load, load_for_parsing
+from eventlayers.sources.dataset import input_table, load
 
 DAY_BEFORE_RUN = Run.at("2025-06-29T06:00:00")
 
@@ -40,7 +40,7 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after its very first load, which takes every delivered change."""
     log = new_lake(spark).bronze
-    bronze.ingest_records(load_for_parsing(spark, data_dir, "raw_changes"), log, INGEST_RUN)
+    bronze.ingest_records(load(spark, data_dir, "raw_changes"), log, INGEST_RUN)
     return log.read()
 
 
@@ -121,7 +121,8 @@ def incremental_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze rows that the next incremental load would append. Nothing is written."""
     rows = ingest.to_bronze_rows(load(spark, data_dir, "raw_changes"), INGEST_RUN)
     log = load(spark, data_dir, "bronze_events")
-    return ingest.unseen_changes(ingest.within_lookback(rows.select(*log.columns), log), log)
+    recent = rows.where(ingest.is_within_lookback(ingest.watermark_of(log, "updated_at"), LOOKBACK))
+    return ingest.unseen_changes(stage(ingest.distinct_changes(recent.select(*log.columns))), log)
 
 
 def enrich_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,8 +206,7 @@ def snapshot_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of each user's newest live event of any type."""
-    live = cdc.drop_tombstones(load(spark, data_dir, "silver_events"))
-    return live.groupBy("user_id").agg(F.max("event_timestamp").alias("max_event_timestamp"))
+    return snapshot_stamp(spark, data_dir).select("user_id", "max_event_timestamp")
 
 
 def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,10 +216,7 @@ def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows a Gold run would read and write."""
-    users = load(spark, data_dir, "silver_events").groupBy("user_id").agg(
-        F.count("*").alias("rows"), F.bool_or(is_live()).alias("has_live_rows")
-    )
-    return users.agg(total("rows").alias("rows_in"), F.count_if("has_live_rows").alias("rows_out"))
+    return features.measured_activity(load(spark, data_dir, "silver_events")).agg(*features.row_counts())
 
 
 def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,8 +226,7 @@ def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and percentage of nulls in each of Silver's required columns."""
-    verdict = quality.quality_verdict(load(spark, data_dir, "silver_events"))
-    return quality.flatten_null_checks(verdict.select("null_checks"))
+    return quality.null_profile(load(spark, data_dir, "silver_events"))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import types as T
 
 from eventlayers import schemas
 from eventlayers.functions.times import age_in_days, parse_time
-from eventlayers.lake import current_features_table
+from eventlayers.plans.feature_store import FeatureStore
 from eventlayers.queries.workspace import BRONZE_RUN, new_folder, new_lake
 from eventlayers.scratch import scratch_folder
 from eventlayers.sources import archive
-from eventlayers.sources.dataset import load, load_for_parsing
+from eventlayers.sources.dataset import load
 from eventlayers.streaming import hourly, ingest, layers, visits
 from eventlayers.streaming.batches import Schedule, deliveries, replay
 
@@ -22,7 +22,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, landing = new_lake(spark), scratch_folder(spark, "landing")
     log = replace(lake.bronze, schema=schemas.extended(schemas.BRONZE, file_path=T.StringType()))
     schedule = Schedule(new_folder(spark, "progress"))
-    for files in deliveries(load_for_parsing(spark, data_dir, "raw_files"), F.col("landed_at")):
+    for files in deliveries(load(spark, data_dir, "raw_files"), F.col("landed_at")):
         archive.restore_files(files, landing)
         ingest.ingest_landing_folder(landing, log, lake.corrupt_documents, schedule).awaitTermination()
     change = ["pk", "user_id", "event_type", "event_timestamp", "updated_at", "op", "page", "amount", "run_id"]
@@ -33,7 +33,7 @@ def stream_change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of a stream once, however often and however late it was delivered."""
     output = ingest.distinct_changes_table(spark, new_folder(spark, "distinct_changes"))
     replay(
-        load_for_parsing(spark, data_dir, "raw_changes"),
+        load(spark, data_dir, "raw_changes"),
         F.col("landed_at"),
         lambda records, schedule: ingest.deduplicate_changes(records, output, schedule),
     )
@@ -53,15 +53,14 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """User features kept current from a stream of changes, with deleted events taken back."""
-    events = layers.live_events_table(spark, new_folder(spark, "live_events"))
-    features = current_features_table(spark, new_folder(spark, "current_features"))
+    store = FeatureStore(spark, new_folder(spark, "current_features"))
     replay(
         load(spark, data_dir, "bronze_events"),
         F.col("ingestion_ts"),
-        lambda changes, schedule: layers.maintain_features(changes, events, features, schedule),
+        lambda changes, schedule: layers.maintain_features(changes, store, schedule),
     )
     recency = age_in_days("last_event_timestamp", BRONZE_RUN.day)
-    return features.read_or_empty().drop("user_bucket").withColumn("days_since_last_event", recency)
+    return store.read().withColumn("days_since_last_event", recency)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = hourly.delivery_counts_table(spark, new_folder(spark, "delivery_counts"))
     verdicts = hourly.hourly_quality_table(spark, new_folder(spark, "hourly_quality"))
     replay(
-        load_for_parsing(spark, data_dir, "raw_changes"),
+        load(spark, data_dir, "raw_changes"),
         F.col("landed_at"),
         lambda records, schedule: hourly.monitor_quality(records, counts, verdicts, schedule),
     )

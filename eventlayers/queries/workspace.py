@@ -1,15 +1,17 @@
 """Where the named queries write, and the moments at which they run."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from eventlayers.lake import Lake
 from eventlayers.run import Run
 from eventlayers.scratch import scratch_folder
 from eventlayers.sources import archive, catalog
-from eventlayers.sources.dataset import load_for_parsing
+from eventlayers.sources.dataset import load
 from eventlayers.sources.tables import ParquetTable
 
 # Each table of a dataset stands at its own moment. These are the runs that come next for them.
@@ -30,9 +32,9 @@ def new_database(spark: SparkSession) -> str:
     return database
 
 
-def new_lake(spark: SparkSession, *, registered: bool = False) -> Lake:
+def new_lake(spark: SparkSession, *, registered: bool = False, extra_fields: Iterable[StructField] = ()) -> Lake:
     """An empty lake, whose layers are catalog tables if `registered`."""
-    return Lake.at(spark, scratch_folder(spark, "lake"), new_database(spark) if registered else None)
+    return Lake.at(spark, scratch_folder(spark, "lake"), new_database(spark) if registered else None, extra_fields)
 
 
 def new_table(rows: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> ParquetTable:
@@ -50,5 +52,5 @@ def registered_as(table: ParquetTable, name: str) -> ParquetTable:
 def landing_folder(spark: SparkSession, data_dir: str) -> str:
     """The dataset's archived files, restored as a folder of real files."""
     folder = scratch_folder(spark, "landing")
-    archive.restore_files(load_for_parsing(spark, data_dir, "raw_files"), folder)
+    archive.restore_files(load(spark, data_dir, "raw_files"), folder)
     return folder

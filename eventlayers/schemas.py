@@ -69,6 +69,11 @@ BRONZE = _struct(
     model_input_flag=_BOOLEAN,
 )
 
+# An optional Bronze column: the JSON text of each field that a record has beyond the declared ones.
+FURTHER_FIELDS = T.StructField("further_fields", T.MapType(_STRING, _STRING))
+
+TAKEN_FILES = _struct(path=_STRING, run_id=_STRING)
+
 SILVER = _struct(
     pk=_STRING,
     user_id=_STRING,
@@ -105,7 +110,14 @@ CURRENT_FEATURES = _struct(
     last_event_timestamp=_TIME,
     last_event_type=_STRING,
     last_feature_hash=_STRING,
-    user_bucket=_INT,
+)
+
+USER_DAYS = _struct(
+    user_id=_STRING,
+    click_count=_LONG,
+    purchase_count=_LONG,
+    last_event=_struct(event_timestamp=_TIME, pk=_STRING, feature_hash=_STRING, ingestion_ts=_TIME, event_type=_STRING),
+    event_date=_DATE,
 )
 
 AUDIT = _struct(
@@ -121,6 +133,10 @@ AUDIT = _struct(
 
 MERGED_RUNS = _struct(run_id=_STRING, row_count=_LONG)
 
+UNDONE_RUNS = _struct(run_id=_STRING)
+
+ERASURES = _struct(erased_at=_TIME, users=_LONG, bronze_rows=_LONG, silver_rows=_LONG, gold_rows=_LONG)
+
 SCHEMA_FINDINGS = _struct(column_name=_STRING, expected_type=_STRING, actual_type=_STRING, status=_STRING)
 
 QUALITY_REPORT = _struct(
@@ -130,6 +146,7 @@ QUALITY_REPORT = _struct(
     null_checks=T.MapType(_STRING, _struct(null_count=_LONG, null_percent=_DOUBLE)),
     duplicate_records=_LONG,
     schema_findings=T.ArrayType(SCHEMA_FINDINGS),
+    schema_passed=_BOOLEAN,
     passed=_BOOLEAN,
 )
 

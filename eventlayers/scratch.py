@@ -5,9 +5,10 @@ a random name.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventlayers-"))
+    filesystem, path = locate(spark, Path(tempfile.mkdtemp(prefix="eventlayers-")).as_uri())
+    filesystem.deleteOnExit(path)
+    spark.sparkContext.setCheckpointDir(path.toString())
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -68,12 +71,37 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def checkpoint(rows: DataFrame, *, eager: bool) -> DataFrame:
-    """A reliable checkpoint of a loop's result, which costs less than `stage`.
+@contextmanager
+def folder_kept_on_failure(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under `parent`, and release it only if the block ends well."""
+    filesystem, path = locate(spark, f"{parent}/{uuid4().hex}")
+    filesystem.mkdirs(path)
+    yield path.toString()
+    filesystem.delete(path, True)
+
+
+@contextmanager
+def rolling_checkpoint(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that writes a loop's state as a reliable checkpoint and releases the one before.
 
-    A lazy one keeps the next plan small, and is never written if an eager one follows from it.
+    Unlike `stage`, this keeps the partitioning. The last checkpoint is released when the block ends.
     """
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint(eager)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    written: list[str] = []
+
+    def release() -> None:
+        while written:
+            filesystem, path = locate(spark, written.pop())
+            filesystem.delete(path, True)
+
+    def save(rows: DataFrame) -> DataFrame:
+        saved = rows.checkpoint()
+        release()
+        written.append(saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        return saved
+
+    try:
+        yield save
+    finally:
+        release()

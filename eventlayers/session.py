@@ -30,9 +30,6 @@ _TUNING = {
     "spark.sql.hive.gatherFastStats": "false",
 }
 
-# On one machine, a job that lists folders takes far longer than the listing itself.
-_LOCAL_TUNING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000000"}
-
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
@@ -41,11 +38,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the recommended settings, leaving alone every one that the session already sets."""
-    settings = _TUNING
-    if is_local(spark):
-        cores = spark.sparkContext.defaultParallelism
-        settings = settings | _LOCAL_TUNING | {"spark.sql.shuffle.partitions": str(cores)}
-    for key, value in settings.items():
+    for key, value in _TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -67,5 +60,15 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of the same application with its own `settings`, which nothing else that runs will see."""
+    other = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - other.conf.getAll.items())
+    for key, value in (inherited | settings).items():
+        if other.conf.isModifiable(key):
+            other.conf.set(key, value)
+    return other
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

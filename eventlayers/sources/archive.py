@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlayers.functions.times import utc_date
 from eventlayers.sources.filesystem import qualified
-from eventlayers.sources.landing import JSON_LINES_SUFFIX
+from eventlayers.sources.landing import JSON_LINES_SUFFIX, without_byte_order_mark
 
 
 def _is_json_lines() -> Column:
@@ -17,7 +17,8 @@ def _is_json_lines() -> Column:
 
 def document_texts() -> Column:
     """The documents of an archived file: its lines if it is JSON-lines, else its whole content."""
-    return F.when(_is_json_lines(), F.split("content", "\n")).otherwise(F.array("content"))
+    content = without_byte_order_mark(F.col("content"))
+    return F.when(_is_json_lines(), F.split(content, "\n")).otherwise(F.array(content))
 
 
 def archived_documents(files: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
 """The SQL statements that keep an external table in the catalog in step with its folder."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import compress, product
 from typing import Any
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from eventlayers.sources.filesystem import qualified
+from eventlayers.sources.partitions import ALIAS_PREFIX, text_column
 
 PartitionSpec = Mapping[str, Any]
 
@@ -47,6 +51,38 @@ def create_table(
     )
 
 
+def create_true_text_view(
+    spark: SparkSession, view: str, table: str, columns: Sequence[str], text_columns: Sequence[str]
+) -> None:
+    """Show `table` with true texts in place of the aliases in its partition columns.
+
+    Folders with and without an alias are separate branches, so a filter on a plain value still prunes.
+    """
+    branches = []
+    for choice in product((False, True), repeat=len(text_columns)):
+        aliased = set(compress(text_columns, choice))
+        shown = [f"{_quoted(text_column(name) if name in aliased else name)} AS {_quoted(name)}" for name in columns]
+        tests = [
+            f"startswith({_quoted(name)}, '{ALIAS_PREFIX}') IS {'' if name in aliased else 'NOT'} TRUE"
+            for name in text_columns
+        ]
+        branches.append(f"SELECT {', '.join(shown)} FROM {_quoted(table)} WHERE {' AND '.join(tests)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(view)} AS {' UNION ALL '.join(branches)}")
+
+
+@contextmanager
+def bucketed_table(spark: SparkSession, folder: str, schema: T.StructType, key: str, buckets: int) -> Iterator[str]:
+    """A passing name for a bucketed folder, since Spark knows of buckets only through its catalog."""
+    name = f"eventlayers_{uuid4().hex}"
+    layout = f"CLUSTERED BY ({_quoted(key)}) INTO {buckets:d} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION ?", [qualified(spark, folder)])
+    try:
+        yield name
+    finally:
+        # The table is external, so its files stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def require_location(spark: SparkSession, name: str, folder: str) -> None:
     """Refuse a name that is already taken by a table over another folder."""
     details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {_quoted(name)}").collect()}
@@ -55,10 +91,12 @@ def require_location(spark: SparkSession, name: str, folder: str) -> None:
         raise ValueError(f"Table {name} is registered at {location!r}, not at {folder!r}.")
 
 
-def add_new_columns(spark: SparkSession, name: str, schema: T.StructType) -> None:
+def add_new_columns(spark: SparkSession, name: str, schema: T.StructType) -> bool:
+    """Returns whether there were any."""
     known = spark.table(name).columns
     if new_fields := [field for field in schema if field.name not in known]:
         spark.sql(f"ALTER TABLE {_quoted(name)} ADD COLUMNS ({T.StructType(new_fields).toDDL()})")
+    return bool(new_fields)
 
 
 def add_partitions(spark: SparkSession, name: str, specs: Sequence[PartitionSpec]) -> None:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlayers import schemas
-from eventlayers.session import tune
 from eventlayers.sources.tables import ParquetTable
 
 TABLE_SCHEMAS = {
@@ -17,18 +16,8 @@ TABLE_SCHEMAS = {
 
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> ParquetTable:
-    return ParquetTable(tune(spark), f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
+    return ParquetTable(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return input_table(spark, data_dir, name).read()
-
-
-def load_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `load`, for rows that cost far more to parse or hash than to read.
-
-    A table that one wave of tasks reads may have too few row groups to keep the cores busy, so it
-    is spread over them. A larger one is not shuffled.
-    """
-    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows

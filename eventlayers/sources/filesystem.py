@@ -1,9 +1,12 @@
 """Paths on whatever file system the session can read."""
 
+import re
 from contextlib import closing
+from urllib.parse import unquote
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -28,8 +31,39 @@ def qualified(spark: SparkSession, location: str) -> str:
     return locate(spark, location)[1].toString()
 
 
+def literally(location: str) -> str:
+    """`location` for readers that would take some of its characters for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The files that `rows` are read from. `DataFrame.inputFiles` would call the JVM once for each."""
+    joined = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n")
+    return [unquote(uri) for uri in joined.split("\n") if uri]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name, in place of any file that has it."""
+    (filesystem, old), (_, new) = locate(spark, source), locate(spark, target)
+    # Only the local file system renames onto an existing file without being told to.
+    if (filesystem.getScheme() == "file" or not filesystem.exists(new)) and filesystem.rename(old, new):
+        return
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(new.toUri(), spark._jsc.hadoopConfiguration()).rename(old, new, options)
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Make `text` the content of one small file."""
-    filesystem, path = locate(spark, location)
-    with closing(filesystem.create(path, True)) as stream:
+    """Make `text` the content of one small file. It is written aside first, so nobody sees it half done."""
+    draft = f"{location.rpartition('/')[0]}/.draft-{uuid4().hex}"
+    filesystem, path = locate(spark, draft)
+    with closing(filesystem.create(path, False)) as stream:
         stream.write(text.encode())
+    rename(spark, draft, location)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    filesystem, path = locate(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return stream.readAllBytes().decode()

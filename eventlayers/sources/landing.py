@@ -6,48 +6,79 @@ and ignores whatever follows the first value of a line.
 """
 
 import re
-from collections.abc import Callable
+from collections import defaultdict
+from enum import Enum
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from eventlayers.sources import filesystem
+
 JSON_LINES_SUFFIX = ".jsonl"
 
 # The columns that say where a document came from. Bronze keeps those that its schema lists.
 ORIGIN = ("file_path", "landed_at")
 
 _PACKED = r"\.(gz|bz2)"
+_JSON_LINES = rf"{re.escape(JSON_LINES_SUFFIX)}({_PACKED})?"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _documents(new_reader: Callable[[], DataFrameReader | DataStreamReader], folder: str) -> DataFrame:
-    name = F.col("_metadata.file_name")
-    is_json_lines = name.rlike(rf"{re.escape(JSON_LINES_SUFFIX)}({_PACKED})?\z")
-    origin = [
+class _Kind(Enum):
+    """How a file is read: the format, its schema and its options, and a glob that covers such files."""
+
+    LINES = "text", "value string", {"lineSep": "\n"}, f"*{JSON_LINES_SUFFIX}*"
+    PACKED = "text", "value string", {"wholetext": "true"}, "*.{gz,bz2}"
+    # The binary reader cannot decompress, but opens a file several times faster than the text reader.
+    PLAIN = "binaryFile", _BINARY_FILE, {}, "*"
+
+
+def _kind_of(name: Column) -> Column:
+    lines_or_packed = F.when(name.rlike(rf"{_JSON_LINES}\z"), "LINES").when(name.rlike(rf"{_PACKED}\z"), "PACKED")
+    return lines_or_packed.otherwise("PLAIN")
+
+
+def without_byte_order_mark(content: Column) -> Column:
+    """A mark at the very start of a file tells its encoding and is no part of its first document."""
+    return F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
+
+
+def _documents(reader: DataFrameReader | DataStreamReader, kind: _Kind, paths: str | list[str]) -> DataFrame:
+    file_format, schema, options, names = kind.value
+    files = reader.load(paths, file_format, schema, pathGlobFilter=names, recursiveFileLookup=True, **options)
+    content = F.col(files.columns[-1]).cast("string")
+    return files.where(_kind_of(F.col("_metadata.file_name")) == kind.name).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.when(is_json_lines, F.col("_metadata.file_block_start")).alias("block_start"),
-    ]
+        F.when(F.lit(kind is _Kind.LINES), F.col("_metadata.file_block_start")).alias("block_start"),
+        # The line reader has already taken the mark off.
+        (content if kind is _Kind.LINES else without_byte_order_mark(content)).alias("text"),
+    )
 
-    def reader(file_format: str, schema: str, names: str = "*", **options: str) -> DataFrame:
-        configured = new_reader().format(file_format).schema(schema).options(**options)
-        return configured.load(folder, pathGlobFilter=names, recursiveFileLookup=True)
 
-    lines = reader("text", "value string", f"*{JSON_LINES_SUFFIX}*", lineSep="\n").where(is_json_lines)
-    packed_files = reader("text", "value string", "*.{gz,bz2}", wholetext="true").where(~is_json_lines)
-    # The binary reader cannot decompress, but opens a file several times faster than the text reader.
-    plain_files = reader("binaryFile", _BINARY_FILE).where(~is_json_lines & ~name.rlike(rf"{_PACKED}\z"))
-    return (
-        plain_files.select(*origin, F.col("content").cast("string").alias("text"))
-        .union(packed_files.select(*origin, "value"))
-        .union(lines.select(*origin, "value"))
-    )
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` of every file under `folder`, empty ones too. No file is opened."""
+    listed = spark.read.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    return spark.createDataFrame(pa.table({"path": pa.array(filesystem.input_files(listed), pa.string())}))
+
+
+def read_files(files: DataFrame) -> DataFrame:
+    """The documents of some listed files. A large JSON-lines file is read in blocks by many tasks.
+
+    The paths are collected, as Spark has to hold them in memory anyway to plan the scan.
+    """
+    paths = defaultdict(list)
+    for path, kind in files.select("path", _kind_of(F.col("path"))).collect():
+        paths[kind].append(filesystem.literally(path))
+    return reduce(DataFrame.union, (_documents(files.sparkSession.read, kind, paths[kind.name]) for kind in _Kind))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document under `folder`. A large JSON-lines file is read in blocks by many tasks."""
-    return _documents(lambda: spark.read, folder)
+    """Every document under `folder`."""
+    return read_files(list_files(spark, folder))
 
 
 def stream_documents(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -55,7 +86,7 @@ def stream_documents(spark: SparkSession, folder: str, max_files_per_batch: int
     options = {"maxFileAge": "36500d"}
     if max_files_per_batch:
         options["maxFilesPerTrigger"] = str(max_files_per_batch)
-    return _documents(lambda: spark.readStream.options(**options), folder)
+    return reduce(DataFrame.union, (_documents(spark.readStream.options(**options), kind, folder) for kind in _Kind))
 
 
 def with_reading_order(documents: DataFrame) -> DataFrame:

@@ -1,63 +1,75 @@
-"""How the values of partition columns appear in folder names, filters and the catalog."""
+"""How the values of partition columns appear in folder names, filters and the catalog.
 
-import operator
+Text can be too long for a folder name, and Spark files empty text under the name of null. So only
+short, plain text names its own folder. Any other is filed under an alias, two underscores and its
+SHA-256, and its rows carry the true text in a data column `<column>_text`.
+"""
+
+import hashlib
 import re
-from collections import defaultdict
 from collections.abc import Collection, Sequence
-from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The values of a table's partition columns, in order.
+# The values of a table's partition columns, in order, and the texts that stand for them in folder names.
 Partition = tuple[Any, ...]
+Folder = tuple[str, ...]
+
+ALIAS_PREFIX = "__"
 
-# Spark's folder name for null. It would file empty text there too, so that gets a name of its own.
 _NULL_NAME = "__HIVE_DEFAULT_PARTITION__"
-_EMPTY_NAME = "__EMPTY_TEXT__"
 
+# Printable ASCII that fits a file name even if every character has to be escaped.
+_PLAIN_TEXT = rf"(?!{ALIAS_PREFIX})[ -~]{{1,64}}"
+
+
+def text_column(column: str) -> str:
+    """The data column that holds the true text where the partition `column` holds an alias."""
+    return f"{column}_text"
+
+
+def folder_of(partition: Partition) -> Folder:
+    def name(value: Any) -> str:
+        if isinstance(value, str) and not re.fullmatch(_PLAIN_TEXT, value):
+            return ALIAS_PREFIX + hashlib.sha256(value.encode()).hexdigest()
+        return _NULL_NAME if value is None else str(value)
 
-def _stored(partition: Partition) -> Partition:
-    return tuple(_EMPTY_NAME if value == "" else value for value in partition)
+    return tuple(map(name, partition))
 
 
-def to_stored(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`rows` with the values of their partition `columns` as they are written."""
-    return rows.replace("", _EMPTY_NAME, list(columns))
+def folder_at(path: str, depth: int) -> Folder:
+    """The folder that the last `depth` parts of a path spell."""
+    return tuple(unquote(part.partition("=")[2]) for part in path.split("/")[-depth:])
 
 
-def from_stored(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.replace(_EMPTY_NAME, "", list(columns))
+def to_stored(rows: DataFrame, text_columns: Sequence[str]) -> DataFrame:
+    """`rows` with their partition columns of type text as they are written."""
+    for name in text_columns:
+        needs_alias = ~F.col(name).rlike(rf"\A{_PLAIN_TEXT}\z")
+        rows = rows.withColumn(text_column(name), F.when(needs_alias, F.col(name)))
+        rows = rows.withColumn(name, F.coalesce(F.concat(F.lit(ALIAS_PREFIX), F.sha2(text_column(name), 256)), name))
+    return rows
 
 
-def catalog_specs(partitions: Collection[Partition], columns: Sequence[str]) -> list[dict[str, Any]]:
-    return [dict(zip(columns, _stored(partition))) for partition in partitions]
+def catalog_specs(folders: Collection[Folder], columns: Sequence[str]) -> list[dict[str, str | None]]:
+    return [dict(zip(columns, (None if name == _NULL_NAME else name for name in folder))) for folder in folders]
 
 
-def folder_pattern(partitions: Collection[Partition], columns: Sequence[str]) -> str:
-    """A relative glob that covers at least the folders of `partitions`."""
+def folder_pattern(folders: Collection[Folder], columns: Sequence[str]) -> str:
+    """A relative glob that covers at least `folders`."""
     levels = []
-    for column, values in zip(columns, zip(*map(_stored, partitions))):
-        names = {_NULL_NAME if value is None else str(value) for value in values}
+    for column, names in zip(columns, zip(*folders)):
         # Spark escapes some characters in folder names. A wildcard stands in for any that it might.
-        patterns = sorted(re.sub(r"[^A-Za-z0-9_-]+", "*", name) for name in names)
+        patterns = sorted({re.sub(r"[^A-Za-z0-9_-]+", "*", name) for name in names})
         levels.append(f"{column}={{{','.join(patterns)}}}")
     return "/".join(levels)
 
 
-def stored_row_filter(partitions: Collection[Partition], columns: Sequence[str]) -> Column:
-    """An exact filter that Spark prunes by: one IN list for each combination of the leading values."""
-    last_values = defaultdict(list)
-    for *leading, last in map(_stored, partitions):
-        last_values[tuple(leading)].append(last)
-    tests = []
-    for leading, values in last_values.items():
-        column = F.col(columns[len(leading)])
-        test = column.isin([value for value in values if value is not None])
-        if None in values:
-            test |= column.isNull()
-        for name, value in zip(columns, leading):
-            test &= F.col(name).isNull() if value is None else F.col(name) == value
-        tests.append(test)
-    return reduce(operator.or_, tests, F.lit(False))
+def stored_row_filter(folders: Collection[Folder], columns: Sequence[str]) -> Column:
+    """An exact filter that Spark prunes by. It is one set lookup, however many folders there are."""
+    depth = max(map(len, folders), default=0)
+    names = [F.coalesce(F.col(column).cast("string"), F.lit(_NULL_NAME)) for column in columns[:depth]]
+    return F.concat_ws("\n", *names).isin(["\n".join(folder) for folder in folders])

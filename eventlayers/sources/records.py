@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,9 @@ class _JsonFolder:
             return records_frame(self.spark, [], self.schema)
         return self.spark.read.json(self.folder, self.schema, mode="FAILFAST")
 
+    def records(self) -> list[Row]:
+        return self.read().collect() if filesystem.exists(self.spark, self.folder) else []
+
 
 class JsonLog(_JsonFolder):
     """An append-only folder of JSON-lines files."""
@@ -52,7 +55,7 @@ class JsonReport(_JsonFolder):
     """A folder with one JSON record in one file of a fixed name."""
 
     def replace(self, record: Record) -> None:
-        """Write over the previous report. Nothing else in the folder is touched."""
+        """Put a new report in the previous one's place in one step. Nothing else in the folder is touched."""
         report = records_frame(self.spark, [record], self.schema)
         (text,) = report.select(F.to_json(F.struct("*"), _WRITE_OPTIONS)).first()
         filesystem.write_text(self.spark, f"{self.folder}/{REPORT_FILE}", f"{text}\n")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -11,26 +13,32 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlayers.scratch import scratch_scope, stage
 from eventlayers.sources import catalog, filesystem
+from eventlayers.sources.journal import Journal
 from eventlayers.sources.partitions import (
+    Folder,
     Partition,
     catalog_specs,
+    folder_at,
+    folder_of,
     folder_pattern,
-    from_stored,
     stored_row_filter,
+    text_column,
     to_stored,
 )
 from eventlayers.sources.records import records_frame
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ParquetTable:
     """One table of the lake.
 
     Plain Parquet has no transactions, so a table takes one writer at a time. A write keeps the
-    catalog entry current if the table has a `name`. Only lists of partitions are ever collected,
-    and Spark holds those in memory anyway to plan a scan.
+    catalog entry current if the table has a `name`. If the table is partitioned by text, that name is
+    a view that shows the true texts, and the partitioned table behind it is `<name>_stored`. Only lists
+    of partitions are ever collected, and Spark holds those in memory anyway to plan a scan.
     """
 
     spark: SparkSession
@@ -39,6 +47,20 @@ class ParquetTable:
     partition_by: tuple[str, ...] = ()
     name: str | None = None
 
+    @property
+    def stored_name(self) -> str | None:
+        """The catalog table that lists the partitions."""
+        return f"{self.name}_stored" if self.name and self._text_partitioning else self.name
+
+    @property
+    def rewrites(self) -> Journal:
+        """The new content of partitions that are being rewritten."""
+        return Journal(self.spark, self.beside("rewrites"), self.schema)
+
+    def beside(self, purpose: str) -> str:
+        """A location next to the table's folder, for state that belongs to the table."""
+        return f"{self.folder.rstrip('/')}_{purpose}"
+
     def exists(self) -> bool:
         return filesystem.exists(self.spark, self.folder)
 
@@ -48,11 +70,18 @@ class ParquetTable:
         The files of other partitions are not even listed.
         """
         if partitions is None:
-            return self._present(self._scan(), None)
-        pattern = f"{self.folder}/{folder_pattern(partitions, self.partition_by)}"
-        if partitions and (folders := filesystem.glob(self.spark, pattern)):
-            return self._present(self._scan(folders), partitions)
-        return self._no_rows()
+            return self._present(self._scan())
+        return self.read_folders(set(map(folder_of, partitions)))
+
+    def read_except(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of all other partitions."""
+        if not self.exists():
+            return self._no_rows()
+        return self._present(self._scan().where(~stored_row_filter(set(map(folder_of, partitions)), self.partition_by)))
+
+    def read_folders(self, folders: Collection[Folder]) -> DataFrame:
+        paths = [filesystem.literally(path) for path in self._locate(folders).values()]
+        return self._present(self._scan(paths)) if paths else self._no_rows()
 
     def read_or_empty(self) -> DataFrame:
         """Like `read`, but a table that was never written has no rows. An unreadable one still fails."""
@@ -60,7 +89,9 @@ class ParquetTable:
 
     def read_by_name(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Like `read`, but through the catalog, which lists only the folders of `partitions`."""
-        return self._present(self.spark.table(self.name), partitions)
+        if partitions is None:
+            return self.spark.table(self.name).select(*self.schema.names)
+        return self._within(self.spark.table(self.stored_name), partitions)
 
     def stored_schema(self) -> T.StructType:
         """The columns that the files really hold, gathered from all their footers by a Spark job."""
@@ -70,36 +101,38 @@ class ParquetTable:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             return self.schema
+        fields = [field for field in found if field.name not in map(text_column, self._text_partitioning)]
         # Folder names carry no types.
-        return T.StructType([self.schema[f.name] if f.name in self.partition_by else f for f in found])
+        return T.StructType([self.schema[f.name] if f.name in self.partition_by else f for f in fields])
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions of this table that `rows` belong to."""
-        return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
+    def files_by_folder(self) -> dict[Folder, list[str]]:
+        """The names of the data files of each partition."""
+        names = defaultdict(list)
+        for path in sorted(filesystem.input_files(self.read_or_empty())):
+            folder, _, name = path.rpartition("/")
+            names[folder_at(folder, len(self.partition_by))].append(name)
+        return names
 
-    def partitions_holding(self, wanted: DataFrame, key: str) -> set[Partition] | None:
-        """The partitions with a row whose `key` occurs in `wanted`; None if the table has no layout.
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions of this table that `rows` belong to, found in one pass without a shuffle."""
+        seen = Observation()
+        self._observed(rows.select(*self.partition_by), seen).write.format("noop").mode("append").save()
+        return set(map(tuple, seen.get["partitions"]))
 
-        This reads one column and compares hashes of eight bytes, so it stays cheap however many keys
-        are wanted. A collision of hashes only adds a partition.
-        """
-        if not self.partition_by:
-            return None
-        key_hash = F.xxhash64(key).alias("_key_hash")
-        places = self.read_or_empty().select(key_hash, *self.partition_by)
-        with scratch_scope(self.spark):
-            hashes = stage(wanted.select(key_hash).distinct())
-            return self.partitions_of(places.join(hashes, "_key_hash", "left_semi"))
+    def belonging_to(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        """Those of `rows` that this table would store in `partitions`."""
+        return self._within(to_stored(rows, self._text_partitioning), partitions)
 
     def register(self) -> None:
         """Make the table and every partition in its folder queryable by name. Safe to repeat."""
         if self._is_registered():
-            catalog.add_new_columns(self.spark, self.name, self.schema)
+            catalog.add_new_columns(self.spark, self.stored_name, self._file_schema)
         else:
-            catalog.create_table(self.spark, self.name, self.folder, self.schema, self.partition_by)
+            catalog.create_table(self.spark, self.stored_name, self.folder, self._file_schema, self.partition_by)
         if self.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
-        self.spark.catalog.refreshTable(self.name)
+            self.spark.catalog.recoverPartitions(self.stored_name)
+        self._define_view()
+        self.spark.catalog.refreshTable(self.stored_name)
 
     def append(self, rows: DataFrame, *, cluster: bool = True) -> None:
         """Add `rows` in new files.
@@ -107,25 +140,35 @@ class ParquetTable:
         `cluster` first gathers the rows of each partition into well-sized files, spreading a large
         partition over many tasks. Turn it off to save the shuffle when all rows share a partition.
         """
+        self._require_recovered()
         self._write(rows, "append", cluster)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose `keys` are not stored yet, so that a rerun adds nothing."""
         self.append(rows.join(self.read_or_empty().select(*keys), list(keys), "left_anti"))
 
-    def replace_partitions(
-        self, rows: DataFrame, scope: Collection[Partition] = (), *, cluster: bool = True
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, scope: Collection[Partition] = (), *, cluster: bool = True) -> None:
         """Make `rows` the whole content of the partitions that they fall in and of those in `scope`.
 
-        A dynamic overwrite alone would keep the old rows of a partition that has no new ones.
+        A dynamic overwrite alone would keep the old rows of a partition that has no new ones. A kill
+        can lose a partition until the job is repeated, so rows that come from this table need `rewrite`.
         """
-        if not self.partition_by:
-            raise ValueError(f"The table at {self.folder!r} has no partitions to replace.")
-        existed = self.exists()
-        unwritten = set(scope) - self._write(rows, "overwrite", cluster)
-        if existed and unwritten:
-            self._empty(self.partitions_of(self.read(unwritten)))
+        self._require_recovered()
+        self._swap(rows, set(map(folder_of, scope)), cluster)
+
+    def rewrite(self, rows: DataFrame, scope: Collection[Partition] = ()) -> None:
+        """Like `replace_partitions`, but the rows are first put somewhere safe, for `recover` to find."""
+        self._require_recovered()
+        folders = sorted(map(folder_of, scope))
+        with self.rewrites.holding(rows.hint("rebalance", *self.partition_by), folders) as entry:
+            self._swap(self.rewrites.rows([entry]), folders, cluster=False)
+
+    def recover(self) -> None:
+        """Finish a rewrite that was cut short. A job that writes calls this before it reads."""
+        for entry in self.rewrites.open_entries():
+            self._swap(self.rewrites.rows([entry]), list(map(tuple, self.rewrites.note(entry))), cluster=False)
+            self.rewrites.close(entry)
+            logger.warning("Finished an interrupted rewrite of %s. The copy in %s can be removed.", self.folder, entry)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, scope: Collection[Partition]) -> None:
         """Take out the stored rows that match a row of `keys` and put in `rows`.
@@ -133,60 +176,101 @@ class ParquetTable:
         Only the partitions in `scope` are rewritten. It must cover both the old and the new rows.
         The table exists afterwards, even if there was nothing to write.
         """
-        if scope or not self.exists():
+        if not self.exists():
+            self.replace_partitions(rows)
+        elif scope:
             others = self.read(scope).join(keys, keys.columns, "left_anti")
-            self.replace_partitions(others.unionByName(rows.select(*self.schema.names)), scope)
+            self.rewrite(others.unionByName(rows.select(*self.schema.names)), scope)
+
+    @property
+    def _text_partitioning(self) -> list[str]:
+        return [name for name in self.partition_by if self.schema[name].dataType == T.StringType()]
+
+    @property
+    def _file_schema(self) -> T.StructType:
+        texts = [T.StructField(text_column(name), T.StringType()) for name in self._text_partitioning]
+        return T.StructType([*self.schema, *texts])
 
     def _no_rows(self) -> DataFrame:
         return records_frame(self.spark, [], self.schema).limit(0)
 
-    def _scan(self, folders: Sequence[str] = ()) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        return reader.option("basePath", self.folder).parquet(*folders) if folders else reader.parquet(self.folder)
+    def _locate(self, folders: Collection[Folder]) -> dict[Folder, str]:
+        """The paths of those of `folders` that exist."""
+        if not (wanted := set(folders)):
+            return {}
+        paths = filesystem.glob(self.spark, f"{self.folder}/{folder_pattern(wanted, self.partition_by)}")
+        depth = max(map(len, wanted))
+        return {folder: path for path in paths if (folder := folder_at(path, depth)) in wanted}
+
+    def _scan(self, paths: Sequence[str] = ()) -> DataFrame:
+        reader = self.spark.read.schema(self._file_schema)
+        return reader.option("basePath", self.folder).parquet(*paths) if paths else reader.parquet(self.folder)
+
+    def _present(self, stored: DataFrame) -> DataFrame:
+        true_texts = {name: F.coalesce(text_column(name), name).alias(name) for name in self._text_partitioning}
+        return stored.select(*(true_texts.get(name, name) for name in self.schema.names))
 
-    def _present(self, stored: DataFrame, partitions: Collection[Partition] | None) -> DataFrame:
-        if partitions is not None:
-            stored = stored.where(stored_row_filter(partitions, self.partition_by))
-        return from_stored(stored.select(*self.schema.names), self.partition_by)
+    def _within(self, stored: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        return self._present(stored.where(stored_row_filter(set(map(folder_of, partitions)), self.partition_by)))
+
+    def _observed(self, rows: DataFrame, seen: Observation) -> DataFrame:
+        return rows.observe(seen, F.collect_set(F.struct(*self.partition_by)).alias("partitions"))
+
+    def _require_recovered(self) -> None:
+        if self.rewrites.open_entries():
+            raise RuntimeError(f"A rewrite of {self.folder} was cut short. Recover the table before writing to it.")
 
     def _is_registered(self) -> bool:
-        if not self.name or not self.spark.catalog.tableExists(self.name):
-            return False
-        catalog.require_location(self.spark, self.name, self.folder)
-        return True
+        """Whether the catalog has this table. A name that is taken by anything else is refused."""
+        for name in dict.fromkeys([self.stored_name, self.name]) if self.name else ():
+            if self.spark.catalog.tableExists(name):
+                catalog.require_location(self.spark, name, self.folder)
+                if name != self.stored_name:
+                    raise ValueError(f"Drop the external table {name}, whose name a view of true texts has to take.")
+                return True
+        return False
+
+    def _define_view(self) -> None:
+        if texts := self._text_partitioning:
+            catalog.create_true_text_view(self.spark, self.name, self.stored_name, self.schema.names, texts)
+
+    def _swap(self, rows: DataFrame, scope: Collection[Folder], cluster: bool) -> None:
+        if not self.partition_by:
+            raise ValueError(f"The table at {self.folder!r} has no partitions to replace.")
+        if unwritten := set(scope) - self._write(rows, "overwrite", cluster):
+            self._empty(unwritten)
 
-    def _write(self, rows: DataFrame, mode: str, cluster: bool) -> set[Partition]:
-        """Write `rows`, tell the catalog, and return the partitions that received any."""
+    def _write(self, rows: DataFrame, mode: str, cluster: bool) -> set[Folder]:
+        """Write `rows`, tell the catalog, and return the folders that received any."""
         registered = self._is_registered()
         if cluster:
             rows = rows.hint("rebalance", *self.partition_by)
         seen = Observation()
         if self.partition_by:
-            rows = rows.observe(seen, F.collect_set(F.struct(*self.partition_by)).alias("partitions"))
-        writer = to_stored(rows.select(*self.schema.names), self.partition_by).write.partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode)
-        written = {tuple(row) for row in seen.get["partitions"]} if self.partition_by else set()
+            rows = self._observed(rows, seen)
+        writer = to_stored(rows.select(*self.schema.names), self._text_partitioning).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode, list(self.partition_by))
+        written = set(map(folder_of, seen.get["partitions"])) if self.partition_by else set()
 
         if registered:
-            catalog.add_new_columns(self.spark, self.name, self.schema)
-            catalog.add_partitions(self.spark, self.name, catalog_specs(written, self.partition_by))
-            self.spark.catalog.refreshTable(self.name)
+            if catalog.add_new_columns(self.spark, self.stored_name, self._file_schema):
+                self._define_view()
+            catalog.add_partitions(self.spark, self.stored_name, catalog_specs(written, self.partition_by))
+            self.spark.catalog.refreshTable(self.stored_name)
         elif self.name:
             self.register()
         return written
 
-    def _empty(self, partitions: Collection[Partition]) -> None:
-        """Overwrite `partitions` with no rows, after which neither storage nor catalog lists them."""
-        specs = catalog_specs(partitions, self.partition_by)
-        if self.name:
-            for spec in specs:
-                catalog.overwrite_with_nothing(self.spark, self.name, self.schema, spec)
-            catalog.drop_partitions(self.spark, self.name, specs)
-        elif specs:
+    def _empty(self, folders: Collection[Folder]) -> None:
+        """Overwrite `folders` with no rows, after which neither storage nor catalog lists them."""
+        if paths := self._locate(folders):
             view = f"eventlayers_{uuid4().hex}"
             self._scan().createTempView(view)
             try:
-                for spec in specs:
-                    catalog.overwrite_with_nothing(self.spark, view, self.schema, spec)
+                for spec in catalog_specs(paths, self.partition_by):
+                    catalog.overwrite_with_nothing(self.spark, view, self._file_schema, spec)
             finally:
                 self.spark.catalog.dropTempView(view)
+        if self.name:
+            catalog.drop_partitions(self.spark, self.stored_name, catalog_specs(folders, self.partition_by))
+            self.spark.catalog.refreshTable(self.stored_name)

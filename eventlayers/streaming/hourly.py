@@ -8,7 +8,6 @@ from eventlayers import schemas
 from eventlayers.functions.aggregates import total
 from eventlayers.functions.times import hour_start, utc_date, week_start
 from eventlayers.operators.ingest import complete_events, with_event_timestamp
-from eventlayers.operators.prefilter import narrow
 from eventlayers.sources.tables import ParquetTable
 from eventlayers.streaming.batches import Schedule
 from eventlayers.streaming.state import first_sightings
@@ -29,6 +28,7 @@ def maintain_hourly_activity(records: DataFrame, activity: ParquetTable, schedul
     """
 
     def apply(increments: DataFrame, batch_id: int) -> None:
+        activity.recover()
         increments = increments.withColumns(
             {"last_batch_id": F.lit(batch_id).cast("long"), "week": week_start(utc_date("window_start"))}
         )
@@ -37,7 +37,7 @@ def maintain_hourly_activity(records: DataFrame, activity: ParquetTable, schedul
         outstanding = increments.groupBy(*_CELL, "week").agg(*sums).join(
             stored.where(F.col("last_batch_id") == batch_id), _CELL, "left_anti"
         )
-        activity.replace_partitions(stored.unionByName(outstanding).groupBy(*_CELL, "week").agg(*sums))
+        activity.rewrite(stored.unionByName(outstanding).groupBy(*_CELL, "week").agg(*sums))
 
     events = complete_events(records).withColumn("window_start", hour_start("event_timestamp"))
     rows = events.select(*_CELL, F.lit(1).alias("events"), F.col("model_input_flag").cast("int").alias("model_inputs"))
@@ -81,10 +81,11 @@ def monitor_quality(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        verdicts.recover()
         counts.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), cluster=False)
         hours, days = batch.select("window_start").distinct(), verdicts.partitions_of(batch)
-        judged = _hourly_verdicts(narrow(counts.read(days), hours, ["window_start"]))
-        verdicts.replace_keys(hours, judged.join(hours, "window_start", "left_semi"), days)
+        judged = _hourly_verdicts(counts.read(days).join(hours, "window_start", "left_semi"))
+        verdicts.replace_keys(hours, judged, days)
 
     def count(batch: DataFrame) -> DataFrame:
         hour = [hour_start("landed_at").alias("window_start"), utc_date("landed_at").alias("landing_date")]

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlayers import schemas
 from eventlayers.operators import documents, ingest
-from eventlayers.plans.bronze import quarantine_corrupt_documents
+from eventlayers.plans.bronze import quarantine_corrupt_documents, record_schema_for
 from eventlayers.run import Run
 from eventlayers.sources import landing
 from eventlayers.sources.tables import ParquetTable
@@ -29,9 +29,10 @@ def ingest_landing_folder(
         raise ValueError("Bronze must be partitioned by run_id for a replayed batch to replace itself.")
 
     def parse(batch: DataFrame) -> DataFrame:
-        return documents.parse_documents(landing.with_reading_order(batch))
+        return documents.parse_documents(landing.with_reading_order(batch), record_schema_for(bronze))
 
     def apply(parsed: DataFrame, batch_id: int) -> None:
+        bronze.recover()
         quarantine_corrupt_documents(parsed, quarantine)
         if batch_time := ingest.watermark_of(parsed, "batch_time"):
             records = documents.records_of(parsed, landing.ORIGIN)

@@ -1,21 +1,12 @@
 """Silver and user features, kept current from a stream of Bronze changes."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlayers import schemas
 from eventlayers.operators import cdc
-from eventlayers.operators.prefilter import narrow
-from eventlayers.plans.gold import refresh_users
-from eventlayers.scratch import stage
-from eventlayers.sources.tables import ParquetTable, Partition
+from eventlayers.plans.feature_store import FeatureStore
+from eventlayers.sources.tables import ParquetTable
 from eventlayers.streaming.batches import Schedule
-from eventlayers.streaming.state import newest_versions
-
-
-def _partitions_touched(versions: DataFrame, events: ParquetTable) -> set[Partition]:
-    return events.partitions_of(versions.select(F.inline("partitions")))
 
 
 def maintain_silver(changes: DataFrame, silver: ParquetTable, schedule: Schedule) -> StreamingQuery:
@@ -26,32 +17,17 @@ def maintain_silver(changes: DataFrame, silver: ParquetTable, schedule: Schedule
     """
 
     def apply(versions: DataFrame, _: int) -> None:
-        scope = _partitions_touched(versions, silver)
+        silver.recover()
+        scope = silver.partitions_of(cdc.places_of(versions))
         silver.replace_keys(versions.select("pk"), cdc.drop_tombstones(versions), scope)
 
-    return schedule.start(newest_versions(changes, silver.schema.names, silver.partition_by), apply)
-
-
-def live_events_table(spark: SparkSession, folder: str) -> ParquetTable:
-    """The live events behind streamed features, for a stream that maintains no Silver of its own."""
-    return ParquetTable(spark, folder, schemas.SILVER, ("event_date",))
+    return schedule.start(cdc.newest_versions(changes, silver.schema.names, silver.partition_by), apply)
 
 
-def maintain_features(
-    changes: DataFrame, events: ParquetTable, features: ParquetTable, schedule: Schedule
-) -> StreamingQuery:
-    """Keep the live `events` and the current `features` of their users up to date.
-
-    Deleting a user's last event brings back the one before, so the live events have to be kept.
-    Features are written first: until then, the stored events still tell who had a changed key.
-    """
+def maintain_features(changes: DataFrame, store: FeatureStore, schedule: Schedule) -> StreamingQuery:
+    """Fill a new feature store and keep it current. The stream's state remembers deletes."""
 
     def apply(versions: DataFrame, _: int) -> None:
-        keys, live, scope = versions.select("pk"), cdc.drop_tombstones(versions), _partitions_touched(versions, events)
-        former_users = cdc.versions_of(events.read(scope), keys).select("user_id")
-        users = stage(former_users.union(live.select("user_id")).distinct())
-        unchanged = narrow(events.read_or_empty(), users, ["user_id"]).join(keys, "pk", "left_anti")
-        refresh_users(users, unchanged.unionByName(live.select(*events.schema.names)), features)
-        events.replace_keys(keys, live, scope)
-
-    return schedule.start(newest_versions(changes, events.schema.names, events.partition_by), apply)
+        store.apply(versions)
+
+    return schedule.start(store.newest_versions(changes), apply)

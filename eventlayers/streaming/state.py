@@ -1,16 +1,12 @@
 """What streams remember between batches, in Spark's state store.
 
-No watermark is set, because a repeat or an outdated change may come after any length of time. Both
-operators are aggregations, so each task reduces its own rows before a hot key is shuffled.
+No watermark is set, because a repeat or an outdated change may come after any length of time. State
+is kept by aggregations, so each task reduces its own rows before a hot key is shuffled.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlayers.operators.cdc import newest_version, valid_changes
-
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch in which it first appears.
@@ -21,14 +17,3 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
     return seen.where("_is_new").drop("_is_new")
-
-
-def newest_versions(changes: DataFrame, columns: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
-    """For each key in a batch, `columns` of its newest version so far, which may be a tombstone.
-
-    `partitions` lists where any version of the key belonged, so its stored row need not be sought.
-    """
-    keys = valid_changes(changes).groupBy("pk").agg(
-        newest_version(columns).alias("newest"), F.collect_set(F.struct(*partition_by)).alias("partitions")
-    )
-    return keys.select("pk", "newest.*", "partitions")

@@ -12,7 +12,7 @@ from eventlayers.functions.events import is_click, is_purchase
 from eventlayers.functions.times import DAY, micros, micros_between, shifted, utc_date
 from eventlayers.operators.commerce import clicks_before_purchases
 from eventlayers.operators.ingest import EVENT_IDENTITY, complete_events
-from eventlayers.operators.prefilter import narrow
+from eventlayers.operators.keys import having_keys
 from eventlayers.operators.sessions import SESSION_GAP, join_fragments, session_fragments
 from eventlayers.scratch import stage
 from eventlayers.sources.tables import ParquetTable
@@ -46,7 +46,7 @@ def session_changes_table(spark: SparkSession, folder: str) -> ParquetTable:
 
 def _session_changes(new_events: DataFrame, sessions: ParquetTable, gap: timedelta) -> DataFrame:
     nearby = sessions.partitions_of(_user_days_near(new_events, DAY + gap, gap, "start_date")) | {(None,)}
-    before = narrow(sessions.read(nearby), new_events, ["user_id"])
+    before = having_keys(sessions.read(nearby), new_events, ["user_id"])
     is_short = micros_between("session_start", "session_end") <= micros(DAY)
     after = (
         join_fragments(before.drop("start_date").unionByName(session_fragments(new_events, gap)), gap)
@@ -68,6 +68,7 @@ def maintain_sessions(
     """
 
     def apply(new_events: DataFrame, batch_id: int) -> None:
+        sessions.recover()
         if changes.read({(batch_id,)}).isEmpty():
             found = _session_changes(new_events, sessions, gap)
             changes.replace_partitions(found.withColumn("batch_id", F.lit(batch_id)), cluster=False)
@@ -87,8 +88,8 @@ def purchase_clicks_table(spark: SparkSession, folder: str) -> ParquetTable:
 
 
 def _on_user_days(events: ParquetTable, user_days: DataFrame) -> DataFrame:
-    """The stored events of those users on those dates, and a few others."""
-    return narrow(events.read(events.partitions_of(user_days)), user_days, user_days.columns)
+    """The stored events of those users on those dates."""
+    return having_keys(events.read(events.partitions_of(user_days)), user_days, user_days.columns)
 
 
 def match_clicks_to_purchases(
@@ -106,6 +107,7 @@ def match_clicks_to_purchases(
     """
 
     def apply(events: DataFrame, _: int) -> None:
+        matches.recover()
         seen.append(events.withColumn("event_date", utc_date("event_timestamp")))
         affected = _user_days_near(events, timedelta(0), reach, "event_date")
         due = stage(_on_user_days(seen, affected).where(is_purchase()))

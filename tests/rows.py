@@ -1,8 +1,10 @@
 """Short ways to write input rows, and to look at results and stored files."""
 
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventlayers import schemas
 from eventlayers.run import utc
+from eventlayers.sources.tables import ParquetTable
 
 START = utc("2025-07-01T12:00:00")
 
@@ -81,3 +84,16 @@ def data_files(folder: str) -> set[str]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def killed_during_swap(victim: ParquetTable) -> AbstractContextManager:
+    """Stop a job once the old partitions of `victim` are gone, before any new one is in place."""
+    swap = ParquetTable._swap
+
+    def half_swap(table, rows, scope, cluster):
+        if table.folder != victim.folder:
+            return swap(table, rows, scope, cluster)
+        swap(table, rows.limit(0), scope, cluster)
+        raise OSError("killed")
+
+    return patch.object(ParquetTable, "_swap", half_swap)

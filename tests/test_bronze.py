@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -15,6 +16,7 @@ from eventlayers.plans import bronze
 from eventlayers.queries import ingestion
 from eventlayers.sources.dataset import input_table, load
 from eventlayers.sources.tables import ParquetTable
+from tests import awkward_dataset
 from tests.equivalence import assert_same_rows
 from tests.rows import data_files, delivery_of, minute, record, values
 
@@ -39,10 +41,50 @@ def test_a_late_update_arrives_and_a_rerun_adds_nothing(spark, lake):
 def test_the_lookback_includes_its_edge(spark, lake, lookback, admitted):
     bronze.ingest_records(delivery_of(spark, record("newest", 60)), lake.bronze, FIRST)
     late = delivery_of(spark, record("edge", 0), record("old", -0.01), record("timeless", timestamp="unknown"))
-    bronze.ingest_records(late, lake.bronze, SECOND, lookback)
+    assert bronze.ingest_records(late, lake.bronze, SECOND, lookback) == 3 - len(admitted)
     assert values(lake.bronze.read({(SECOND.run_id,)}), "user_id") == admitted
 
 
+def test_an_event_from_the_future_does_not_block_the_next_run(spark, lake):
+    bronze.ingest_records(delivery_of(spark, record("ann", timestamp="2026-03-01T00:00:00Z")), lake.bronze, FIRST)
+    assert bronze.ingest_records(delivery_of(spark, record("bo"), record("cy")), lake.bronze, SECOND) == 0
+    assert values(lake.bronze.read(), "user_id") == ["ann", "bo", "cy"]
+
+
+@pytest.mark.parametrize("failing_step", ["tables.ParquetTable.replace_partitions", "journal.Journal.close"])
+def test_each_landed_file_is_read_once_despite_a_crash(lake, tmp_path, failing_step):
+    def land_and_ingest(name, user, run):
+        (tmp_path / "in" / name).write_text(json.dumps(record(user)))
+        bronze.ingest_landing_folder(str(tmp_path / "in"), lake.bronze, lake.corrupt_documents, run)
+
+    (tmp_path / "in").mkdir()
+    land_and_ingest("a [1] 100%.json", "ann", FIRST)
+    with patch(f"eventlayers.sources.{failing_step}", side_effect=SystemExit), pytest.raises(SystemExit):
+        land_and_ingest("b.jsonl", "bo", SECOND)
+    land_and_ingest("a [1] 100%.json", "never read", THIRD)
+    land_and_ingest("copy.json", "ann", FIRST)
+
+    expected = [("ann", FIRST.run_id), ("ann", f"{FIRST.run_id}_1"), ("bo", SECOND.run_id)]
+    assert values(lake.bronze.read(), "user_id", "run_id") == expected
+
+
+def test_undeclared_fields_are_kept_at_any_depth(spark, tmp_path):
+    def leaves(path, value):
+        if isinstance(value, dict | list):
+            for name, inner in value.items() if isinstance(value, dict) else enumerate(value):
+                yield from leaves([*path, str(name)], inner)
+        elif value is not None:
+            yield ".".join(path), value if isinstance(value, str) else json.dumps(value)
+
+    further = r"""{"v": "old", "v": "1", "Page": "'q", "": "", "n": null, "é\n": "[\"{\\",
+        "big": 12345678901234567890123,
+        "context": {"w": 1, "w": 2.5, "e": {}, "deep": [[true, null, {"'x": "null"}], []]}, "tags": ["a", "{}"]}"""
+    content = f'[{{"user_id": "ann", "source": "upstream", "pk": "own", {further[1:]}, {{"amount": "7 EUR", "v": 3}}]'
+    files = [{"file_id": 1, "file_path": "a.json", "landed_at": minute(0), "content": content}]
+    found = ingestion.bronze_undeclared_fields(spark, awkward_dataset.write(tmp_path, {"raw_files": files}))
+    assert values(found, "field_path", "field_value") == sorted([*leaves([], json.loads(further)), ("v", "3")], key=str)
+
+
 def test_the_event_time_mark_is_strict_once_it_exists(spark, lake):
     first = [record("a", 10), record("timeless", timestamp=None)]
     bronze.ingest_by_event_time(delivery_of(spark, *first), lake.bronze, FIRST)
@@ -81,8 +123,7 @@ def test_a_new_field_is_null_in_files_written_before_it(registered_lake, tmp_pat
 
     (landing / "b.json").write_text(json.dumps(record("bo", app_version="2")))
     wider = replace(lake.bronze, schema=schemas.extended(schemas.BRONZE, app_version=T.StringType()))
-    record_schema = schemas.extended(schemas.RAW_RECORD, app_version=T.StringType())
-    bronze.ingest_landing_folder(str(landing), wider, lake.corrupt_documents, SECOND, record_schema=record_schema)
+    bronze.ingest_landing_folder(str(landing), wider, lake.corrupt_documents, SECOND)
 
     assert values(wider.read_by_name(), "user_id", "app_version") == [("ann", None), ("bo", "2")]
     assert first_files < data_files(wider.folder)

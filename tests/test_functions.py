@@ -29,6 +29,9 @@ def test_iso_times_are_read_as_instants(spark):
         "2025-03-09T02:30+02",
         "2025-03-09T02:30:00.5-0530",
         "1969-12-31T23:59:59.999999+05:30",
+        "20250617T140000Z",
+        "20250617T1400-03",
+        "2025-06-17T14:00:00,25",
     ]
     assert _evaluate(spark, texts, parse_time("text")) == {text: utc(text) for text in texts}
 
@@ -58,7 +61,8 @@ def test_two_spellings_share_a_key_but_not_a_fingerprint(spark):
 
 
 def test_amounts_are_hashed_in_plain_notation(spark):
-    texts = ["7.0", "12.35", "-0.5", "10000000.0", "123456789.25", "0.0005"]
+    texts = ["7.0", "12.35", "-0.5", "10000000.0", "123456789.25", "0.0005", "-0.0000000000000000001", "0.0"]
+    texts += ["-12345678.0", "150000000000000000000000000000.0"]
     rows = ingest.with_fingerprint(delivery_of(spark, *({"amount": float(text)} for text in texts)))
     assert values(rows, "feature_hash") == sorted(hashlib.sha256(text.encode()).hexdigest() for text in texts)
 

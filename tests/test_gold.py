@@ -7,8 +7,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from eventlayers import Run
-from eventlayers.lake import current_features_table
+from eventlayers.operators import cdc, features
 from eventlayers.plans import gold
+from eventlayers.plans.feature_store import FeatureStore
 from eventlayers.queries.state import LATE_BATCH_START
 from eventlayers.sources.dataset import load
 from tests.equivalence import assert_same_rows
@@ -55,26 +56,41 @@ def test_a_backfill_replaces_every_day_of_its_range_and_no_other(spark, lake):
 
 def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, awkward_data, tmp_path):
     log, is_batch = load(spark, awkward_data, "bronze_events"), F.col("ingestion_ts") >= LATE_BATCH_START
-    refreshed, rebuilt = (current_features_table(spark, str(tmp_path / name)) for name in ("refreshed", "rebuilt"))
-    gold.rebuild_current_features(log, rebuilt)
-    gold.rebuild_current_features(log.where(~is_batch), refreshed)
+    store = FeatureStore(spark, str(tmp_path))
+    store.load(log.where(~is_batch))
 
-    assert not gold.refresh_from_batch(log.where(is_batch), log, refreshed).isEmpty()
-    files = data_files(refreshed.folder)
-    assert gold.refresh_from_batch(log.where(is_batch), log, refreshed).isEmpty()
+    assert not store.refresh(log.where(is_batch), log).isEmpty()
+    files = data_files(store.versions.folder)
+    assert store.refresh(log.where(is_batch), log).isEmpty()
 
-    assert data_files(refreshed.folder) == files
-    assert_same_rows(refreshed.read().toArrow(), rebuilt.read().toArrow())
+    assert data_files(store.versions.folder) == files
+    assert_same_rows(store.read().toArrow(), features.current_features(cdc.live_events(log)).toArrow())
 
 
-def test_a_refresh_takes_back_a_deleted_last_event_and_follows_a_moved_one(spark, tmp_path):
+@pytest.mark.parametrize(("max_versions", "left"), [(32, 2), (1, 1)])
+def test_a_refresh_takes_back_a_deleted_last_event_and_follows_a_moved_one(spark, tmp_path, max_versions, left):
     old = [change("first"), change("last", happened=10), change("moved", user_id="bo"), change("z", user_id="zoe")]
     batch = [change("last", "D", 20, happened=10), change("moved", "U", 20, user_id="cy")]
-    table = current_features_table(spark, str(tmp_path / "features"))
-    gold.rebuild_current_features(log_of(spark, *old), table)
+    store = FeatureStore(spark, str(tmp_path), max_versions)
+    store.load(log_of(spark, *old))
 
-    changes = gold.refresh_from_batch(log_of(spark, *batch), log_of(spark, *old, *batch), table)
+    changes = store.refresh(log_of(spark, *batch), log_of(spark, *old, *batch))
 
     assert values(changes, "user_id", "action") == [("ann", "update"), ("bo", "delete"), ("cy", "insert")]
-    last_events = values(table.read(), "user_id", "last_event_timestamp")
+    last_events = values(store.read(), "user_id", "last_event_timestamp")
     assert last_events == [(user, minute(0)) for user in ("ann", "cy", "zoe")]
+    assert len(store.versions.files_by_folder()) == left
+
+
+def test_a_small_batch_reads_only_its_dates_and_adds_only_its_users(spark, tmp_path):
+    old, batch = [change("old", happened=-3000), change("bystander", user_id="bo")], [change("new")]
+    store = FeatureStore(spark, str(tmp_path))
+    store.load(log_of(spark, *old))
+    files = data_files(store.versions.folder)
+    for earlier_day in (tmp_path / "events" / "event_date=2025-06-29").glob("part-*"):
+        earlier_day.write_text("deliberately unreadable, made up for the test")
+
+    store.refresh(log_of(spark, *batch), log_of(spark, *old, *batch))
+
+    assert files < data_files(store.versions.folder) and values(store.versions.read({(2,)}), "user_id") == ["ann"]
+    assert values(store.read(), "user_id", "click_count") == [("ann", 2), ("bo", 1)]

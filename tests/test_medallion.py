@@ -99,6 +99,15 @@ def test_the_command_line_runs_the_layers_together_and_one_by_one(spark, tmp_pat
     assert spark.read.parquet(str(tmp_path / "copy")).count() == 3
 
 
+def test_the_command_line_keeps_extra_raw_fields(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text(json.dumps(record("ann", app_version="2", tags=["new"])))
+    fields = ["--extra-fields", "app_version string", "--keep-further-fields"]
+    assert cli.main(["run", "--lake", str(tmp_path / "lake"), "--landing", str(tmp_path / "in"), *fields]) == 0
+    stored = spark.read.parquet(str(tmp_path / "lake" / "bronze")).first()
+    assert (stored.app_version, stored.further_fields) == ("2", {"tags": '["new"]'})
+
+
 def test_the_command_line_runs_a_named_query(spark, small_data, tmp_path):
     assert cli.main(["query", "null_profile", "--data", small_data, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3

@@ -143,6 +143,22 @@ def test_users_are_offered_pages_of_their_own_taste(spark):
     assert all(user[:5] == path[1:6] for user, path in values(picks, "user_id", "path"))
 
 
+@pytest.mark.parametrize(
+    "query", [predictions.purchase_propensity, predictions.churn_risk, predictions.user_activity_forecast]
+)
+def test_a_model_is_fitted_even_on_a_few_dozen_users(spark, small_data, query):
+    scored = query(spark, small_data)
+    assert len(set(values(scored, scored.columns[-1]))) > 5
+
+
+def test_a_user_stands_out_by_sending_a_type_that_hardly_anyone_does(spark):
+    crowd = [change("k", user_id=f"user {n}", happened=day * 1440) for n in range(500) for day in range(20)]
+    # An account made up for the test, which differs only in its event type.
+    odd_one = [change("k", user_id="odd one", event_type="debug", happened=day * 1440) for day in range(20)]
+    unusual = anomalies.score_users(silver_of(spark, *crowd, *odd_one)).where("unusual")
+    assert values(unusual, "user_id", "main_signal", "rare_events") == [("odd one", "rare_events", 20)]
+
+
 def test_planted_bots_stand_out_and_people_do_not(spark, large_data):
     def account(user, events, pause, kind="click"):
         start = utc("2025-06-10")

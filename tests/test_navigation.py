@@ -2,15 +2,18 @@
 
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from eventlayers.operators import graph
 from eventlayers.queries import behaviour, common_sql
+from eventlayers.scratch import shared_folder
+from eventlayers.sources import filesystem
 from tests import awkward_dataset
 from tests.equivalence import run_sql
-from tests.rows import change, dicts
+from tests.rows import change, dicts, frame
 
 BUY, LEAVE = object(), object()
 
@@ -106,3 +109,27 @@ def test_routes_are_the_shortest(spark, data_dir):
 
     rows = sorted(dicts(behaviour.clicks_to_purchase(spark, data_dir)), key=lambda row: row["path"])
     assert rows == [route(path) for path in paths]
+
+
+def _ring(spark, weight):
+    links = [(None, "a", 1.0), ("a", "b", weight), ("b", "a", weight)]
+    names = ("source", "target", "weight")
+    return frame(spark, (dict(zip(names, link)) for link in links), "source string, target string, weight double")
+
+
+def test_a_loop_leaves_the_session_alone_and_no_checkpoint_behind(spark):
+    seen, measure = [], graph._dot_products
+
+    def measure_and_look(sweep):
+        seen.append(spark.conf.get("spark.sql.adaptive.enabled"))
+        return measure(sweep)
+
+    with patch.object(graph, "_dot_products", measure_and_look):
+        flow = graph.solve_flow(_ring(spark, 0.5), tolerance=1e-12)
+    assert set(seen) == {"true"} and not filesystem.glob(spark, f"{shared_folder(spark)}/rdd-*")
+    assert dict(flow.collect()) == pytest.approx({"a": 4 / 3, "b": 2 / 3})
+
+
+def test_a_flow_that_never_dies_out_is_an_error(spark):
+    with patch.object(graph, "_STALLED_SWEEPS", 2), pytest.raises(ArithmeticError):
+        graph._settle(_ring(spark, 1.0), persevere=True, tolerance=1e-9)

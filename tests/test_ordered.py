@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventlayers.operators import ordered
-from eventlayers.operators.prefilter import narrow
+from eventlayers.operators.keys import having_keys
 from tests.equivalence import assert_same_rows
 
 
@@ -44,10 +44,8 @@ def test_no_window_sees_more_than_a_small_share_of_a_hot_group(skewed):
     assert scanned.agg(F.max("size")).first()[0] < 6000 / 16
 
 
-@pytest.mark.parametrize(("words", "most_keys"), [(1, 5000), (1 << 10, 520)])
-def test_narrowing_keeps_wanted_keys_and_keeps_keys_whole_however_small_the_filter(spark, words, most_keys):
+def test_narrowing_keeps_exactly_the_wanted_keys_whole_and_null_among_them(spark):
     rows = spark.range(15_000).selectExpr("nullif(id % 5000, 0) AS key")
-    wanted = spark.range(500).selectExpr("nullif(id, 0) AS key")
-    kept = dict(narrow(rows, wanted, ["key"], words=words).groupBy("key").count().collect())
-    assert set(kept) >= {None, *range(1, 500)} and set(kept.values()) == {3}
-    assert len(kept) <= most_keys
+    wanted = spark.range(1000).selectExpr("nullif(id % 500, 0) AS key")
+    kept = dict(having_keys(rows, wanted, ["key"]).groupBy("key").count().collect())
+    assert kept == dict.fromkeys([None, *range(1, 500)], 3)

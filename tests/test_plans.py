@@ -6,13 +6,18 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from eventlayers.models import recommendations
 from eventlayers.operators import cdc
+from eventlayers.plans import silver
 from eventlayers.queries import behaviour, ingestion, monitoring, state, steps
 from eventlayers.scratch import stage
 from eventlayers.session import temporary_settings
+from eventlayers.sources import inventory
 from eventlayers.sources.dataset import load
 from eventlayers.sources.tables import ParquetTable
-from tests.rows import physical_plan
+from tests.rows import change, log_of, physical_plan, silver_of, values
+
+_WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(autouse=True)
@@ -32,7 +37,6 @@ def _shuffles(plan):
         (steps.row_fingerprint, 0),
         (steps.snapshot_stamp, 1),
         (state.silver_as_of, 1),
-        (state.silver_change_feed, 1),
         (behaviour.user_sessions, 2),
         (monitoring.approx_hot_keys, 2),
         (steps.quality_verdict, 3),
@@ -67,6 +71,40 @@ def test_finding_the_history_of_a_batch_does_not_shuffle_the_log(spark, small_da
     assert _shuffles(plan.partition("BroadcastExchange")[0]) == 0
 
 
+def test_finding_a_batchs_partitions_shuffles_only_the_batch(spark, lake):
+    lake.silver.append(silver_of(spark, change("k"), change("other", event_type="view")))
+    with temporary_settings(spark, _WITHOUT_BROADCASTS), inventory.key_index(lake.silver) as index:
+        places = inventory.places_of(log_of(spark, change("k")), index)
+        stored_side = physical_plan(places).partition("Bucketed: true")
+        assert values(places, "event_type") == ["click"]
+    assert "SortMergeJoin" in stored_side[0] and _shuffles(stored_side[0]) == 0 < _shuffles(stored_side[2])
+
+
+def test_an_upsert_reads_its_changes_once(spark, lake):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda pk: reads.add(1) or pk).asNondeterministic()
+    lake.silver.append(silver_of(spark, change("k")))
+    silver.upsert(log_of(spark, change("k", "U", 5)).withColumn("pk", counted("pk")), lake.silver)
+    assert reads.value == 1
+
+
+def test_counting_nulls_shuffles_no_rows(spark, small_data):
+    assert "hashpartitioning" not in physical_plan(steps.null_profile(spark, small_data))
+
+
+def test_only_changed_keys_reach_the_aggregation_of_the_change_feed(spark, small_data):
+    assert "LeftSemi" in physical_plan(state.silver_change_feed(spark, small_data)).partition("partial_max_by")[2]
+
+
+def test_suggestions_keep_the_hot_user_out_of_the_shuffle(spark):
+    visits = spark.range(0, 9000, 1, 8).selectExpr("if(id % 3 = 0, 'bot', string(id)) AS user_id", "string(id) AS path")
+    hot, members = recommendations._HotKeys.of(visits), stage(visits.select("user_id").distinct())
+    with temporary_settings(spark, _WITHOUT_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        placed = recommendations._split_join(visits, members, ["user_id"], hot.user)
+        rows_per_task = values(placed.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(rows_per_task) == 9000 and max(rows_per_task) < 1000
+
+
 def test_a_merge_splits_the_copies_of_a_hot_key_over_several_tasks(spark, lake):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS pk", "uuid() AS run_id")
     lake.silver.append(lake.silver.read_or_empty().unionByName(rows, allowMissingColumns=True), cluster=False)
@@ -76,7 +114,7 @@ def test_a_merge_splits_the_copies_of_a_hot_key_over_several_tasks(spark, lake):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     }
-    with temporary_settings(spark, as_if_large), patch.object(ParquetTable, "replace_partitions") as write:
+    with temporary_settings(spark, as_if_large), patch.object(ParquetTable, "rewrite") as write:
         lake.silver.replace_keys(stage(rows.select("pk").distinct()), lake.silver.read(()), {(None, None)})
         merged = write.call_args.args[0]
         assert merged.collect() == []

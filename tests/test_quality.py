@@ -49,12 +49,15 @@ def test_a_percentage_on_a_half_goes_to_the_even_digit(spark):
     assert quality.quality_verdict(rows).first().null_checks["user_id"].null_percent == 0.12
 
 
-def test_missing_and_mistyped_columns_fail_the_verdict(spark, lake):
+def test_missing_and_mistyped_columns_fail_only_the_schema_verdict_but_close_the_gate(spark, lake):
     rows = silver_of(spark, change("a")).drop("run_id").withColumns({"updated_at": F.lit("noon"), "note": F.lit(1)})
     rows.write.partitionBy(*lake.silver.partition_by).parquet(lake.silver.folder)
     assert not check_silver(lake.silver, lake.quality_report, RUN)
     findings = {finding["column_name"]: finding["status"] for finding in _stored_report(lake)["schema_findings"]}
     assert findings == {"run_id": "missing", "updated_at": "mistyped", "note": "extra"}
+    assert _stored_report(lake)["passed"] and not _stored_report(lake)["schema_passed"]
+    with pytest.raises(QualityGateError):
+        publish_checked_snapshot(lake.silver, lake.gold, lake.quality_report, RUN)
 
 
 def test_the_gate_publishes_nothing_until_offending_rows_are_set_aside(spark, lake, tmp_path):

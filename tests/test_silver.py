@@ -4,16 +4,19 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from eventlayers import schemas
 from eventlayers.functions.events import is_purchase
 from eventlayers.operators import cdc
-from eventlayers.plans import silver
+from eventlayers.plans import bronze, silver
 from eventlayers.sources.dataset import load
 from eventlayers.sources.tables import ParquetTable
+from eventlayers.streaming import layers
+from eventlayers.streaming.batches import Schedule
 from tests.equivalence import assert_same_rows
-from tests.rows import change, data_files, log_of, minute, silver_of, values
+from tests.rows import change, data_files, killed_during_swap, log_of, minute, silver_of, values
 
 NEXT_DAY = 24 * 60
 
@@ -58,6 +61,79 @@ def test_time_and_date_are_derived_for_a_log_that_lacks_them(spark, lake, tmp_pa
     assert values(lake.silver.read(), "event_timestamp", "event_date") == [(minute(0), minute(0).date())]
 
 
+def test_only_files_without_the_time_columns_have_them_derived(spark, lake, tmp_path):
+    text = minute(0).isoformat()
+    old, new = (log_of(spark, change(pk, happened=None, timestamp=text)) for pk in ("old", "stored null"))
+    for rows in (old.drop("event_timestamp", "event_date"), new):
+        rows.write.parquet(str(tmp_path / "mixed"), "append")
+    silver.build_silver(ParquetTable(spark, str(tmp_path / "mixed"), schemas.BRONZE), lake.silver)
+    found = values(lake.silver.read(), "pk", "event_timestamp", "event_date")
+    assert found == [("old", minute(0), minute(0).date()), ("stored null", None, None)]
+
+
+def test_a_rebuild_from_a_compacted_log_follows_moved_keys_and_drops_others_only_if_told(spark, lake, tmp_path):
+    lake.bronze.append(log_of(spark, change("stays"), *(change(pk, event_type="view") for pk in ("moved", "gone"))))
+    silver.build_silver(lake.bronze, lake.silver)
+    lake.silver.append(silver_of(spark, change("unlogged")))
+    later = [change(pk, op, 5, NEXT_DAY, event_type="view") for pk, op in (("moved", "U"), ("gone", "D"))]
+    lake.bronze.append(log_of(spark, *later))
+    compacted = bronze.write_compacted_copy(lake.bronze, str(tmp_path / "copy"), horizon=minute(9 * NEXT_DAY))
+
+    silver.build_silver(compacted, lake.silver)
+    assert values(lake.silver.read(), "pk", "op") == [("moved", "U"), ("stays", "I"), ("unlogged", "I")]
+    silver.build_silver(compacted, lake.silver, drop_unlogged=True)
+    assert values(lake.silver.read(), "pk") == ["moved", "stays"]
+
+
+def test_a_merge_copes_with_thousands_of_event_types(spark, lake):
+    lake.silver.append(silver_of(spark, *(change(f"k{n}", event_type=f"type {n}") for n in (-1, 7, 1999))))
+    deletes = log_of(spark, *(change(f"k{n}", "D", 5, event_type=f"type {n}") for n in range(2000)))
+    assert lake.silver.belonging_to(lake.silver.read(), lake.silver.partitions_of(deletes)).count() == 2
+    silver.merge_late_changes(deletes, deletes, lake.silver)
+    assert values(lake.silver.read(), "pk") == ["k-1"]
+
+
+def test_a_merge_killed_while_a_partition_is_gone_loses_nothing(spark, registered_lake):
+    table, update = registered_lake.silver, log_of(spark, change("k", "U", 5))
+    table.append(silver_of(spark, change("k"), change("bystander")))
+    with killed_during_swap(table), pytest.raises(OSError):
+        silver.upsert(update, table)
+    assert table.read().isEmpty()
+    with pytest.raises(RuntimeError, match="cut short"):
+        table.append(silver_of(spark, change("too early")))
+
+    silver.upsert(update, table)
+    assert values(table.read_by_name(), "pk", "op") == [("bystander", "I"), ("k", "U")]
+
+
+def test_a_stream_killed_while_a_partition_is_gone_loses_nothing(spark, lake, tmp_path):
+    def deliver(*changes):
+        log_of(spark, *changes).write.parquet(str(tmp_path / "inbox"), "append")
+        stream = spark.readStream.schema(schemas.BRONZE).parquet(str(tmp_path / "inbox"))
+        layers.maintain_silver(stream, lake.silver, Schedule(str(tmp_path / "progress"))).awaitTermination()
+
+    deliver(change("k"), change("bystander"))
+    with killed_during_swap(lake.silver), pytest.raises(StreamingQueryException):
+        deliver(change("k", "U", 5))
+    assert lake.silver.read().isEmpty()
+    deliver()
+    assert values(lake.silver.read(), "pk", "op") == [("bystander", "I"), ("k", "U")]
+
+
+def test_a_later_run_reads_no_stored_partition_that_lacks_its_keys(spark, lake):
+    def merge(run_id, *changes):
+        lake.bronze.append(log_of(spark, *(row | {"run_id": run_id} for row in changes)))
+        silver.merge_pending_runs(lake.bronze, lake.silver, lake.merged_runs)
+
+    merge("1", change("history", event_type="view"))
+    merge("2", change("k"))
+    for folder in (f"{lake.bronze.folder}/run_id=1", f"{lake.silver.folder}/event_type=view"):
+        for file in Path(folder).rglob("part-*"):
+            file.write_text("deliberately unreadable, made up for the test")
+    merge("3", change("k", "U", 5, NEXT_DAY))
+    assert values(lake.silver.read({("click",)}), "pk", "op") == [("k", "U")]
+
+
 def test_an_upsert_rewrites_only_partitions_in_which_a_row_changes(spark, registered_lake):
     table = registered_lake.silver
     bystanders = [change("other", event_type="view"), change("newer", "U", 9, event_type="signup")]
@@ -78,7 +154,7 @@ def test_an_upsert_rewrites_only_partitions_in_which_a_row_changes(spark, regist
     assert values(table.read_by_name(), "pk") == ["moved", "new", "newer", "other"]
     assert untouched < data_files(table.folder)
     assert len(list(Path(table.folder).glob("*/event_date=*"))) == 3
-    assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == 3
+    assert spark.sql(f"SHOW PARTITIONS {table.stored_name}").count() == 3
 
     files = data_files(table.folder)
     silver.upsert(changes, table)
@@ -101,10 +177,9 @@ def test_merging_a_log_in_arbitrary_parts_equals_resolving_it_at_once(spark, lak
     assert_same_rows(lake.silver.read().toArrow(), cdc.live_events(log).toArrow())
 
 
-@pytest.mark.parametrize("capacity", [0, 1_000_000])
-def test_resolving_only_keys_that_were_ever_purchases_finds_the_same_purchases(spark, awkward_data, capacity):
+def test_resolving_only_keys_that_were_ever_purchases_finds_the_same_purchases(spark, awkward_data):
     log = load(spark, awkward_data, "bronze_events")
-    candidates = cdc.versions_of_keys_that_ever(log, is_purchase(), capacity)
+    candidates = cdc.versions_of_keys_that_ever(log, is_purchase())
     assert candidates.count() < log.count()
     assert_same_rows(*(cdc.live_events(rows).where(is_purchase()).toArrow() for rows in (candidates, log)))
 

@@ -5,21 +5,24 @@ import json
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
-from eventlayers import Run, scratch
-from eventlayers.plans import bronze
+from eventlayers import Run, schemas, scratch
+from eventlayers.operators.documents import file_manifest
+from eventlayers.plans import bronze, medallion
 from eventlayers.session import temporary_settings, tune
-from eventlayers.sources import filesystem
-from tests.rows import START, change, data_files, record, silver_of, values
+from eventlayers.sources import archive, filesystem
+from eventlayers.sources.dataset import load
+from tests.rows import START, change, data_files, delivery_of, frame, minute, record, silver_of, values
 
 ODD_TYPES = ["click", "Click", " click", "ui/click", "007", "", "it's 100%", "${env:HOME}", "a=b,[*]", "..", None]
+ODD_TYPES += ["x" * 300, "/" * 64, "__EMPTY_TEXT__", "__HIVE_DEFAULT_PARTITION__", "клик", "two\nlines"]
 
 
 def _catalog_partitions(table):
-    return table.spark.sql(f"SHOW PARTITIONS {table.name}").count()
+    return table.spark.sql(f"SHOW PARTITIONS {table.stored_name}").count()
 
 
 def test_partition_values_come_back_unchanged_by_folder_and_by_name(spark, registered_lake):
@@ -34,6 +37,15 @@ def test_partition_values_come_back_unchanged_by_folder_and_by_name(spark, regis
     assert values(table.read_by_name({("", None)}), "event_type") == [""]
 
 
+def test_any_event_type_passes_through_two_runs_and_reads_true_in_plain_sql(spark, registered_lake):
+    lake, kinds = registered_lake, [kind for kind in ODD_TYPES if kind is not None]
+    for run, op in enumerate("IU"):
+        delivery = delivery_of(spark, *(record("ann", op=op, changed=run, event_type=kind) for kind in ODD_TYPES))
+        medallion.run_from_records(delivery, lake, Run.at(minute(run)))
+    assert values(spark.sql(f"SELECT * FROM {lake.silver.name} WHERE op = 'U'"), "event_type") == sorted(kinds)
+    assert spark.sql(f"SELECT * FROM {lake.silver.name} WHERE event_type IN ('', 'click')").count() == 2
+
+
 @pytest.mark.parametrize("lake_fixture", ["lake", "registered_lake"])
 def test_emptied_partitions_leave_storage_and_catalog(spark, request, lake_fixture):
     table = request.getfixturevalue(lake_fixture).silver
@@ -87,6 +99,34 @@ def test_compressed_and_nested_files_are_read(lake, tmp_path):
     assert lake.corrupt_documents.read().isEmpty()
 
 
+def test_ingest_and_manifest_agree_on_byte_order_marks(spark, lake, tmp_path):
+    line = json.dumps(record("ann"))
+    contents = [f"\ufeff{line}", f"\ufeff\ufeff{line}", f"{line}\n\ufeff{line}", "\ufeff"]
+    named = [(name, content) for name in ("a.json", "a.jsonl") for content in contents]
+    rows = [dict(file_id=n, file_path=name, landed_at=START, content=text) for n, (name, text) in enumerate(named)]
+    files = frame(spark, rows, schemas.RAW_FILES)
+    archive.restore_files(files, str(tmp_path / "in"))
+    bronze.ingest_landing_folder(str(tmp_path / "in"), lake.bronze, lake.corrupt_documents, Run.at(START))
+    listed = file_manifest(files).groupBy().sum("record_count", "corrupt_documents").first()
+    assert listed == (lake.bronze.read().count(), lake.corrupt_documents.read().count()) == (3, 4)
+
+
+def test_a_report_is_never_seen_half_written(lake):
+    lake.quality_report.replace({"total_rows": 1})
+    with patch.object(filesystem, "rename", side_effect=SystemExit), pytest.raises(SystemExit):
+        lake.quality_report.replace({"total_rows": 2})
+    assert values(lake.quality_report.read(), "total_rows") == [1]
+    lake.quality_report.replace({"total_rows": 30})
+    assert values(lake.quality_report.read(), "total_rows") == [30]
+
+
+def test_reading_leaves_the_session_as_it_is(spark, small_data):
+    session = spark.newSession()
+    before = session.conf.getAll
+    load(session, small_data, "bronze_events")
+    assert session.conf.getAll == before
+
+
 def test_a_scope_releases_only_the_scratch_folders_made_inside_it(spark):
     outer = scratch.scratch_folder(spark, "outer")
     with scratch.scratch_scope(spark):
