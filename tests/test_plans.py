@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlayers.models import recommendations
 from eventlayers.operators import cdc
+from eventlayers.operators.keys import per_key
 from eventlayers.plans import silver
 from eventlayers.queries import behaviour, ingestion, monitoring, state, steps
 from eventlayers.scratch import stage
@@ -18,6 +19,11 @@ from eventlayers.sources.tables import ParquetTable
 from tests.rows import change, log_of, physical_plan, silver_of, values
 
 _WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+_AS_IF_LARGE = _WITHOUT_BROADCASTS | {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+}
 
 
 @pytest.fixture(autouse=True)
@@ -108,14 +114,15 @@ def test_suggestions_keep_the_hot_user_out_of_the_shuffle(spark):
 def test_a_merge_splits_the_copies_of_a_hot_key_over_several_tasks(spark, lake):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS pk", "uuid() AS run_id")
     lake.silver.append(lake.silver.read_or_empty().unionByName(rows, allowMissingColumns=True), cluster=False)
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-    }
-    with temporary_settings(spark, as_if_large), patch.object(ParquetTable, "rewrite") as write:
+    with temporary_settings(spark, _AS_IF_LARGE), patch.object(ParquetTable, "rewrite") as write:
         lake.silver.replace_keys(stage(rows.select("pk").distinct()), lake.silver.read(()), {(None, None)})
         merged = write.call_args.args[0]
         assert merged.collect() == []
     assert "skew=true" in physical_plan(merged)
+
+
+def test_joins_to_a_summary_of_the_same_rows_split_a_hot_key(spark):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id) AS pk", "sha1(string(id)) AS payload")
+    with temporary_settings(spark, _AS_IF_LARGE):
+        for joined in (rows.join(per_key(rows, ["pk"], F.count("*")), "pk"), cdc.versions_of(rows, rows)):
+            assert len(joined.collect()) == 60_000 and "skew=true" in physical_plan(joined)
