@@ -73,7 +73,7 @@ def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     table, report = input_table(spark, data_dir, "silver_events"), new_lake(spark).quality_report
     for run in (DAY_BEFORE_RUN, SILVER_RUN):
         check_silver(table, report, run)
-    return report.read().drop("null_checks", "schema_findings")
+    return report.read().drop("null_checks", "schema_findings", "schema_passed")
 
 
 def audit_sink(spark: SparkSession, data_dir: str) -> DataFrame:
