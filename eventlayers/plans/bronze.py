@@ -27,7 +27,7 @@ def _admitted(rows: DataFrame, bronze: ParquetTable, run: Run, lookback: timedel
     if lookback is None:
         return rows, 0
     newest = (record.newest_update for record in run_records(bronze) if record.run_id != run.run_id)
-    rows, is_admitted = stage(rows), ingest.is_within_lookback(max(filter(None, newest), default=None), lookback)
+    is_admitted = ingest.is_within_lookback(max(filter(None, newest), default=None), lookback)
     if skipped := rows.where(~is_admitted).count():
         logger.warning("Run %s skips %d changes that lie outside its lookback of %s.", run.run_id, skipped, lookback)
     return rows.where(is_admitted), skipped
@@ -36,7 +36,7 @@ def _admitted(rows: DataFrame, bronze: ParquetTable, run: Run, lookback: timedel
 def ingest_records(
     records: DataFrame, bronze: ParquetTable, run: Run, lookback: timedelta | None = None, undone: Collection[str] = ()
 ) -> int:
-    """Append delivered records to Bronze, and return how many a `lookback` skipped.
+    """Append delivered records to Bronze, and return how many distinct changes a `lookback` skipped.
 
     A missing Bronze takes all of them as they are; an unreadable one is an error, because loading
     everything again would double the history. An existing one takes each change that it lacks once,
@@ -48,8 +48,7 @@ def ingest_records(
     bronze.recover()
     with scratch_scope(bronze.spark):
         if bronze.exists():
-            rows, skipped = _admitted(rows, bronze, run, lookback)
-            rows = stage(ingest.distinct_changes(rows))
+            rows, skipped = _admitted(stage(ingest.distinct_changes(rows)), bronze, run, lookback)
             rows = ingest.unseen_changes(rows, cdc.without_runs(bronze.read(partitions_holding(bronze, rows)), undone))
         bronze.append(rows, cluster=False)
     return skipped
