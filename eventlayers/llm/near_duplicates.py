@@ -7,12 +7,12 @@ every link is confirmed on the whole texts.
 1. Texts with equal multisets collapse into one node.
 2. Each band of a node's signature names a bucket. Every member of a bucket is compared with its
    leader, which settles a group of near copies with about one pair for each member.
-3. A bucket that still spans several classes is cut into blocks, and tasks compare one block's
-   signatures with another's. Only pairs from different classes whose signatures nearly agree come
-   out to be confirmed. So no bucket is capped, none meets in one task, and its pairs are never rows.
+3. The members of all buckets with one leader form its circle. A circle that still spans several
+   classes is cut into blocks, and a task compares two blocks exactly with one matrix product. Only
+   as many links come out as it takes to join the classes. So no bucket is capped, none meets in one
+   task, and its pairs never become rows.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -24,19 +24,24 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlayers.functions.aggregates import total
 from eventlayers.llm import arrays, components, dart_minhash
 from eventlayers.llm.arrays import RunHasher, Words
 from eventlayers.llm.corpus import KEY, keyed_texts, take_documents
 from eventlayers.llm.tasks import Columns, map_partitions, map_texts, stage, workspace
 from eventlayers.operators.keys import per_key
 
+# A short text counts as this long, which bounds the members of a block and so the matrix of a tile.
+_LEAST_BYTES_PER_MEMBER = 4096
+_COLUMNS_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class Similarity:
     """What counts as a near copy, and how signatures look for it.
 
-    With the defaults, a pair exactly at the threshold is overlooked about once in 10,000 times, and a
-    pair at 0.85 less than once in a million.
+    With the defaults, a pair exactly at the threshold shares no bucket once in 17,000 times, and a pair
+    at 0.85 less than once in a million.
     """
 
     shingle_words: int = 5
@@ -44,16 +49,6 @@ class Similarity:
     bands: int = 32
     band_size: int = 6
 
-    @property
-    def coordinates(self) -> int:
-        return self.bands * self.band_size
-
-    @property
-    def least_agreement(self) -> float:
-        """The equal coordinates expected at the threshold, less four standard deviations."""
-        expected = self.coordinates * self.threshold
-        return expected - 4 * math.sqrt(expected * (1 - self.threshold))
-
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's distinct shingle hashes in order, how often each occurs, and the bounds of the texts."""
         words = Words.of(pc.ascii_lower(texts))
@@ -69,15 +64,14 @@ class Similarity:
         return hashes[firsts], np.diff(firsts, append=len(hashes)), np.searchsorted(firsts, bounds)
 
     def sign(self, batch: pa.RecordBatch) -> Columns:
-        """A digest of each text's multiset, its buckets, and one byte of each coordinate as its sketch."""
+        """A digest of each text's multiset, and its buckets."""
         shingles, counts, bounds = self.shingles(batch["text"])
-        signatures = dart_minhash.signatures(shingles, counts, bounds, self.coordinates)
+        signatures = dart_minhash.signatures(shingles, counts, bounds, self.bands * self.band_size)
         buckets = signatures.reshape(-1, self.band_size).sum(axis=1).view(np.int64)
-        weighted, rows = arrays.rehash(shingles, counts), np.arange(batch.num_rows + 1)
+        weighted = arrays.rehash(shingles, counts)
         return {name: batch[name] for name in KEY} | {
             "content": [xxhash.xxh3_128_digest(weighted[start:stop]) for start, stop in pairwise(bounds.tolist())],
-            "buckets": arrays.list_column(buckets, rows * self.bands),
-            "sketch": arrays.binary_column(signatures.astype(np.uint8).reshape(-1), rows * self.coordinates),
+            "buckets": arrays.list_column(buckets, np.arange(batch.num_rows + 1) * self.bands),
         }
 
     def confirm(self, pairs: pa.RecordBatch) -> Columns:
@@ -94,49 +88,57 @@ class Similarity:
         is_link = pa.array(shared / (sizes - shared) >= self.threshold)
         return {side: pairs[side].filter(is_link) for side in "ab"}
 
-    def suspects(self, tiles: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        """From pairs of blocks, the members of different classes whose sketches nearly agree."""
+    def links_among(self, texts: pa.Array) -> np.ndarray:
+        """A square matrix that tells exactly which of `texts` reach the threshold."""
+        shingles, counts, bounds = self.shingles(texts)
+        sizes = np.add.reduceat(counts, bounds[:-1])
+        # Numbering a shingle's repeats turns multisets into sets, whose overlaps are dot products.
+        elements = arrays.rehash(np.repeat(shingles, counts), arrays.ranges(0, counts))
+        order = np.argsort(elements)
+        holders = np.unique(elements[order], return_counts=True)[1]
+        rows, holders = arrays.owners(sizes)[order][np.repeat(holders > 1, holders)], holders[holders > 1]
+        shared, row_bounds = np.zeros((len(texts), len(texts))), arrays.bounds_of(holders)
+        for first in range(0, len(holders), _COLUMNS_AT_ONCE):
+            columns = arrays.owners(holders[first : first + _COLUMNS_AT_ONCE])
+            holds = np.zeros((len(texts), columns[-1] + 1), np.float32)
+            holds[rows[row_bounds[first] :][: len(columns)], columns] = 1
+            shared += holds @ holds.T
+        return shared / (sizes[:, None] + sizes - shared) >= self.threshold
+
+    def join_classes(self, tiles: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        """For each tile, link every class in it to the least one that it is connected with there."""
         for batch in tiles:
-            found = [self._agreeing(_Block(left.values), _Block(right.values)) for left, right in zip(*batch.columns)]
-            a, b = np.sort(np.concatenate(found), axis=1).T
-            yield {"a": a, "b": b}
-
-    def _agreeing(self, left: "_Block", right: "_Block") -> np.ndarray:
-        i, j = np.nonzero(left.roots[:, None] != right.roots)
-        close = np.count_nonzero(left.sketches[i] == right.sketches[j], axis=1) >= self.least_agreement
-        return np.column_stack([left.nodes[i[close]], right.nodes[j[close]]])
-
-
-class _Block:
-    def __init__(self, members: pa.StructArray) -> None:
-        self.nodes, self.roots = members.field("node").to_numpy(), members.field("root").to_numpy()
-        self.sketches = arrays.raw_bytes(members.field("sketch"))[0].reshape(len(members), -1)
-
-
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 128) -> DataFrame:
+            links = []
+            for members in (tile.values for tile in batch["members"]):
+                roots = least = members.field("root").to_numpy()
+                adjacent = self.links_among(members.field("text")) | (roots[:, None] == roots)
+                while ((lowered := np.where(adjacent, least, roots.max()).min(axis=1)) < least).any():
+                    least = lowered
+                links.append(np.column_stack([roots, least])[least < roots])
+            yield dict(zip("ab", np.unique(np.concatenate(links), axis=0).T))
+
+
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = 1 << 20
+) -> DataFrame:
     """Give each input row its `class_id` (the least `doc_id` of its class), `class_size`, `kept` and `text_key`.
 
     Words are compared after lower-casing A to Z, and a text of any length is read whole. One with fewer
     words than a shingle is a single shingle, so null, empty and blank texts form one class. Repeated
     rows all count, and exactly one row of a class is `kept`. A null id is larger than all others. No
-    rows give no rows. `block_size` bounds the tasks of large buckets and does not affect the result.
+    rows give no rows. `block_bytes` bounds the tasks of large circles and does not affect the result.
     """
-    texts = keyed_texts(docs)
-    schema = "doc_id long, text_key long, content binary, buckets array<long>, sketch binary"
+    texts, schema = keyed_texts(docs), "doc_id long, text_key long, content binary, buckets array<long>"
     with workspace(docs.sparkSession) as keep:
         signed = stage(map_texts(texts, similarity.sign, schema).withColumn("row", F.monotonically_increasing_id()))
         nodes = _distinct_contents(signed)
-        members = _bucket_members(nodes)
-        node_texts = _texts_of(nodes.join(members.select("node").distinct(), "node"), texts)
-
-        to_leaders = members.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        to_leaders = stage(to_leaders.where("a < b").distinct())
-        roots = components.roots(_confirmed(to_leaders, node_texts, similarity))
+        circles = _circles(nodes)
+        involved = circles.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
+        node_texts = _texts_of(nodes.join(involved, "node"), texts)
 
-        tiles = _tiles(members, roots, nodes, block_size)
-        others = map_partitions(tiles, similarity.suspects, "a long, b long").distinct()
-        further = _confirmed(others.join(to_leaders, ["a", "b"], "anti"), node_texts, similarity)
-        roots = components.roots(further.union(roots))
+        roots = components.roots(_confirmed(circles.toDF("a", "b"), node_texts, similarity))
+        tiles = _tiles(circles, roots, node_texts, block_bytes)
+        roots = components.roots(map_partitions(tiles, similarity.join_classes, "a long, b long").union(roots))
         return keep(_classes(signed.join(_with_root(nodes.select("node", "content"), roots), "content")))
 
 
@@ -147,7 +149,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _distinct_contents(signed: DataFrame) -> DataFrame:
     """One node for each multiset. The more copies it has, the likelier it is the original that others derive from."""
-    contents = signed.groupBy("content", "buckets", "sketch").agg(
+    contents = signed.groupBy("content", "buckets").agg(
         F.min_by("doc_id", "row").alias("doc_id"),
         F.min_by("text_key", "row").alias("text_key"),
         (F.count("*") + F.xxhash64("content") / 2.0**65).alias("priority"),
@@ -155,16 +157,18 @@ def _distinct_contents(signed: DataFrame) -> DataFrame:
     return stage(contents.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes of each bucket that has several, with the bucket's `size` and `leader`."""
+def _circles(nodes: DataFrame) -> DataFrame:
+    """Each `leader` with every other `node` of the buckets that it leads."""
     entries = nodes.select("node", "priority", F.explode("buckets").alias("bucket"))
     buckets = per_key(entries, ["bucket"], F.count("*").alias("size"), F.max_by("node", "priority").alias("leader"))
-    return stage(entries.drop("priority").join(buckets.where(F.col("size") > 1), "bucket"))
+    members = entries.join(buckets.where(F.col("size") > 1), "bucket").where(F.col("node") != F.col("leader"))
+    return stage(members.select("leader", "node").distinct())
 
 
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    key = F.struct(*KEY).alias("key")
-    return stage(texts.select(key, "text").dropDuplicates(["key"]).join(nodes.select(key, "node"), "key").drop("key"))
+    wanted = nodes.select("node", *KEY).toDF("node", "wanted_id", "text_key")
+    found = texts.join(wanted, "text_key").where(F.col("doc_id").eqNullSafe(F.col("wanted_id")))
+    return stage(found.select("node", "text", F.octet_length("text").alias("bytes")).dropDuplicates(["node"]))
 
 
 def _confirmed(pairs: DataFrame, node_texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -177,32 +181,35 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _tiles(members: DataFrame, roots: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
-    """The pairs of blocks that can hold a link between two classes.
+def _tiles(circles: DataFrame, roots: DataFrame, node_texts: DataFrame, block_bytes: int) -> DataFrame:
+    """The `members` of each pair of blocks that can hold a link between two classes.
 
-    The leader's class gets blocks of its own, which need not meet each other. So a huge group of near
-    copies with a few strays costs time in proportion to its size.
+    The leader's class gets blocks of its own, numbered below zero, which need not meet each other. So a
+    huge group of near copies with a few strays costs time in proportion to its size.
     """
-    members = _with_root(members.where(F.col("size") > 2), roots)
-    members = members.join(roots.toDF("leader", "leading"), "leader", "left")
-    members = stage(members.withColumn("stray", F.col("root") != F.coalesce("leading", "leader")))
+    members = _with_root(circles, roots).join(roots.toDF("leader", "leading"), "leader", "left")
+    members = members.withColumn("stray", F.col("root") != F.coalesce("leading", "leader"))
+    members, stray = stage(members.join(node_texts.drop("text"), "node")), F.col("stray")
+    room = F.greatest("bytes", F.lit(_LEAST_BYTES_PER_MEMBER)) / block_bytes
     counts = per_key(
         members,
-        ["bucket"],
-        F.ceil(F.count_if("stray") / block_size).alias("stray_blocks"),
-        F.ceil(F.count_if(~F.col("stray")) / block_size).alias("leading_blocks"),
+        ["leader"],
+        F.ceil(total(room, stray)).alias("stray_blocks"),
+        F.ceil(total(room, ~stray)).alias("leading_blocks"),
+        (F.min("root") < F.max("root")).alias("is_mixed"),
     )
     draw = F.xxhash64("node")
-    block = F.when(F.col("stray"), F.pmod(draw, "stray_blocks")).otherwise(-1 - F.pmod(draw, "leading_blocks"))
+    block = F.when(stray, F.pmod(draw, "stray_blocks")).otherwise(-1 - F.pmod(draw, "leading_blocks"))
     blocks = stage(
-        members.join(counts.where(F.col("stray_blocks") > 0), "bucket")
-        .join(nodes.select("node", "sketch"), "node")
-        .groupBy("bucket", "stray_blocks", block.alias("block"))
-        .agg(F.collect_list(F.struct("node", "root", "sketch")).alias("members"))
+        members.join(counts.where("is_mixed"), "leader")
+        .join(node_texts, "node")
+        .groupBy("leader", "stray_blocks", block.alias("block"))
+        .agg(F.collect_list(F.struct("root", "text")).alias("members"))
     )
-    partners = F.explode(F.sequence(F.greatest("block", F.lit(0)), F.col("stray_blocks") - 1)).alias("block")
-    left = blocks.select("bucket", partners, F.col("members").alias("left"))
-    return left.join(blocks.withColumnRenamed("members", "right"), ["bucket", "block"]).select("left", "right")
+    partner = F.explode(F.sequence(F.greatest("block", F.lit(0)), F.col("stray_blocks") - 1))
+    partners = blocks.select("leader", F.col("block").alias("partner"), F.col("members").alias("others"))
+    both = F.when(F.col("block") == F.col("partner"), F.col("members")).otherwise(F.concat("members", "others"))
+    return blocks.withColumn("partner", partner).join(partners, ["leader", "partner"]).select(both.alias("members"))
 
 
 def _classes(rows: DataFrame) -> DataFrame:

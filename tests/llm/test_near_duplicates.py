@@ -9,6 +9,9 @@ from eventlayers.llm import components, dart_minhash
 from eventlayers.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
+# Bands of one coordinate fill the buckets, and blocks of four cut them into many tiles.
+CROWDED = {"similarity": Similarity(bands=16, band_size=1), "block_bytes": 1 << 14}
+
 
 def brute_force(rows: list[tuple]) -> Counter:
     def shingles(text: str | None) -> Counter:
@@ -56,9 +59,7 @@ def test_signatures_agree_as_often_as_the_weighted_sets_overlap():
         assert (left == right).mean() == pytest.approx(weights.min(axis=0).sum() / weights.max(axis=0).sum(), abs=0.03)
 
 
-@pytest.mark.parametrize(
-    "settings", [{}, {"similarity": Similarity(bands=16, band_size=1), "block_size": 4}], ids=["default", "crowded"]
-)
+@pytest.mark.parametrize("settings", [{}, CROWDED], ids=["default", "crowded"])
 def test_classes_equal_those_of_all_pairs(spark, settings):
     rows = hard_corpus() + odd_rows()
     classes = find_near_duplicates(with_clashing_columns(documents(spark, rows)), **settings)
