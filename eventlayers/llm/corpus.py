@@ -13,6 +13,8 @@ KEY = ["doc_id", "text_key"]
 # A word is a run of characters between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_COPIES_PER_RUN = 1 << 16
+
 
 def whole_text() -> Column:
     """A document's text, in which null counts as empty."""
@@ -28,16 +30,24 @@ def keyed_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(*_key_columns(), whole_text().alias("text"), *more)
 
 
+def numbered_copies(rows: DataFrame, count: str) -> DataFrame:
+    """Each row `count` times, with `copy` from 0. It takes two steps, so that no count makes a huge array."""
+    last = F.col(count) - 1
+    runs = rows.where(last >= 0).withColumn("copy", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))))
+    return runs.withColumn("copy", F.explode(F.sequence("copy", F.least(F.col("copy") + _COPIES_PER_RUN - 1, last))))
+
+
 def take_documents(docs: DataFrame, choices: DataFrame, copies: Column, also_by: Sequence[str] = ()) -> DataFrame:
     """The rows of `docs` with all their columns, each as often as `copies` adds up to for its key in `choices`.
 
     Rows that agree in id, text and the columns `also_by` are interchangeable, and one stands for all.
     """
-    wanted = (
-        choices.groupBy(F.struct(*KEY, *also_by).alias("key"))
-        .agg(F.sum(copies.cast("long")).alias("copies"))
-        .where(F.col("copies") > 0)
-    )
-    rows = docs.select(F.struct(*_key_columns(), *also_by).alias("key"), F.struct("*").alias("row"))
-    repeated = rows.dropDuplicates(["key"]).join(wanted, "key").select("row", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select("row.*")
+
+    def identity(doc_id: Column, text_key: Column) -> list[Column]:
+        """Plain columns without nulls, so that dropping repeats and joining share one shuffle of the texts."""
+        rest = [doc_id.isNull(), text_key, *also_by, *map(F.isnull, also_by)]
+        return [F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64(*rest).alias("rest")]
+
+    wanted = choices.groupBy(*identity(*map(F.col, KEY))).agg(F.sum(copies.cast("long")).alias("copies"))
+    rows = docs.select(*identity(*_key_columns()), F.struct("*").alias("row")).dropDuplicates(["id", "rest"])
+    return numbered_copies(rows.join(wanted, ["id", "rest"]), "copies").select("row.*")

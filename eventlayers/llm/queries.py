@@ -79,10 +79,13 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def sequence_pieces(docs: DataFrame) -> DataFrame:
+    return packing.cut_pieces(docs, Vocabulary.load(SEQUENCE_VOCABULARY), SEQUENCE_END_ID, SEQUENCE_TOKENS)
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
     """The sequence and offset of each piece of `docs`, with a checksum of its ids."""
-    pieces = packing.cut_pieces(docs, Vocabulary.load(SEQUENCE_VOCABULARY), SEQUENCE_END_ID, SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack(sequence_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

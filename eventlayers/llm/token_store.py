@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlayers.llm import arrays, tokenizing
-from eventlayers.llm.corpus import KEY, keyed_texts
+from eventlayers.llm.corpus import KEY, keyed_texts, numbered_copies
 from eventlayers.llm.perfect_hash import PerfectHash
 from eventlayers.llm.tasks import Columns, map_partitions, slices, stage, workspace
 from eventlayers.llm.tokenizing import Vocabulary
@@ -160,7 +160,7 @@ class TokenReader:
 def keys_of(docs: DataFrame) -> DataFrame:
     """The `doc_id` and `copy` under which a store holds each row of `docs`."""
     counts = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).count()
-    return counts.select("doc_id", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("copy"))
+    return numbered_copies(counts, "count").drop("count")
 
 
 def _with_copy_numbers(entries: DataFrame, shards: DataFrame) -> DataFrame:

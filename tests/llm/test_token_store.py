@@ -2,9 +2,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from eventlayers.llm.perfect_hash import PerfectHash
 from eventlayers.llm.token_store import TokenReader, TokenStore, keys_of
+from eventlayers.session import temporary_settings
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
 
@@ -43,6 +45,26 @@ def test_odd_rows_round_trip_in_id_order(spark, tmp_path, vocabulary, plain_ids,
     assert store.read(spark.range(195, 900).toDF("doc_id")).count() == 5
 
 
+def test_a_task_that_dies_halfway_through_a_shard_does_not_harm_the_store(spark, tmp_path, vocabulary, plain_ids):
+    class DiesOnItsSecondSlice:
+        size, calls = vocabulary.size, 0
+
+        def encode(self, texts, end_id):
+            self.calls += 1
+            if self.calls == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("task lost")
+            return vocabulary.encode(texts, end_id)
+
+    text = "word " * 60_000
+    docs = documents(spark, [(i, text) for i in range(10)])
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        store = TokenStore.write(docs, DiesOnItsSecondSlice(), 2, str(tmp_path))
+    ids = np.array([*plain_ids(text), 2], "<u4")
+    assert len(list(tmp_path.glob("shards/*.bin"))) == 2
+    fetched = sorted((row.doc_id, row.start, row.ids == ids.tobytes()) for row in store.read(keys_of(docs)).collect())
+    assert fetched == [(i, i * len(ids), True) for i in range(10)]
+
+
 def test_an_empty_store_knows_no_key_and_is_not_replaced(spark, tmp_path, vocabulary):
     store = TokenStore.write(documents(spark, []), vocabulary, 2, str(tmp_path))
     assert store.read(spark.range(5).toDF("doc_id")).count() == 0
