@@ -6,10 +6,11 @@ DATA_DIR holds `documents.parquet` and `labels.parquet`. Each stage gets all tha
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlayers.llm import exact_duplicates, mixing, near_duplicates, quality, queries
+from eventlayers.llm import exact_duplicates, mixing, near_duplicates, packing, quality, queries
 from eventlayers.llm.tasks import workspace
 
 
@@ -31,6 +32,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Where each piece of each row goes, with a checksum of its ids."""
     return queries.packing_layout(docs)
 
 
@@ -43,19 +45,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages. Each result is written as Parquet to the shared checkpoint folder and read back."""
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES) -> DataFrame:
+    """Apply the stages. Each result is written as Parquet to the shared checkpoint folder and read back."""
     docs = queries.load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         with workspace(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir))
     return docs
 
 
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like `run`, but with one row for each sequence and its token ids, instead of the pieces' layout."""
+    pieces = queries.sequence_pieces(run(spark, sf_dir, STAGES[:-1]))
+    return packing.assemble(packing.pack(pieces, queries.SEQUENCE_TOKENS))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("data_dir")
     parser.add_argument("output_dir")
     arguments = parser.parse_args()
     session = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
-    run(session, arguments.data_dir).write.parquet(arguments.output_dir)
+    training_sequences(session, arguments.data_dir).write.parquet(arguments.output_dir)
