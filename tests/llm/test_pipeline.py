@@ -1,9 +1,11 @@
 import math
+import zlib
 from collections import Counter
+from itertools import pairwise
 
 import corpus_pipeline
 from eventlayers.llm.queries import load
-from tests.llm.corpora import documents, odd_rows, with_clashing_columns
+from tests.llm.corpora import bag, documents, odd_rows, with_clashing_columns
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small_data, tmp_path, plain_ids):
@@ -37,3 +39,13 @@ def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_the_training_sequences_hold_what_the_layout_places(spark, small_data):
+    layout, sequences = corpus_pipeline.run(spark, small_data), corpus_pipeline.training_sequences(spark, small_data)
+    pieces = Counter()
+    for sequence in sequences.collect():
+        bounds = pairwise([*(piece.offset for piece in sequence.pieces), sequence.length])
+        checksums = (zlib.crc32(sequence.ids[4 * start : 4 * stop]) for start, stop in bounds)
+        pieces.update((piece.doc_id, piece.piece, checksum) for piece, checksum in zip(sequence.pieces, checksums))
+    assert pieces == bag(layout, "doc_id", "piece", "ids_crc32")
