@@ -76,6 +76,7 @@ def _gold(spark: SparkSession, options: Namespace) -> None:
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the Gold snapshots of a range of days."""
     lake = _lake(spark, options)
+    lake.silver.require_whole()
     gold.backfill(lake.silver.read(), lake.gold, options.first_day, options.last_day, options.run_hour * HOUR)
 
 

@@ -38,6 +38,7 @@ def publish_snapshot(
     """
 
     def work() -> SnapshotMetrics:
+        silver.require_whole()
         rows = silver.read()
         return write_snapshot(cdc.known_at(rows, run.time) if as_known_then else rows, gold, run.day)
 

@@ -22,6 +22,7 @@ class QualityGateError(RuntimeError):
 
 def _inspect(silver: ParquetTable) -> tuple[DataFrame, list[Record]]:
     """Silver's rows, and the ways in which its files depart from the declared schema."""
+    silver.require_whole()
     stored = silver.stored_schema()
     findings = [finding for finding in quality.compare_schema(stored, silver.schema) if finding["status"] != "ok"]
     # A mistyped column is read as it is stored, since the declared type could not decode it.

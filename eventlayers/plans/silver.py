@@ -58,6 +58,7 @@ def build_silver(
     bronze: ParquetTable, silver: ParquetTable, undone: Collection[str] = (), *, drop_unlogged: bool = False
 ) -> int:
     """Build or rebuild Silver from all runs but the `undone`. Returns how many rows lacked a user or a type."""
+    bronze.require_whole()
     log = cdc.without_runs(_read_log(bronze), undone)
     write_live_events(log, silver, drop_unlogged=drop_unlogged)
     rejected = log.where(~is_valid()).count()
@@ -101,6 +102,7 @@ def merge_pending_runs(
     crash left undone is found from stored state alone, as is a run that has since grown. Of the merged
     runs, only those that share a key with an outstanding one are read.
     """
+    bronze.require_whole()
     silver.recover()
     sizes = {run.run_id: run.row_count for run in run_records(bronze) if run.run_id not in undone}
     pending = dict(sizes.items() - {(run.run_id, run.row_count) for run in merged_runs.records()})

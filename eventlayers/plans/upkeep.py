@@ -39,6 +39,7 @@ def roll_back_runs(lake: Lake, run_ids: Collection[str]) -> None:
     recorded first, so that later merges and rebuilds skip them. A version that the runs replaced can
     come back only if Bronze still holds it.
     """
+    lake.bronze.require_whole()
     silver, undone = lake.silver, undone_run_ids(lake.undone_runs)
     if newly_undone := sorted(set(run_ids) - undone):
         lake.undone_runs.append(*({"run_id": run_id} for run_id in newly_undone))
@@ -123,7 +124,7 @@ def erase_users(lake: Lake, users: DataFrame, run: Run) -> None:
         counts["silver_rows"] += _erase(lake.silver, named)
         counts["gold_rows"] = _erase(lake.gold, named)
         lake.erasures.append(counts | {"erased_at": run.time, "users": users.count()})
-    for leftover in (entry for layer in layers for entry in layer.rewrites.closed_entries()):
+    for leftover in (entry for layer in layers for entry in layer.rewrites.all_folders()):
         logger.warning("An interrupted job left rows in %s. Remove it to complete the erasure.", leftover)
 
 

@@ -71,16 +71,24 @@ def create_true_text_view(
 
 
 @contextmanager
-def bucketed_table(spark: SparkSession, folder: str, schema: T.StructType, key: str, buckets: int) -> Iterator[str]:
-    """A passing name for a bucketed folder, since Spark knows of buckets only through its catalog."""
+def passing_name(spark: SparkSession) -> Iterator[str]:
+    """A fresh name for an external table, which leaves the catalog when the block ends. Its files stay."""
     name = f"eventlayers_{uuid4().hex}"
-    layout = f"CLUSTERED BY ({_quoted(key)}) INTO {buckets:d} BUCKETS"
-    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION ?", [qualified(spark, folder)])
     try:
         yield name
     finally:
-        # The table is external, so its files stay.
-        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+@contextmanager
+def bucketed_table(
+    spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str], buckets: int
+) -> Iterator[str]:
+    """A `passing_name` for a bucketed folder, since Spark knows of buckets only through its catalog."""
+    layout = f"CLUSTERED BY ({', '.join(map(_quoted, keys))}) INTO {buckets:d} BUCKETS LOCATION ?"
+    with passing_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout}", [qualified(spark, folder)])
+        yield name
 
 
 def require_location(spark: SparkSession, name: str, folder: str) -> None:
@@ -112,7 +120,7 @@ def drop_partitions(spark: SparkSession, name: str, specs: Sequence[PartitionSpe
 
 
 def overwrite_with_nothing(spark: SparkSession, name: str, schema: T.StructType, spec: PartitionSpec) -> None:
-    """Overwrite one partition of a table or view with no rows, which a dynamic overwrite cannot say."""
+    """Overwrite one partition of a table with no rows, which a dynamic overwrite cannot say."""
     (clause,), values = _partition_clauses([spec])
     nulls = ", ".join("NULL" for field in schema if field.name not in spec)
     spark.sql(f"INSERT OVERWRITE {_quoted(name)} {clause} SELECT {nulls} WHERE false", values)

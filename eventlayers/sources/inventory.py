@@ -68,7 +68,7 @@ def key_index(table: ParquetTable) -> Iterator[DataFrame]:
         filesystem.write_text(spark, f"{folder}/keys.json", json.dumps(state))
     place = [table.schema[name] for name in table.partition_by]
     schema = T.StructType([T.StructField("key_hash", T.LongType()), *place])
-    with catalog.bucketed_table(spark, f"{folder}/keys", schema, "key_hash", state["buckets"]) as name:
+    with catalog.bucketed_table(spark, f"{folder}/keys", schema, ["key_hash"], state["buckets"]) as name:
         indexed = set(state["versions"])
         if unseen := {partition for partition, version in versions.items() if version not in indexed}:
             entries = table.read_folders(unseen).select(F.xxhash64("pk").alias("key_hash"), *table.partition_by)

@@ -45,6 +45,10 @@ class Journal:
     def closed_entries(self) -> list[str]:
         return self._entries(_CLOSED)
 
+    def all_folders(self) -> list[str]:
+        """Every entry, and every folder that a kill kept from becoming one."""
+        return filesystem.glob(self.spark, f"{self.folder}/*")
+
     def note(self, open_entry: str) -> Any:
         return json.loads(filesystem.read_text(self.spark, f"{open_entry}/{_OPEN}"))
 

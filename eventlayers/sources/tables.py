@@ -6,7 +6,6 @@ import logging
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -140,7 +139,7 @@ class ParquetTable:
         `cluster` first gathers the rows of each partition into well-sized files, spreading a large
         partition over many tasks. Turn it off to save the shuffle when all rows share a partition.
         """
-        self._require_recovered()
+        self.require_whole()
         self._write(rows, "append", cluster)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -153,12 +152,12 @@ class ParquetTable:
         A dynamic overwrite alone would keep the old rows of a partition that has no new ones. A kill
         can lose a partition until the job is repeated, so rows that come from this table need `rewrite`.
         """
-        self._require_recovered()
+        self.require_whole()
         self._swap(rows, set(map(folder_of, scope)), cluster)
 
     def rewrite(self, rows: DataFrame, scope: Collection[Partition] = ()) -> None:
         """Like `replace_partitions`, but the rows are first put somewhere safe, for `recover` to find."""
-        self._require_recovered()
+        self.require_whole()
         folders = sorted(map(folder_of, scope))
         with self.rewrites.holding(rows.hint("rebalance", *self.partition_by), folders) as entry:
             self._swap(self.rewrites.rows([entry]), folders, cluster=False)
@@ -170,6 +169,11 @@ class ParquetTable:
             self.rewrites.close(entry)
             logger.warning("Finished an interrupted rewrite of %s. The copy in %s can be removed.", self.folder, entry)
 
+    def require_whole(self) -> None:
+        """Refuse a table that may lack partitions, because a rewrite is under way or was cut short."""
+        if self.rewrites.open_entries():
+            raise RuntimeError(f"A rewrite of {self.folder} is running or was cut short. Let its job finish first.")
+
     def replace_keys(self, keys: DataFrame, rows: DataFrame, scope: Collection[Partition]) -> None:
         """Take out the stored rows that match a row of `keys` and put in `rows`.
 
@@ -216,10 +220,6 @@ class ParquetTable:
     def _observed(self, rows: DataFrame, seen: Observation) -> DataFrame:
         return rows.observe(seen, F.collect_set(F.struct(*self.partition_by)).alias("partitions"))
 
-    def _require_recovered(self) -> None:
-        if self.rewrites.open_entries():
-            raise RuntimeError(f"A rewrite of {self.folder} was cut short. Recover the table before writing to it.")
-
     def _is_registered(self) -> bool:
         """Whether the catalog has this table. A name that is taken by anything else is refused."""
         for name in dict.fromkeys([self.stored_name, self.name]) if self.name else ():
@@ -263,14 +263,13 @@ class ParquetTable:
 
     def _empty(self, folders: Collection[Folder]) -> None:
         """Overwrite `folders` with no rows, after which neither storage nor catalog lists them."""
-        if paths := self._locate(folders):
-            view = f"eventlayers_{uuid4().hex}"
-            self._scan().createTempView(view)
-            try:
-                for spec in catalog_specs(paths, self.partition_by):
-                    catalog.overwrite_with_nothing(self.spark, view, self._file_schema, spec)
-            finally:
-                self.spark.catalog.dropTempView(view)
+        if specs := catalog_specs(self._locate(folders), self.partition_by):
+            # A passing name that knows only these partitions spares listing the table after each of them.
+            with catalog.passing_name(self.spark) as name:
+                catalog.create_table(self.spark, name, self.folder, self._file_schema, self.partition_by)
+                catalog.add_partitions(self.spark, name, specs)
+                for spec in specs:
+                    catalog.overwrite_with_nothing(self.spark, name, self._file_schema, spec)
         if self.name:
             catalog.drop_partitions(self.spark, self.stored_name, catalog_specs(folders, self.partition_by))
             self.spark.catalog.refreshTable(self.stored_name)

@@ -7,10 +7,10 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from eventlayers import schemas
+from eventlayers import Run, schemas
 from eventlayers.functions.events import is_purchase
 from eventlayers.operators import cdc
-from eventlayers.plans import bronze, silver
+from eventlayers.plans import bronze, gold, silver
 from eventlayers.sources.dataset import load
 from eventlayers.sources.tables import ParquetTable
 from eventlayers.streaming import layers
@@ -101,6 +101,8 @@ def test_a_merge_killed_while_a_partition_is_gone_loses_nothing(spark, registere
     assert table.read().isEmpty()
     with pytest.raises(RuntimeError, match="cut short"):
         table.append(silver_of(spark, change("too early")))
+    with pytest.raises(RuntimeError, match="cut short"):
+        gold.publish_snapshot(table, registered_lake.gold, registered_lake.audit_log, Run.now())
 
     silver.upsert(update, table)
     assert values(table.read_by_name(), "pk", "op") == [("bystander", "I"), ("k", "U")]
