@@ -1,5 +1,10 @@
 import re
 from collections import Counter
+from itertools import batched
+
+import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from eventlayers.llm import licenses
 from eventlayers.llm.license_rules import RULES
@@ -53,10 +58,12 @@ def test_priority_and_containment_settle_overlapping_matches(spark):
     assert [found[i].score for i in (4, 1, 0, 7, 10)] == [1.0, 0.75, 0.5, 0.25, 0.0]
 
 
-def test_every_rule_is_valid_and_spells_out_its_keyword():
-    assert len(RULES) > 200
-    for rule in RULES:
-        assert not re.fullmatch(rule.pattern, "") and rule.keyword in rule.pattern, rule
+@settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+@given(st.data())
+@pytest.mark.parametrize("rules", list(batched(RULES, 32)))
+def test_every_match_of_a_rule_holds_its_keyword_so_the_prefilter_hides_nothing(rules, data):
+    for rule in rules:
+        assert rule.keyword in data.draw(st.from_regex(rule.pattern, fullmatch=True)).split(" "), rule
 
 
 def test_the_scan_runs_no_python_and_splits_each_text_once(spark, small_data):
