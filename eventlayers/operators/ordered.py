@@ -115,7 +115,8 @@ def _cut_into_pieces(rows: DataFrame, group: Column) -> DataFrame:
         further = f"{_PIECE} + {1 << bit}"
         is_passed = f"try_element_at({_CUTS}, {further}) <= {_POSITION}"
         pieces = pieces.withColumn(_PIECE, F.expr(f"if({is_passed}, {further}, {_PIECE})"))
-    return pieces
+    # The optimizer expands a join key through all projections, here threefold per step, but stops at a generator.
+    return pieces.withColumn(_PIECE, F.explode(F.array(_PIECE)))
 
 
 def scan_groups(

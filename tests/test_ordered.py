@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from eventlayers.operators import ordered
 from eventlayers.operators.keys import having_keys
+from eventlayers.session import temporary_settings
 from tests.equivalence import assert_same_rows
 
 
@@ -44,6 +45,12 @@ def test_no_window_sees_more_than_a_small_share_of_a_hot_group(skewed):
     assert scanned.agg(F.max("size")).first()[0] < 6000 / 16
 
 
+def test_planning_stays_small_with_a_clusters_number_of_partitions(spark):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        numbered = ordered.scan_groups(spark.range(100), [], ["id"], number=ordered.row_number())
+        assert sorted(numbered.collect()) == [(n, n + 1) for n in range(100)]
+
+
 def test_narrowing_keeps_exactly_the_wanted_keys_whole_and_null_among_them(spark):
     rows = spark.range(15_000).selectExpr("nullif(id % 5000, 0) AS key")
     wanted = spark.range(1000).selectExpr("nullif(id % 500, 0) AS key")
