@@ -3,6 +3,7 @@
 import hashlib
 import os
 import zlib
+from array import array
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import batched, chain, repeat
@@ -90,26 +91,27 @@ class _Encoder:
         return entries
 
     def _learn(self, words: np.ndarray) -> None:
-        encoded = [
-            encoding.ids
-            for some in batched((word.decode(errors="replace") for word in words), 1024)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + np.cumsum(list(map(len, encoded)))])
-        self._ids = np.concatenate([self._ids, ids])
-        self._bytes += _BYTES_PER_MEMO_ENTRY * len(words) + sum(map(len, words)) + ids.nbytes
+        ids, lengths = array("I"), []
+        for some in batched((word.decode(errors="replace") for word in words), 256):
+            encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            ids.extend(chain.from_iterable(encoded))
+            lengths.extend(map(len, encoded))
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + np.cumsum(lengths)])
+        self._ids = np.concatenate([self._ids, ids], dtype=self._ids.dtype)
+        self._bytes += _BYTES_PER_MEMO_ENTRY * len(words) + sum(map(len, words)) + len(ids) * ids.itemsize
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The positions at which white space follows a character that is certainly none.
+    """The positions at which white space follows a character that is certainly none, or a stop follows a letter.
 
-    That is visible ASCII, or a two-byte character from U+00C0 on. Missing a word end only costs time.
+    The former is visible ASCII or a two-byte character from U+00C0 on, and a stop is a comma or a full
+    stop. Missing a word end only costs time.
     """
     ends = np.zeros(len(data) + 1, bool)
     ends[1:] = data - np.uint8(0x21) <= 0x7E - 0x21
     ends[2:] |= data[:-1] - np.uint8(0xC3) <= 0xDF - 0xC3
     ends[:-1] &= arrays.is_space(data)
+    ends[1:-1] |= (data[:-1] - np.uint8(ord("a")) < 26) & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     return ends
 
 

@@ -12,7 +12,7 @@ from eventlayers.llm.arrays import Words
 from eventlayers.llm.tokenizing import Vocabulary
 from tests.llm.corpora import words_of
 
-FRAGMENTS = [*" \n\t\r\x0b\x00\x1c\x85\xa0 　'.1sAéΣİ漢😀́", "  ", "'ll", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x00\x1c\x85\xa0 　'.,1sAéΣİ漢😀́", "  ", "'ll", "word", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=6)
 
 
