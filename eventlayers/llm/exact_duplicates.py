@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from eventlayers.llm import arrays
 from eventlayers.llm.corpus import KEY, keyed_texts, take_documents
 from eventlayers.llm.tasks import Columns, map_texts, stage, workspace
+from eventlayers.operators.keys import per_key
 
 # Whether a chunk ends at a position depends on this many bytes before it.
 _CONTEXT_BYTES = 16
@@ -38,9 +39,8 @@ def find_exact_duplicates(docs: DataFrame, chunk_bytes: int = 1024, fingerprint_
     with workspace(docs.sparkSession) as keep:
         chunked = stage(chunk_texts(docs, chunk_bytes).withColumn("row", F.monotonically_increasing_id()))
         recipes = stage(_recipes(chunked, fingerprint_bits))
-        groups = recipes.groupBy("recipe").agg(
-            F.max(F.struct("doc_id", "text_key", "row")).alias("keeper"), F.count("*").alias("group_size")
-        )
+        keeper = F.max(F.struct(*KEY, "row")).alias("keeper")
+        groups = per_key(recipes, ["recipe"], keeper, F.count("*").alias("group_size"))
         return keep(
             recipes.join(groups, "recipe").select(
                 "doc_id",
