@@ -30,6 +30,7 @@ from eventlayers.llm import arrays
 from eventlayers.llm.arrays import RunHasher, Words
 from eventlayers.llm.corpus import KEY, keyed_texts
 from eventlayers.llm.tasks import Columns, map_texts, stage, workspace
+from eventlayers.operators.keys import per_key
 
 _PLACE = [*KEY, "start"]
 _PLACE_FIELDS = "doc_id long, text_key long, start int"
@@ -48,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("A window holds at least one word.")
     texts = keyed_texts(docs)
-    spans = repeated_spans(docs, window).groupBy(*KEY).agg(F.collect_list(F.struct("start", "words")).alias("spans"))
+    spans = repeated_spans(docs, window).groupBy(*KEY).agg(F.collect_set(F.struct("start", "words")).alias("spans"))
     schema = "doc_id long, n_words long, n_removed long, text string, removed array<struct<start: long, stop: long>>"
     return map_texts(texts.join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array())), _cut, schema)
 
@@ -69,9 +70,8 @@ def _shared_walks(texts: DataFrame, window: int) -> DataFrame:
     schema = f"{_PLACE_FIELDS}, edges int, minimizer long, walk long"
     with workspace(texts.sparkSession) as keep:
         walks = stage(map_texts(texts, partial(_walks, window=window), schema))
-        minimizers = walks.groupBy("minimizer").agg(
-            (F.min("doc_id") < F.max("doc_id")).alias("shared"), (F.min("walk") < F.max("walk")).alias("forks")
-        )
+        shared, forks = F.min("doc_id") < F.max("doc_id"), F.min("walk") < F.max("walk")
+        minimizers = per_key(walks, ["minimizer"], shared.alias("shared"), forks.alias("forks"))
         return keep(walks.join(minimizers.where("shared").drop("shared"), "minimizer"))
 
 
@@ -84,8 +84,9 @@ def _distinct_walks(walks: DataFrame) -> DataFrame:
 
 
 def _with_text(places: DataFrame, texts: DataFrame, *fields: str) -> DataFrame:
-    """One row for each document that `places` names, with its text and the list of those places."""
-    return texts.join(places.groupBy(*KEY).agg(F.collect_list(F.struct("start", *fields)).alias("places")), KEY)
+    """One row for each document that `places` names, however often its row is repeated, with text and places."""
+    listed = places.groupBy(*KEY).agg(F.collect_set(F.struct("start", *fields)).alias("places"))
+    return texts.dropDuplicates(KEY).join(listed, KEY)
 
 
 def _spelled_out(variants: DataFrame, texts: DataFrame, window: int) -> DataFrame:
@@ -143,7 +144,7 @@ def _verified(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
     """The occurrences whose actual words a document with a smaller id has too."""
     schema = f"{_PLACE_FIELDS}, words int, digest binary"
     spans = stage(map_texts(_with_text(occurrences, texts, "words"), _digests, schema))
-    firsts = spans.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"))
+    firsts = per_key(spans, ["digest"], F.min("doc_id").alias("first_doc_id"))
     return spans.join(firsts, "digest").where(F.col("first_doc_id") < F.col("doc_id")).drop("digest")
 
 
