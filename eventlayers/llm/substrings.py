@@ -14,8 +14,9 @@ route through the graph, and a shared passage is a path that several routes foll
 4. Paths are joined back to their source coordinates, and the words found there decide what is
    removed. A collision of the 64-bit graph hashes therefore removes nothing.
 
-Every grouping is by one document or is pre-aggregated, and hot keys meet only in joins, which
-adaptive execution splits.
+The texts are shuffled once, into buckets, and from then on only coordinates travel to them. Every
+grouping is by one document or is pre-aggregated, and hot keys meet only in joins, which adaptive
+execution splits.
 """
 
 import hashlib
@@ -28,12 +29,13 @@ from pyspark.sql import functions as F
 
 from eventlayers.llm import arrays
 from eventlayers.llm.arrays import RunHasher, Words
-from eventlayers.llm.corpus import KEY, keyed_texts
-from eventlayers.llm.tasks import Columns, map_texts, stage, workspace
+from eventlayers.llm.corpus import KEY, keyed_texts, numbered_copies
+from eventlayers.llm.tasks import Columns, map_texts, stage, stage_bucketed, workspace
 from eventlayers.operators.keys import per_key
 
 _PLACE = [*KEY, "start"]
 _PLACE_FIELDS = "doc_id long, text_key long, start int"
+_RESULT_FIELDS = "doc_id long, n_words long, n_removed long, text string, removed array<struct<start long, stop long>>"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -48,16 +50,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window holds at least one word.")
-    texts = keyed_texts(docs)
-    spans = repeated_spans(docs, window).groupBy(*KEY).agg(F.collect_set(F.struct("start", "words")).alias("spans"))
-    schema = "doc_id long, n_words long, n_removed long, text string, removed array<struct<start: long, stop: long>>"
-    return map_texts(texts.join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array())), _cut, schema)
+    distinct = keyed_texts(docs).groupBy(*KEY).agg(F.first("text").alias("text"), F.count("*").alias("rows"))
+    texts = stage_bucketed(distinct, KEY)
+    spans = repeated_spans(texts, window).groupBy(*KEY).agg(F.collect_list(F.struct("start", "words")).alias("spans"))
+    marked = texts.join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    return numbered_copies(map_texts(marked, _cut, f"{_RESULT_FIELDS}, rows long"), "rows").drop("rows", "copy")
 
 
-def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
-    """Each verified later occurrence of a path: its document's key, `start`, `words` and `first_doc_id`."""
-    texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
-    with workspace(docs.sparkSession) as keep:
+def repeated_spans(texts: DataFrame, window: int = 50) -> DataFrame:
+    """In distinct `keyed_texts`, each verified later occurrence of a path: key, `start`, `words`, `first_doc_id`."""
+    texts = texts.where(F.col("doc_id").isNotNull()).select(*KEY, "text")
+    with workspace(texts.sparkSession) as keep:
         walks = _shared_walks(texts, window)
         variants = _distinct_walks(walks)
         steps = _spelled_out(variants.where("forks"), texts, window)
@@ -84,9 +87,9 @@ def _distinct_walks(walks: DataFrame) -> DataFrame:
 
 
 def _with_text(places: DataFrame, texts: DataFrame, *fields: str) -> DataFrame:
-    """One row for each document that `places` names, however often its row is repeated, with text and places."""
-    listed = places.groupBy(*KEY).agg(F.collect_set(F.struct("start", *fields)).alias("places"))
-    return texts.dropDuplicates(KEY).join(listed, KEY)
+    """One row for each document that `places` names, with its text and the list of those places."""
+    listed = places.groupBy(*KEY).agg(F.collect_list(F.struct("start", *fields)).alias("places"))
+    return texts.join(listed, KEY)
 
 
 def _spelled_out(variants: DataFrame, texts: DataFrame, window: int) -> DataFrame:
@@ -241,6 +244,7 @@ def _cut(batch: pa.RecordBatch) -> Columns:
     kept_bounds = arrays.bounds_of(kept)[words.bounds]
     return {
         "doc_id": batch["doc_id"],
+        "rows": batch["rows"],
         "n_words": words.counts,
         "n_removed": words.counts - np.diff(kept_bounds),
         "text": arrays.join_words(words.column().filter(pa.array(kept)), kept_bounds),

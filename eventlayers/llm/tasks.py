@@ -18,7 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventlayers.scratch import scratch_folder, scratch_scope, shared_folder
-from eventlayers.session import temporary_settings
+from eventlayers.session import shuffle_partitions, temporary_settings
+from eventlayers.sources.catalog import bucketed_table
 from eventlayers.sources.filesystem import locate
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
@@ -111,6 +112,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
+def stage_bucketed(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `stage` for an aggregation by `keys`. It keeps the partitioning, so joins on them do not shuffle it."""
+    spark = groups.sparkSession
+    folder, buckets = scratch_folder(spark, "buckets"), shuffle_partitions(spark)
+    with bucketed_table(spark, folder, groups.schema, keys, buckets) as name, temporary_settings(spark, _WHILE_STAGING):
+        groups.write.insertInto(name)
+        return spark.table(name)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Release all tables staged in the block, but for the one result that is passed to the yielded function."""

@@ -3,8 +3,11 @@ from collections import Counter
 
 import pytest
 
+from eventlayers.llm.corpus import keyed_texts
 from eventlayers.llm.substrings import remove_repeated_passages, repeated_spans
+from eventlayers.session import temporary_settings
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.rows import physical_plan
 
 RESULT = ("doc_id", "n_words", "n_removed", "text")
 
@@ -48,7 +51,14 @@ def test_matches_brute_force_on_branching_and_cyclic_graphs(spark, window, vocab
 def test_a_long_passage_is_compacted_into_one_span_and_49_words_stay(spark):
     passage, short = prose(1, 900), prose(2, 49)
     docs = documents(spark, [(1, f"a b {passage} c {short}"), (2, f"d {passage}"), (3, f"{short} e")])
-    assert bag(repeated_spans(docs), "doc_id", "start", "words", "first_doc_id") == Counter([(2, 1, 900, 1)])
+    spans = repeated_spans(keyed_texts(docs))
+    assert bag(spans, "doc_id", "start", "words", "first_doc_id") == Counter([(2, 1, 900, 1)])
+
+
+def test_cutting_shuffles_only_the_spans_and_not_the_texts(spark):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(remove_repeated_passages(documents(spark, [(1, prose(1, 60)), (2, prose(1, 60))])))
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1 and "text#" not in plan.partition("Exchange")[2]
 
 
 def test_odd_rows_and_clashing_columns(spark):
