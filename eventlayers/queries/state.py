@@ -66,8 +66,8 @@ def partition_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day's clicks from a registered, partitioned Silver table. Only their partition is read."""
     table = new_lake(spark, registered=True).silver
     table.append(load(spark, data_dir, "silver_events"))
-    lookup = "SELECT * FROM IDENTIFIER(?) WHERE event_type = ? AND event_date = ?"
-    return spark.sql(lookup, [table.name, *LOOKUP_PARTITION])
+    event_type, day = LOOKUP_PARTITION
+    return table.read_by_name().where((F.col("event_type") == event_type) & (F.col("event_date") == day))
 
 
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
