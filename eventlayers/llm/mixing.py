@@ -4,14 +4,15 @@ A source's documents are lined up, each taking as much of a number line as its e
 line is shifted by one random offset, and a document is emitted once for each integer that falls on
 it. So its copies are its expectation rounded up or down. Lining documents up by size spreads the
 integers evenly over short and long ones, which keeps the words taken from a source within one
-document of its target.
+document of its target. The few documents that are large enough for that to matter get a whole
+number as their expectation, and the others make up the difference.
 
 Sources are never collected, and the prefix sums cut a large source into many tasks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlayers.llm.corpus import KEY, WORD, keyed_texts, take_documents
@@ -24,6 +25,9 @@ Weighting = Callable[[DataFrame], DataFrame]
 # Prefix sums are exact in decimals, so they do not depend on how a source is cut into tasks.
 _COPIES = "decimal(22, 14)"
 
+# A document is large if it holds more than one in this many of its source's words. So there are fewer such.
+_LARGE_ONE_IN = 25
+
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
     """Each source weighs what `weights` says, where None names the null source."""
@@ -65,10 +69,8 @@ def plan_mix(
             keyed_texts(docs, "source").select(*KEY, "source", size, F.monotonically_increasing_id().alias("row"))
         )
         sources = weighting(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
-        targets = _with_targets(sources, total_share, max_repeats).withColumnRenamed("source", "targeted")
-        expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_COPIES)
         lined_up = ordered.scan_groups(
-            sized.join(targets, F.col("source").eqNullSafe(F.col("targeted"))).withColumn("expected", expected),
+            _with_expectations(sized, _with_targets(sources, total_share, max_repeats), seed),
             ["source"],
             ["size", F.xxhash64(F.lit(seed), *KEY), "row"],
             line_end=ordered.running(F.sum, "expected"),
@@ -94,6 +96,29 @@ def _offset(seed: int) -> Column:
     return (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(steps)) / steps).cast(_COPIES)
 
 
+def _by_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
+    named = sources.withColumnRenamed("source", "named")
+    return rows.join(named, F.col("source").eqNullSafe(F.col("named")), how).drop("named")
+
+
+def _with_expectations(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """Give each row its `expected` copies, which lie between its source's rate rounded down and rounded up.
+
+    In a seeded random order, large documents round up until they have their share of the target's words.
+    """
+    rate, size = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.col("size")
+    is_large, source = size * _LARGE_ONE_IN > F.col("source_size"), Window.partitionBy("source")
+    middle = F.sum(size).over(source.orderBy(F.xxhash64(F.lit(seed), *KEY), "row")) - size / 2
+    whole = F.when(middle < rate % 1 * F.sum(size).over(source), F.ceil(rate)).otherwise(F.floor(rate))
+    large = stage(_by_source(sized, targets).where(is_large).withColumn("expected", whole.cast(_COPIES)))
+
+    owed, other_words = F.sum((rate - F.col("expected")) * size), F.max("source_size") - F.sum(size)
+    corrections = large.groupBy("source").agg(F.try_divide(owed, other_words).alias("correction"))
+    others = _by_source(sized, stage(_by_source(targets, corrections, "left"))).where(~is_large)
+    corrected = F.least(F.greatest(rate + F.coalesce("correction", F.lit(0.0)), F.floor(rate)), F.ceil(rate))
+    return large.unionByName(others.withColumn("expected", corrected.cast(_COPIES)).drop("correction"))
+
+
 def _with_targets(sources: DataFrame, total_share: float, max_repeats: float) -> DataFrame:
     """Give each source its weight times a common level, or its limit if that is less.
 

@@ -45,6 +45,16 @@ def test_targets_are_reshared_and_met_whatever_the_partitioning(spark):
     assert bag(again, "doc_id", "taken") == bag(plan, "doc_id", "taken")
 
 
+def test_a_document_that_holds_a_third_of_its_source_does_not_upset_the_target(spark):
+    weights = {"a": 0.3, "b": 0.9, "c": 1.05, "d": 1.5, None: 1.75}
+    lengths = [3000, 600, 500] + [20 + i % 60 for i in range(100)]
+    rows = [(i, prose(i, length), source) for source in weights for i, length in enumerate(lengths)]
+    taken = Counter()
+    for row in plan_mix(documents(spark, rows), named_weights(weights), total_share=1.1).collect():
+        taken[row.source] += row.taken
+    assert all(abs(taken[source] - rate * sum(lengths)) < 80 for source, rate in weights.items())
+
+
 def test_the_mix_repeats_whole_rows_and_stops_at_the_limit(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     mixed = mix_sources(docs, named_weights({"b": 1, None: 3}), total_share=10, max_repeats=3)
