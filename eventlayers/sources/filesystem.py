@@ -46,7 +46,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file another name, in place of any file that has it."""
     (filesystem, old), (_, new) = locate(spark, source), locate(spark, target)
     # Only the local file system renames onto an existing file without being told to.
-    if (filesystem.getScheme() == "file" or not filesystem.exists(new)) and filesystem.rename(old, new):
+    if (new.toUri().getScheme() == "file" or not filesystem.exists(new)) and filesystem.rename(old, new):
         return
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
@@ -56,7 +56,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Make `text` the content of one small file. It is written aside first, so nobody sees it half done."""
-    draft = f"{location.rpartition('/')[0]}/.draft-{uuid4().hex}"
+    draft = f"{qualified(spark, location).rpartition('/')[0]}/.draft-{uuid4().hex}"
     filesystem, path = locate(spark, draft)
     with closing(filesystem.create(path, False)) as stream:
         stream.write(text.encode())

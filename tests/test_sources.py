@@ -120,6 +120,15 @@ def test_a_report_is_never_seen_half_written(lake):
     assert values(lake.quality_report.read(), "total_rows") == [30]
 
 
+def test_a_file_is_replaced_on_a_file_system_that_cannot_name_its_scheme(spark, tmp_path):
+    locate = filesystem.locate
+    without_checksums = locate(spark, str(tmp_path))[0].getRawFileSystem()
+    with patch.object(filesystem, "locate", lambda *where: (without_checksums, locate(*where)[1])):
+        for text in ("old", "new"):
+            filesystem.write_text(spark, str(tmp_path / "note"), text)
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"note": "new"}
+
+
 def test_reading_leaves_the_session_as_it_is(spark, small_data):
     session = spark.newSession()
     before = session.conf.getAll
