@@ -8,16 +8,17 @@ logistic model learns there how far to trust either.
 Features are computed and scored in Spark. Only the bounded training sets reach the Python process.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -28,6 +29,7 @@ from eventlayers.llm.quality_views import content_view, metadata_view
 from eventlayers.llm.tasks import Columns, lowest_draws, map_texts, ship_library, slices, stage
 from eventlayers.operators.keys import per_key
 from eventlayers.scratch import scratch_scope
+from eventlayers.sources import filesystem
 
 VIEWS = ("content", "metadata")
 
@@ -90,6 +92,21 @@ class QualityModel:
     combination: Logistic
     exchanged: list[dict[str, int]]
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the model as one small JSON file, so that later crawls can be scored without training again."""
+        filesystem.write_text(spark, location, json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        """A saved model. It gives exactly the scores that it gave before."""
+
+        def logistic(fields: dict) -> Logistic:
+            return Logistic(np.array(fields["weights"]), fields["bias"])
+
+        saved = json.loads(filesystem.read_text(spark, location))
+        views = {view: logistic(saved["views"][view]) for view in VIEWS}
+        return cls(views, logistic(saved["combination"]), saved["exchanged"])
+
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """For each input row: `doc_id`, the probability `score` that it is good, each view's own, and `kept`.
 

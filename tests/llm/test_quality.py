@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eventlayers.llm.quality import co_train
+from eventlayers.llm.quality import QualityModel, co_train
 from eventlayers.llm.queries import load
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
@@ -35,7 +35,7 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     assert opinion_of_digits(exchanges=2) < 0.5 < opinion_of_digits(exchanges=0)
 
 
-def test_odd_rows_and_odd_labels(spark):
+def test_odd_rows_and_odd_labels(spark, tmp_path):
     rows = odd_rows() + [(i, prose(i, 50) if i % 4 else "$$$ " * i) for i in range(120)]
     labels = [(i, int(i % 4 > 0)) for i in range(80)] + [(None, 1), (1, None), (2, 0), (2, 1), (1003, 1), (9999, 0)]
     docs = with_clashing_columns(documents(spark, rows))
@@ -47,6 +47,9 @@ def test_odd_rows_and_odd_labels(spark):
     kept = model.filter(docs)
     assert kept.dtypes == docs.dtypes and bag(kept, "doc_id") == Counter((row.doc_id,) for row in scored if row.kept)
 
+    model.save(spark, str(tmp_path / "model.json"))
+    assert QualityModel.load(spark, str(tmp_path / "model.json")).score(docs).collect() == scored
+
 
 @pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1)]], ids=["none", "one class"])
 def test_without_bad_examples_everything_is_kept(spark, labels):
