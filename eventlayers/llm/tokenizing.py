@@ -31,7 +31,6 @@ class Vocabulary:
     """A tokenizer's definition. It travels with the tasks, so executors need no copy of the file."""
 
     version: str
-    size: int
     packed_definition: bytes = field(repr=False, compare=False)
 
     @classmethod
@@ -39,8 +38,12 @@ class Vocabulary:
         """Read `name` in `folder`, by default TOKENIZER_DIR. The version changes whenever the content does."""
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         definition = path.read_bytes()
-        size = max(Tokenizer.from_buffer(definition).get_vocab().values()) + 1
-        return cls(f"{path.stem}@{hashlib.sha256(definition).hexdigest()[:12]}", size, zlib.compress(definition, 1))
+        return cls(f"{path.stem}@{hashlib.sha256(definition).hexdigest()[:12]}", zlib.compress(definition, 1))
+
+    @property
+    def size(self) -> int:
+        """One more than the greatest id. This builds the tokenizer, which otherwise only tasks have to hold."""
+        return max(Tokenizer.from_buffer(zlib.decompress(self.packed_definition)).get_vocab().values()) + 1
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` in a row, and the bounds of each text's ids. Only `end_id` is added to them."""
