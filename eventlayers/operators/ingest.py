@@ -10,6 +10,7 @@ from eventlayers import schemas
 from eventlayers.functions.events import DELETE, INSERT, UPDATE
 from eventlayers.functions.hashing import digest
 from eventlayers.functions.times import from_micros, parse_time, utc_date
+from eventlayers.operators.keys import having_key_hashes
 from eventlayers.run import Run
 
 # What the versions of one event have in common.
@@ -111,10 +112,14 @@ def distinct_changes(rows: DataFrame) -> DataFrame:
     return distinct.select(*CHANGE_IDENTITY, "payload.*").select(*rows.columns)
 
 
-def unseen_changes(changes: DataFrame, log: DataFrame) -> DataFrame:
-    """Those of some staged `distinct_changes` that `log` lacks. The log is cut down to them first."""
+def unseen_changes(changes: DataFrame, log: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Those of some `distinct_changes` that `log` lacks. The log is cut down to their keys first.
+
+    Stage the changes, or pass the rows that they came from as `keys`. The shuffle that made them
+    distinct then serves the join too.
+    """
     identity = list(CHANGE_IDENTITY)
-    seen = log.select(*identity).join(changes, identity, "left_semi").distinct()
+    seen = having_key_hashes(log.select(*identity), changes if keys is None else keys, ["pk"]).distinct()
     return changes.join(seen, identity, "left_anti").select(*changes.columns)
 
 

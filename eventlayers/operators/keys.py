@@ -22,3 +22,9 @@ def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     """The `rows` whose `keys` occur in `wanted`. Null equals null."""
     distinct = per_key(wanted, keys).toDF(*(f"_wanted_{key}" for key in keys))
     return rows.join(distinct, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], "left_semi")
+
+
+def having_key_hashes(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows that `having_keys` finds. Of `wanted`, only eight-byte hashes are shuffled."""
+    ours, theirs = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, wanted))
+    return having_keys(ours, theirs, ["_key_hash"]).drop("_key_hash")

@@ -5,11 +5,12 @@ from collections.abc import Collection
 from datetime import datetime, timedelta
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlayers import schemas
+from eventlayers.functions.digests import packed, unpacked
 from eventlayers.operators import cdc, documents, history, ingest
 from eventlayers.run import Run, utc
 from eventlayers.scratch import scratch_scope, stage
@@ -22,15 +23,24 @@ from eventlayers.sources.tables import ParquetTable
 logger = logging.getLogger(__name__)
 
 
-def _admitted(rows: DataFrame, bronze: ParquetTable, run: Run, lookback: timedelta | None) -> tuple[DataFrame, int]:
-    """The rows within `lookback` of the newest change that another run brought, and how many are not."""
+def _is_admitted(bronze: ParquetTable, run: Run, lookback: timedelta | None) -> Column:
+    """Whether a row is within `lookback` of the newest change that another run brought."""
     if lookback is None:
-        return rows, 0
+        return F.lit(True)
     newest = (record.newest_update for record in run_records(bronze) if record.run_id != run.run_id)
-    is_admitted = ingest.is_within_lookback(max(filter(None, newest), default=None), lookback)
-    if skipped := rows.where(~is_admitted).count():
+    return ingest.is_within_lookback(max(filter(None, newest), default=None), lookback)
+
+
+def _admitted(rows: DataFrame, is_admitted: Column) -> tuple[DataFrame, Observation]:
+    """The admitted rows, and a count of the others that is taken while they are written."""
+    others = Observation()
+    return rows.observe(others, F.count_if(~is_admitted).alias("rows")).where(is_admitted), others
+
+
+def _report_skipped(others: Observation, run: Run, lookback: timedelta | None) -> int:
+    if skipped := others.get["rows"]:
         logger.warning("Run %s skips %d changes that lie outside its lookback of %s.", run.run_id, skipped, lookback)
-    return rows.where(is_admitted), skipped
+    return skipped
 
 
 def ingest_records(
@@ -44,14 +54,20 @@ def ingest_records(
     change wrongly dated in the future puts all later deliveries outside it. A change that only `undone`
     runs hold counts as lacking.
     """
-    rows, skipped = ingest.to_bronze_rows(records, run).select(*bronze.schema.names), 0
     bronze.recover()
+    if not bronze.exists():
+        bronze.append(ingest.to_bronze_rows(records, run), cluster=False)
+        return 0
     with scratch_scope(bronze.spark):
-        if bronze.exists():
-            rows, skipped = _admitted(stage(ingest.distinct_changes(rows)), bronze, run, lookback)
-            rows = ingest.unseen_changes(rows, cdc.without_runs(bronze.read(partitions_holding(bronze, rows)), undone))
-        bronze.append(rows, cluster=False)
-    return skipped
+        delivered = records.drop(*set(records.columns) - {*schemas.BRONZE.names, *bronze.schema.names})
+        # The records are read several times, and are far smaller before they get their hashes.
+        rows = ingest.to_bronze_rows(stage(delivered), run).select(*bronze.schema.names)
+        is_admitted = _is_admitted(bronze, run, lookback)
+        changes, others = _admitted(ingest.distinct_changes(packed(rows)), is_admitted)
+        keys = rows.where(is_admitted).select("pk")
+        log = cdc.without_runs(bronze.read(partitions_holding(bronze, keys)), undone)
+        bronze.append(unpacked(ingest.unseen_changes(changes, packed(log), packed(keys))), cluster=False)
+    return _report_skipped(others, run, lookback)
 
 
 def ingest_by_event_time(records: DataFrame, bronze: ParquetTable, run: Run) -> None:
@@ -116,10 +132,10 @@ def _ingest_claim(claim: str, bronze: ParquetTable, quarantine: ParquetTable, lo
         parsed = stage(documents.parse_documents(landed, record_schema_for(bronze)))
         quarantine_corrupt_documents(parsed, quarantine)
         rows = ingest.to_bronze_rows(documents.records_of(parsed, landing.ORIGIN), run)
-        rows, skipped = _admitted(rows, bronze, run, lookback)
+        rows, others = _admitted(rows, _is_admitted(bronze, run, lookback))
         bronze.replace_partitions(rows, cluster=False)
     claims.close(claim)
-    return skipped
+    return _report_skipped(others, run, lookback)
 
 
 def validate_records(records: DataFrame, accepted: ParquetTable, rejected: ParquetTable) -> None:

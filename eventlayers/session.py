@@ -72,3 +72,8 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def table_codec(spark: SparkSession) -> str:
+    """The session's Parquet codec if it sets one, else zstd, which halves hex digests where Snappy saves nothing."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"

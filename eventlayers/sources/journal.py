@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from eventlayers.scratch import folder_kept_on_failure
+from eventlayers.session import table_codec
 from eventlayers.sources import filesystem
 from eventlayers.sources.records import records_frame
 
@@ -58,7 +59,7 @@ class Journal:
         return self.spark.read.schema(self.schema).parquet(*entries)
 
     def _fill(self, entry: str, rows: DataFrame, note: Any) -> str:
-        rows.select(*self.schema.names).write.parquet(entry, "append")
+        rows.select(*self.schema.names).write.parquet(entry, "append", compression=table_codec(self.spark))
         filesystem.write_text(self.spark, f"{entry}/{_OPEN}", json.dumps(note))
         return entry
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlayers.functions.digests import packed, unpacked
+from eventlayers.session import table_codec
 from eventlayers.sources import catalog, filesystem
 from eventlayers.sources.journal import Journal
 from eventlayers.sources.partitions import (
@@ -159,7 +161,7 @@ class ParquetTable:
         """Like `replace_partitions`, but the rows are first put somewhere safe, for `recover` to find."""
         self.require_whole()
         folders = sorted(map(folder_of, scope))
-        with self.rewrites.holding(rows.hint("rebalance", *self.partition_by), folders) as entry:
+        with self.rewrites.holding(self._clustered(rows), folders) as entry:
             self._swap(self.rewrites.rows([entry]), folders, cluster=False)
 
     def recover(self) -> None:
@@ -183,7 +185,7 @@ class ParquetTable:
         if not self.exists():
             self.replace_partitions(rows)
         elif scope:
-            others = self.read(scope).join(keys, keys.columns, "left_anti")
+            others = unpacked(packed(self.read(scope)).join(packed(keys), keys.columns, "left_anti"))
             self.rewrite(others.unionByName(rows.select(*self.schema.names)), scope)
 
     @property
@@ -217,6 +219,9 @@ class ParquetTable:
     def _within(self, stored: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         return self._present(stored.where(stored_row_filter(set(map(folder_of, partitions)), self.partition_by)))
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return unpacked(packed(rows).hint("rebalance", *self.partition_by))
+
     def _observed(self, rows: DataFrame, seen: Observation) -> DataFrame:
         return rows.observe(seen, F.collect_set(F.struct(*self.partition_by)).alias("partitions"))
 
@@ -244,12 +249,13 @@ class ParquetTable:
         """Write `rows`, tell the catalog, and return the folders that received any."""
         registered = self._is_registered()
         if cluster:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = self._clustered(rows)
         seen = Observation()
         if self.partition_by:
             rows = self._observed(rows, seen)
         writer = to_stored(rows.select(*self.schema.names), self._text_partitioning).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode, list(self.partition_by))
+        writer = writer.options(partitionOverwriteMode="dynamic", compression=table_codec(self.spark))
+        writer.parquet(self.folder, mode, list(self.partition_by))
         written = set(map(folder_of, seen.get["partitions"])) if self.partition_by else set()
 
         if registered:
