@@ -85,19 +85,22 @@ def timed_events(silver: DataFrame) -> DataFrame:
     return drop_tombstones(silver).where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
 
 
-def upsert_decisions(stored: DataFrame, winners: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """What merging each key's newest change, the `winners`, into the `stored` Silver rows does.
+def upsert_decisions(stored: DataFrame, changes: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """What merging the valid `changes` into the `stored` Silver rows does to each changed key, in one shuffle.
 
     The newest of a key's changes and stored rows wins, a change on a full tie. Columns: `pk`; the
     `action` ('inserted', 'updated', 'deleted', or 'kept' if every change is outdated); the `row` to
     store, null if deleted; the partitions it is `stored_in`, if any; and whether it `needs_write`.
     """
-    incoming = winners.select("pk", F.struct(*(name for name in stored.columns if name != "pk")).alias("change"))
-    present = stored.join(winners, "pk", "left_semi").groupBy("pk").agg(
-        newest_version(stored.columns).alias("stored"),
-        F.count("*").alias("stored_rows"),
+    is_change = F.col("is_change")
+    incoming = valid_changes(changes).select(*stored.columns, F.lit(True).alias("is_change"))
+    present = stored.dropna(subset="pk").withColumn("is_change", F.lit(False))
+    keys = incoming.unionByName(present).groupBy("pk").agg(
+        newest_version(stored.columns, is_change).alias("change"),
+        newest_version(stored.columns, ~is_change).alias("stored"),
+        F.count_if(~is_change).alias("stored_rows"),
         # No larger than the table's list of partitions, however many rows the key has.
-        F.collect_set(F.struct(*partition_by)).alias("stored_in"),
+        F.collect_set(F.when(~is_change, F.struct(*partition_by))).alias("stored_in"),
     )
     is_stored = F.col("stored").isNotNull()
     is_outdated = is_stored & (F.struct(*version_order("stored.")) > F.struct(*version_order("change.")))
@@ -109,6 +112,7 @@ def upsert_decisions(stored: DataFrame, winners: DataFrame, partition_by: Sequen
     )
     row = F.when(is_outdated, F.col("stored")).when(is_live("change.op"), F.col("change"))
     needs_write = (is_stored & (F.col("stored_rows") > 1)) | ~row.eqNullSafe(F.col("stored"))
-    return incoming.join(present, "pk", "left").select(
-        "pk", action.alias("action"), row.alias("row"), "stored_in", needs_write.alias("needs_write")
+    stored_in = F.when(is_stored, F.col("stored_in")).alias("stored_in")
+    return keys.where(F.col("change").isNotNull()).select(
+        "pk", action.alias("action"), row.alias("row"), stored_in, needs_write.alias("needs_write")
     )

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlayers.functions.digests import packed, unpacked
 from eventlayers.functions.events import is_valid
 from eventlayers.functions.times import parse_time, utc_date
 from eventlayers.operators import cdc
+from eventlayers.operators.keys import having_key_hashes
 from eventlayers.scratch import scratch_scope, stage
 from eventlayers.sources.inventory import partitions_holding, run_records
 from eventlayers.sources.records import JsonLog
@@ -45,7 +47,7 @@ def write_live_events(log: DataFrame, silver: ParquetTable, *, drop_unlogged: bo
     """
     silver.recover()
     if not silver.exists():
-        silver.replace_partitions(cdc.live_events(log, silver.schema.names))
+        silver.replace_partitions(unpacked(cdc.live_events(packed(log), silver.schema.names)))
         return
     with scratch_scope(silver.spark):
         winners = stage(cdc.newest_versions(log, silver.schema.names, silver.partition_by))
@@ -66,20 +68,28 @@ def build_silver(
     return rejected
 
 
-def upsert(changes: DataFrame, silver: ParquetTable, *, whole_history: bool = False) -> DataFrame:
+def upsert(
+    changes: DataFrame, silver: ParquetTable, *, whole_history: bool = False, keys: DataFrame | None = None
+) -> DataFrame:
     """Merge changes, which are read once, into Silver and return the staged `cdc.upsert_decisions`.
 
     Only partitions that hold a changed key are read, and only those in which a row changes are
     rewritten. So merging again writes nothing. They are found through Silver's key index, or from the
-    changes themselves if those are the `whole_history` of their keys.
+    changes themselves if those are the `whole_history` of their keys. To that end the changes are staged,
+    unless `keys` gives stored rows that name every changed `pk`: then the index is asked for those.
 
     Silver keeps no tombstones. So that an outdated update cannot revive an event that an earlier
     merge deleted, pass the deletes along with it, as `merge_late_changes` does.
     """
     silver.recover()
-    winners = stage(cdc.newest_versions(changes, silver.schema.names, silver.partition_by))
-    holding = silver.partitions_of(cdc.places_of(winners)) if whole_history else partitions_holding(silver, winners)
-    decisions = stage(cdc.upsert_decisions(silver.read(holding), winners, silver.partition_by))
+    if keys is None:
+        changes = stage(cdc.newest_versions(packed(changes), silver.schema.names, silver.partition_by))
+        keys = unpacked(changes)
+        holding = silver.partitions_of(cdc.places_of(changes)) if whole_history else partitions_holding(silver, keys)
+    else:
+        holding = partitions_holding(silver, keys)
+    stored = having_key_hashes(packed(silver.read(holding)), packed(keys), ["pk"])
+    decisions = unpacked(stage(cdc.upsert_decisions(stored, packed(changes), silver.partition_by)), within="row")
     writes = decisions.where("needs_write")
     new_rows = writes.where(F.col("row").isNotNull()).select("pk", "row.*")
     places = writes.select(F.inline("stored_in")).union(new_rows.select(*silver.partition_by))
@@ -114,7 +124,8 @@ def merge_pending_runs(
         batch = bronze.read(outstanding)
         earlier = bronze.read(merged and merged & partitions_holding(bronze, batch))
         with scratch_scope(silver.spark):
-            upsert(batch.unionByName(cdc.versions_of(earlier, batch)), silver)
+            history = packed(batch).unionByName(cdc.versions_of(packed(earlier), packed(batch)))
+            upsert(history, silver, keys=batch)
     if pending:
         merged_runs.append(*({"run_id": run_id, "row_count": size} for run_id, size in pending.items()))
     return sorted(pending)

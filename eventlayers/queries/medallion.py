@@ -37,8 +37,8 @@ def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a scheduled run has taken a new delivery into existing Bronze and Silver tables."""
     lake = new_lake(spark)
-    lake.bronze.append(load(spark, data_dir, "bronze_events"))
-    lake.silver.append(load(spark, data_dir, "silver_events"))
+    lake.bronze.append_copy(load(spark, data_dir, "bronze_events"))
+    lake.silver.append_copy(load(spark, data_dir, "silver_events"))
     medallion.run_from_records(load(spark, data_dir, "raw_changes"), lake, INGEST_RUN, LOOKBACK)
     return lake.gold.read()
 

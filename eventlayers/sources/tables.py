@@ -31,6 +31,9 @@ from eventlayers.sources.records import records_frame
 
 logger = logging.getLogger(__name__)
 
+# Rows in order of their partitions make one file for each task and each partition. This many times that is too many.
+_MAX_SCATTER = 4
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -144,6 +147,12 @@ class ParquetTable:
         self.require_whole()
         self._write(rows, "append", cluster)
 
+    def append_copy(self, stored: DataFrame) -> None:
+        """Add rows that are cheap to read twice. They are shuffled only if they would scatter into small files."""
+        files = stored.select(F.spark_partition_id().alias("task"), F.struct(*self.partition_by).alias("place"))
+        is_scattered = F.count("*") > _MAX_SCATTER * (F.count_distinct("task") + F.count_distinct("place"))
+        self.append(stored, cluster=files.distinct().agg(is_scattered).first()[0])
+
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose `keys` are not stored yet, so that a rerun adds nothing."""
         self.append(rows.join(self.read_or_empty().select(*keys), list(keys), "left_anti"))

@@ -126,3 +126,18 @@ def test_joins_to_a_summary_of_the_same_rows_split_a_hot_key(spark):
     with temporary_settings(spark, _AS_IF_LARGE):
         for joined in (rows.join(per_key(rows, ["pk"], F.count("*")), "pk"), cdc.versions_of(rows, rows)):
             assert len(joined.collect()) == 60_000 and "skew=true" in physical_plan(joined)
+
+
+def test_changes_meet_stored_rows_in_one_shuffle(spark):
+    stored, changes = silver_of(spark, change("k"), change("other")), log_of(spark, change("k", "U", 5), change("k"))
+    decisions = cdc.upsert_decisions(stored, changes, ["event_type"])
+    assert _shuffles(physical_plan(decisions)) == 1 and "Join" not in physical_plan(decisions)
+    assert values(decisions, "pk", "action", "row.op") == [("k", "updated", "U")]
+
+
+@pytest.mark.parametrize(("place", "is_shuffled"), [("id div 16", False), ("id % 16", True)])
+def test_a_copy_is_shuffled_only_if_its_rows_would_scatter(spark, tmp_path, place, is_shuffled):
+    rows = spark.range(0, 256, 1, 16).selectExpr("id", f"{place} AS place")
+    with patch.object(ParquetTable, "append") as append:
+        ParquetTable(spark, str(tmp_path / "copy"), rows.schema, ("place",)).append_copy(rows)
+    append.assert_called_once_with(rows, cluster=is_shuffled)
