@@ -16,7 +16,7 @@ from functools import partial, reduce
 from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlayers.scratch import rolling_checkpoint, stage
@@ -25,6 +25,9 @@ from eventlayers.session import shuffle_partitions, side_session
 # A node with more links than this, such as the home page, is a hub. Its links go to several tasks.
 LINKS_PER_RELAY = 5_000
 
+# Every task of every step reports to the coordinating process. Beyond one for each core, tasks get this many links.
+_LINKS_PER_TASK = 250_000
+
 # How many steps a flow and a search take before their state is written and looked at.
 _STEPS_PER_SWEEP = 12
 _STEPS_PER_LOOK = 4
@@ -90,6 +93,11 @@ def _with_relays(links: DataFrame, rule: _Rule) -> DataFrame:
     return onward.union(handovers)
 
 
+def _tasks_per_step(spark: SparkSession, links: int) -> int:
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, links // LINKS_PER_RELAY + 2)
+    return min(shuffle_partitions(spark), max(to_fill_cores, links // _LINKS_PER_TASK + 2))
+
+
 @contextmanager
 def _stepping(links: DataFrame, rule: _Rule) -> Iterator[tuple[DataFrame, _Transform, _Transform]]:
     """Yield the starting values by `node` and `relay`, and functions that move them one link and save them.
@@ -100,7 +108,7 @@ def _stepping(links: DataFrame, rule: _Rule) -> Iterator[tuple[DataFrame, _Trans
     A lazy checkpoint keeps the next plan small, and is never written if a saved state follows from it.
     """
     spark = links.sparkSession
-    partitions = min(shuffle_partitions(spark), links.count() // LINKS_PER_RELAY + 2)
+    partitions = _tasks_per_step(spark, links.count())
     loop = side_session(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)})
     is_sender = (F.col("source") == F.col("node")) & (F.col("source_relay") == F.col("relay"))
     receiver = [F.col("target").alias("node"), F.col("target_relay").alias("relay")]

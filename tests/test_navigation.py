@@ -10,6 +10,7 @@ import pytest
 from eventlayers.operators import graph
 from eventlayers.queries import behaviour, common_sql
 from eventlayers.scratch import shared_folder
+from eventlayers.session import temporary_settings
 from eventlayers.sources import filesystem
 from tests import awkward_dataset
 from tests.equivalence import run_sql
@@ -133,3 +134,11 @@ def test_a_loop_leaves_the_session_alone_and_no_checkpoint_behind(spark):
 def test_a_flow_that_never_dies_out_is_an_error(spark):
     with patch.object(graph, "_STALLED_SWEEPS", 2), pytest.raises(ArithmeticError):
         graph._settle(_ring(spark, 1.0), persevere=True, tolerance=1e-9)
+
+
+def test_a_step_over_few_links_takes_no_more_tasks_than_cores(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LINKS_PER_RELAY", 5)
+    links = spark.range(1000).selectExpr("nullif(id, 0) AS source", "id + 1 AS target", "0.5D AS weight")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        with graph._stepping(links, graph._FLOW) as (start, step, _):
+            assert step(start).rdd.getNumPartitions() <= max(2, spark.sparkContext.defaultParallelism)
