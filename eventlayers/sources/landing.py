@@ -7,14 +7,17 @@ and ignores whatever follows the first value of a line.
 
 import re
 from collections import defaultdict
+from collections.abc import Callable
 from enum import Enum
 from functools import reduce
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from eventlayers.session import side_session
 from eventlayers.sources import filesystem
 
 JSON_LINES_SUFFIX = ".jsonl"
@@ -26,6 +29,8 @@ _PACKED = r"\.(gz|bz2)"
 _JSON_LINES = rf"{re.escape(JSON_LINES_SUFFIX)}({_PACKED})?"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+
 
 class _Kind(Enum):
     """How a file is read: the format, its schema and its options, and a glob that covers such files."""
@@ -59,9 +64,29 @@ def _documents(reader: DataFrameReader | DataStreamReader, kind: _Kind, paths: s
     )
 
 
+def _small_file_session(spark: SparkSession) -> SparkSession:
+    """By default, Spark starts one task to look up each named file and one to read every 32, however small."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.ignoreDataLocality": "true",
+        _OPEN_COST: spark.conf.get(_OPEN_COST, None) or "16k",
+    }
+    return side_session(spark, settings)
+
+
+def _of_all_kinds(spark: SparkSession, read: Callable[[_Kind], DataFrame]) -> DataFrame:
+    """What `read` finds of each kind, moved into `spark`. The scans keep the settings of their own session."""
+    view = f"eventlayers_{uuid4().hex}"
+    reduce(DataFrame.union, map(read, _Kind)).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` of every file under `folder`, empty ones too. No file is opened."""
-    listed = spark.read.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    listed = _small_file_session(spark).read.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
     return spark.createDataFrame(pa.table({"path": pa.array(filesystem.input_files(listed), pa.string())}))
 
 
@@ -73,7 +98,8 @@ def read_files(files: DataFrame) -> DataFrame:
     paths = defaultdict(list)
     for path, kind in files.select("path", _kind_of(F.col("path"))).collect():
         paths[kind].append(filesystem.literally(path))
-    return reduce(DataFrame.union, (_documents(files.sparkSession.read, kind, paths[kind.name]) for kind in _Kind))
+    session = _small_file_session(files.sparkSession)
+    return _of_all_kinds(files.sparkSession, lambda kind: _documents(session.read, kind, paths[kind.name]))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
