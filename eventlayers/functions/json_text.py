@@ -4,7 +4,7 @@ A valid document is exactly one JSON object or one array of objects. Each such o
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import Any
 
 from pyspark.sql import Column
@@ -102,10 +102,16 @@ def _last_entries(untyped_record: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) < F.size(names), last_entries).otherwise(entries)
 
 
-def fields_as_json(untyped_record: Column) -> Column:
-    """A record's top-level fields as a list of `name` and `json` text, which is null for a JSON null."""
+def fields_as_json(untyped_record: Column, without: Collection[str] = ()) -> Column:
+    """A record's top-level fields as a list of `name` and `json` text, which is null for a JSON null.
+
+    The fields named in `without` are left out before their text is made, which is the costly part.
+    """
+    entries = _last_entries(untyped_record)
+    if without:
+        entries = F.filter(entries, lambda entry: ~entry["key"].isin([f"'{name}" for name in without]))
     return F.transform(
-        _last_entries(untyped_record),
+        entries,
         lambda entry: F.struct(F.substr(entry["key"], F.lit(2)).alias("name"), _as_json(entry["value"]).alias("json")),
     )
 

@@ -25,7 +25,7 @@ def parse_documents(documents: DataFrame, schema: T.StructType = schemas.RAW_REC
         known = sorted({*schemas.BRONZE.names, *declared.names})
 
         def completed(record: Column, untyped: Column) -> Column:
-            further = F.filter(json_text.fields_as_json(untyped), lambda field: ~field["name"].isin(known))
+            further = json_text.fields_as_json(untyped, without=known)
             return record.withField(schemas.FURTHER_FIELDS.name, F.map_from_entries(further))
 
         parsed = parsed.withColumn("records", F.zip_with("records", json_text.parse_untyped_records(text), completed))

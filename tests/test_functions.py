@@ -126,3 +126,10 @@ def test_field_types_follow_the_last_value_of_a_decoded_name(spark):
     fields = json_text.field_types(json_text.parse_untyped_records(F.col("text"))[0])
     found = [(field["field_name"], field["json_type"]) for field in _evaluate(spark, [text], fields)[text]]
     assert found == list(zip('abcdef"', ["string", "null", "string", "array", "object", "boolean", "number"]))
+
+
+def test_fields_can_be_left_out_by_their_exact_names(spark):
+    text = """{"page": "/a", "Page": "x", "'page": 1, "page": null, "inner": {"page": 2}}"""
+    fields = json_text.fields_as_json(json_text.parse_untyped_records(F.col("text"))[0], without=["page"])
+    found = {field["name"]: field["json"] for field in _evaluate(spark, [text], fields)[text]}
+    assert found == {"Page": '"x"', "'page": "1", "inner": '{"page":2}'}
