@@ -142,3 +142,15 @@ def test_a_step_over_few_links_takes_no_more_tasks_than_cores(spark, monkeypatch
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
         with graph._stepping(links, graph._FLOW) as (start, step, _):
             assert step(start).rdd.getNumPartitions() <= max(2, spark.sparkContext.defaultParallelism)
+
+
+def test_purchase_chances_are_solved_in_no_more_tasks_than_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graph, "LINKS_PER_RELAY", 1)
+    clicks = [change(f"c{n}", user_id=f"u{n}", page=f"/{n}") for n in range(200)]
+    purchases = [change(f"p{n}", happened=1, user_id=f"u{n}", event_type="purchase") for n in range(200)]
+    data_dir = awkward_dataset.write(tmp_path, {"bronze_events": clicks + purchases})
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        with patch.object(graph, "side_session", wraps=graph.side_session) as loop:
+            rows = dicts(behaviour.page_purchase_probability(spark, data_dir))
+    assert [row["purchase_probability"] for row in rows] == [1] * 200
+    assert int(loop.call_args.args[1]["spark.sql.shuffle.partitions"]) <= max(2, spark.sparkContext.defaultParallelism)
