@@ -31,6 +31,9 @@ _BINARY_FILE = "path string, modificationTime timestamp, length long, content bi
 
 _OPEN_COST = "spark.sql.files.openCostInBytes"
 
+# Unlike on an object store, looking a file up on these costs less than having a task send its status back.
+_QUICK_SCHEMES = ("file:", "hdfs:", "viewfs:")
+
 
 class _Kind(Enum):
     """How a file is read: the format, its schema and its options, and a glob that covers such files."""
@@ -64,13 +67,15 @@ def _documents(reader: DataFrameReader | DataStreamReader, kind: _Kind, paths: s
     )
 
 
-def _small_file_session(spark: SparkSession) -> SparkSession:
+def _small_file_session(spark: SparkSession, list_in_tasks: bool = True) -> SparkSession:
     """By default, Spark starts one task to look up each named file and one to read every 32, however small."""
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * spark.sparkContext.defaultParallelism),
         "spark.sql.sources.ignoreDataLocality": "true",
         _OPEN_COST: spark.conf.get(_OPEN_COST, None) or "16k",
     }
+    if not list_in_tasks:
+        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = str(2**31 - 1)
     return side_session(spark, settings)
 
 
@@ -112,7 +117,10 @@ def stream_documents(spark: SparkSession, folder: str, max_files_per_batch: int
     options = {"maxFileAge": "36500d"}
     if max_files_per_batch:
         options["maxFilesPerTrigger"] = str(max_files_per_batch)
-    return reduce(DataFrame.union, (_documents(spark.readStream.options(**options), kind, folder) for kind in _Kind))
+    # A stream looks up the files of a batch again on every restart, though it has just listed them itself.
+    is_quick = filesystem.qualified(spark, folder).startswith(_QUICK_SCHEMES)
+    session = _small_file_session(spark, list_in_tasks=not is_quick)
+    return _of_all_kinds(spark, lambda kind: _documents(session.readStream.options(**options), kind, folder))
 
 
 def with_reading_order(documents: DataFrame) -> DataFrame:

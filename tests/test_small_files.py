@@ -34,3 +34,13 @@ def test_small_files_are_looked_up_and_read_in_few_tasks(spark, folder):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert documents.sparkSession is spark
     assert 0 < _tasks_of(spark, job_group) <= 6 * spark.sparkContext.defaultParallelism
+
+
+def test_a_stream_starts_tasks_only_to_read_its_files(spark, folder, tmp_path):
+    documents = landing.stream_documents(spark, folder)
+    writer = documents.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    query = writer.start(str(tmp_path / "out"), "parquet")
+    query.awaitTermination()
+    assert documents.sparkSession is spark
+    assert spark.read.parquet(str(tmp_path / "out")).count() == FILES
+    assert 0 < _tasks_of(spark, str(query.runId)) <= 2 * spark.sparkContext.defaultParallelism
