@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from eventlayers import schemas
 from eventlayers.functions.aggregates import total
+from eventlayers.functions.digests import packed, unpacked
 from eventlayers.functions.events import is_live, is_valid
 from eventlayers.lake import Lake
 from eventlayers.operators import cdc
@@ -46,14 +47,14 @@ def roll_back_runs(lake: Lake, run_ids: Collection[str]) -> None:
     silver.recover()
     with scratch_scope(silver.spark):
         batch = cdc.valid_changes(lake.bronze.read({(run_id,) for run_id in run_ids}))
-        log = lake.bronze.read(partitions_holding(lake.bronze, batch))
-        history = stage(cdc.versions_of(cdc.valid_changes(log), batch).select(*silver.schema.names))
-        before = cdc.versions_of(silver.read(silver.partitions_of(history)), history)
+        log = packed(lake.bronze.read(partitions_holding(lake.bronze, batch)))
+        history = stage(cdc.versions_of(cdc.valid_changes(log), packed(batch)).select(*silver.schema.names))
+        before = stage(cdc.versions_of(packed(silver.read(silver.partitions_of(history))), history))
         after = cdc.live_events(cdc.without_runs(history.unionByName(before), undone | set(run_ids)))
 
         both = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
         rows = stage(both.groupBy(*silver.schema.names).agg(F.sum("sign").alias("change"), F.max("sign").alias("sign")))
-        altered = cdc.versions_of(rows, rows.where(F.col("change") != 0))
+        altered = unpacked(cdc.versions_of(rows, rows.where(F.col("change") != 0)))
         silver.replace_keys(altered.select("pk"), altered.where(F.col("sign") > 0), silver.partitions_of(altered))
     if snapshots := lake.gold.files_by_folder():
         write_snapshot(silver.read(), lake.gold, date.fromisoformat(*max(snapshots)))

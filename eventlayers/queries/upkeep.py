@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlayers.functions.aggregates import total
+from eventlayers.functions.digests import packed, unpacked
 from eventlayers.functions.events import DELETE, is_live
 from eventlayers.lake import Lake
 from eventlayers.operators import cdc
@@ -21,17 +22,18 @@ BAD_SOURCE = "backfill"
 def ingest_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that are removed, restored or reverted when every run with backfilled rows is undone."""
     log, lake = load(spark, data_dir, "bronze_events"), new_lake(spark)
-    lake.bronze.append(log)
+    lake.bronze.append_copy(log)
     silver.write_live_events(log, lake.silver)
     gold.write_snapshot(lake.silver.read(), lake.gold, BRONZE_RUN.day)
     bad_runs = lake.bronze.partitions_of(log.where(F.col("source") == BAD_SOURCE))
     upkeep.roll_back_runs(lake, [run_id for (run_id,) in bad_runs])
 
     version = F.struct("feature_hash", "ingestion_ts")
-    before = cdc.latest_versions(cdc.valid_changes(log)).select(
+    before = cdc.latest_versions(cdc.valid_changes(packed(log))).select(
         "pk", F.col("run_id").alias("undone_run_id"), F.when(is_live(), version).alias("before")
     )
-    both = before.join(lake.silver.read().withColumn("after", version), "pk", "left").where("NOT (before <=> after)")
+    after = packed(lake.silver.read()).withColumn("after", version)
+    both = unpacked(before.join(after, "pk", "left").where("NOT (before <=> after)"))
     action = F.when(F.isnull("after"), "removed").when(F.isnull("before"), "restored").otherwise("reverted")
     afterwards = ["user_id", "event_type", "event_date", "updated_at", "op", "feature_hash", "run_id"]
     return both.select("pk", action.alias("action"), "undone_run_id", *afterwards)

@@ -1,10 +1,23 @@
 """Rolling back runs, tidying Silver and erasing users, also after a kill."""
 
+from unittest.mock import patch
+
 import pytest
 
 from eventlayers import Run
 from eventlayers.plans import gold, medallion, silver, upkeep
-from tests.rows import change, data_files, delivery_of, frame, killed_during_swap, log_of, record, silver_of, values
+from tests.rows import (
+    change,
+    data_files,
+    delivery_of,
+    frame,
+    killed_during_swap,
+    log_of,
+    physical_plan,
+    record,
+    silver_of,
+    values,
+)
 
 GOOD, BAD, LATER = (Run.at(f"2025-07-0{day}T06:00") for day in (2, 3, 4))
 
@@ -61,3 +74,13 @@ def test_an_erasure_resumes_after_a_kill_and_takes_nameless_rows_along(spark, la
     assert values(lake.bronze.read(), "pk", "user_id") == values(lake.silver.read(), "pk", "user_id") == left
     assert values(lake.gold.read(), "user_id") == ["Ann", None, "bo"]
     assert values(lake.erasures.read(), "users", "gold_rows") == [(1, 1)]
+
+
+def test_a_rollback_scans_silver_once_to_find_what_it_alters(spark, lake):
+    lake.bronze.append(log_of(spark, change("k"), change("k", "U", 5, run_id=BAD.run_id)))
+    silver.build_silver(lake.bronze, lake.silver)
+    with patch.object(upkeep, "stage", wraps=upkeep.stage) as stage:
+        upkeep.roll_back_runs(lake, [BAD.run_id])
+    plans = "\n".join(physical_plan(call.args[0]) for call in stage.call_args_list)
+    assert sum("FileScan" in line and "event_type_text" in line for line in plans.splitlines()) == 1
+    assert values(lake.silver.read(), "pk", "op") == [("k", "I")]
