@@ -58,6 +58,14 @@ class _Rule:
     without_loops: Callable[[DataFrame], DataFrame]
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle `rows`, which grow with the graph. Adaptive execution can split its hubs.
+
+    A broadcast would take them whole through the coordinating process, again for every join.
+    """
+    return rows.hint("merge")
+
+
 def _is_loop() -> Column:
     return F.col("source").eqNullSafe(F.col("target"))
 
@@ -66,7 +74,7 @@ def _fold_loops(links: DataFrame) -> DataFrame:
     """Flow from a node to itself multiplies all that enters the node, so it needs no iterating."""
     loops = links.where(_is_loop()).select("target", F.col("weight").alias("loop"))
     weight = F.col("weight") / (1 - F.coalesce("loop", F.lit(0.0)))
-    others = links.where(~_is_loop()).join(loops, "target", "left")
+    others = links.where(~_is_loop()).join(shuffled(loops), "target", "left")
     return stage(others.select("source", "target", weight.alias("weight")))
 
 
@@ -102,8 +110,9 @@ def _tasks_per_step(spark: SparkSession, links: int) -> int:
 def _stepping(links: DataFrame, rule: _Rule) -> Iterator[tuple[DataFrame, _Transform, _Transform]]:
     """Yield the starting values by `node` and `relay`, and functions that move them one link and save them.
 
-    The links are partitioned by source once and kept. Each step's result is partitioned alike, so a
-    step costs a single shuffle, of values that are already partly combined. Adaptive execution would
+    The links are partitioned by source once and kept. The starting values and each step's result are
+    partitioned alike. So a step costs a single shuffle, of values that are already partly combined, and
+    the results of many steps meet without one, in one task per partition. Adaptive execution would
     plan every step anew and lose track of that partitioning, so the loop gets a session without it.
     A lazy checkpoint keeps the next plan small, and is never written if a saved state follows from it.
     """
@@ -113,6 +122,7 @@ def _stepping(links: DataFrame, rule: _Rule) -> Iterator[tuple[DataFrame, _Trans
     is_sender = (F.col("source") == F.col("node")) & (F.col("source_relay") == F.col("relay"))
     receiver = [F.col("target").alias("node"), F.col("target_relay").alias("relay")]
     arrived = rule.combine(rule.along(F.col("value"), F.col("weight"))).alias("value")
+    start = stage(_starting_values(links).withColumn("relay", F.lit(0)), loop).repartition(partitions, "node", "relay")
     kept = stage(_with_relays(links, rule), loop).repartition(partitions, "source", "source_relay").persist()
 
     def step(values: DataFrame) -> DataFrame:
@@ -120,7 +130,7 @@ def _stepping(links: DataFrame, rule: _Rule) -> Iterator[tuple[DataFrame, _Trans
 
     try:
         with rolling_checkpoint(spark) as save:
-            yield stage(_starting_values(links), loop).withColumn("relay", F.lit(0)), step, save
+            yield start.checkpoint(eager=False), step, save
     finally:
         kept.unpersist()
 
@@ -184,7 +194,8 @@ def _settle(links: DataFrame, persevere: bool, tolerance: float) -> DataFrame |
     """Pass on the flow that is still under way, the residual, until it is gone; None if it gives up."""
     least_length, stalled = np.inf, 0
     with _stepping(links, _FLOW) as (residual, step, save):
-        settled = residual.limit(0)
+        # Zeros keep the partitioning, which an empty table would lose.
+        settled = residual.withColumn("value", F.lit(0.0))
         while stalled < _STALLED_SWEEPS:
             sweep = save(_sweep(settled, residual, step))
             if not np.isfinite(products := _dot_products(sweep)).all():
@@ -209,19 +220,19 @@ def _bypass(links: DataFrame, rule: _Rule, seed: int) -> tuple[DataFrame, DataFr
     minor = stage(ends.groupBy("node").agg(degree.alias("degree")).where(F.col("degree") <= _MAX_BYPASSED_DEGREE))
 
     def at(end: str, nodes: DataFrame) -> DataFrame:
-        return nodes.select(F.col("node").alias(end))
+        return shuffled(nodes.select(F.col("node").alias(end)))
 
     between_minor = links.join(at("target", minor), "target").join(at("source", minor), "source")
     # Neighbours draw lots, and the loser waits for a later pass.
     source_loses = F.xxhash64("source", F.lit(seed)) > F.xxhash64("target", F.lit(seed))
     losers = between_minor.select(F.when(source_loses, F.col("source")).otherwise(F.col("target")).alias("node"))
-    chosen = stage(minor.join(losers, "node", "left_anti"))
+    chosen = stage(minor.join(shuffled(losers), "node", "left_anti"))
 
     inward = links.join(at("target", chosen), "target", "left_semi")
     outward = links.join(at("source", chosen), "source", "left_semi")
     detours = (
         inward.selectExpr("source", "target AS node", "weight AS first_leg")
-        .join(outward.selectExpr("source AS node", "target", "weight"), "node")
+        .join(shuffled(outward.selectExpr("source AS node", "target", "weight")), "node")
         .select("source", "target", rule.along(F.col("first_leg"), F.col("weight")).alias("weight"))
     )
     others = links.join(at("target", chosen), "target", "left_anti").join(at("source", chosen), "source", "left_anti")
@@ -242,7 +253,7 @@ def _solve(links: DataFrame, rule: _Rule, attempt: Callable[[DataFrame, bool], D
 
     values = values.where(F.col("relay") == 0).select("node", "value")
     for inward in reversed(bypassed):
-        passed_on = inward.join(values.withColumnRenamed("node", "source"), "source").select(
+        passed_on = inward.join(shuffled(values.withColumnRenamed("node", "source")), "source").select(
             F.col("target").alias("node"), rule.along(F.col("value"), F.col("weight")).alias("value")
         )
         arrivals = passed_on.union(_starting_values(inward))

@@ -10,6 +10,7 @@ from eventlayers.functions.events import is_click, is_purchase, page_path
 from eventlayers.functions.times import micros, micros_between
 from eventlayers.operators import graph, ordered
 from eventlayers.operators.cdc import live_events
+from eventlayers.operators.graph import shuffled
 from eventlayers.operators.sessions import SESSION_GAP
 from eventlayers.scratch import stage
 
@@ -79,20 +80,21 @@ def page_importance(log: DataFrame, damping: float = DAMPING) -> DataFrame:
     pages, moves = _page_graph(log, with_purchases=False)
     follows = damping * F.col("moves") / (F.col("clicks") - F.col("exits"))
     # Jumps, from dead ends too, favour no page. So shares follow the visits between two jumps.
-    links = _links(moves.join(pages, "path"), "path", "next_path", follows, pages, F.lit(1.0))
+    links = _links(moves.join(shuffled(pages), "path"), "path", "next_path", follows, pages, F.lit(1.0))
     visits = graph.solve_flow(links, _IMPORTANCE_TOLERANCE).toDF("path", "visits")
     all_visits = visits.agg(F.sum("visits")).first()[0]
-    return pages.join(visits, "path").select("path", "clicks", (F.col("visits") / all_visits).alias("importance"))
+    importance = (F.col("visits") / all_visits).alias("importance")
+    return pages.join(shuffled(visits), "path").select("path", "clicks", importance)
 
 
 def purchase_probability(log: DataFrame) -> DataFrame:
     """The chance that a visitor at each path, moving as users did, buys before leaving."""
     pages, moves = _page_graph(log, with_purchases=True)
     follows, buys = F.col("moves") / F.col("clicks"), F.col("direct_purchases") / F.col("clicks")
-    links = _links(moves.join(pages, "path"), "next_path", "path", follows, pages.where(buys > 0), buys)
+    links = _links(moves.join(shuffled(pages), "path"), "next_path", "path", follows, pages.where(buys > 0), buys)
     chances = graph.solve_flow(links, _PROBABILITY_TOLERANCE).toDF("path", "chance")
-    probability = F.least(F.greatest("chance", F.lit(0.0)), F.lit(1.0))
-    return pages.join(chances, "path", "left").select(*pages.columns, probability.alias("purchase_probability"))
+    probability = F.least(F.greatest("chance", F.lit(0.0)), F.lit(1.0)).alias("purchase_probability")
+    return pages.join(shuffled(chances), "path", "left").select(*pages.columns, probability)
 
 
 def routes_to_purchase(log: DataFrame) -> DataFrame:
@@ -101,9 +103,9 @@ def routes_to_purchase(log: DataFrame) -> DataFrame:
     links = _links(moves, "next_path", "path", F.lit(1), pages.where(F.col("direct_purchases") > 0), F.lit(1))
     distances = stage(graph.shortest_distances(links).toDF("path", "distance"))
     nearest = (
-        moves.join(distances.toDF("next_path", "remaining"), "next_path")
+        moves.join(shuffled(distances.toDF("next_path", "remaining")), "next_path")
         .groupBy("path")
         .agg(F.min(F.struct("remaining", "next_path"))["next_path"].alias("nearest"))
     )
-    routes = pages.join(distances, "path", "left").join(nearest, "path", "left")
+    routes = pages.join(shuffled(distances), "path", "left").join(shuffled(nearest), "path", "left")
     return routes.select("path", "distance", F.when(F.col("distance") > 1, F.col("nearest")).alias("next_path"))

@@ -1,5 +1,6 @@
 """The page graph's measures, against dense linear algebra and a breadth-first search."""
 
+import re
 from collections import Counter
 from itertools import pairwise
 from unittest.mock import patch
@@ -14,7 +15,7 @@ from eventlayers.session import temporary_settings
 from eventlayers.sources import filesystem
 from tests import awkward_dataset
 from tests.equivalence import run_sql
-from tests.rows import change, dicts, frame
+from tests.rows import change, dicts, frame, physical_plan
 
 BUY, LEAVE = object(), object()
 
@@ -154,3 +155,36 @@ def test_purchase_chances_are_solved_in_no_more_tasks_than_cores(spark, tmp_path
             rows = dicts(behaviour.page_purchase_probability(spark, data_dir))
     assert [row["purchase_probability"] for row in rows] == [1] * 200
     assert int(loop.call_args.args[1]["spark.sql.shuffle.partitions"]) <= max(2, spark.sparkContext.defaultParallelism)
+
+
+def test_the_steps_of_every_sweep_meet_without_a_shuffle(spark, medium_data):
+    plans, sweep = [], graph._sweep
+
+    def sweep_and_look(*state):
+        plans.append(physical_plan(swept := sweep(*state)))
+        return swept
+
+    with patch.object(graph, "_sweep", sweep_and_look):
+        behaviour.page_purchase_probability(spark, medium_data)
+    assert len(plans) > 1 and not any("Exchange" in plan for plan in plans)
+
+
+def _broadcast_keys(staging, result):
+    """The key of every broadcast join behind the staged tables and the result."""
+    tables = [call.args[0] for call in staging.call_args_list] + [result]
+    return [key for rows in tables for key in re.findall(r"BroadcastHashJoin \[(\w+)", physical_plan(rows))]
+
+
+@pytest.mark.parametrize(
+    "query", [behaviour.page_purchase_probability, behaviour.page_importance, behaviour.clicks_to_purchase]
+)
+def test_of_the_page_graph_only_the_hubs_are_broadcast(spark, small_data, query):
+    with patch.object(graph, "stage", wraps=graph.stage) as staging:
+        result = query(spark, small_data)
+    assert _broadcast_keys(staging, result) == ["source"]
+
+
+def test_bypassing_nodes_broadcasts_nothing(spark):
+    with patch.object(graph, "stage", wraps=graph.stage) as staging:
+        _, inward = graph._bypass(_ring(spark, 0.5), graph._FLOW, seed=0)
+    assert inward.count() > 0 and _broadcast_keys(staging, inward) == []
