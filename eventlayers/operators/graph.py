@@ -10,7 +10,7 @@ bypassed, which shortens every chain by a third per pass and changes no other no
 
 import operator
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
@@ -152,11 +152,16 @@ def _search(links: DataFrame, persevere: bool) -> DataFrame | None:
     return None
 
 
-def _sweep(settled: DataFrame, residual: DataFrame, step: _Transform) -> DataFrame:
-    """Each node's `settled` flow beside `_RESIDUALS`: the flow under way now and after each step."""
+def _sweep(settled: DataFrame, residual: DataFrame, step: _Transform, caches: ExitStack) -> DataFrame:
+    """Each node's `settled` flow beside `_RESIDUALS`: the flow under way now and after each step.
+
+    Each step's result is cached until `caches` closes. Read straight from a lazy checkpoint, it would bring
+    the plans of all earlier steps into every task, which would then send back the metrics of them all.
+    """
     parts = {"settled": settled, _RESIDUALS[0]: residual}
     for name in _RESIDUALS[1:]:
-        residual = parts[name] = step(residual).checkpoint(eager=False)
+        residual = parts[name] = step(residual).checkpoint(eager=False).persist()
+        caches.callback(residual.unpersist)
     labelled = (part.selectExpr("node", "relay", "value", f"'{name}' AS part") for name, part in parts.items())
     side_by_side = [F.expr(f"sum(if(part = '{name}', value, 0D)) AS {name}") for name in parts]
     return reduce(DataFrame.union, labelled).groupBy("node", "relay").agg(*side_by_side)
@@ -197,7 +202,8 @@ def _settle(links: DataFrame, persevere: bool, tolerance: float) -> DataFrame |
         # Zeros keep the partitioning, which an empty table would lose.
         settled = residual.withColumn("value", F.lit(0.0))
         while stalled < _STALLED_SWEEPS:
-            sweep = save(_sweep(settled, residual, step))
+            with ExitStack() as caches:
+                sweep = save(_sweep(settled, residual, step, caches))
             if not np.isfinite(products := _dot_products(sweep)).all():
                 break
             weights, length = _choose_mix(products, least_length)

@@ -169,6 +169,26 @@ def test_the_steps_of_every_sweep_meet_without_a_shuffle(spark, medium_data):
     assert len(plans) > 1 and not any("Exchange" in plan for plan in plans)
 
 
+def test_late_steps_of_a_sweep_take_no_larger_tasks_than_early_ones(spark):
+    sizes, sweep = [], graph._sweep
+    serialize = spark._jvm.org.apache.commons.lang3.SerializationUtils.serialize
+
+    def sweep_and_weigh(settled, residual, step, *rest):
+        def step_and_weigh(values):
+            moved = step(values)
+            sizes.append(len(serialize(moved._jdf.queryExecution().toRdd())))
+            return moved
+
+        return sweep(settled, residual, step_and_weigh, *rest)
+
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with patch.object(graph, "_sweep", sweep_and_weigh):
+        flow = graph.solve_flow(_ring(spark, 0.5), tolerance=1e-12)
+    assert dict(flow.collect()) == pytest.approx({"a": 4 / 3, "b": 2 / 3})
+    assert max(sizes[3:]) < 1.1 * max(sizes[:3])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 def _broadcast_keys(staging, result):
     """The key of every broadcast join behind the staged tables and the result."""
     tables = [call.args[0] for call in staging.call_args_list] + [result]
